@@ -75,18 +75,16 @@ def local_period_start(seconds: int, zone: str, time: Column | str = "time") ->
     return F.to_utc_timestamp(period_start(seconds, F.from_utc_timestamp(time, zone)), zone)
 
 
-def local_midnight(zone: str, day: Column | str) -> Column:
-    """The instant at which the date `day` begins in `zone`."""
-    return F.to_utc_timestamp(F.timestamp_seconds(F.unix_date(day).cast("long") * DAY), zone)
+def local_instant(zone: str, day: Column | str, hour: Column | int = 0) -> Column:
+    """The instant at which an hour of the date `day` begins in `zone`; midnight by default."""
+    return F.to_utc_timestamp(F.timestamp_seconds(F.unix_date(day).cast("long") * DAY + hour * HOUR), zone)
 
 
 def parse_local_time(text: Column, zone: str) -> Column:
     """ISO text as an instant. Text without an offset is local time; anything invalid is null."""
-    to_minute, seconds, offset = (
-        F.nullif(F.regexp_extract(text, _ISO_TIME, group), F.lit("")) for group in (1, 2, 3)
-    )
-    complete = F.concat(to_minute, F.coalesce(seconds, F.lit(":00")), F.coalesce(offset, F.lit(f" {zone}")))
-    return complete.try_cast("timestamp")
+    to_minute, seconds, offset = (F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2, 3))
+    defaulted = F.regexp_replace(seconds, "^$", ":00"), F.regexp_replace(offset, "^$", f" {zone}")
+    return F.concat(to_minute, *defaulted).try_cast("timestamp")
 
 
 def _wall_seconds(zone: str, time: Column | str) -> Column:

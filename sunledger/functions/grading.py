@@ -22,16 +22,17 @@ DAWN_HOUR = 6
 # Data older than this many whole seconds is stale.
 STALE_AFTER_S = 300
 
+# The badge and the message for each period and severity.
 _ADVICE = {
-    ("night", "green"): "The battery should last until morning.",
-    ("night", "amber"): "Leave big appliances for tomorrow if you can.",
-    ("night", "red"): "The battery may run out tonight; keep to essentials.",
-    ("morning", "green"): "There is charge to spare until the sun takes over.",
-    ("morning", "amber"): "Hold big appliances until the panels produce more.",
-    ("morning", "red"): "Little charge and little sun yet; keep to essentials.",
-    ("day", "green"): "Now is a good time for big appliances.",
-    ("day", "amber"): "Run one appliance at a time.",
-    ("day", "red"): "Sun and charge are both low; keep to essentials.",
+    ("night", "green"): ("Ample reserve", "The battery should last until morning."),
+    ("night", "amber"): ("Fair reserve", "Leave big appliances for tomorrow if you can."),
+    ("night", "red"): ("Little reserve", "The battery may run out tonight; keep to essentials."),
+    ("morning", "green"): ("Go ahead", "There is charge to spare until the sun takes over."),
+    ("morning", "amber"): ("Go easy", "Hold big appliances until the panels produce more."),
+    ("morning", "red"): ("Hold back", "Little charge and little sun yet; keep to essentials."),
+    ("day", "green"): ("Go ahead", "Now is a good time for big appliances."),
+    ("day", "amber"): ("Go easy", "Run one appliance at a time."),
+    ("day", "red"): ("Hold back", "Sun and charge are both low; keep to essentials."),
 }
 
 
@@ -100,11 +101,16 @@ def advice_severity(period: Column, soc: Column, solar_w: Column) -> Column:
     )
 
 
-def advice_message(period: Column, severity: Column) -> Column:
-    """The sentence shown for a period and severity."""
-    return F.coalesce(
-        *(F.when((period == part) & (severity == colour), text) for (part, colour), text in _ADVICE.items())
-    )
+def advice_wording(period: Column, severity: Column) -> Column:
+    """A struct of the `badge` and the `message` shown for a period and severity."""
+    options = [
+        F.when(
+            (period == part) & (severity == colour),
+            F.struct(F.lit(badge).alias("badge"), F.lit(message).alias("message")),
+        )
+        for (part, colour), (badge, message) in _ADVICE.items()
+    ]
+    return F.coalesce(*options)
 
 
 def _direction(watts: Column, positive: str, negative: str) -> Column:

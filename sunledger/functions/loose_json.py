@@ -5,7 +5,9 @@ A variant keeps what a typed `from_json` loses: 0 differs from "0", and `{}` fro
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FIRST_ERROR_STATUS = 400
@@ -18,20 +20,26 @@ _DECIMAL_TEXT = r"\A\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
 _FALSY_JSON = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 
-def allow_repeated_members(spark: SparkSession) -> None:
-    """Let the last of several equally named members count, where Spark would reject the document."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def with_objects(rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
+    """Add each text under its name as a variant if all of it is one valid JSON object, else as null.
+
+    Spark's parser ignores whatever follows the first value. The text is therefore parsed inside a list,
+    where anything that trails it keeps the end mark from being the second element. The list gets a
+    projection of its own, so that it is parsed only once.
+    """
+    # The last of several equally named members counts. By default Spark would reject the document.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
+    def wrapped(text: Column) -> Column:
+        in_list = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+        return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.try_parse_json(in_list))
 
-def parse_object(text: Column) -> Column:
-    """`text` as a variant if all of it is one valid JSON object, else null.
+    def unwrapped(name: str) -> Column:
+        is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
 
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed inside a
-    list, where anything that trails it keeps the end mark from being the second element.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK
-    return F.when(is_whole & text.rlike(r"\A\s*\{"), F.try_variant_get(wrapped, "$[0]", "variant"))
+    listed = rows.withColumns({name: wrapped(text) for name, text in texts.items()})
+    return listed.withColumns({name: unwrapped(name) for name in texts})
 
 
 def is_answered(status: Column) -> Column:
@@ -62,7 +70,8 @@ def members(value: Column | str) -> Column:
 def to_number(text: Column | str) -> Column:
     """Decimal text, padded or not, as a finite double; anything else is null."""
     number = F.regexp_extract(text, _DECIMAL_TEXT, 1).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    # The remainder is the number itself, or NaN for an infinity. Unlike a test, it reads the number once.
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def number_at(document: Column | str, path: str) -> Column:

@@ -36,6 +36,16 @@ def one_place(value: Column) -> Column:
     return (whole(value * 10).cast("decimal(10,0)") * F.expr("0.1")).cast("decimal(9,1)")
 
 
+def hundredths(measure: Column) -> Column:
+    """A measure of up to two places as a whole number. Sums of these are exact, and cheaper than decimal ones."""
+    return F.rint(measure.cast("double") * 100).cast("long")
+
+
+def from_hundredths(column: str) -> Column:
+    """A sum of `hundredths` as a decimal again."""
+    return F.col(column).cast("decimal(19,0)") * F.expr("0.01")
+
+
 def or_zero(value: Column | str) -> Column:
     """`value`, or 0 where it is null."""
     return F.coalesce(value, F.lit(0))

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.clock import DAY, period_start
+from sunledger.functions.clock import DAY, MICROS, micros_between, period_start
 from sunledger.operators.latest import one_per_time
 
-ROWS_PER_LANE = 2_000_000
+ROWS_PER_TASK = 200_000
 
 # Bounds the broadcast list of crowded slices. Any beyond the heaviest are simply not split.
 _MAX_SPLIT_SLICES = 100_000
@@ -23,39 +23,45 @@ def asof_join(
     columns: Sequence[str],
     name: str,
     slice_s: int = DAY,
-    rows_per_lane: int = ROWS_PER_LANE,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add `name`, a struct of the observation's `time` and `columns`, or null if there is none yet.
 
-    Observations tied on time go to the greatest in `columns`. No pairs are formed: both sides are
-    merged in time order within slices of a key, and every slice starts from the last observation
-    before it, however old. A slice with more than `rows_per_lane` rows is dealt into lanes, each with
-    its own copy of the slice's observations.
+    Observations tied on time go to the greatest in `columns`. No pairs are formed: both sides are merged
+    in time order within slices of a key, and each slice starts from the last observation before it,
+    however old. A slice with many observations is cut into shorter parts. One with many rows, which may
+    all be of the same instant, is dealt into lanes that each get a copy of the observations.
     """
-    scope = [*keys, "_slice"]
+    in_slice = [*keys, "_slice"]
+    in_part = [*in_slice, "_part"]
     left = rows.withColumn("_slice", period_start(slice_s))
     right = observations.select(
         *keys, "time", period_start(slice_s).alias("_slice"), F.struct("time", *columns).alias(name)
     )
-    sizes = left.groupBy(*scope).count()
-    crowded = F.broadcast(
-        sizes.where(F.col("count") > rows_per_lane)
-        .orderBy(F.desc("count"), *scope)
-        .limit(_MAX_SPLIT_SLICES)
-        .select(*scope, F.ceil(F.col("count") / rows_per_lane).cast("int").alias("_lanes"))
+    sizes = (
+        left.select(*in_slice, F.lit(True).alias("_is_row"))
+        .union(right.select(*in_slice, F.lit(False)))
+        .groupBy(*in_slice, "_is_row")
+        .count()
     )
-    lanes = F.coalesce("_lanes", F.lit(1))
-    dealt = left.join(crowded, scope, "left").withColumns(
-        {"_lane": F.pmod(F.hash(*rows.columns), lanes), "_is_row": F.lit(True)}
+    crowded = F.broadcast(_crowded_slices(sizes, in_slice, rows_per_task))
+    parts, lanes = (F.coalesce(count, F.lit(1)) for count in ("_parts", "_lanes"))
+    part = F.floor(micros_between("_slice", "time") / (slice_s * MICROS) * parts)
+
+    # The partition id spreads copies of one row, and unlike a random number it is the same on a retry.
+    dealt = left.join(crowded, in_slice, "left").withColumns(
+        {"_part": part, "_lane": F.pmod(F.hash("time", F.spark_partition_id()), lanes), "_is_row": F.lit(True)}
     )
+    parted = right.join(crowded, in_slice, "left").withColumn("_part", part)
+    wanted = sizes.where("_is_row").join(crowded, in_slice, "left").withColumn("_part", _each(parts))
     copied = (
-        one_per_time(right, scope, [name])
-        .unionByName(_carried_in(right, sizes, keys, name))
-        .join(crowded, scope, "left")
-        .withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        one_per_time(parted, in_part, [name])
+        .unionByName(_carried_in(parted, wanted, keys, name))
+        .join(crowded, in_slice, "left")
+        .withColumn("_lane", _each(lanes))
     )
     so_far = (
-        Window.partitionBy(*scope, "_lane")
+        Window.partitionBy(*in_part, "_lane")
         .orderBy("time", F.asc_nulls_first("_is_row"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -67,14 +73,32 @@ def asof_join(
     )
 
 
-def _carried_in(observations: DataFrame, sizes: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """For each slice that has rows, the key's last observation from any earlier slice."""
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+def _each(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
+def _crowded_slices(sizes: DataFrame, in_slice: list[str], rows_per_task: int) -> DataFrame:
+    """The slices that are too big for one task, with the number of `_parts` and `_lanes` for each."""
+    tasks = F.ceil(F.col("count") / rows_per_task)
+    row_tasks, parts = (F.max(F.when(F.col("_is_row") == side, tasks).otherwise(1)) for side in (True, False))
+    return (
+        sizes.where(tasks > 1)
+        .orderBy(F.desc("count"), *in_slice, "_is_row")
+        .limit(_MAX_SPLIT_SLICES)
+        .groupBy(*in_slice)
+        .agg(parts.alias("_parts"), F.ceil(row_tasks / parts).alias("_lanes"))
+    )
+
+
+def _carried_in(observations: DataFrame, wanted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """For each wanted part, the key's last observation from any earlier part."""
+    in_part = [*keys, "_slice", "_part"]
+    earlier = Window.partitionBy(*keys).orderBy("_slice", "_part", name).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        observations.groupBy(*keys, "_slice")
+        observations.groupBy(*in_part)
         .agg(F.max(name).alias(name))
-        .join(sizes, [*keys, "_slice"], "full")
-        .withColumn(name, F.last(name, ignorenulls=True).over(earlier))
-        .where(F.col("count").isNotNull() & F.col(name).isNotNull())
-        .select(*keys, "_slice", f"{name}.time", name)
+        .unionByName(wanted.select(*in_part), allowMissingColumns=True)
+        .withColumn("_carried", F.last(name, ignorenulls=True).over(earlier))
+        .where(F.col(name).isNull() & F.col("_carried").isNotNull())
+        .select(*in_part, "_carried.time", F.col("_carried").alias(name))
     )

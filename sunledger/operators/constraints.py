@@ -14,15 +14,13 @@ def fit_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     null. `is_incomplete` tells whether a required value is missing.
     """
     present = rows.columns
-    given = {field.name: f"`{field.name}`" if field.name in present else "NULL" for field in schema}
-    fitted = {field.name: f"try_cast({given[field.name]} AS {field.dataType.simpleString()})" for field in schema}
-    misfits = [
-        f"if({given[name]} IS NOT NULL AND {fitted[name]} IS NULL, '{name}', NULL)" for name in sorted(given)
-    ]
-    gaps = [f"{given[field.name]} IS NULL" for field in schema if not field.nullable]
-    return rows.selectExpr(
+    given = {name: f"`{name}`" if name in present else "NULL" for name in schema.names}
+    casts = [f"try_cast({given[each.name]} AS {each.dataType.simpleString()}) AS `_fit_{each.name}`" for each in schema]
+    misfits = [f"if({given[name]} IS NOT NULL AND `_fit_{name}` IS NULL, '{name}', '')" for name in sorted(given)]
+    gaps = [f"{given[each.name]} IS NULL" for each in schema if not each.nullable]
+    return rows.selectExpr("*", *casts).selectExpr(
         *(f"`{name}`" for name in present if name not in given),
-        *(f"{value} AS `{name}`" for name, value in fitted.items()),
-        f"array_compact(array({', '.join(misfits)})) AS bad_columns",
+        *(f"`_fit_{name}` AS `{name}`" for name in given),
+        f"array_remove(array({', '.join(misfits)}), '') AS bad_columns",
         f"{' OR '.join(gaps) or 'false'} AS is_incomplete",
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.operators.sequence import Combine
+from sunledger.session import checkpointed
 
 _GRAM = 3
 _TEXTS_PER_LANE = 10_000
@@ -30,8 +31,9 @@ def pattern_totals(
         totals: Output columns, each an aggregate that can combine its own results, and its value.
     """
     combine = [aggregate(name).alias(name) for name, (aggregate, _) in totals.items()]
-    distinct = texts.withColumns({name: value for name, (_, value) in totals.items()}).groupBy("text").agg(*combine)
-    parsed = _parsed(patterns)
+    valued = texts.withColumns({name: value for name, (_, value) in totals.items()})
+    distinct = checkpointed(valued.groupBy("text").agg(*combine))
+    parsed = _parsed(checkpointed(patterns))
     equal = parsed.where(~F.col("has_wildcard")).join(distinct, F.col("literals")[0] == F.col("text"))
 
     by_length = distinct.groupBy(F.length("text").alias("length")).agg(F.min("text").alias("text"), *combine)

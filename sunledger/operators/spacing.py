@@ -47,7 +47,8 @@ def spaced_times(events: DataFrame, keys: Sequence[str], gap_s: int, slice_s: in
         slices.select(*keys, F.struct("slice", outcomes("times").alias("outcomes")).alias("report"))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("report")).alias("reports"))
-        .select(*keys, "reports.slice", thread("reports.outcomes.openings", "reports.outcomes.closings").alias("due"))
+        .select(*keys, "reports.slice", "reports.outcomes")
+        .withColumn("due", thread("outcomes.openings", "outcomes.closings"))
         .select(*keys, F.inline_outer(F.arrays_zip("slice", "due")))
     )
     return (
@@ -84,7 +85,7 @@ def _outcomes(times: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
 def _due_times(openings: Sequence[np.ndarray], closings: Sequence[np.ndarray], gap: int) -> list[int]:
     """For a key's slices in order, the earliest time that each may keep."""
     dues = []
-    due = openings[0][0]
+    due = np.iinfo(np.int64).min
     for slice_openings, slice_closings in zip(openings, closings):
         dues.append(due)
         chosen = np.searchsorted(slice_openings, due)

@@ -1,54 +1,67 @@
-"""The dashboard's judgements, applied to every minute of history."""
+"""The dashboard's judgements, for this moment and for every minute of history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions import grading, measures
 from sunledger.functions.clock import local_day, local_hour
 from sunledger.functions.rounding import one_place, or_zero, whole
+from sunledger.operators.periods import ReportTime
+from sunledger.plans.dashboard.weather import awaits_sunrise, time_to_sunrise
 from sunledger.plans.rollups import site_series
 
 
 def with_advice(flows: DataFrame, zone: str) -> DataFrame:
-    """Add `period`, `severity` and `message` to any rows with `time`, `solar_w` and `soc`."""
+    """Add `period`, `severity`, `badge` and `message` to any rows with `time`, `solar_w` and `soc`."""
     solar_w, period = F.col("solar_w"), F.col("period")
     return (
         flows.withColumn("period", grading.advice_period(local_hour(zone), solar_w))
         .withColumn("severity", grading.advice_severity(period, F.col("soc"), solar_w))
-        .withColumn("message", grading.advice_message(period, F.col("severity")))
+        .withColumn("wording", grading.advice_wording(period, F.col("severity")))
+        .select(*flows.columns, "period", "severity", "wording.*")
     )
 
 
+def live_status(flow: DataFrame, weather: DataFrame, at: ReportTime) -> DataFrame:
+    """What to tell each site that has live data: advice, flow pattern and, at night, the time to sunrise."""
+    now = flow.where("has_data").withColumn("time", F.lit(at.now)).join(weather, "site_name", "left")
+    countdown = [F.when(awaits_sunrise(), left).alias(name) for name, left in time_to_sunrise().items()]
+    advice = ["period", "severity", "badge", "message"]
+    return with_advice(now, at.zone).select("site_name", "time", "stale", *advice, *_flow_pattern(), *countdown)
+
+
 def power_advice(readings: DataFrame, zone: str) -> DataFrame:
     """Green, amber or red appliance advice for every site and minute with readings."""
     minutes = site_series(readings, {"solar_w": measures.pv_power()}, {"soc": F.col("battery_soc")})
     shown = minutes.withColumns({"solar_w": whole(or_zero("solar_w")), "soc": one_place(or_zero("soc"))})
-    return with_advice(shown, zone)
+    return with_advice(shown, zone).drop("badge")
 
 
 def flow_states(readings: DataFrame, zone: str) -> DataFrame:
     """How many minutes of each local day a site spent in each pattern of power flow."""
     powers = {
-        "solar": measures.pv_power(),
-        "battery": F.col("battery_power"),
-        "grid": F.col("grid_power"),
-        "load": F.col("load_power"),
+        "solar_w": measures.pv_power(),
+        "batt_w": F.col("battery_power"),
+        "grid_w": F.col("grid_power"),
+        "load_w": F.col("load_power"),
     }
-    solar, battery, grid, load = map(F.col, powers)
     return (
         site_series(readings, powers)
         .withColumns({name: whole(or_zero(name)) for name in powers})
-        .groupBy(
-            "site_name",
-            local_day(zone).alias("local_day"),
-            grading.grid_state(grid).alias("grid_state"),
-            grading.battery_state(battery).alias("battery_state"),
-            grading.flow_speed(grid).alias("grid_speed"),
-            grading.flow_speed(battery).alias("battery_speed"),
-            grading.is_active(solar).alias("solar_active"),
-            grading.is_active(load).alias("load_active"),
-        )
+        .groupBy("site_name", local_day(zone).alias("local_day"), *_flow_pattern())
         .agg(F.count("*").alias("minutes"))
     )
+
+
+def _flow_pattern() -> list[Column]:
+    solar, battery, grid, load = map(F.col, ("solar_w", "batt_w", "grid_w", "load_w"))
+    return [
+        grading.grid_state(grid).alias("grid_state"),
+        grading.battery_state(battery).alias("battery_state"),
+        grading.flow_speed(grid).alias("grid_speed"),
+        grading.flow_speed(battery).alias("battery_speed"),
+        grading.is_active(solar).alias("solar_active"),
+        grading.is_active(load).alias("load_active"),
+    ]

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.plans.dashboard import advice, charts, energy, export, live, overview, requests, weather
+from sunledger.plans.registry.queries import site_list
 from sunledger.session import scratch_folder
 from sunledger.settings import DEFAULTS, Settings
 from sunledger.sources.fleet import Fleet
@@ -19,6 +20,13 @@ def live_flow(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -
     return live.live_flow(fleet.readings, fleet.sites, fleet.report_time)
 
 
+def live_status(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Current advice, flow pattern and sunrise countdown for every enabled site with live data."""
+    fleet = Fleet(spark, folder, settings)
+    flow = live.live_flow(fleet.readings, fleet.sites, fleet.report_time)
+    return advice.live_status(flow, weather.newest_observations(fleet.weather), fleet.report_time)
+
+
 def today_energy(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every enabled site's energy so far today, with self-sufficiency and savings."""
     fleet = Fleet(spark, folder, settings)
@@ -170,12 +178,23 @@ def dashboard_export(spark: SparkSession, folder: str, settings: Settings = DEFA
 FRONT_PAGE = ("live_flow", "monthly_report", "latest_weather", "daily_energy")
 
 EXPORTABLE = {
-    report.__name__: report
-    for report in (
-        *(live_flow, today_energy, today_peaks, monthly_report, daily_energy, recent_days),
-        *(latest_weather, site_overview, report_labels, operating_envelope),
-        *(pv_chart, load_chart, battery_chart, grid_chart, temperature_chart),
-    )
+    "site_list": site_list,
+    "site_overview": site_overview,
+    "live_flow": live_flow,
+    "live_status": live_status,
+    "report_labels": report_labels,
+    "today_energy": today_energy,
+    "today_peaks": today_peaks,
+    "monthly_report": monthly_report,
+    "daily_energy": daily_energy,
+    "recent_days": recent_days,
+    "latest_weather": latest_weather,
+    "pv_chart": pv_chart,
+    "load_chart": load_chart,
+    "battery_chart": battery_chart,
+    "grid_chart": grid_chart,
+    "temperature_chart": temperature_chart,
+    "operating_envelope": operating_envelope,
 }
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sunledger.functions import measures
 from sunledger.functions.clock import period_start, plus_seconds, whole_seconds_between
 from sunledger.functions.grading import is_stale
-from sunledger.functions.rounding import or_zero
+from sunledger.functions.rounding import from_hundredths, hundredths, or_zero
 from sunledger.operators.latest import one_per_time
 from sunledger.operators.patterns import pattern_totals
 from sunledger.plans.dashboard.live import LOOKBACK, shown_level, shown_watts
@@ -87,16 +87,16 @@ def request_replay(requests: DataFrame, readings: DataFrame) -> DataFrame:
     return asked.join(totals, [*_SLOT, "time"]).select(
         "request_id",
         or_zero("inverters").alias("inverters"),
-        shown_watts("solar_w").alias("solar_w"),
-        shown_watts("load_w").alias("load_w"),
-        shown_level(F.try_divide(F.col("soc_sum").cast("decimal(18,1)"), "soc_n"), 1).alias("soc"),
+        shown_watts(from_hundredths("solar_w")).alias("solar_w"),
+        shown_watts(from_hundredths("load_w")).alias("load_w"),
+        shown_level(F.try_divide(from_hundredths("soc_sum"), "soc_n"), 1).alias("soc"),
         age_s.alias("age_s"),
         is_stale(age_s).alias("stale"),
     )
 
 
 def _total_changes(readings: DataFrame, slots: DataFrame) -> DataFrame:
-    """For each reading that can be seen from one of `slots`, a row that adds it and one that removes it."""
+    """For each reading that can be seen from one of `slots`, the rows that add it and remove it there."""
     own_slot = period_start(_LOOKBACK_S)
     visible = (
         readings.withColumn("site_key", F.lower("site_name"))
@@ -105,15 +105,20 @@ def _total_changes(readings: DataFrame, slots: DataFrame) -> DataFrame:
     )
     points = one_per_time(visible, [*_SLOT, *INVERTER], ["pv1_power", "pv2_power", "battery_soc", "load_power"])
     replaced_at = F.lead("time").over(Window.partitionBy(*_SLOT, *INVERTER).orderBy("time"))
-    sign, soc = F.col("sign"), F.col("battery_soc")
-    shares = [F.lit(1), measures.pv_power(), F.col("load_power"), soc, soc.isNotNull().cast("int")]
+    slot, until, soc = F.col("slot"), F.col("until"), F.col("battery_soc")
+    entry = F.struct(F.lit(1).alias("sign"), F.greatest("time", slot).alias("at"))
+    departure = F.struct(F.lit(-1).alias("sign"), until.alias("at"))
+    pv, load, charge = (hundredths(value) for value in (measures.pv_power(), F.col("load_power"), soc))
+    shares = [F.lit(1), pv, load, charge, soc.isNotNull().cast("int")]
     return (
         points.withColumn("until", F.least(replaced_at, plus_seconds("time", _LOOKBACK_S)))
-        .withColumn("sign", F.explode(F.lit([1, -1]).cast("array<byte>")))
+        .where(until > slot)
+        .select("*", F.inline(F.array(entry, departure)))
+        .where(F.col("at") < plus_seconds(slot, _LOOKBACK_S))
         .select(
             *_SLOT,
             F.col("time").alias("polled_at"),
-            F.when(sign > 0, F.col("time")).otherwise(F.col("until")).alias("time"),
-            *((sign * share).alias(name) for name, share in zip(_SHARES, shares)),
+            F.col("at").alias("time"),
+            *((F.col("sign") * share).alias(name) for name, share in zip(_SHARES, shares)),
         )
     )

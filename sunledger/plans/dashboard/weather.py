@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import HOUR, MINUTE, whole_seconds_between
@@ -38,18 +38,21 @@ def latest_weather(weather: DataFrame, weather_codes: DataFrame) -> DataFrame:
     return label_weather(newest_observations(weather), weather_codes)
 
 
-def sunrise_countdown(weather: DataFrame) -> DataFrame:
-    """For each night-time observation, the hours and minutes until sunrise.
+def awaits_sunrise() -> Column:
+    """Whether it is night at `time` with `sunrise` still ahead.
 
-    An observation carries only its own day's sunrise, so the countdown runs from midnight on.
+    An observation carries only its own day's sunrise, so this holds from midnight on, not in the evening.
     """
-    is_night = ~F.coalesce("is_day", F.lit(False))
+    return ~F.coalesce("is_day", F.lit(False)) & (F.col("sunrise") > F.col("time"))
+
+
+def time_to_sunrise() -> dict[str, Column]:
+    """The whole `hours_left` and further `minutes_left` from `time` to `sunrise`."""
     seconds = whole_seconds_between("time", "sunrise")
-    return (
-        weather.where(is_night & (F.col("sunrise") > F.col("time")))
-        .groupBy("site_name", "time")
-        .agg(F.min("sunrise").alias("sunrise"))
-        .withColumns(
-            {"hours_left": F.floor(seconds / HOUR), "minutes_left": (seconds % HOUR / MINUTE).cast("int")}
-        )
-    )
+    return {"hours_left": F.floor(seconds / HOUR), "minutes_left": (seconds % HOUR / MINUTE).cast("int")}
+
+
+def sunrise_countdown(weather: DataFrame) -> DataFrame:
+    """For each night-time observation, the hours and minutes until sunrise."""
+    waiting = weather.where(awaits_sunrise()).groupBy("site_name", "time").agg(F.min("sunrise").alias("sunrise"))
+    return waiting.withColumns(time_to_sunrise())

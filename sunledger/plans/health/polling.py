@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.clock import EPOCH, MICROS, local_day, local_midnight, period_start, plus_seconds
+from sunledger.functions.clock import EPOCH, MICROS, local_day, local_instant, period_start, plus_seconds
 from sunledger.functions.grading import STALE_AFTER_S
 from sunledger.functions.rounding import or_zero
 from sunledger.operators.periods import Span, time_span
@@ -103,8 +103,8 @@ def site_availability(readings: DataFrame, sites: DataFrame, zone: str) -> DataF
     """For every enabled site and day that the readings span, the seconds it was fresh and its longest gap."""
     span = time_span(readings)
     first, last = map(F.lit, span or Span(EPOCH, EPOCH))
-    opens = F.unix_micros(F.greatest(local_midnight(zone, "local_day"), first))
-    closes = F.unix_micros(F.least(local_midnight(zone, F.date_add("local_day", 1)), last))
+    opens = F.unix_micros(F.greatest(local_instant(zone, "local_day"), first))
+    closes = F.unix_micros(F.least(local_instant(zone, F.date_add("local_day", 1)), last))
     fresh_until = F.least(plus_seconds("last_time", STALE_AFTER_S), last)
     covered_until = F.coalesce(F.lag("ends").over(Window.partitionBy(*SITE_DAY).orderBy("time")), opens)
     fresh_days = (

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions import loose_json
-from sunledger.functions.loose_json import elements, is_truthy, member, number_at
+from sunledger.functions.loose_json import elements, is_truthy, member, number_at, text_at, to_number
 
 REALTIME = ("flow", "input", "battery", "grid", "load")
 HISTORY = ("dc_temp", "temp", "ac_temp")
@@ -42,13 +42,12 @@ def decode_polls(polls: DataFrame) -> DataFrame:
 
     This works row by row, on streams too, and leaves redelivered polls in.
     """
-    loose_json.allow_repeated_members(polls.sparkSession)
     endpoints = REALTIME + HISTORY
     is_ok = F.col("fault").isNull()
     null_payloads = F.array(*(F.when(~loose_json.is_present(_payload(name)), name) for name in REALTIME))
+    answered = polls.withColumns({f"{name}_response": _first_response(name) for name in endpoints})
     return (
-        polls.withColumns({f"{name}_response": _first_response(name) for name in endpoints})
-        .withColumns({f"{name}_document": _document(_response(name)) for name in endpoints})
+        loose_json.with_objects(answered, {f"{name}_document": _body(_response(name)) for name in endpoints})
         .withColumns({f"{name}_payload": member(f"{name}_document", "data") for name in endpoints})
         .withColumns(
             {
@@ -73,13 +72,15 @@ def decode_polls(polls: DataFrame) -> DataFrame:
 
 def payload_field_drift(polls: DataFrame) -> DataFrame:
     """Every payload member that the cloud sends, per endpoint and JSON type, with where and when it shows."""
-    loose_json.allow_repeated_members(polls.sparkSession)
-    payload = member(_document(F.col("response")), "data")
-    return (
+    responses = (
         polls.dropDuplicates(["poll_id"])
         .select("time", "inverter_sn", F.explode("responses").alias("response"))
         .where(F.col("response.endpoint").isNotNull())
-        .select("time", "inverter_sn", "response.endpoint", F.explode(loose_json.members(payload)).alias("field", "value"))
+    )
+    fields = F.explode(loose_json.members(member("document", "data"))).alias("field", "value")
+    return (
+        loose_json.with_objects(responses, {"document": _body(F.col("response"))})
+        .select("time", "inverter_sn", "response.endpoint", fields)
         .groupBy("endpoint", "field", loose_json.json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("responses"),
@@ -102,8 +103,8 @@ def _first_response(endpoint: str) -> Column:
     return F.expr(f"get(responses, int(array_position(responses.endpoint, '{endpoint}')) - 1)")
 
 
-def _document(response: Column) -> Column:
-    return loose_json.parse_object(F.when(loose_json.is_answered(response["status"]), response["body"]))
+def _body(response: Column) -> Column:
+    return F.when(loose_json.is_answered(response["status"]), response["body"])
 
 
 def _fault(endpoint: str) -> Column:
@@ -141,24 +142,24 @@ def _measures() -> dict[str, Column]:
 def _string_measures(number: int) -> dict[str, Column]:
     entries = F.col(f"string{number}")
     with_power = _last(F.filter(entries, lambda entry: is_truthy(member(entry, "ppv"))))
-    flow_power = number_at(_payload("flow"), f"pv[{number - 1}].power")
+    power = F.coalesce(text_at(with_power, "ppv"), text_at(_payload("flow"), f"pv[{number - 1}].power"))
     return {
         f"pv{number}_voltage": number_at(_last(entries), "vpv"),
         f"pv{number}_current": number_at(_last(entries), "ipv"),
-        f"pv{number}_power": F.when(with_power.isNull(), flow_power).otherwise(number_at(with_power, "ppv")),
+        f"pv{number}_power": to_number(power),
     }
 
 
 def _preferred(payload: Column, first: str, second: str) -> Column:
     """The number in `first` unless that member is blank or 0. Junk in it gives null, not the fallback."""
-    chosen = F.when(is_truthy(member(payload, first)), loose_json.text_at(payload, first))
-    return loose_json.to_number(chosen.otherwise(loose_json.text_at(payload, second)))
+    chosen = F.when(is_truthy(member(payload, first)), text_at(payload, first))
+    return to_number(chosen.otherwise(text_at(payload, second)))
 
 
 def _last_temperature(endpoint: str) -> Column:
     """The last value above 0 in a day's history, whose coming hours are padded with zeros."""
-    values = F.transform(elements(_payload(endpoint), "infos[0].records"), lambda record: number_at(record, "value"))
-    return _last(F.filter(values, lambda value: value > 0))
+    records = F.try_variant_get(_payload(endpoint), "$.infos[0].records", "array<struct<value:string>>")
+    return _last(F.filter(F.transform(records["value"], to_number), lambda value: value > 0))
 
 
 def _last(values: Column) -> Column:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -14,9 +15,8 @@ from sunledger.operators.periods import during, time_span
 from sunledger.plans.ingest import cloud, modbus, weather
 from sunledger.session import cached
 from sunledger.sources import schemas
-from sunledger.sources.fleet import Fleet
+from sunledger.sources.fleet import Fleet, spread
 from sunledger.sources.store import Store
-from sunledger.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -30,30 +30,29 @@ class Feed:
 
     name: str
     landed_table: str
+    stored_table: str
     id_column: str
     vendor: str | None
 
     @property
     def landed_schema(self) -> StructType:
+        """The columns of its raw records."""
         return schemas.BY_NAME[self.landed_table]
 
     @property
     def stored_schema(self) -> StructType:
         """The columns of its table, after the id that tells which record a row came from."""
-        table_schema = schemas.READINGS if self.vendor else schemas.WEATHER
-        return StructType([StructField(self.id_column, LongType()), *table_schema])
-
-    def table(self, store: Store) -> Table:
-        return store.readings if self.vendor else store.weather
+        return StructType([StructField(self.id_column, LongType()), *schemas.BY_NAME[self.stored_table]])
 
     def stored_rows(self, store: Store) -> DataFrame:
-        rows = self.table(store).read()
+        """The rows of its table that are of this feed's kind."""
+        rows = store.table(self.stored_table).read()
         return rows.where(F.col("source_type") == self.vendor) if self.vendor else rows
 
 
-MODBUS = Feed("modbus", "modbus_polls", "poll_id", schemas.MODBUS_VENDOR)
-CLOUD = Feed("cloud", "cloud_polls", "poll_id", schemas.CLOUD_VENDOR)
-WEATHER = Feed("weather", "weather_fetches", "fetch_id", None)
+MODBUS = Feed("modbus", "modbus_polls", "solar_readings", "poll_id", schemas.MODBUS_VENDOR)
+CLOUD = Feed("cloud", "cloud_polls", "solar_readings", "poll_id", schemas.CLOUD_VENDOR)
+WEATHER = Feed("weather", "weather_fetches", "weather_readings", "fetch_id", None)
 FEEDS = (MODBUS, CLOUD, WEATHER)
 
 
@@ -64,8 +63,9 @@ def judge(feed: Feed, landed: DataFrame, registry: Fleet, zone: str) -> DataFram
         return modbus.judge_polls(landed, modbus.dongle_identities(registry.sites), registers)
     if feed == CLOUD:
         names = cloud.inverter_names(registry.sites, registry.table("cloud_plants"))
-        return cloud.judge_polls(cloud.number_polls(landed), names)
-    return weather.judge_fetches(weather.throttle_fetches(landed, zone), weather.weather_sites(registry.sites))
+        return cloud.judge_polls(cloud.number_polls(spread(landed)), names)
+    throttled = weather.throttle_fetches(spread(landed), zone)
+    return weather.judge_fetches(throttled, weather.weather_sites(registry.sites))
 
 
 def ingest(store: Store, feed: Feed, landed: DataFrame, registry: Fleet) -> None:
@@ -73,19 +73,27 @@ def ingest(store: Store, feed: Feed, landed: DataFrame, registry: Fleet) -> None
     load(store, feed, judge(feed, landed, registry, store.zone), landed)
 
 
-def load(store: Store, feed: Feed, judged: DataFrame, landed: DataFrame) -> None:
+def load(
+    store: Store, feed: Feed, judged: DataFrame, landed: DataFrame, forward: Callable[[DataFrame], None] | None = None
+) -> None:
     """Append accepted rows to the feed's table, and refused records to the quarantine.
 
     A record that either table has already is skipped. So redelivery, a rerun and a stop between the
     two appends all leave the same store.
+
+    Args:
+        forward: Gets the accepted rows just before they are stored, and again if a stop comes between.
     """
-    table = feed.table(store).ensure(feed.stored_schema)
+    table = store.table(feed.stored_table).ensure(feed.stored_schema)
     store.quarantine.ensure(schemas.QUARANTINE)
-    with cached(judged), cached(judged.join(_settled_ids(store, feed, judged), feed.id_column, "left_anti")) as fresh:
+    with cached(judged.join(_settled_ids(store, feed, landed), _is_record(feed), "left_anti")) as fresh:
         counts = dict(fresh.groupBy("reason").count().collect())
         accepted = counts.pop(None, 0)
         if accepted:
-            table.append(fresh.where(F.col("reason").isNull()).select(*feed.stored_schema.names))
+            rows = fresh.where(F.col("reason").isNull()).selectExpr(*feed.stored_schema.names)
+            if forward:
+                forward(rows)
+            table.append(rows)
         if counts:
             is_small = sum(counts.values()) <= _MAX_BROADCAST_REFUSALS
             store.quarantine.append(quarantine_rows(feed, fresh, landed, is_small))
@@ -94,11 +102,10 @@ def load(store: Store, feed: Feed, judged: DataFrame, landed: DataFrame) -> None
 
 def quarantine_rows(feed: Feed, judged: DataFrame, landed: DataFrame, broadcast: bool = False) -> DataFrame:
     """The refused records with their reason and, as JSON, their raw content."""
-    refusals = judged.where(F.col("reason").isNotNull()).select(feed.id_column, "reason", "bad_columns")
-    refusals = refusals.withColumnRenamed(feed.id_column, "record_id")
+    refusals = judged.dropna(subset="reason").selectExpr(f"{feed.id_column} AS record_id", "reason", "bad_columns")
     raw = F.to_json(F.struct(*feed.landed_schema.names), EXACT_JSON)
     return (
-        landed.join(F.broadcast(refusals) if broadcast else refusals, F.col(feed.id_column).eqNullSafe(F.col("record_id")))
+        landed.join(F.broadcast(refusals) if broadcast else refusals, _is_record(feed))
         .select(F.lit(feed.name).alias("feed"), "record_id", "time", "reason", "bad_columns", raw.alias("raw"))
         .dropDuplicates(["record_id"])
     )
@@ -106,12 +113,8 @@ def quarantine_rows(feed: Feed, judged: DataFrame, landed: DataFrame, broadcast:
 
 def stored_summary(store: Store) -> DataFrame:
     """What the store holds per feed, site and local day."""
-    readings = store.readings.read().selectExpr(
-        "source_type AS feed", "site_name", "time", schemas.STORED_DAY, "inverter_temp AS temp", "poll_success", "load_power"
-    )
-    observations = store.weather.read().selectExpr(
-        f"'{WEATHER.name}' AS feed", "site_name", "time", schemas.STORED_DAY, "temp_c AS temp"
-    )
+    readings = store.readings.read().withColumnsRenamed({"source_type": "feed", "inverter_temp": "temp"})
+    observations = store.weather.read().withColumns({"feed": F.lit(WEATHER.name), "temp": F.col("temp_c")})
     return (
         readings.unionByName(observations, allowMissingColumns=True)
         .groupBy("feed", "site_name", F.col(schemas.STORED_DAY).alias("local_day"))
@@ -132,4 +135,8 @@ def _settled_ids(store: Store, feed: Feed, records: DataFrame) -> DataFrame:
     set_aside = store.quarantine.read().where(F.col("feed") == feed.name)
     undated = set_aside.where(F.col(schemas.STORED_DAY).isNull())
     refused = during(set_aside, *span).union(undated).select("record_id")
-    return during(feed.stored_rows(store), *span).select(feed.id_column).union(refused)
+    return refused.union(during(feed.stored_rows(store), *span).select(feed.id_column).dropna())
+
+
+def _is_record(feed: Feed) -> Column:
+    return F.col(feed.id_column).eqNullSafe(F.col("record_id"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.plans.ingest import cloud, cloud_payloads, loader, modbus, weather
 from sunledger.session import scratch_folder
 from sunledger.settings import DEFAULTS, Settings
-from sunledger.sources.fleet import Fleet
+from sunledger.sources.fleet import Fleet, read_table, spread
 from sunledger.sources.store import Store
 
 
@@ -34,25 +34,25 @@ def ingest_quarantine(spark: SparkSession, folder: str, settings: Settings = DEF
     store = Store(spark, scratch_folder(spark, "quarantine"), settings.zone)
     refused = []
     for feed in loader.FEEDS:
-        judged = loader.judge(feed, fleet.landed(feed.landed_table), fleet, settings.zone)
-        refused.append(loader.quarantine_rows(feed, judged, fleet.table(feed.landed_table)))
+        landed = fleet.table(feed.landed_table)
+        refused.append(loader.quarantine_rows(feed, loader.judge(feed, landed, fleet, settings.zone), landed))
     store.quarantine.append(reduce(DataFrame.unionByName, refused))
     return store.quarantine.read().select("feed", "record_id", "time", "reason", "bad_columns")
 
 
 def cloud_poll_triage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each cloud poll is usable, and if not, why."""
-    return cloud.poll_triage(Fleet(spark, folder, settings).landed("cloud_polls"))
+    return cloud.poll_triage(spread(read_table(spark, folder, "cloud_polls")))
 
 
 def cloud_normalise(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each usable cloud poll's five payloads as one row of measures."""
-    return cloud.normalise(Fleet(spark, folder, settings).landed("cloud_polls"))
+    return cloud.normalise(spread(read_table(spark, folder, "cloud_polls")))
 
 
 def cloud_history_temperatures(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The temperatures in the day histories that some cloud polls carry."""
-    return cloud.history_temperatures(Fleet(spark, folder, settings).landed("cloud_polls"))
+    return cloud.history_temperatures(spread(read_table(spark, folder, "cloud_polls")))
 
 
 def cloud_inverter_discovery(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,7 +63,7 @@ def cloud_inverter_discovery(spark: SparkSession, folder: str, settings: Setting
 
 def weather_decode(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The typed values of each weather response that decodes."""
-    return weather.weather_values(Fleet(spark, folder, settings).landed("weather_fetches"), settings.zone)
+    return weather.weather_values(spread(read_table(spark, folder, "weather_fetches")), settings.zone)
 
 
 def register_health(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -75,11 +75,11 @@ def register_health(spark: SparkSession, folder: str, settings: Settings = DEFAU
 
 def payload_field_drift(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fields and JSON types that the cloud sends, to notice changes before they turn into nulls."""
-    return cloud_payloads.payload_field_drift(Fleet(spark, folder, settings).landed("cloud_polls"))
+    return cloud_payloads.payload_field_drift(spread(read_table(spark, folder, "cloud_polls")))
 
 
 def _ingested(spark: SparkSession, folder: str, settings: Settings, feed: loader.Feed) -> DataFrame:
     fleet = Fleet(spark, folder, settings)
     store = Store(spark, scratch_folder(spark, feed.name), settings.zone)
-    loader.ingest(store, feed, fleet.landed(feed.landed_table), fleet)
+    loader.ingest(store, feed, fleet.table(feed.landed_table), fleet)
     return feed.stored_rows(store).select(*feed.stored_schema.names)

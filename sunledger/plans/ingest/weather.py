@@ -41,15 +41,14 @@ def decode_fetches(fetches: DataFrame, zone: str) -> DataFrame:
     A value that is there but is no number spoils the fetch; a bad sunrise or sunset is merely null.
     This works row by row, on streams too, and leaves redelivered fetches in.
     """
-    loose_json.allow_repeated_members(fetches.sparkSession)
-    document = loose_json.parse_object(F.when(loose_json.is_answered(F.col("status")), F.col("body")))
+    body = F.when(loose_json.is_answered(F.col("status")), F.col("body"))
     texts = {
         **{name: loose_json.text_at("document", f"current.{field}") for name, field in _CURRENT_FIELDS.items()},
         **{name: loose_json.text_at("document", f"daily.{name}[0]") for name in ("sunrise", "sunset")},
     }
     all_numeric = " AND ".join(f"({name}_text IS NULL OR {name} IS NOT NULL)" for name in _CURRENT_FIELDS)
     return (
-        fetches.withColumn("document", document)
+        loose_json.with_objects(fetches, {"document": body})
         .withColumns({f"{name}_text": text for name, text in texts.items()})
         .withColumns({name: loose_json.to_number(f"{name}_text") for name in _CURRENT_FIELDS})
         .withColumns(
@@ -65,7 +64,7 @@ def decode_fetches(fetches: DataFrame, zone: str) -> DataFrame:
 
 
 def weather_values(fetches: DataFrame, zone: str) -> DataFrame:
-    """The values of each distinct fetch that decodes: integers truncated, the rest unrounded."""
+    """The values of each distinct fetch that decodes, unrounded. Integers are truncated, or null beyond 64 bits."""
     integers = [column.name for column in schemas.WEATHER if isinstance(column.dataType, IntegerType)]
     decoded = _decoded_once(fetches, zone).where("decodes").drop("decodes")
     return decoded.withColumns({name: F.col(name).try_cast("long") for name in integers})

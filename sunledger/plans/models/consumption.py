@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.clock import HOUR, local_hour
+from sunledger.functions.clock import HOUR, local_hour, local_instant
 from sunledger.functions.measures import SATURATED_WORD
 from sunledger.functions.rounding import denoised
 from sunledger.operators.kmeans import refine_clusters
@@ -81,5 +81,16 @@ def load_forecast(readings: DataFrame, at: ReportTime, days: int = 3) -> DataFra
     )
 
 
+def load_outlook(readings: DataFrame, at: ReportTime, days: int = 3) -> DataFrame:
+    """The forecast itself: each site's load in every hour of the `days` after today that it has history for."""
+    history = hourly_load(during(readings, last=at.local(at.today) - timedelta.resolution), at.zone)
+    first_day = at.today + timedelta(days=1)
+    return (
+        learn_daily_shape(history, first_day)
+        .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(at.today + timedelta(days=days)))))
+        .select("site_name", local_instant(at.zone, "day", F.col("hour")).alias("hour_start"), "forecast_w")
+    )
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -33,6 +33,12 @@ def load_forecast(spark: SparkSession, folder: str, settings: Settings = DEFAULT
     return consumption.load_forecast(fleet.readings, fleet.report_time)
 
 
+def load_outlook(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each site's hourly consumption forecast for the three days after today."""
+    fleet = Fleet(spark, folder, settings)
+    return consumption.load_outlook(fleet.readings, fleet.report_time)
+
+
 def overnight_reserve_risk(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The predicted chance of a low battery on four held-back nights, beside what happened."""
     fleet = Fleet(spark, folder, settings)

@@ -19,12 +19,11 @@ from sunledger.sources.table import Table
 
 def legacy_backfill(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Import the legacy store into a copy of the readings, and read back the rows that it added."""
-    fleet = Fleet(spark, folder, settings)
-    legacy = fleet.table("legacy_readings", strict=True)
+    fleet = Fleet(spark, folder, settings, strict=True)
     readings = Store(spark, scratch_folder(spark, "backfill"), settings.zone).readings
     readings.replace(fleet.readings)
     before = readings.version()
-    backfill.backfill(legacy, readings, settings.legacy_site, schemas.MODBUS_VENDOR)
+    backfill.backfill(fleet.table("legacy_readings"), readings, settings.legacy_site, schemas.MODBUS_VENDOR)
     return readings.written_since(before).selectExpr(*schemas.READINGS.names)
 
 
@@ -36,7 +35,7 @@ def import_audit(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 
 def clean_readings(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the readings with sentinels and implausible counters masked, and read them back."""
-    readings = during(Fleet(spark, folder).table("solar_readings", strict=True), last=settings.as_of)
+    readings = Fleet(spark, folder, settings, strict=True).readings
     cleaned = Table(spark, scratch_folder(spark, "clean-readings"))
     cleaned.replace(rewrite.clean_readings(readings))
     return cleaned.read()
@@ -45,7 +44,7 @@ def clean_readings(spark: SparkSession, folder: str, settings: Settings = DEFAUL
 def readings_compaction(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rewrite the readings by local date without exact repeats, and count each date before and after."""
     store = Store(spark, scratch_folder(spark, "compaction"), settings.zone)
-    return rewrite.compact_readings(store, source=Fleet(spark, folder, settings).readings)
+    return rewrite.compact_readings(store, source=Fleet(spark, folder, settings, strict=True).readings)
 
 
 def daily_rollup_refresh(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

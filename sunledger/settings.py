@@ -17,12 +17,14 @@ class Settings:
         as_of: The report time. Stored readings and weather after it are ignored, so that any past
             moment can be replayed. By default it is the time of the newest reading.
         zone: The time zone whose calendar days and hours the reports follow.
+        sites: A case-insensitive LIKE pattern that limits reports to some sites. By default all count.
         tariffs: The flat and the block tariff that energy is priced with.
         legacy_site: The site whose history the single-site legacy store holds.
     """
 
     as_of: datetime | None = None
     zone: str = DEFAULT_ZONE
+    sites: str | None = None
     tariffs: Tariffs = DEFAULT_TARIFFS
     legacy_site: str = "Quillfield Works"
 

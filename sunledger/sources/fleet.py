@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sunledger.functions.clock import EPOCH
 from sunledger.operators.periods import ReportTime, during, time_span
 from sunledger.settings import DEFAULTS, Settings
-from sunledger.sources import schemas
+from sunledger.sources import lookups, schemas
 from sunledger.sources.files import Folder
 from sunledger.sources.table import Table
 
@@ -20,12 +20,15 @@ def read_table(spark: SparkSession, folder: str, name: str, strict: bool = False
 
     It may be plain Parquet at `<folder>/<name>.parquet` or `<folder>/<name>`, or a stored table at
     `<folder>/<name>`. Columns that older Parquet files lack read as null, unless `strict` asks to fail
-    on a missing or mistyped column.
+    on a missing or mistyped column. A lookup table that the folder lacks is the built-in one.
     """
     declared = schemas.BY_NAME[name]
     path = f"{folder}/{name}"
-    if Folder(spark, folder).exists(f"{name}.parquet"):
+    files = Folder(spark, folder)
+    if files.exists(f"{name}.parquet"):
         path += ".parquet"
+    elif name in lookups.BY_NAME and not files.exists(name):
+        return lookups.BY_NAME[name](spark)
     elif (stored := Table(spark, path)).exists():
         schemas.require_columns(stored.version().schema, declared, path)
         return stored.read()
@@ -34,47 +37,61 @@ def read_table(spark: SparkSession, folder: str, name: str, strict: bool = False
     return spark.read.schema(declared).parquet(path)
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Deal JSON records that lie in only a few files out to all cores, since decoding them is CPU-bound."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    return records.repartition(cores) if len(records.inputFiles()) < cores else records
+
+
+def match_site(rows: DataFrame, pattern: str) -> DataFrame:
+    """The rows whose site name is like `pattern` in any case. `%` and `_` are wildcards."""
+    return rows.where(F.col("site_name").ilike(pattern))
+
+
 class Fleet:
-    """The tables in one folder, as they stood at the report time of `settings`."""
+    """The tables in one folder, with sites, readings and weather narrowed as `settings` say.
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
+    Args:
+        strict: Check each table's columns before reading it, as jobs that publish tables do.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS, strict: bool = False) -> None:
         self._spark = spark
         self._folder = str(folder).rstrip("/")
         self._settings = settings
+        self._strict = strict
 
-    def table(self, name: str, strict: bool = False) -> DataFrame:
+    def table(self, name: str) -> DataFrame:
         """Any table by name, whole."""
-        return read_table(self._spark, self._folder, name, strict)
-
-    def landed(self, name: str) -> DataFrame:
-        """A feed of raw records. One that lies in few files is spread out, as decoding is CPU-bound."""
-        records = self.table(name)
-        cores = self._spark.sparkContext.defaultParallelism
-        return records.repartition(cores) if len(records.inputFiles()) < cores else records
+        return read_table(self._spark, self._folder, name, self._strict)
 
     @cached_property
     def sites(self) -> DataFrame:
         """The site registry."""
-        return self.table("sites")
+        return self._selected(self.table("sites"))
 
     @cached_property
     def readings(self) -> DataFrame:
         """The stored inverter readings."""
-        return self._as_of(self.table("solar_readings"))
+        return self._selected(self._all_readings)
 
     @cached_property
     def weather(self) -> DataFrame:
         """The stored weather observations."""
-        return self._as_of(self.table("weather_readings"))
+        return self._selected(during(self.table("weather_readings"), last=self._settings.as_of))
 
     @cached_property
     def report_time(self) -> ReportTime:
-        """The configured report time, or else that of the newest reading."""
+        """The configured report time, or else that of the newest reading at any site."""
         now = self._settings.as_of
         if now is None:
-            span = time_span(self.readings)
+            span = time_span(self._all_readings)
             now = span.last if span else EPOCH
         return ReportTime(now, self._settings.zone)
 
-    def _as_of(self, rows: DataFrame) -> DataFrame:
-        return during(rows, last=self._settings.as_of)
+    @cached_property
+    def _all_readings(self) -> DataFrame:
+        return during(self.table("solar_readings"), last=self._settings.as_of)
+
+    def _selected(self, rows: DataFrame) -> DataFrame:
+        return rows if self._settings.sites is None else match_site(rows, self._settings.sites)

@@ -24,6 +24,10 @@ class Store:
         self.weather = dated_table(spark, f"{self.root}/weather_readings", zone, ["site_name", "time"])
         self.quarantine = dated_table(spark, f"{self.root}/quarantine", zone)
 
+    def table(self, name: str) -> Table:
+        """The registry, readings or weather table by its name."""
+        return {"sites": self.sites, "solar_readings": self.readings, "weather_readings": self.weather}[name]
+
     def ensure_tables(self) -> None:
         """Create the registry, readings and weather tables, or add the columns that they lack."""
         self.sites.ensure(schemas.SITES)

@@ -25,6 +25,7 @@ from sunledger.sources.schemas import STORED_DAY, require_columns
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PUBLISH_ATTEMPTS = 10
+_WRITE_LANES = 16
 _publishing = threading.Lock()
 
 
@@ -165,6 +166,11 @@ class Table:
             rows = self._with_partition(rows).unionByName(kept, allowMissingColumns=True)
         self.replace(rows, partitions, batch, based_on=before)
 
+    def compact(self, partitions: Iterable | None = None) -> None:
+        """Rewrite the small files that many appends leave behind. Rows appended meanwhile are kept."""
+        before = self.version()
+        self.replace(self.read(partitions, before), partitions, based_on=before)
+
     def live_folders(self) -> list[str]:
         """The paths that make up the table now, for readers outside this library."""
         return [f"{self.path}/data/{folder}" for folder in self.version().folders]
@@ -192,8 +198,9 @@ class Table:
         rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         layout = [self._partition_by] if self._partition_by else []
         if layout:
-            # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *layout).sortWithinPartitions(*layout, *self._sort_by)
+            # Rebalancing merges small lanes into few files and splits large ones over many tasks.
+            lanes = rows.withColumn("_lane", F.spark_partition_id() % _WRITE_LANES)
+            rows = lanes.hint("rebalance", *layout, "_lane").drop("_lane").sortWithinPartitions(*layout, *self._sort_by)
         write = f"write=w{uuid.uuid4().hex}"
         writer = rows.write.format(self._format).option("ignoreNullFields", False).partitionBy(layout)
         writer.save(f"{self.path}/data/{write}")

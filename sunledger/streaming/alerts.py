@@ -44,7 +44,7 @@ class StaleAlerts:
 
     def start(self, readings: DataFrame, every_s: int | None = None) -> StreamingQuery:
         """Follow a stream of readings."""
-        return for_each_batch(readings.select(*self.COLUMNS), self._update, self._folder, every_s)
+        return for_each_batch(readings.select(*self.COLUMNS), self._update, self._folder, every_s, cache=False)
 
     def read(self) -> DataFrame:
         """All alerts. Those still open have no `recovered_at`."""

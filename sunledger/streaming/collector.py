@@ -6,6 +6,7 @@ import threading
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from sunledger.plans.ingest import cloud, cloud_payloads, loader, modbus, weathe
 from sunledger.session import checkpointed
 from sunledger.sources.fleet import read_table
 from sunledger.sources.store import Store
+from sunledger.sources.table import Batch
 from sunledger.streaming import cadence
+from sunledger.streaming.outbox import Outbox
 from sunledger.streaming.reloading import RELOAD_S, Reloading
 from sunledger.streaming.runner import MAX_BATCH_BYTES, for_each_batch, landing_stream, supervise
 
@@ -29,6 +32,7 @@ class CollectorSettings:
         landing: Holds the folders `modbus_polls`, `cloud_polls` and `weather_fetches`.
         registry: Holds the tables `sites`, `cloud_plants` and `register_map`. It may be the store.
         store: Receives the tables, and the checkpoints from which a restart resumes.
+        outbox: If set, also gets every accepted row, in folders that other streaming jobs can follow.
         cycle_s: The time between batches. With None the collector works off its backlog and stops.
         reload_s: How often the registry is read again.
         weather_interval_s: The least time between two stored weather rows of a site.
@@ -37,6 +41,7 @@ class CollectorSettings:
     landing: str
     registry: str
     store: str
+    outbox: str | None = None
     cycle_s: int | None = 60
     reload_s: int = RELOAD_S
     weather_interval_s: int = weather.INTERVAL_S
@@ -54,7 +59,7 @@ class Collector:
         self._settings = settings
         self.store = Store(spark, settings.store, settings.zone)
         for feed in loader.FEEDS:
-            feed.table(self.store).ensure(feed.stored_schema)
+            self.store.table(feed.stored_table).ensure(feed.stored_schema)
 
         def table(name: str) -> DataFrame:
             return read_table(spark, settings.registry, name)
@@ -81,12 +86,14 @@ class Collector:
         supervise(self.start(), stop)
 
     def _start(self, feed: loader.Feed, stream: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
-        return for_each_batch(
-            stream,
-            lambda records, _: loader.load(self.store, feed, judge(records), records),
-            f"{self.store.root}/collector/{feed.name}",
-            self._settings.cycle_s,
-        )
+        settings = self._settings
+        outbox = Outbox(self._spark, settings.outbox, feed.stored_table) if settings.outbox else None
+
+        def handle(records: DataFrame, batch: Batch) -> None:
+            forward = partial(outbox.put, batch=batch) if outbox else None
+            loader.load(self.store, feed, judge(records), records, forward)
+
+        return for_each_batch(stream, handle, f"{self.store.root}/collector/{feed.name}", settings.cycle_s)
 
     def _landed(self, feed: loader.Feed) -> DataFrame:
         folder = f"{self._settings.landing}/{feed.landed_table}"

@@ -38,7 +38,7 @@ class EnergyTotals:
             F.when(measures.has_pv_counter(), F.struct("time", "daily_pv_energy")).alias("newest_pv"),
             measures.import_counter().alias("grid_kwh"),
         )
-        return for_each_batch(counters, self._update, self._folder, every_s)
+        return for_each_batch(counters, self._update, self._folder, every_s, cache=False)
 
     def read(self) -> DataFrame:
         """One row per site and month with readings."""

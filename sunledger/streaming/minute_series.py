@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from sunledger.functions.clock import DEFAULT_ZONE
+from sunledger.functions.clock import DEFAULT_ZONE, MINUTE, period_start
 from sunledger.functions.measures import pv_power
 from sunledger.operators.periods import during, time_span
 from sunledger.plans.rollups import inverter_sums, site_figures, sums_and_counts
-from sunledger.session import cached
 from sunledger.sources.schemas import INVERTER
 from sunledger.sources.table import Batch, dated_table
 from sunledger.streaming.revisions import RevisedSeries
@@ -25,14 +27,13 @@ _SOURCES = {
     "soc": "battery_soc",
     "grid_v": "grid_voltage",
 }
-_SITE_MINUTE = ["site_name", "time"]
 
 
 class MinuteSeries:
     """Keeps power, charge and voltage per site and minute, counting every row however late it comes.
 
-    Stream state would have to hold every minute for ever to allow that. Instead each batch's sums are
-    appended to a table, and the minutes that it touches are worked out again from there.
+    Stream state would have to hold every minute for ever to allow that. Instead each batch's samples are
+    appended to a narrow table, and the minutes that it touches are worked out again from there.
     """
 
     COLUMNS = ["time", *INVERTER, "pv1_power", "pv2_power", *_SOURCES.values()]
@@ -40,41 +41,59 @@ class MinuteSeries:
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> None:
         self._folder = folder
-        self._sums = dated_table(spark, f"{folder}/inverter_sums", zone, ["time"])
+        self._samples = dated_table(spark, f"{folder}/samples", zone)
         self.series = RevisedSeries(spark, f"{folder}/site_minutes", self.SCHEMA, zone)
 
     def start(self, readings: DataFrame, every_s: int | None = None) -> StreamingQuery:
         """Follow a stream of readings."""
-        return for_each_batch(readings.select(*self.COLUMNS), self._update, self._folder, every_s)
+        return for_each_batch(readings.select(*self.COLUMNS), self._update, self._folder, every_s, cache=False)
 
     def read(self) -> DataFrame:
         """One row per site and minute with readings."""
         return self.series.read()
 
     def _update(self, readings: DataFrame, batch: Batch) -> None:
-        with cached(inverter_sums(readings, _values())) as sums:
-            self._sums.append(sums, batch)
-            stored = during(self._sums.read(self._sums.partitions_of(sums)), *time_span(sums))
-            touched = stored.join(sums.select(*_SITE_MINUTE), _SITE_MINUTE, "left_semi")
-            parts = sums.drop(*INVERTER, "time").columns
-            merged = touched.groupBy(*INVERTER, "time").agg(*(F.sum(name).alias(name) for name in parts))
-            self.series.revise(merged.groupBy(*_SITE_MINUTE).agg(*_site_minute()), batch)
+        self._samples.append(readings, batch)
+        minutes = readings.select("site_name", period_start(MINUTE).alias("minute"))
+        first, last = time_span(readings)
+        margin = timedelta(seconds=MINUTE)
+        touched = (
+            during(self._samples.read(self._samples.partitions_of(readings)), first - margin, last + margin)
+            .withColumn("minute", period_start(MINUTE))
+            .join(minutes.distinct(), minutes.columns, "left_semi")
+        )
+        self.series.revise(inverter_sums(touched, _values()).groupBy("site_name", "time").agg(*_site_minute()), batch)
+
+
+class ClosedMinutes:
+    """Writes the same series append-only, for readers that cannot take corrections.
+
+    A minute is written once, when the newest reading is `lateness` past its end. Stream state holds only
+    the minutes still open, so rows that come later than that are not counted; `MinuteSeries` counts them.
+    """
 
+    COLUMNS = MinuteSeries.COLUMNS
 
-def closed_minutes(readings: DataFrame, lateness: str = "10 minutes") -> DataFrame:
-    """The same series as an append-only stream, for sinks that cannot take corrections.
+    def __init__(self, spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE, lateness: str = "10 minutes") -> None:
+        self._folder, self._lateness = folder, lateness
+        self._schema = StructType.fromDDL(MinuteSeries.SCHEMA)
+        self._minutes = dated_table(spark, f"{folder}/site_minutes", zone, ["site_name", "time"]).ensure(self._schema)
 
-    A minute is emitted once, when the watermark has passed it. Rows that come later than that are not
-    counted; `MinuteSeries` counts them.
-    """
-    return (
-        readings.withWatermark("time", lateness)
-        .groupBy(*INVERTER, F.window("time", "1 minute"))
-        .agg(*sums_and_counts(_values()))
-        .groupBy("site_name", "window")
-        .agg(*_site_minute())
-        .select("site_name", F.col("window.start").alias("time"), "inverters", *_ADDED, *_POOLED)
-    )
+    def start(self, readings: DataFrame, every_s: int | None = None) -> StreamingQuery:
+        """Follow a stream of readings."""
+        closed = (
+            readings.withWatermark("time", self._lateness)
+            .groupBy(*INVERTER, F.window("time", "1 minute"))
+            .agg(*sums_and_counts(_values()))
+            .groupBy("site_name", "window")
+            .agg(*_site_minute())
+            .withColumn("time", F.col("window.start"))
+        )
+        return for_each_batch(closed.select(*self._schema.names), self._minutes.append, self._folder, every_s)
+
+    def read(self) -> DataFrame:
+        """One row per site and closed minute with readings."""
+        return self._minutes.read().select(*self._schema.names)
 
 
 def _values() -> dict[str, Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.plans.ingest import loader
 from sunledger.session import scratch_folder
 from sunledger.settings import DEFAULTS, Settings
-from sunledger.sources.fleet import Fleet
+from sunledger.sources.fleet import Fleet, read_table, spread
 from sunledger.streaming.alerts import LowBatteryAlerts, StaleAlerts
 from sunledger.streaming.cadence import PollSampler, WeatherThrottle
 from sunledger.streaming.collector import Collector, CollectorSettings
@@ -22,7 +22,7 @@ from sunledger.streaming.weather_join import WeatherJoin
 def collector_service(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the collector over the three landed feeds, and summarise what it stored."""
     fleet = Fleet(spark, folder, settings)
-    replay = Replay({feed.landed_table: fleet.table(feed.landed_table) for feed in loader.FEEDS})
+    replay = Replay({feed.landed_table: spread(fleet.table(feed.landed_table)) for feed in loader.FEEDS})
     store = scratch_folder(spark, "collector")
     collector = Collector(
         spark, CollectorSettings(replay.landing, folder, store, cycle_s=None, zone=settings.zone, max_batch_bytes=None)
@@ -34,19 +34,19 @@ def collector_service(spark: SparkSession, folder: str, settings: Settings = DEF
 def stream_registry_join(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Modbus polls tagged with site and inverter by a registry that is reloaded every five minutes."""
     job = RegistryJoin(spark, scratch_folder(spark, "registry-join"), folder, settings.zone)
-    return _replayed(job, Fleet(spark, folder, settings).table("modbus_polls").select(*job.COLUMNS))
+    return _replayed(job, read_table(spark, folder, "modbus_polls").select(*job.COLUMNS))
 
 
 def stream_weather_throttle(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The decision on each weather fetch, when one per site and 15 minutes is let through."""
     job = WeatherThrottle(spark, scratch_folder(spark, "weather-throttle"), settings.zone)
-    return _replayed(job, Fleet(spark, folder, settings).table("weather_fetches"))
+    return _replayed(job, spread(read_table(spark, folder, "weather_fetches")))
 
 
 def stream_poll_sampler(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every fifth usable cloud poll of each inverter."""
     job = PollSampler(spark, scratch_folder(spark, "poll-sampler"), settings.zone)
-    return _replayed(job, Fleet(spark, folder, settings).table("cloud_polls"))
+    return _replayed(job, spread(read_table(spark, folder, "cloud_polls")))
 
 
 def stream_inverter_state(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -69,7 +69,7 @@ class RegistryJoin:
 
     def start(self, polls: DataFrame, every_s: int | None = None) -> StreamingQuery:
         """Follow a stream of landed Modbus polls."""
-        return for_each_batch(polls.select(*self.COLUMNS).dropna(), self._tag, self._folder, every_s)
+        return for_each_batch(polls.select(*self.COLUMNS).dropna(), self._tag, self._folder, every_s, cache=False)
 
     def read(self) -> DataFrame:
         """The tagged polls."""

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from sunledger.streaming.runner import landing_stream, supervise
 
 MIN_BATCHES = 3
 _BATCH_ROWS_PER_CORE = 2_000_000
+_ROWS_PER_STATE_PARTITION = 500_000
 
 
 class Replay:
@@ -39,20 +41,34 @@ class Replay:
 
     def run(self, start: Callable[[], Sequence[StreamingQuery]]) -> None:
         """Land each stretch and wait for the queries that `start` starts to work it off."""
-        cuts = self._cuts()
+        times = reduce(DataFrame.union, (rows.selectExpr("unix_micros(time) AS at") for rows in self._tables.values()))
+        size, cores = times.count(), self._spark.sparkContext.defaultParallelism
+        cuts = _cuts(times, max(MIN_BATCHES, math.ceil(size / (_BATCH_ROWS_PER_CORE * cores))))
         stretch = F.expr(" + ".join(f"if(unix_micros(time) > {cut}, 1, 0)" for cut in cuts) or "0")
         for name, rows in self._tables.items():
             writer = rows.withColumn("stretch", stretch).write.partitionBy("stretch")
             writer.parquet(f"{self._folder.path}/waiting/{name}")
         for number in range(len(cuts) + 1):
             for name in self._tables:
-                if self._folder.exists(waiting := f"waiting/{name}/stretch={number}"):
-                    self._folder.rename(waiting, f"landing/{name}/{number}")
-            supervise(start())
+                waiting = f"waiting/{name}/stretch={number}"
+                if self._folder.exists(waiting) and not self._folder.rename(waiting, f"landing/{name}/{number}"):
+                    raise OSError(f"Could not land {self._folder.path}/{waiting}")
+            with self._state_partitions(max(cores, size // _ROWS_PER_STATE_PARTITION)):
+                queries = start()
+            supervise(queries)
 
-    def _cuts(self) -> list[int]:
-        times = reduce(DataFrame.union, (rows.selectExpr("unix_micros(time) AS at") for rows in self._tables.values()))
-        batch_rows = _BATCH_ROWS_PER_CORE * self._spark.sparkContext.defaultParallelism
-        batches = max(MIN_BATCHES, math.ceil(times.count() / batch_rows))
-        shares = [number / batches for number in range(1, batches)]
-        return sorted(set(times.select(F.percentile_approx("at", shares, 100 * batches)).first()[0] or []))
+    @contextmanager
+    def _state_partitions(self, enough: int) -> Iterator[None]:
+        """Every state partition commits files with every batch, so a short history gets only as many as it needs."""
+        setting = "spark.sql.shuffle.partitions"
+        configured = self._spark.conf.get(setting)
+        self._spark.conf.set(setting, min(int(configured), enough))
+        try:
+            yield
+        finally:
+            self._spark.conf.set(setting, configured)
+
+
+def _cuts(times: DataFrame, batches: int) -> list[int]:
+    shares = [number / batches for number in range(1, batches)]
+    return sorted(set(times.select(F.percentile_approx("at", shares, 100 * batches)).first()[0] or []))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sunledger.session import cached
-from sunledger.sources.table import Batch
+from sunledger.sources.table import Batch, no_rows
 
 # A backlog is worked off in batches of at most this size, which bounds what one key brings to a task.
 MAX_BATCH_BYTES = 2**30
@@ -30,8 +30,9 @@ def for_each_batch(
     folder: str,
     every_s: int | None,
     output_mode: str = "append",
+    cache: bool = True,
 ) -> StreamingQuery:
-    """Start a query that passes each micro-batch with rows to `handle`, cached.
+    """Start a query that passes each micro-batch with rows to `handle`.
 
     Spark repeats a batch that was cut short, so `handle` must be safe to repeat. The `Batch` that it
     gets names the checkpoint and the batch, and lets a table refuse the same write twice.
@@ -39,14 +40,22 @@ def for_each_batch(
     Args:
         folder: Gets the query's checkpoint.
         every_s: The trigger interval. With None the query works off what has arrived and stops.
+        cache: Compute each batch once and in full, as a stateful stream needs. A plain scan is cheaper
+            to read again.
     """
-
-    def run(rows: DataFrame, number: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with cached(rows):
-            # Counting runs every partition, which a stateful operator needs in order to commit.
-            if rows.count():
-                handle(rows, Batch(query_id, number))
+    spark = stream.sparkSession
+
+    def run(micro_batch: DataFrame, number: int) -> None:
+        batch = Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+        # A stateful query runs in a copy of the session that has adaptive execution switched off. The
+        # union moves the batch back to the caller's session, where skewed joins and writes are split.
+        rows = no_rows(spark, micro_batch.schema).union(micro_batch)
+        if cache:
+            with cached(rows):
+                if rows.count():
+                    handle(rows, batch)
+        elif not rows.isEmpty():
+            handle(rows, batch)
 
     trigger = {"availableNow": True} if every_s is None else {"processingTime": f"{every_s} seconds"}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")

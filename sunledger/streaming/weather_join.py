@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.clock import DEFAULT_ZONE, period_start, plus_seconds
 from sunledger.functions.measures import pv_power
-from sunledger.functions.rounding import or_zero
+from sunledger.functions.rounding import hundredths, or_zero
 from sunledger.operators.periods import during, time_span
 from sunledger.sources.table import Batch, dated_table
 from sunledger.streaming.revisions import RevisedSeries
@@ -19,7 +19,7 @@ from sunledger.streaming.runner import for_each_batch
 FOLLOW_S = 900
 
 _SLOT = ["site_name", "slot"]
-_TOTALS = ["readings", "pv_n", "pv_cents"]
+_TOTALS = ["readings", "pv_n", "pv_sum"]
 
 
 class WeatherJoin:
@@ -43,9 +43,9 @@ class WeatherJoin:
         """Follow a stream of weather rows and a stream of readings."""
         observed = weather.select(*self.WEATHER_COLUMNS, F.lit(True).alias("is_observation"))
         # Whole hundredths of a watt add up exactly, so running totals can be subtracted from each other.
-        powered = readings.select("time", "site_name", (pv_power() * 100).cast("long").alias("pv_cents"))
+        powered = readings.select("time", "site_name", hundredths(pv_power()).alias("pv_sum"))
         events = observed.unionByName(powered, allowMissingColumns=True)
-        return for_each_batch(events, self._update, self._folder, every_s)
+        return for_each_batch(events, self._update, self._folder, every_s, cache=False)
 
     def read(self) -> DataFrame:
         """One row per site and time of observation."""
@@ -74,8 +74,8 @@ def power_after_observations(events: DataFrame) -> DataFrame:
         .agg(
             F.max("solar_rad").alias("solar_rad"),
             F.count_if(role == "reading").alias("readings"),
-            F.count("pv_cents").alias("pv_n"),
-            or_zero(F.sum("pv_cents")).alias("pv_cents"),
+            F.count("pv_sum").alias("pv_n"),
+            or_zero(F.sum("pv_sum")).alias("pv_sum"),
         )
     )
     in_order = Window.partitionBy(*_SLOT).orderBy("time", "readings")
@@ -94,6 +94,6 @@ def power_after_observations(events: DataFrame) -> DataFrame:
         .agg(
             F.max("solar_rad").alias("solar_rad"),
             F.sum("readings").alias("readings"),
-            F.try_divide(F.sum("pv_cents") / 100, F.sum("pv_n")).alias("mean_pv_w"),
+            F.try_divide(F.sum("pv_sum") / 100, F.sum("pv_n")).alias("mean_pv_w"),
         )
     )

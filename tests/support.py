@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
 from sunledger.sources import schemas
+from sunledger.sources.table import Table
 
 
 def utc(text: str) -> datetime:
@@ -23,6 +28,20 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+def reading(time: datetime | str, site: str = "Home", inverter: str = "A", **values) -> dict:
+    """A successful poll with only the given measures."""
+    identity = {"site_name": site, "source_type": "deye", "inverter_name": inverter, "inverter_sn": "S1"}
+    return {"time": utc(time) if isinstance(time, str) else time, **identity, "poll_success": True, **values}
+
+
+def site(name: str = "Home", **values) -> dict:
+    """An enabled Modbus site with one inverter behind dongle 1."""
+    audit = {"id": 1, "created_at": utc("2024-01-01"), "updated_at": utc("2024-01-01")}
+    inverters = [{"name": "A", "dongle_serial": 1, "inverter_sn": "S1"}]
+    details = {"site_name": name, "display_name": name, "source_type": "deye", "enabled": True, "inverters": inverters}
+    return {**audit, **details, **values}
+
+
 def arrow_table(rows: Iterable[Mapping], schema: StructType) -> pa.Table:
     """Rows as a typed table. Columns left out are null, and plain numbers may stand for decimals."""
     decimals = {column.name for column in schema if isinstance(column.dataType, DecimalType)}
@@ -47,6 +66,15 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def land(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
+    """Add a file of rows to the landing folder `<folder>/<name>`."""
+    landing = folder / name
+    landing.mkdir(parents=True, exist_ok=True)
+    draft = landing / "_draft"
+    pq.write_table(arrow_table(rows, schemas.BY_NAME[name]), draft)
+    draft.rename(landing / f"{uuid.uuid4().hex}.parquet")
+
+
 def read_rows(folder: str, name: str) -> list[dict]:
     """An input table as plain rows."""
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
@@ -99,6 +127,20 @@ def assert_matches_sql(actual: DataFrame | pa.Table, db: duckdb.DuckDBPyConnecti
     assert_same_rows(found, expected.to_arrow_table())
 
 
+@contextmanager
+def failing_publish(table_name: str) -> Iterator[None]:
+    """Expect the block to be stopped at the moment it would publish rows to the table of this name."""
+    publish = Table._publish
+
+    def stop(table: Table, schema, added, *rest) -> None:
+        if table.path.endswith(f"/{table_name}") and added:
+            raise OSError("stopped for the test")
+        publish(table, schema, added, *rest)
+
+    with mock.patch.object(Table, "_publish", stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
+
+
 def _is_equal(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
