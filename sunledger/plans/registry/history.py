@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +17,21 @@ from sunledger.sources.schemas import SITE
 _BEGINNING_S = -62_135_553_600
 
 
-def site_periods(sites: DataFrame, changes: DataFrame, state: Sequence[Column], takes_effect=lambda at: at) -> DataFrame:
+def site_periods(
+    sites: DataFrame, changes: DataFrame, state: Sequence[Column], takes_effect: Callable[[str], Column] = F.col
+) -> DataFrame:
     """Each site's longest periods of unchanged `state`, from `valid_from` until before `valid_to`.
 
     Null bounds are open. Changes that take effect at the same moment count together.
 
     Args:
         state: Named expressions over the registry's columns.
-        takes_effect: When a change that was made at a given time comes into force.
+        takes_effect: Given the column with the time of a change, when it comes into force; at once by default.
     """
     beginning = F.timestamp_seconds(F.lit(_BEGINNING_S))
     starts = starting_points(sites, changes)
-    edits = field_edits(starts, changes).withColumn("time", takes_effect(F.col("edit.changed_at")))
-    births = starts.select("site_name", F.coalesce(takes_effect(F.col("added_by.changed_at")), beginning).alias("time"))
+    edits = field_edits(starts, changes).withColumn("time", takes_effect("edit.changed_at"))
+    births = starts.select("site_name", F.coalesce(takes_effect("added_by.changed_at"), beginning).alias("time"))
     moments = births.join(_edits_in_force(checkpointed(edits)), ["site_name", "time"], "full")
     states = apply_edits(moments.join(starts, "site_name")).select("site_name", "time", *state)
     names = states.columns[2:]

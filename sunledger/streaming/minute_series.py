@@ -74,7 +74,9 @@ class ClosedMinutes:
 
     COLUMNS = MinuteSeries.COLUMNS
 
-    def __init__(self, spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE, lateness: str = "10 minutes") -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE, lateness: str = "10 minutes"
+    ) -> None:
         self._folder, self._lateness = folder, lateness
         self._schema = StructType.fromDDL(MinuteSeries.SCHEMA)
         self._minutes = dated_table(spark, f"{folder}/site_minutes", zone, ["site_name", "time"]).ensure(self._schema)

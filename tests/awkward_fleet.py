@@ -28,7 +28,9 @@ _POOLS = {
     "daily_battery_charge": [None, 1, 1, 1, 2],
     **dict.fromkeys(["battery_temp", "inverter_temp", "dc_temp"], [None, -3, 0, 5, 5.1, 99.9, 100]),
 }
-_LOOSE = [None, 0, 0.0, "0", "0.0", "", "--", "NaN", "Infinity", " 7.5 ", "1e2", "1e999", "12d", True, False, [], {}, [1]]
+_LOOSE_TEXTS = ["0", "0.0", "", "--", "NaN", "Infinity", " 7.5 ", "1e2", "1e999", "12d"]
+_LOOSE = [None, 0, 0.0, *_LOOSE_TEXTS, True, False, [], {}, [1]]
+_PATTERN_PARTS = ["%", "%", "_", "\\", "a", "E", "lder", "é", ".", "ta", " "]
 _NUMBERS = [1, -2.665, 2.675, "54.35", "-0.9", 0.99, 999.9995, "230"]
 _OVERSIZED = [99999.995, 1e12, "3e30", 2**31]
 _BROKEN_BODIES = [None, "", "<html>", "[1]", '"text"', "null", '{"data":', '{"data":{}} trailing', "{},{}", "{}]"]
@@ -154,7 +156,7 @@ class _Draw(Random):
         }
 
     def request(self, number: int) -> dict:
-        pattern = "".join(self.choices(["%", "%", "_", "\\", "a", "E", "lder", "é", ".", "ta", " "], k=self.randrange(5)))
+        pattern = "".join(self.choices(_PATTERN_PARTS, k=self.randrange(5)))
         return {
             "request_id": FIRST_ID + number,
             "time": self.past_time(),
@@ -201,7 +203,9 @@ class _Draw(Random):
         payloads = {
             "flow": self.payload("battPower", "soc", "gridOrMeterPower", "loadOrEpsPower", pv=self.entries("power")),
             "input": self.payload("etoday", "etotal", pvIV=self.entries("vpv", "ipv", "ppv", pvNo=[1, 1.0, 2, 3])),
-            "battery": self.payload("voltage", "current", "temp", "power", "soc", "bmsSoc", "etodayChg", "etodayDischg"),
+            "battery": self.payload(
+                "voltage", "current", "temp", "power", "soc", "bmsSoc", "etodayChg", "etodayDischg"
+            ),
             "grid": self.payload("fac", "etodayFrom", "etodayTo", vip=vip),
             "load": self.payload("totalPower", "upsPowerTotal", "dailyUsed", vip=vip),
         }

@@ -30,12 +30,12 @@ POLLS = [
 
 @pytest.fixture(scope="module")
 def morning(tmp_path_factory):
-    night = {"time": utc("2024-01-14 22:15"), "site_name": "Home", "sunrise": utc("2024-01-15 03:40"), "weather_code": 56}
+    night = {"time": utc("2024-01-14 22:15"), "site_name": "Home", "sunrise": utc("2024-01-15 03:40")}
     return write_tables(
         tmp_path_factory.mktemp("morning"),
         sites=[site("Home"), site("Silent")],
         solar_readings=[reading(time, "Home", name, **dict(zip(COLUMNS, values))) for time, name, *values in POLLS],
-        weather_readings=[night, {**night, "time": utc("2024-01-15 11:00"), "weather_code": 2}],
+        weather_readings=[{**night, "weather_code": 56}, {**night, "time": utc("2024-01-15 11:00"), "weather_code": 2}],
     )
 
 

@@ -38,8 +38,8 @@ def test_latency_percentiles_are_within_their_rank_error(spark, fleet):
 
 
 def test_the_load_duration_curve_is_within_its_rank_error(spark, fleet, fleet_db):
-    sql = f"SELECT site_name, list(load_w ORDER BY load_w) FROM ({spec('site_minutes')}) WHERE load_w NOTNULL GROUP BY 1"
-    loads = dict(fleet_db.sql(sql).fetchall())
+    minutes = f"FROM ({spec('site_minutes')}) WHERE load_w IS NOT NULL"
+    loads = dict(fleet_db.sql(f"SELECT site_name, list(load_w ORDER BY load_w) {minutes} GROUP BY 1").fetchall())
     curve = rows_of(load_duration_curve(spark, fleet))
     assert len(curve) == 9 * len(loads)
     for row in curve:

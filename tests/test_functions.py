@@ -44,13 +44,15 @@ def test_an_inconsistent_block_tariff_is_refused(limits, rates):
 
 
 def test_ties_round_away_from_zero_despite_floating_point_noise(evaluate):
-    assert evaluate(rounding.whole, [0.5, -0.5, 2.4999999999999996, -1.4999999999999998, 2.499, 0.0]) == [1, -1, 3, -2, 2, 0]
+    sums = [0.5, -0.5, 2.4999999999999996, -1.4999999999999998, 2.499, 0.0]
+    assert evaluate(rounding.whole, sums) == [1, -1, 3, -2, 2, 0]
     assert evaluate(rounding.one_place, [0.35, -79.65]) == [Decimal("0.4"), Decimal("-79.7")]
 
 
 def test_local_text_becomes_an_instant(evaluate):
     texts = ["2024-01-15T05:30", "2024-01-15T05:30+02:00", "2024-01-15T03:30:00Z", "2024-01-15", "2024-01-15T24:00", ""]
-    assert evaluate(lambda text: clock.parse_local_time(text, ZONE), texts) == [utc("2024-01-15 03:30")] * 3 + [None] * 3
+    parsed = evaluate(lambda text: clock.parse_local_time(text, ZONE), texts)
+    assert parsed == [utc("2024-01-15 03:30")] * 3 + [None] * 3
 
 
 def test_local_days_begin_at_local_midnight(evaluate):

@@ -44,7 +44,8 @@ def test_a_fit_at_one_temperature_is_not_unique(spark):
         for n in range(10)
         for name, temp in (("steady", 31.7), ("varied", 20 + n % 3))
     ]
-    samples = frame(spark, rows, "inverter_name string, solar_rad decimal(8,2), temp_c decimal(5,1), pv_w decimal(10,2)")
+    schema = "inverter_name string, solar_rad decimal(8,2), temp_c decimal(5,1), pv_w decimal(10,2)"
+    samples = frame(spark, rows, schema)
     timed = samples.withColumns({"site_name": F.lit("Home"), "time": F.lit(MIDNIGHT), "weather_time": F.lit(MIDNIGHT)})
     fits = values_of(solar.pv_weather_model(timed), "inverter_name", "intercept", "rad_slope", "heat_slope", "rmse_w")
     assert fits == [("steady", None, None, None, None), ("varied", 7, 3, 0, 0)]
@@ -116,7 +117,8 @@ def test_the_reserve_risk_beats_the_base_rate_without_peeking(spark, sample):
 
     soc = F.col("battery_soc")
     is_later = (F.col("time") >= F.lit(at.local(first_night, 18))) & soc.isNotNull()
-    altered = reserve.overnight_reserve_risk(fleet.readings.withColumn("battery_soc", F.when(is_later, 1).otherwise(soc)), at)
+    drained = fleet.readings.withColumn("battery_soc", F.when(is_later, 1).otherwise(soc))
+    altered = reserve.overnight_reserve_risk(drained, at)
     assert_same_rows(*(each.where(F.col("night_of") == first_night).drop("ran_low") for each in (altered, result)))
 
 
@@ -146,7 +148,8 @@ def test_curtailment_recovers_the_energy_that_was_held_back(spark, tmp_path):
             state = {"battery_soc": 100 if is_full else 50, "grid_power": -200 if exports else 0}
             weather.append(observed)
             rows += [reading(observed["time"], name, pv1_power=made, **state)] * 2
-    result = queries.curtailed_energy_estimate(spark, write_tables(tmp_path, solar_readings=rows, weather_readings=weather))
+    folder = write_tables(tmp_path, solar_readings=rows, weather_readings=weather)
+    result = queries.curtailed_energy_estimate(spark, folder)
     totals = dict(result.groupBy("site_name").sum("curtailed_kwh").collect())
     assert totals == {"Exporter": 0, "Islander": pytest.approx(held_back)}
 
@@ -168,7 +171,8 @@ def test_planted_faults_rank_first_with_their_cause(spark, tmp_path):
             }
             weather.append(observed)
             rows.append(reading(observed["time"], name, **values))
-    result = queries.inverter_anomaly_scores(spark, write_tables(tmp_path, solar_readings=rows, weather_readings=weather))
+    folder = write_tables(tmp_path, solar_readings=rows, weather_readings=weather)
+    result = queries.inverter_anomaly_scores(spark, folder)
     ranked = values_of(result, "rank", "site_name", "local_day", "main_cause")
     assert [rank for rank, *_ in ranked] == list(range(1, 81))
     assert ranked[:2] == [(1, "2", date(2025, 3, 6), "inverter_heat"), (2, "1", date(2025, 3, 4), "yield_change")]

@@ -48,10 +48,13 @@ def test_a_report_on_a_store_prunes_dates(spark, tmp_path, plan_of):
     store = Store(spark, tmp_path)
     store.sites.append(frame(spark, [site()], schemas.SITES))
     store.readings.append(frame(spark, [reading(utc("2025-03-01") + timedelta(n)) for n in range(9)], schemas.READINGS))
-    assert re.search(r"PartitionFilters: .*stored_day#\d+ >= 2025-03-08", plan_of(QUERIES["live_flow"](spark, store.root)))
+    plan = plan_of(QUERIES["live_flow"](spark, store.root))
+    assert re.search(r"PartitionFilters: .*stored_day#\d+ >= 2025-03-08", plan)
 
 
-@pytest.mark.parametrize(("name", "documents"), [("cloud_normalise", 5), ("cloud_history_temperatures", 3), ("weather_decode", 1)])
+@pytest.mark.parametrize(
+    ("name", "documents"), [("cloud_normalise", 5), ("cloud_history_temperatures", 3), ("weather_decode", 1)]
+)
 def test_each_json_document_is_parsed_once(spark, fleet, plan_of, name, documents):
     assert plan_of(QUERIES[name](spark, fleet)).count("parseJson") == documents
 

@@ -26,7 +26,9 @@ def places():
         *((random.uniform(89.98, 90), random.uniform(-180, 180)) for _ in range(10)),
         (45, 45),
     ]
-    return [{"id": n, "latitude": round(lat, 6), "longitude": round(lon, 6)} for n, (lat, lon) in enumerate(coordinates)]
+    return [
+        {"id": n, "latitude": round(lat, 6), "longitude": round(lon, 6)} for n, (lat, lon) in enumerate(coordinates)
+    ]
 
 
 def is_near(one, other):
@@ -79,7 +81,8 @@ def test_neighbour_median_leaves_out_the_own_value(spark, places):
     ]
     expected = []
     for row in days:
-        others = [each["value"] for each in days if each is not row and each["day"] == row["day"] and is_near(row, each)]
+        same_day = [each for each in days if each is not row and each["day"] == row["day"]]
+        others = [each["value"] for each in same_day if is_near(row, each)]
         expected.append((row["id"], row["day"], len(others), statistics.median(others) if others else None))
     result = with_neighbour_median(frame(spark, days, f"{PLACE}, day date, value double"), "value", "day", 2.0, 8)
     assert values_of(result, "id", "day", "neighbours", "neighbour_median") == expected

@@ -86,7 +86,8 @@ def test_asof_join(spark, slice_s, rows_per_task):
     observed["hot"] += [{**point, "value": 1} for point in observed["hot"][::5]]
 
     def newest(row):
-        earlier = [(each["time"], each["value"]) for each in observed.get(row["key"], []) if each["time"] <= row["time"]]
+        candidates = observed.get(row["key"], [])
+        earlier = [(each["time"], each["value"]) for each in candidates if each["time"] <= row["time"]]
         best = max(earlier, key=lambda pair: (pair[0], -1 if pair[1] is None else pair[1]), default=None)
         return best and dict(zip(("time", "value"), best))
 

@@ -95,13 +95,19 @@ def test_a_strict_read_names_missing_and_mistyped_columns(spark, fleet, tmp_path
         read_table(spark, f"{tmp_path}/other", "solar_readings", strict=True)
 
 
-@pytest.mark.parametrize("name", lookups.BY_NAME)
-def test_built_in_lookups_stand_in_for_missing_tables(spark, sample, tmp_path, name):
-    assert_same_rows(read_table(spark, str(tmp_path), name), read_rows(sample, name))
+def test_the_built_in_register_map_stands_in_for_a_missing_one(spark, sample, tmp_path):
+    assert_same_rows(read_table(spark, str(tmp_path), "register_map"), read_rows(sample, "register_map"))
+
+
+def test_a_folder_may_word_the_weather_codes_its_own_way(spark, sample, tmp_path):
+    built_in, own = (read_table(spark, str(folder), "weather_codes") for folder in (tmp_path, sample))
+    assert values_of(built_in, "weather_code") == values_of(own, "weather_code")
+    assert_same_rows(own, read_rows(sample, "weather_codes"))
 
 
 def test_the_short_wording_differs_only_for_hail(spark):
-    assert values_of(lookups.weather_codes(spark, short=True).exceptAll(lookups.weather_codes(spark)), "weather_code") == [96, 99]
+    reworded = lookups.weather_codes(spark, short=True).exceptAll(lookups.weather_codes(spark))
+    assert values_of(reworded, "weather_code") == [96, 99]
 
 
 def test_the_registry_survives_its_database_form(spark, fleet):

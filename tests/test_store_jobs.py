@@ -23,8 +23,9 @@ def store(spark, tmp_path):
 
 
 def change_log(spark, *changes):
+    start = utc("2025-03-01")
     rows = [
-        {"change_id": n, "changed_at": utc("2025-03-01") + timedelta(minutes=n), "kind": kind, "site_name": name, **rest}
+        {"change_id": n, "changed_at": start + timedelta(minutes=n), "kind": kind, "site_name": name, **rest}
         for n, (kind, name, rest) in enumerate(changes)
     ]
     return frame(spark, rows, schemas.SITE_CHANGES)
@@ -41,7 +42,8 @@ def test_setup_keeps_existing_sites_and_a_rerun_changes_nothing(spark, store):
     versions = [table.version() for table in tables]
     upkeep.set_up(store, log)
     assert [table.version() for table in tables] == versions
-    assert values_of(store.sites.read(), "id", "site_name", "display_name") == [(7, "Home", "Home"), (8, "Barn", "Added")]
+    registered = values_of(store.sites.read(), "id", "site_name", "display_name")
+    assert registered == [(7, "Home", "Home"), (8, "Barn", "Added")]
     assert store.weather.read().drop(schemas.STORED_DAY).columns == schemas.WEATHER.names
 
 
@@ -53,12 +55,15 @@ def test_a_merge_applies_no_change_twice_even_across_a_stop(spark, store):
     assert store.sites.read().isEmpty()
     upkeep.merge_changes(store, change_log(spark, *changes))
     upkeep.merge_changes(store, change_log(spark, *changes, ("locate", "Barn", {"location": "Hill"})))
-    assert values_of(store.sites.read(), "enabled", "location", "updated_at") == [(True, "Hill", utc("2025-03-01 00:02"))]
+    merged = values_of(store.sites.read(), "enabled", "location", "updated_at")
+    assert merged == [(True, "Hill", utc("2025-03-01 00:02"))]
 
 
 def test_a_second_migration_keeps_the_weather(spark, store):
-    store.sites.append(frame(spark, [site("Home"), site("Barn")], schemas.without(schemas.SITES, "latitude", "longitude")))
-    log = change_log(spark, ("locate", "Home", {"latitude": -26.5, "longitude": 0}), ("enable", "Barn", {"enabled": False}))
+    old_schema = schemas.without(schemas.SITES, "latitude", "longitude")
+    store.sites.append(frame(spark, [site("Home"), site("Barn")], old_schema))
+    place = {"latitude": -26.5, "longitude": 0}
+    log = change_log(spark, ("locate", "Home", place), ("enable", "Barn", {"enabled": False}))
     upkeep.migrate_to_weather(store, log)
     store.weather.append(frame(spark, [{"time": utc("2025-03-01"), "site_name": "Home"}], schemas.WEATHER))
     upkeep.migrate_to_weather(store, log)

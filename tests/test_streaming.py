@@ -63,7 +63,9 @@ def feed(spark, tmp_path):
         ("stream_energy_totals", lambda spark, folder, _: EnergyTotals(spark, folder), "site_months"),
     ],
 )
-def test_shuffled_batches_and_a_failure_change_nothing(spark, fleet, fleet_db, feed, tmp_path, result, build, last_table):
+def test_shuffled_batches_and_a_failure_change_nothing(
+    spark, fleet, fleet_db, feed, tmp_path, result, build, last_table
+):
     def job():
         return build(spark, f"{tmp_path}/job", lambda: read_table(spark, fleet, "sites"))
 
@@ -226,4 +228,5 @@ def test_a_running_collector_reloads_its_registry_and_stops_on_request(spark, tm
         stop.set()
         supervise(running, stop)
     assert not spark.streams.active
-    assert values_of(collector.store.readings.read(), "poll_id", "site_name") == [(0, "First"), (299, "First"), (300, "Third")]
+    stored = values_of(collector.store.readings.read(), "poll_id", "site_name")
+    assert stored == [(0, "First"), (299, "First"), (300, "Third")]
