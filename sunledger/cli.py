@@ -32,6 +32,7 @@ from sunledger.sources import schemas
 from sunledger.sources.fleet import Fleet, read_table
 from sunledger.sources.jdbc import Database
 from sunledger.sources.store import Store
+from sunledger.sources.table import open_table
 from sunledger.streaming.alerts import LowBatteryAlerts, StaleAlerts
 from sunledger.streaming.collector import Collector, CollectorSettings
 from sunledger.streaming.energy_totals import EnergyTotals
@@ -60,6 +61,7 @@ _FOLDER_HELP = {
     "store": "root folder of the store",
     "landing": "folder of the landed feeds",
     "feed": "folder in which typed rows appear, such as the collector's --outbox",
+    "table": "folder of one stored table",
     "out": "folder for the output",
 }
 
@@ -131,6 +133,13 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
     compact_readings(_store(spark, args), args.days).orderBy("local_day").show(truncate=False)
 
 
+def _tidy(spark: SparkSession, args: Arguments) -> None:
+    """Merge any table's small files, and print the folders that it no longer uses."""
+    table = open_table(spark, args.table)
+    table.compact()
+    print(*table.retired_folders(), sep="\n")
+
+
 def _rollup(spark: SparkSession, args: Arguments) -> None:
     """Refresh the stored daily rollup."""
     DailyRollup(spark, args.out, args.zone).refresh(during(Fleet(spark, args.data).readings, args.since))
@@ -204,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "landing", "data", "store")
     ingest.add_argument("--feeds", nargs="+", choices=feeds, default=feeds)
     command("compact", _compact, "store").add_argument("--days", nargs="+", type=date.fromisoformat)
+    command("tidy", _tidy, "table")
     command("rollup", _rollup, "data", "out").add_argument("--since", type=_instant, help="skip earlier readings")
 
     collect = command("collect", _collect, "landing", "data", "store")

@@ -17,7 +17,15 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     if len(columns) == 1:
         return rows.groupBy(*keys).agg(F.max(columns[0]).alias(columns[0]))
     best = F.expr(f"max(struct({', '.join(columns)})) AS _best")
-    return rows.groupBy(*keys).agg(best).select(*keys, "_best.*")
+    return sorted_aggregate(rows, keys, best).select(*keys, "_best.*")
+
+
+def sorted_aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy(keys).agg(...)` for aggregates of structs, which Spark computes by sorting on the keys.
+
+    With a hash as the first key, nearly every comparison is one of two longs instead of two names.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
 
 
 def newest_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -27,7 +35,7 @@ def newest_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
 
 def one_per_time(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """A series of points: repeated and conflicting rows of one key and time become the greatest."""
-    return greatest_row(rows, [*keys, "time"], columns)
+    return greatest_row(rows, ["time", *keys], columns)
 
 
 def newest_value(value: Column) -> Column:

@@ -10,7 +10,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.clock import DEFAULT_ZONE, instant
+from sunledger.functions.clock import DAY, DEFAULT_ZONE, instant, period_start
 from sunledger.sources.schemas import STORED_DAY
 
 # Dates in these two zones bracket the date of an instant in whichever zone a table is partitioned by.
@@ -31,6 +31,13 @@ def time_span(rows: DataFrame) -> Span | None:
     return None if first is None else Span(instant(first), instant(last))
 
 
+def daily_spans(rows: DataFrame) -> list[Span]:
+    """The span of the `time` column within each UTC day, so that one straggler does not stretch it over months."""
+    micros = F.unix_micros("time")
+    days = rows.dropna(subset="time").groupBy(period_start(DAY)).agg(F.min(micros), F.max(micros))
+    return sorted(Span(instant(first), instant(last)) for _, first, last in days.collect())
+
+
 def during(rows: DataFrame, first: datetime | None = None, last: datetime | None = None) -> DataFrame:
     """Rows whose `time` is from `first` to `last`, both inclusive and both optional."""
     is_dated = STORED_DAY in rows.columns

@@ -23,13 +23,8 @@ TEMPERATURE_EVERY = 5
 _TEMPERATURES = ["dc_temp", "inverter_temp"]
 _CLAMP_METERS = ["ct_power", "ct_load_power"]
 _REALTIME_MEASURES = [name for name in schemas.MEASURES if name not in _TEMPERATURES + _CLAMP_METERS]
-
-# The columns of a decoded poll that it takes to judge it.
-DECODED = [
-    *("poll_id", "time", *DEVICE, "poll_duration_ms", "outcome", "poll_success"),
-    *_REALTIME_MEASURES,
-    *_TEMPERATURES,
-]
+_ENVELOPE = ["poll_id", "time", *DEVICE, "poll_duration_ms"]
+_JUDGED_BY = (*_ENVELOPE, "outcome", "poll_success", *_REALTIME_MEASURES, *_TEMPERATURES)
 
 
 def is_usable() -> Column:
@@ -42,19 +37,24 @@ def is_sampled(poll_number: Column, every: int = TEMPERATURE_EVERY) -> Column:
     return (poll_number - 1) % every == 0
 
 
+def decoded_once(polls: DataFrame, columns: Sequence[str] = _JUDGED_BY) -> DataFrame:
+    """Some decoded columns of each distinct poll. Copies go only after decoding, so no JSON text is shuffled."""
+    return decode_polls(polls).selectExpr(*columns).dropDuplicates(["poll_id"])
+
+
 def poll_triage(polls: DataFrame) -> DataFrame:
     """Whether each distinct poll is usable, and if not, its first fault and where that lies."""
-    return _decoded_once(polls, ["poll_id", "outcome", "failed_endpoint", "null_payloads", "poll_success"])
+    return decoded_once(polls, ["poll_id", "outcome", "failed_endpoint", "null_payloads", "poll_success"])
 
 
 def normalise(polls: DataFrame) -> DataFrame:
     """The unrounded realtime measures of each distinct usable poll."""
-    return _decoded_once(polls, ["poll_id", "outcome", *_REALTIME_MEASURES]).where(is_usable()).drop("outcome")
+    return decoded_once(polls, ["poll_id", "outcome", *_REALTIME_MEASURES]).where(is_usable()).drop("outcome")
 
 
 def history_temperatures(polls: DataFrame) -> DataFrame:
     """The current temperatures of each distinct poll that carries history responses."""
-    decoded = _decoded_once(polls, ["poll_id", "has_history", *_TEMPERATURES])
+    decoded = decoded_once(polls, ["poll_id", "has_history", *_TEMPERATURES])
     return decoded.where("has_history").drop("has_history")
 
 
@@ -98,7 +98,7 @@ def inverter_names(sites: DataFrame, plants: DataFrame) -> DataFrame:
 
 def number_polls(polls: DataFrame) -> DataFrame:
     """Each distinct poll, decoded. The usable ones of a device have a `poll_number` from 1."""
-    decoded = checkpointed(_decoded_once(polls, DECODED))
+    decoded = checkpointed(decoded_once(polls))
     counts = is_usable() & F.col("time").isNotNull() & F.concat(*DEVICE).isNotNull()
     in_order = numbered(decoded.where(counts), DEVICE, "poll_number", then_by=["poll_id"], slice_s=HOUR)
     return in_order.unionByName(decoded.where(~counts), allowMissingColumns=True)
@@ -114,11 +114,6 @@ def judge_polls(numbered_polls: DataFrame, names: DataFrame) -> DataFrame:
     return verdicts.judged(named, schemas.READINGS, "poll_id", refusal)
 
 
-def _decoded_once(polls: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Decoding comes before the removal of redelivered polls, so that no JSON text is shuffled."""
-    return decode_polls(polls).select(*columns).dropDuplicates(["poll_id"])
-
-
 def _filled(text: Column) -> Column:
     return F.when(text != "", text)
 

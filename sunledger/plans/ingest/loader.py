@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sunledger.functions.loose_json import EXACT_JSON
-from sunledger.operators.periods import during, time_span
+from sunledger.operators.periods import Span, daily_spans
 from sunledger.plans.ingest import cloud, modbus, weather
 from sunledger.session import cached
 from sunledger.sources import schemas
@@ -44,9 +44,10 @@ class Feed:
         """The columns of its table, after the id that tells which record a row came from."""
         return StructType([StructField(self.id_column, LongType()), *schemas.BY_NAME[self.stored_table]])
 
-    def stored_rows(self, store: Store) -> DataFrame:
-        """The rows of its table that are of this feed's kind."""
-        rows = store.table(self.stored_table).read()
+    def stored_rows(self, store: Store, spans: Sequence[Span] | None = None) -> DataFrame:
+        """The rows of its table that are of this feed's kind: all, or those around some spans of time."""
+        table = store.table(self.stored_table)
+        rows = table.read() if spans is None else table.around(spans)
         return rows.where(F.col("source_type") == self.vendor) if self.vendor else rows
 
 
@@ -130,12 +131,10 @@ def stored_summary(store: Store) -> DataFrame:
 
 
 def _settled_ids(store: Store, feed: Feed, records: DataFrame) -> DataFrame:
-    """Ids that were stored or set aside before. Copies share their time, so only that span is read."""
-    span = time_span(records) or ()
-    set_aside = store.quarantine.read().where(F.col("feed") == feed.name)
-    undated = set_aside.where(F.col(schemas.STORED_DAY).isNull())
-    refused = during(set_aside, *span).union(undated).select("record_id")
-    return refused.union(during(feed.stored_rows(store), *span).select(feed.id_column).dropna())
+    """Ids that were stored or set aside before. Copies share their time, so only those times are read."""
+    spans = daily_spans(records)
+    refused = store.quarantine.around(spans).union(store.quarantine.read([None])).where(F.col("feed") == feed.name)
+    return refused.select("record_id").union(feed.stored_rows(store, spans).select(feed.id_column).dropna())
 
 
 def _is_record(feed: Feed) -> Column:

@@ -20,7 +20,8 @@ _MAX_SIGNED = 32767
 _TEMPERATURE_OFFSET = 1000
 _FIRST_SENTINEL = 901
 
-IDENTITY = ["site_name", "source_type", "inverter_name", "inverter_sn"]
+_ENVELOPE = ["poll_id", "time", "dongle_serial", "poll_duration_ms"]
+_IDENTITY = ["site_name", "source_type", "inverter_name", "inverter_sn"]
 
 
 class Register(NamedTuple):
@@ -48,21 +49,17 @@ def decode_polls(polls: DataFrame, registers: Sequence[Register]) -> DataFrame:
 
     The words are picked out of each poll's list in place, so nothing is exploded or pivoted.
     """
-    envelope = ["poll_id", "time", "dongle_serial", "poll_duration_ms"]
-    words = (
-        polls.selectExpr(*envelope, "registers.address AS addresses", "registers.raw AS words")
-        .selectExpr(*envelope, *(f"get(words, {_index_of(each.address)}) AS {each.measure}" for each in registers))
-        .dropDuplicates(["poll_id"])
-    )
+    picks = [f"get(words, {_index_of(each.address)}) AS {each.measure}" for each in registers]
     all_read = " AND ".join(f"{each.measure} IS NOT NULL" for each in registers) or "true"
     values = [f"{_value(each)} AS {each.measure}" for each in registers]
-    return words.selectExpr(*envelope, f"{all_read} AS poll_success", *values)
+    words = _distinct_polls(polls).selectExpr(*_ENVELOPE, *picks)
+    return words.selectExpr(*_ENVELOPE, f"{all_read} AS poll_success", *values)
 
 
 def dongle_identities(sites: DataFrame, *also: str) -> DataFrame:
     """The named, confirmed inverters behind each dongle. One dongle may be listed at several sites."""
     listed = confirmed_inverters(sites).dropna(subset=["dongle_serial", "inverter_name"])
-    return listed.select("dongle_serial", *IDENTITY, *also).distinct()
+    return listed.select("dongle_serial", *_IDENTITY, *also).distinct()
 
 
 def judge_polls(polls: DataFrame, identities: DataFrame, registers: Sequence[Register]) -> DataFrame:
@@ -80,8 +77,7 @@ def register_health(polls: DataFrame, registers: Sequence[Register]) -> DataFram
     word = F.get("words", "index")
     is_sentinel = F.col("is_temperature") & word.between(_FIRST_SENTINEL, _TEMPERATURE_OFFSET)
     return (
-        polls.selectExpr("poll_id", "time", "dongle_serial", "registers.address AS addresses", "registers.raw AS words")
-        .dropDuplicates(["poll_id"])
+        _distinct_polls(polls)
         .select("*", F.inline(probes))
         .withColumn("index", F.expr(_index_of("address")))
         .groupBy("dongle_serial", "measure")
@@ -95,6 +91,12 @@ def register_health(polls: DataFrame, registers: Sequence[Register]) -> DataFram
     )
 
 
+def _distinct_polls(polls: DataFrame) -> DataFrame:
+    """Each poll once, with its registers as two plain lists, which are far smaller to shuffle and search."""
+    lists = ["registers.address AS addresses", "registers.raw AS words"]
+    return polls.selectExpr(*_ENVELOPE, *lists).dropDuplicates(["poll_id"])
+
+
 def _index_of(address: int | str) -> str:
     """SQL for the first place of an address in `addresses`: -1 or null if it is not there."""
     return f"int(array_position(addresses, try_cast({address} AS INT))) - 1"

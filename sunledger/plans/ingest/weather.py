@@ -31,9 +31,6 @@ _CURRENT_FIELDS = {
     "is_day": "is_day",
 }
 
-# The columns of a decoded fetch that it takes to judge it.
-DECODED = ["fetch_id", *schemas.WEATHER.names, "decodes"]
-
 
 def decode_fetches(fetches: DataFrame, zone: str) -> DataFrame:
     """Add the weather columns, with all numbers as doubles, and whether the fetch `decodes`.
@@ -63,10 +60,16 @@ def decode_fetches(fetches: DataFrame, zone: str) -> DataFrame:
     )
 
 
+def decoded_once(fetches: DataFrame, zone: str) -> DataFrame:
+    """Each distinct fetch, decoded. Copies go only after decoding, so no JSON text is shuffled."""
+    decoded = decode_fetches(fetches, zone).select("fetch_id", *schemas.WEATHER.names, "decodes")
+    return decoded.dropDuplicates(["fetch_id"])
+
+
 def weather_values(fetches: DataFrame, zone: str) -> DataFrame:
     """The values of each distinct fetch that decodes, unrounded. Integers are truncated, or null beyond 64 bits."""
     integers = [column.name for column in schemas.WEATHER if isinstance(column.dataType, IntegerType)]
-    decoded = _decoded_once(fetches, zone).where("decodes").drop("decodes")
+    decoded = decoded_once(fetches, zone).where("decodes").drop("decodes")
     return decoded.withColumns({name: F.col(name).try_cast("long") for name in integers})
 
 
@@ -75,16 +78,21 @@ def throttle_fetches(fetches: DataFrame, zone: str, interval_s: int = INTERVAL_S
 
     A fetch that decodes is accepted if it comes at least `interval_s` after its site's last accepted one.
     """
-    decoded = checkpointed(_decoded_once(fetches, zone))
+    decoded = checkpointed(decoded_once(fetches, zone))
     moment = ["site_name", "time"]
     candidates = decoded.where("decodes").dropna(subset=moment)
     accepted = (
         candidates.join(spaced_times(candidates, schemas.SITE, interval_s), moment)
         .groupBy(*moment)
         .agg(F.min("fetch_id").alias("fetch_id"))
-        .select("fetch_id", F.lit(True).alias("is_accepted"))
     )
-    return decoded.join(accepted, "fetch_id", "left").fillna(False, "is_accepted")
+    return with_acceptance(decoded, accepted)
+
+
+def with_acceptance(decoded: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Add `is_accepted`: whether a fetch's id is among the `accepted` ones."""
+    flags = accepted.select("fetch_id", F.lit(True).alias("is_accepted"))
+    return decoded.join(flags, "fetch_id", "left").fillna(False, "is_accepted")
 
 
 def weather_sites(sites: DataFrame) -> DataFrame:
@@ -100,8 +108,3 @@ def judge_fetches(throttled: DataFrame, located: DataFrame) -> DataFrame:
         .when(~F.col("is_accepted") & F.col("time").isNotNull(), verdicts.TOO_SOON)
     )
     return verdicts.judged(throttled.join(located, "site_name", "left"), schemas.WEATHER, "fetch_id", refusal)
-
-
-def _decoded_once(fetches: DataFrame, zone: str) -> DataFrame:
-    """Decoding comes before the removal of redelivered fetches, so that no JSON text is shuffled."""
-    return decode_fetches(fetches, zone).select(*DECODED).dropDuplicates(["fetch_id"])

@@ -29,10 +29,10 @@ def site_periods(
         takes_effect: Given the column with the time of a change, when it comes into force; at once by default.
     """
     beginning = F.timestamp_seconds(F.lit(_BEGINNING_S))
-    starts = starting_points(sites, changes)
-    edits = field_edits(starts, changes).withColumn("time", takes_effect("edit.changed_at"))
+    starts = checkpointed(starting_points(sites, changes))
+    edits = checkpointed(field_edits(starts, changes).distinct().withColumn("time", takes_effect("edit.changed_at")))
     births = starts.select("site_name", F.coalesce(takes_effect("added_by.changed_at"), beginning).alias("time"))
-    moments = births.join(_edits_in_force(checkpointed(edits)), ["site_name", "time"], "full")
+    moments = births.join(checkpointed(_edits_in_force(edits)), ["site_name", "time"], "full")
     states = apply_edits(moments.join(starts, "site_name")).select("site_name", "time", *state)
     names = states.columns[2:]
     return runs(states, SITE, names).select(

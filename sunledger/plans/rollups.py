@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sunledger.functions import measures
 from sunledger.functions.clock import MINUTE, local_day, local_hour, period_start
 from sunledger.functions.rounding import mean, or_zero
-from sunledger.operators.latest import newest_row, newest_value
+from sunledger.operators.latest import newest_row, newest_value, sorted_aggregate
 from sunledger.sources.schemas import INVERTER
 
 SITE_DAY = ["site_name", "local_day"]
@@ -73,13 +73,11 @@ def site_series(
 
 def inverter_day_totals(readings: DataFrame, zone: str) -> DataFrame:
     """Per inverter and local day, the last solar counter and the largest import counter, if plausible."""
-    return (
-        with_local_day(readings, zone)
-        .groupBy(*INVERTER_DAY)
-        .agg(
-            newest_value(measures.pv_counter()).alias("pv_kwh"),
-            F.max(measures.import_counter()).alias("grid_kwh"),
-        )
+    return sorted_aggregate(
+        with_local_day(readings, zone),
+        INVERTER_DAY,
+        newest_value(measures.pv_counter()).alias("pv_kwh"),
+        F.max(measures.import_counter()).alias("grid_kwh"),
     )
 
 

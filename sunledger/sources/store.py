@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from sunledger.functions.clock import DEFAULT_ZONE
 from sunledger.sources import schemas
-from sunledger.sources.table import Table, dated_table
+from sunledger.sources.table import DatedTable, Table
 
 
 class Store:
@@ -20,11 +20,11 @@ class Store:
         self.root = str(root).rstrip("/")
         self.zone = zone
         self.sites = Table(spark, f"{self.root}/sites")
-        self.readings = dated_table(spark, f"{self.root}/solar_readings", zone, [*schemas.INVERTER, "time"])
-        self.weather = dated_table(spark, f"{self.root}/weather_readings", zone, ["site_name", "time"])
-        self.quarantine = dated_table(spark, f"{self.root}/quarantine", zone)
+        self.readings = DatedTable(spark, f"{self.root}/solar_readings", zone, [*schemas.INVERTER, "time"])
+        self.weather = DatedTable(spark, f"{self.root}/weather_readings", zone, ["site_name", "time"])
+        self.quarantine = DatedTable(spark, f"{self.root}/quarantine", zone)
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str) -> Table | DatedTable:
         """The registry, readings or weather table by its name."""
         return {"sites": self.sites, "solar_readings": self.readings, "weather_readings": self.weather}[name]
 

@@ -11,21 +11,25 @@ import json
 import threading
 import uuid
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from typing import NamedTuple
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.functions.clock import local_day
+from sunledger.operators.periods import Span, during
 from sunledger.sources.files import Folder
 from sunledger.sources.schemas import STORED_DAY, require_columns
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PUBLISH_ATTEMPTS = 10
-_WRITE_LANES = 16
+_WRITE_LANES = 8
 _publishing = threading.Lock()
 
 
@@ -166,10 +170,16 @@ class Table:
             rows = self._with_partition(rows).unionByName(kept, allowMissingColumns=True)
         self.replace(rows, partitions, batch, based_on=before)
 
-    def compact(self, partitions: Iterable | None = None) -> None:
-        """Rewrite the small files that many appends leave behind. Rows appended meanwhile are kept."""
+    def compact(self) -> None:
+        """Rewrite each partition that appends have scattered over several folders. It is safe beside appends."""
         before = self.version()
-        self.replace(self.read(partitions, before), partitions, based_on=before)
+        if not self._partition_by:
+            if len(before.folders) > 1:
+                self.replace(self.read(version=before), based_on=before)
+            return
+        folder_counts = Counter(folder.rpartition("=")[2] for folder in before.folders)
+        if scattered := [partition for partition, folders in folder_counts.items() if folders > 1]:
+            self.replace(self.read(scattered, before), scattered, based_on=before)
 
     def live_folders(self) -> list[str]:
         """The paths that make up the table now, for readers outside this library."""
@@ -234,9 +244,29 @@ class Table:
         return self._folder.exists(_version_file(number))
 
 
-def dated_table(spark: SparkSession, path: str, zone: str, sort_by: Sequence[str] = ()) -> Table:
+class DatedTable(Table):
     """A time series with one partition per local date of its `time` column."""
-    return Table(spark, path, STORED_DAY, local_day(zone), sort_by)
+
+    def __init__(self, spark: SparkSession, path: str, zone: str, sort_by: Sequence[str] = ()) -> None:
+        super().__init__(spark, path, STORED_DAY, local_day(zone), sort_by)
+        self._zone = ZoneInfo(zone)
+
+    def around(self, spans: Sequence[Span], margin: timedelta = timedelta()) -> DataFrame:
+        """At least the rows within `margin` of any span. Dates in between are not even listed."""
+        if not spans:
+            return self.read([])
+        days = set()
+        for first, last in spans:
+            day, last_day = (time.astimezone(self._zone).date() for time in (first - margin, last + margin))
+            days.update(day + timedelta(days=later) for later in range((last_day - day).days + 1))
+        return during(self.read(days), min(spans).first - margin, max(spans).last + margin)
+
+
+def open_table(spark: SparkSession, path: str) -> Table:
+    """Any existing Parquet table, partitioned as its folders are."""
+    folders = Table(spark, path).version().folders
+    partition = folders[0].partition("/")[2] if folders else ""
+    return Table(spark, path, partition_by=partition.partition("=")[0] or None)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

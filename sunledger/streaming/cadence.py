@@ -18,13 +18,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from sunledger.functions.clock import DEFAULT_ZONE, MICROS, plus_seconds
-from sunledger.functions.loose_json import EXACT_JSON
-from sunledger.operators.periods import during, time_span
+from sunledger.operators.periods import daily_spans
 from sunledger.operators.spacing import chain
 from sunledger.plans.ingest import cloud, cloud_payloads, weather
 from sunledger.session import shipped
 from sunledger.sources.schemas import SITE
-from sunledger.sources.table import Batch, dated_table
+from sunledger.sources.table import Batch, DatedTable
 from sunledger.streaming.runner import for_each_batch
 
 ACCEPTED, TOO_SOON, FAILED, LATE = "accepted", "too_soon", "failed", "late"
@@ -35,24 +34,25 @@ Step = Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, int]]
 _NONE = -(2**62)
 
 
-def with_weather_decision(decoded: DataFrame, interval_s: int = weather.INTERVAL_S) -> DataFrame:
-    """Add to a stream of decoded fetches each one's `decision` and its site's `last_accepted` time before it."""
+def weather_decisions(fetches: DataFrame, interval_s: int = weather.INTERVAL_S) -> DataFrame:
+    """From a stream of landed fetches, each one's `decision` and its site's `last_accepted` time before it."""
     shipped(chain)
-    marked = _scan(decoded, SITE, "fetch_id", F.col("decodes"), partial(_clock_step, gap=interval_s * MICROS), _NONE)
+    step = partial(_clock_step, gap=interval_s * MICROS)
+    marked = _scan(weather.decode_fetches(fetches, "UTC"), SITE, "fetch_id", F.col("decodes"), step, _NONE)
+    last_accepted = F.timestamp_micros("mark")
     decision = (
         F.when(F.col("is_late"), LATE)
-        .when(F.col("time") < plus_seconds("last_accepted", interval_s), TOO_SOON)
-        .when(F.col("decodes"), ACCEPTED)
+        .when(F.col("time") < plus_seconds(last_accepted, interval_s), TOO_SOON)
+        .when(F.col("counts"), ACCEPTED)
         .otherwise(FAILED)
     )
-    timed = marked.withColumn("last_accepted", F.timestamp_micros("mark"))
-    return timed.select(*decoded.columns, decision.alias("decision"), "last_accepted")
+    return marked.select("fetch_id", "time", *SITE, decision.alias("decision"), last_accepted.alias("last_accepted"))
 
 
-def with_poll_number(decoded: DataFrame) -> DataFrame:
-    """Add `poll_number` to a stream of decoded cloud polls. It is null for unusable and late ones."""
-    marked = _scan(decoded, cloud.DEVICE, "poll_id", cloud.is_usable(), _count_step, 0)
-    return marked.drop("is_late").withColumnRenamed("mark", "poll_number")
+def poll_numbers(polls: DataFrame) -> DataFrame:
+    """From a stream of landed cloud polls, each one's `poll_number`. It is null for unusable and late polls."""
+    marked = _scan(cloud_payloads.decode_polls(polls), cloud.DEVICE, "poll_id", cloud.is_usable(), _count_step, 0)
+    return marked.select("poll_id", "time", *cloud.DEVICE, F.col("mark").alias("poll_number"))
 
 
 class WeatherThrottle:
@@ -63,23 +63,21 @@ class WeatherThrottle:
     def __init__(
         self, spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE, interval_s: int = weather.INTERVAL_S
     ) -> None:
-        self._folder, self._zone, self._interval_s = folder, zone, interval_s
+        self._folder, self._interval_s = folder, interval_s
         self._schema = StructType.fromDDL(self.SCHEMA)
-        self._decisions = dated_table(spark, f"{folder}/decisions", zone).ensure(self._schema)
+        self._decisions = DatedTable(spark, f"{folder}/decisions", zone).ensure(self._schema)
 
     def start(self, fetches: DataFrame, every_s: int | None = None) -> StreamingQuery:
         """Follow a stream of landed fetches."""
-        decoded = weather.decode_fetches(fetches, self._zone).select("fetch_id", "time", "site_name", "decodes")
-        decided = with_weather_decision(decoded, self._interval_s).select(*self._schema.names)
-        return for_each_batch(decided, self._log, self._folder, every_s)
+        return for_each_batch(weather_decisions(fetches, self._interval_s), self._log, self._folder, every_s)
 
     def read(self) -> DataFrame:
         """One row per fetch."""
         return self._decisions.read().select(*self._schema.names)
 
     def _log(self, decided: DataFrame, batch: Batch) -> None:
-        if late := time_span(decided.where(F.col("decision") == LATE)):
-            decided = decided.join(during(self._decisions.read(), *late), "fetch_id", "left_anti")
+        if late := daily_spans(decided.where(F.col("decision") == LATE)):
+            decided = decided.join(self._decisions.around(late), "fetch_id", "left_anti")
         self._decisions.append(decided, batch)
 
 
@@ -93,13 +91,12 @@ class PollSampler:
     ) -> None:
         self._folder, self._every = folder, every
         self._schema = StructType.fromDDL(self.SCHEMA)
-        self._picks = dated_table(spark, f"{folder}/picks", zone).ensure(self._schema)
+        self._picks = DatedTable(spark, f"{folder}/picks", zone).ensure(self._schema)
 
     def start(self, polls: DataFrame, every_s: int | None = None) -> StreamingQuery:
         """Follow a stream of landed cloud polls."""
-        triaged = cloud_payloads.decode_polls(polls).select("poll_id", "time", *cloud.DEVICE, "outcome")
-        picked = with_poll_number(triaged).where(cloud.is_sampled(F.col("poll_number"), self._every))
-        return for_each_batch(picked.select(*self._schema.names), self._picks.append, self._folder, every_s)
+        picked = poll_numbers(polls).where(cloud.is_sampled(F.col("poll_number"), self._every))
+        return for_each_batch(picked, self._picks.append, self._folder, every_s)
 
     def read(self) -> DataFrame:
         """One row per picked poll."""
@@ -107,41 +104,36 @@ class PollSampler:
 
 
 def _scan(records: DataFrame, keys: Sequence[str], id_name: str, counts: Column, step: Step, initial: int) -> DataFrame:
-    """Add `mark` and `is_late` to each record that is distinct within its batch.
+    """The keys, id, `time`, `counts`, `mark` and `is_late` of each record that is distinct within its batch.
 
-    Python sees only ids and times. The other columns ride along as one JSON string, since pandas costs
-    time for every column of every group.
+    Only ids and times go through the state, never payloads, and copies are dropped chunk by chunk.
     """
 
     @shipped
     def visit(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(chunk.drop_duplicates("id") for chunk in chunks)
-        last_at, last_id, carried = state.get if state.exists else (_NONE, -_NONE, initial)
-        positions, order = np.unique(np.column_stack([rows["at"], rows["id"]]), axis=0, return_index=True)
-        at, ids = positions.T
+        distinct = [np.unique(np.column_stack([each["at"], each["id"], each["counts"]]), axis=0) for each in chunks]
+        at, ids, flags = np.unique(np.concatenate(distinct), axis=0).T
+        last_at, last_id, carried = state.get if state.exists else (_NONE, _NONE, initial)
         is_new = (at > last_at) | ((at == last_at) & (ids > last_id))
-        marks = np.full(len(at), _NONE)
+        marks, counted = np.full(len(at), _NONE), flags.astype(bool)
         if is_new.any():
-            marks[is_new], carried = step(at[is_new], rows["counts"].to_numpy()[order][is_new], carried)
+            marks[is_new], carried = step(at[is_new], counted[is_new], carried)
             state.update((int(at[-1]), int(ids[-1]), int(carried)))
-        yield pd.DataFrame({"record": rows["record"].to_numpy()[order], "mark": marks, "is_late": ~is_new})
-
-    packed = records.select(
-        *keys,
-        F.coalesce(F.unix_micros("time"), F.lit(_NONE)).alias("at"),
-        F.coalesce(id_name, F.lit(_NONE)).alias("id"),
-        counts.alias("counts"),
-        F.to_json(F.struct("*"), EXACT_JSON).alias("record"),
+        columns = {"at": at, "id": ids, "counts": counted, "mark": marks, "is_late": ~is_new}
+        yield pd.DataFrame(dict(zip(keys, key)) | columns)
+
+    events = records.dropna(subset=["time", id_name]).select(
+        *keys, F.unix_micros("time").alias("at"), F.col(id_name).alias("id"), counts.alias("counts")
     )
-    marked = packed.groupBy(*keys).applyInPandasWithState(
+    marked = events.groupBy(*keys).applyInPandasWithState(
         visit,
-        outputStructType="record string, mark long, is_late boolean",
+        outputStructType=f"{events.schema.toNullable().toDDL()}, mark long, is_late boolean",
         stateStructType="last_at long, last_id long, carried long",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    unpacked = marked.withColumn("record", F.from_json("record", records.schema, EXACT_JSON))
-    return unpacked.select("record.*", F.nullif("mark", F.lit(_NONE)).alias("mark"), "is_late")
+    unpacked = {id_name: F.col("id"), "time": F.timestamp_micros("at"), "mark": F.nullif("mark", F.lit(_NONE))}
+    return marked.withColumns(unpacked)
 
 
 def _count_step(at: np.ndarray, counts: np.ndarray, counted: int) -> tuple[np.ndarray, int]:

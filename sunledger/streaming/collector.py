@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.clock import DEFAULT_ZONE
-from sunledger.plans.ingest import cloud, cloud_payloads, loader, modbus, weather
+from sunledger.plans.ingest import cloud, loader, modbus, weather
 from sunledger.session import checkpointed
 from sunledger.sources.fleet import read_table
 from sunledger.sources.store import Store
@@ -71,10 +71,13 @@ class Collector:
         self._dongles = copy_of(lambda: modbus.dongle_identities(table("sites")))
         self._cloud_names = copy_of(lambda: cloud.inverter_names(table("sites"), table("cloud_plants")))
         self._located = copy_of(lambda: weather.weather_sites(table("sites")))
+        modbus_polls, cloud_polls, fetches = map(self._landed, loader.FEEDS)
+        numbers = cadence.poll_numbers(cloud_polls).select("poll_id", "poll_number")
+        decisions = cadence.weather_decisions(fetches, settings.weather_interval_s).select("fetch_id", "decision")
         self._streams = {
-            loader.MODBUS: (self._landed(loader.MODBUS), self._judge_modbus),
-            loader.CLOUD: (self._numbered_cloud_polls(), self._judge_cloud),
-            loader.WEATHER: (self._throttled_fetches(), self._judge_weather),
+            loader.MODBUS: (_with_marks(modbus_polls), self._judge_modbus),
+            loader.CLOUD: (_with_marks(cloud_polls, numbers), self._judge_cloud),
+            loader.WEATHER: (_with_marks(fetches, decisions), self._judge_weather),
         }
 
     def start(self) -> list[StreamingQuery]:
@@ -85,13 +88,14 @@ class Collector:
         """Collect until `stop` is set or a feed fails."""
         supervise(self.start(), stop)
 
-    def _start(self, feed: loader.Feed, stream: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    def _start(self, feed: loader.Feed, stream: DataFrame, judge: Callable[..., DataFrame]) -> StreamingQuery:
         settings = self._settings
         outbox = Outbox(self._spark, settings.outbox, feed.stored_table) if settings.outbox else None
 
-        def handle(records: DataFrame, batch: Batch) -> None:
+        def handle(rows: DataFrame, batch: Batch) -> None:
+            records = rows.where("is_record").select(*feed.landed_schema.names)
             forward = partial(outbox.put, batch=batch) if outbox else None
-            loader.load(self.store, feed, judge(records), records, forward)
+            loader.load(self.store, feed, judge(records, rows.where("NOT is_record")), records, forward)
 
         return for_each_batch(stream, handle, f"{self.store.root}/collector/{feed.name}", settings.cycle_s)
 
@@ -99,20 +103,26 @@ class Collector:
         folder = f"{self._settings.landing}/{feed.landed_table}"
         return landing_stream(self._spark, folder, feed.landed_schema, self._settings.max_batch_bytes)
 
-    def _numbered_cloud_polls(self) -> DataFrame:
-        decoded = cloud_payloads.decode_polls(self._landed(loader.CLOUD))
-        return cadence.with_poll_number(decoded.select(*cloud.DECODED, "responses"))
+    def _judge_modbus(self, polls: DataFrame, _marks: DataFrame) -> DataFrame:
+        return modbus.judge_polls(polls, self._dongles.get(), self._registers.get())
 
-    def _throttled_fetches(self) -> DataFrame:
-        decoded = weather.decode_fetches(self._landed(loader.WEATHER), self._settings.zone)
-        decided = cadence.with_weather_decision(decoded, self._settings.weather_interval_s)
-        return decided.withColumn("is_accepted", F.col("decision") == cadence.ACCEPTED)
+    def _judge_cloud(self, polls: DataFrame, marks: DataFrame) -> DataFrame:
+        numbered = cloud.decoded_once(polls).join(marks.select("poll_id", "poll_number"), "poll_id", "left")
+        return cloud.judge_polls(numbered, self._cloud_names.get())
 
-    def _judge_modbus(self, polls: DataFrame) -> DataFrame:
-        return modbus.judge_polls(polls, self._dongles.get(), self._registers.get())
+    def _judge_weather(self, fetches: DataFrame, marks: DataFrame) -> DataFrame:
+        accepted = marks.where(F.col("decision") == cadence.ACCEPTED)
+        throttled = weather.with_acceptance(weather.decoded_once(fetches, self._settings.zone), accepted)
+        return weather.judge_fetches(throttled, self._located.get())
 
-    def _judge_cloud(self, polls: DataFrame) -> DataFrame:
-        return cloud.judge_polls(polls, self._cloud_names.get())
 
-    def _judge_weather(self, fetches: DataFrame) -> DataFrame:
-        return weather.judge_fetches(fetches, self._located.get())
+def _with_marks(records: DataFrame, marks: DataFrame | None = None) -> DataFrame:
+    """A feed's records and what the stream state says about them, as one stream with a flag.
+
+    They are matched up by id within each batch. That way the payloads of a busy key stay spread out,
+    instead of following its ids through the one task that holds its state.
+    """
+    flagged = records.withColumn("is_record", F.lit(True))
+    if marks is None:
+        return flagged
+    return flagged.unionByName(marks.withColumn("is_record", F.lit(False)), allowMissingColumns=True)

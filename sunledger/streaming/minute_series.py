@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 
 from sunledger.functions.clock import DEFAULT_ZONE, MINUTE, period_start
 from sunledger.functions.measures import pv_power
-from sunledger.operators.periods import during, time_span
+from sunledger.operators.periods import daily_spans
 from sunledger.plans.rollups import inverter_sums, site_figures, sums_and_counts
 from sunledger.sources.schemas import INVERTER
-from sunledger.sources.table import Batch, dated_table
+from sunledger.sources.table import Batch, DatedTable
 from sunledger.streaming.revisions import RevisedSeries
 from sunledger.streaming.runner import for_each_batch
 
@@ -41,7 +41,7 @@ class MinuteSeries:
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> None:
         self._folder = folder
-        self._samples = dated_table(spark, f"{folder}/samples", zone)
+        self._samples = DatedTable(spark, f"{folder}/samples", zone)
         self.series = RevisedSeries(spark, f"{folder}/site_minutes", self.SCHEMA, zone)
 
     def start(self, readings: DataFrame, every_s: int | None = None) -> StreamingQuery:
@@ -55,10 +55,8 @@ class MinuteSeries:
     def _update(self, readings: DataFrame, batch: Batch) -> None:
         self._samples.append(readings, batch)
         minutes = readings.select("site_name", period_start(MINUTE).alias("minute"))
-        first, last = time_span(readings)
-        margin = timedelta(seconds=MINUTE)
         touched = (
-            during(self._samples.read(self._samples.partitions_of(readings)), first - margin, last + margin)
+            self._samples.around(daily_spans(readings), margin=timedelta(minutes=1))
             .withColumn("minute", period_start(MINUTE))
             .join(minutes.distinct(), minutes.columns, "left_semi")
         )
@@ -79,7 +77,7 @@ class ClosedMinutes:
     ) -> None:
         self._folder, self._lateness = folder, lateness
         self._schema = StructType.fromDDL(MinuteSeries.SCHEMA)
-        self._minutes = dated_table(spark, f"{folder}/site_minutes", zone, ["site_name", "time"]).ensure(self._schema)
+        self._minutes = DatedTable(spark, f"{folder}/site_minutes", zone, ["site_name", "time"]).ensure(self._schema)
 
     def start(self, readings: DataFrame, every_s: int | None = None) -> StreamingQuery:
         """Follow a stream of readings."""

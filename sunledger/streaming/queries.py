@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.plans.ingest import loader
+from sunledger.plans.ingest.cloud import DEVICE
 from sunledger.session import scratch_folder
 from sunledger.settings import DEFAULTS, Settings
 from sunledger.sources.fleet import Fleet, read_table, spread
+from sunledger.sources.schemas import INVERTER, SITE
 from sunledger.streaming.alerts import LowBatteryAlerts, StaleAlerts
 from sunledger.streaming.cadence import PollSampler, WeatherThrottle
 from sunledger.streaming.collector import Collector, CollectorSettings
@@ -16,13 +20,14 @@ from sunledger.streaming.live import InverterState, LiveFlow
 from sunledger.streaming.minute_series import MinuteSeries
 from sunledger.streaming.registry_join import RegistryJoin
 from sunledger.streaming.replay import Replay
+from sunledger.streaming.runner import StreamJob
 from sunledger.streaming.weather_join import WeatherJoin
 
 
 def collector_service(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the collector over the three landed feeds, and summarise what it stored."""
     fleet = Fleet(spark, folder, settings)
-    replay = Replay({feed.landed_table: spread(fleet.table(feed.landed_table)) for feed in loader.FEEDS})
+    replay = Replay({feed.landed_table: spread(fleet.table(feed.landed_table)) for feed in loader.FEEDS}, SITE)
     store = scratch_folder(spark, "collector")
     collector = Collector(
         spark, CollectorSettings(replay.landing, folder, store, cycle_s=None, zone=settings.zone, max_batch_bytes=None)
@@ -40,13 +45,13 @@ def stream_registry_join(spark: SparkSession, folder: str, settings: Settings =
 def stream_weather_throttle(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The decision on each weather fetch, when one per site and 15 minutes is let through."""
     job = WeatherThrottle(spark, scratch_folder(spark, "weather-throttle"), settings.zone)
-    return _replayed(job, spread(read_table(spark, folder, "weather_fetches")))
+    return _replayed(job, spread(read_table(spark, folder, "weather_fetches")), state_key=SITE)
 
 
 def stream_poll_sampler(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every fifth usable cloud poll of each inverter."""
     job = PollSampler(spark, scratch_folder(spark, "poll-sampler"), settings.zone)
-    return _replayed(job, spread(read_table(spark, folder, "cloud_polls")))
+    return _replayed(job, spread(read_table(spark, folder, "cloud_polls")), state_key=DEVICE)
 
 
 def stream_inverter_state(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,7 +88,7 @@ def stream_stale_alerts(spark: SparkSession, folder: str, settings: Settings = D
 def stream_low_battery_alerts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """An alert for every time that a battery fell into the red band."""
     job = LowBatteryAlerts(spark, scratch_folder(spark, "low-battery-alerts"))
-    return _replayed(job, Fleet(spark, folder, settings).readings.select(*job.COLUMNS))
+    return _replayed(job, Fleet(spark, folder, settings).readings.select(*job.COLUMNS), state_key=INVERTER)
 
 
 def stream_weather_join(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -93,9 +98,9 @@ def stream_weather_join(spark: SparkSession, folder: str, settings: Settings = D
     return _replayed(job, fleet.weather.select(*job.WEATHER_COLUMNS), fleet.readings.select(*job.READING_COLUMNS))
 
 
-def _replayed(job, *tables: DataFrame) -> DataFrame:
+def _replayed(job: StreamJob, *tables: DataFrame, state_key: Sequence[str] = ()) -> DataFrame:
     named = {f"input{number}": table for number, table in enumerate(tables)}
-    replay = Replay(named)
+    replay = Replay(named, state_key)
     streams = [replay.stream(name) for name in named]
     replay.run(lambda: [job.start(*streams)])
     return job.read()

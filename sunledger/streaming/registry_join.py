@@ -12,12 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from sunledger.functions.clock import DEFAULT_ZONE, period_ceiling, period_start
-from sunledger.operators.periods import during, time_span
+from sunledger.operators.periods import daily_spans
 from sunledger.plans.ingest.modbus import dongle_identities
 from sunledger.plans.registry.history import site_periods
 from sunledger.session import checkpointed
 from sunledger.sources.fleet import read_table
-from sunledger.sources.table import Batch, dated_table
+from sunledger.sources.table import Batch, DatedTable
 from sunledger.streaming.reloading import RELOAD_S, Reloading
 from sunledger.streaming.runner import for_each_batch
 
@@ -65,7 +65,7 @@ class RegistryJoin:
         self._folder, self._reload_s = folder, reload_s
         self._periods = Reloading(load, reload_s, clock)
         self._schema = StructType.fromDDL(self.SCHEMA)
-        self._tagged = dated_table(spark, f"{folder}/tagged_polls", zone).ensure(self._schema)
+        self._tagged = DatedTable(spark, f"{folder}/tagged_polls", zone).ensure(self._schema)
 
     def start(self, polls: DataFrame, every_s: int | None = None) -> StreamingQuery:
         """Follow a stream of landed Modbus polls."""
@@ -76,6 +76,6 @@ class RegistryJoin:
         return self._tagged.read().select(*self._schema.names)
 
     def _tag(self, polls: DataFrame, batch: Batch) -> None:
-        known = during(self._tagged.read(), *time_span(polls))
+        known = self._tagged.around(daily_spans(polls))
         fresh = polls.distinct().join(known, "poll_id", "left_anti")
         self._tagged.append(tag_polls(fresh, self._periods.get(), self._reload_s).select(*self._schema.names), batch)

@@ -17,6 +17,7 @@ from sunledger.streaming.runner import landing_stream, supervise
 
 MIN_BATCHES = 3
 _BATCH_ROWS_PER_CORE = 2_000_000
+_BATCH_ROWS_PER_KEY = 1_000_000
 _ROWS_PER_STATE_PARTITION = 500_000
 
 
@@ -25,10 +26,15 @@ class Replay:
 
     Stretches hold about equally many rows, and there are as many as it takes to keep a batch within
     what the cluster handles at once. The job is stopped and restarted between them.
+
+    Args:
+        state_key: The columns by which the job keeps state in Python, where one task takes all of a key's
+            rows. There are then also enough stretches to split the busiest key into small portions.
     """
 
-    def __init__(self, tables: Mapping[str, DataFrame]) -> None:
+    def __init__(self, tables: Mapping[str, DataFrame], state_key: Sequence[str] = ()) -> None:
         self._tables = tables
+        self._state_key = state_key
         self._spark = next(iter(tables.values())).sparkSession
         self._folder = Folder(self._spark, scratch_folder(self._spark, "replay"))
         self.landing = f"{self._folder.path}/landing"
@@ -43,7 +49,8 @@ class Replay:
         """Land each stretch and wait for the queries that `start` starts to work it off."""
         times = reduce(DataFrame.union, (rows.selectExpr("unix_micros(time) AS at") for rows in self._tables.values()))
         size, cores = times.count(), self._spark.sparkContext.defaultParallelism
-        cuts = _cuts(times, max(MIN_BATCHES, math.ceil(size / (_BATCH_ROWS_PER_CORE * cores))))
+        batches = max(MIN_BATCHES, size / (_BATCH_ROWS_PER_CORE * cores), self._busiest_key() / _BATCH_ROWS_PER_KEY)
+        cuts = _cuts(times, math.ceil(batches))
         stretch = F.expr(" + ".join(f"if(unix_micros(time) > {cut}, 1, 0)" for cut in cuts) or "0")
         for name, rows in self._tables.items():
             writer = rows.withColumn("stretch", stretch).write.partitionBy("stretch")
@@ -57,6 +64,12 @@ class Replay:
                 queries = start()
             supervise(queries)
 
+    def _busiest_key(self) -> int:
+        key = self._state_key
+        keyed = [rows for rows in self._tables.values() if key and set(key) <= set(rows.columns)]
+        counts = [rows.groupBy(*key).count().select(F.max("count")).first()[0] for rows in keyed]
+        return max(filter(None, counts), default=0)
+
     @contextmanager
     def _state_partitions(self, enough: int) -> Iterator[None]:
         """Every state partition commits files with every batch, so a short history gets only as many as it needs."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.operators.latest import greatest_row
-from sunledger.sources.table import Batch, dated_table
+from sunledger.sources.table import Batch, DatedTable
 
 _KEY = ["site_name", "time"]
 
@@ -25,7 +25,7 @@ class RevisedSeries:
     def __init__(self, spark: SparkSession, path: str, schema: str, zone: str) -> None:
         stored = StructType.fromDDL(f"{schema}, revision long")
         self._names = stored.names[:-1]
-        self._table = dated_table(spark, path, zone, _KEY).ensure(stored)
+        self._table = DatedTable(spark, path, zone, _KEY).ensure(stored)
 
     def revise(self, rows: DataFrame, batch: Batch) -> None:
         """Store new rows and corrections."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,16 @@ from sunledger.sources.table import Batch, no_rows
 MAX_BATCH_BYTES = 2**30
 
 
+class StreamJob(Protocol):
+    """A streaming job that keeps one result."""
+
+    def start(self, *streams: DataFrame, every_s: int | None = None) -> StreamingQuery:
+        """Follow the job's input streams, or work off what has arrived if `every_s` is None."""
+
+    def read(self) -> DataFrame:
+        """The result so far."""
+
+
 def landing_stream(
     spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int | None = MAX_BATCH_BYTES
 ) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from sunledger.functions.clock import DEFAULT_ZONE, period_start, plus_seconds
 from sunledger.functions.measures import pv_power
 from sunledger.functions.rounding import hundredths, or_zero
-from sunledger.operators.periods import during, time_span
-from sunledger.sources.table import Batch, dated_table
+from sunledger.operators.periods import daily_spans
+from sunledger.sources.table import Batch, DatedTable
 from sunledger.streaming.revisions import RevisedSeries
 from sunledger.streaming.runner import for_each_batch
 
@@ -36,7 +36,7 @@ class WeatherJoin:
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> None:
         self._folder = folder
-        self._events = dated_table(spark, f"{folder}/events", zone, ["time"])
+        self._events = DatedTable(spark, f"{folder}/events", zone)
         self.series = RevisedSeries(spark, f"{folder}/observations", self.SCHEMA, zone)
 
     def start(self, weather: DataFrame, readings: DataFrame, every_s: int | None = None) -> StreamingQuery:
@@ -53,10 +53,11 @@ class WeatherJoin:
 
     def _update(self, events: DataFrame, batch: Batch) -> None:
         self._events.append(events, batch)
-        first, last = time_span(events)
-        reach = timedelta(seconds=FOLLOW_S)
-        around = during(self._events.read(), first - reach, last + reach)
-        self.series.revise(during(power_after_observations(around), first - reach, last), batch)
+        # An event bears on the observations of its slot and the one before, and those reach one slot ahead.
+        touched = events.select("site_name", period_start(FOLLOW_S).alias("slot")).distinct()
+        stored = self._events.around(daily_spans(events), margin=timedelta(seconds=2 * FOLLOW_S))
+        observations = power_after_observations(_in_slots(stored, touched, steps=[-1, 0, 1]))
+        self.series.revise(_in_slots(observations, touched, steps=[-1, 0]), batch)
 
 
 def power_after_observations(events: DataFrame) -> DataFrame:
@@ -97,3 +98,10 @@ def power_after_observations(events: DataFrame) -> DataFrame:
             F.try_divide(F.sum("pv_sum") / 100, F.sum("pv_n")).alias("mean_pv_w"),
         )
     )
+
+
+def _in_slots(rows: DataFrame, slots: DataFrame, steps: list[int]) -> DataFrame:
+    """The rows that lie any of so many `steps` from one of their site's `slots`."""
+    shifted = F.array(*(plus_seconds("slot", step * FOLLOW_S) for step in steps))
+    wanted = slots.select("site_name", F.explode(shifted).alias("slot"))
+    return rows.withColumn("slot", period_start(FOLLOW_S)).join(wanted, _SLOT, "left_semi").drop("slot")

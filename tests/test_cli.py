@@ -46,6 +46,8 @@ def test_from_an_empty_folder_to_a_dashboard(spark, tmp_path, capsys):
     land(landing, "modbus_polls", [poll(2, 300)])
     run("collect --once --landing @landing --data @store --store @store --outbox @outbox")
     run("follow inverter-state --once --feed @outbox --data @store --out @state")
+    run("tidy --table @store/solar_readings")
+    assert capsys.readouterr().out.count("stored_day=2025-03-10") == 2
     run("compact --store @store --days 2025-03-10")
     run("rollup --data @store --out @rollup --since 2025-03-10T00:00+02:00")
     run("query latest_weather --data @store --out @weather")

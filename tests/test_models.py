@@ -14,7 +14,7 @@ from sunledger.plans.models import consumption, queries, reserve, solar
 from sunledger.sources import schemas
 from sunledger.sources.fleet import Fleet
 from sunledger.sql_specs import spec
-from tests.support import assert_same_rows, frame, reading, rows_of, utc, values_of, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, frame, reading, rows_of, utc, values_of, write_tables
 
 MIDNIGHT = utc("2025-02-28 22:00")
 
@@ -180,14 +180,22 @@ def test_planted_faults_rank_first_with_their_cause(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("name", "column"),
+    ("name", "estimate", "cases"),
     [
-        ("load_forecast", "forecast_w"),
-        ("overnight_reserve_risk", "risk"),
-        ("inverter_anomaly_scores", "score"),
-        ("curtailed_energy_estimate", "curtailed_kwh"),
+        ("load_forecast", "forecast_w", "forecast_cases"),
+        ("overnight_reserve_risk", "risk", "reserve_cases"),
+        ("inverter_anomaly_scores", "score", None),
+        ("curtailed_energy_estimate", "curtailed_kwh", None),
     ],
 )
-def test_awkward_rows_give_finite_estimates(spark, fleet, name, column):
-    estimates = values_of(getattr(queries, name)(spark, fleet), column)
-    assert estimates and all(0 <= value < math.inf for value in estimates)
+def test_awkward_rows_give_finite_estimates_for_the_right_cases(spark, fleet, fleet_db, name, estimate, cases):
+    result = getattr(queries, name)(spark, fleet).toArrow()
+    assert result.num_rows and all(0 <= value < math.inf for value in result[estimate].to_pylist())
+    if cases:
+        assert_matches_sql(result.drop_columns(estimate), fleet_db, spec(cases))
+
+
+def test_load_profiles_match_their_sql(spark, fleet, fleet_db):
+    hours = F.posexplode("profile").alias("hour", "relative_load")
+    profiles = queries.load_profile_clusters(spark, fleet).select("site_name", hours)
+    assert_matches_sql(profiles, fleet_db, spec("load_profiles"))
