@@ -10,6 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunledger.session import configure
+
 FIRST_ERROR_STATUS = 400
 
 # Options under which a row survives `to_json` and `from_json` unchanged, microseconds included.
@@ -27,8 +29,7 @@ def with_objects(rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
     where anything that trails it keeps the end mark from being the second element. The list gets a
     projection of its own, so that it is parsed only once.
     """
-    # The last of several equally named members counts. By default Spark would reject the document.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    configure(rows.sparkSession)
 
     def wrapped(text: Column) -> Column:
         in_list = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))

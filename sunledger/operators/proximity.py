@@ -13,22 +13,23 @@ import math
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import DAY, MICROS
 from sunledger.operators import proximity_blocks as blocks
 from sunledger.operators.components import component_roots
+from sunledger.operators.ranking import with_position
 from sunledger.session import checkpointed, shipped
 
 EARTH_RADIUS_KM = 6371
 TILE_POINTS = 1_000
 
-_TILE_VALUES = 200_000
 _ERA_MICROS = 30 * DAY * MICROS
 _NEVER = 2**63 - 1
 _AXES = ("x", "y", "z")
 _PLACE = ["latitude", "longitude"]
+_TIMED_PLACE = [*_PLACE, "begins", "ends"]
 
 
 class _Side(NamedTuple):
@@ -42,7 +43,7 @@ class _Side(NamedTuple):
 def linked_places(rows: DataFrame, radius_km: float, tile_points: int = TILE_POINTS) -> DataFrame:
     """Add `links`, the number of other rows within the radius, and `cluster`, equal along chains of links."""
     nodes = _nodes(rows, _PLACE)
-    points = _with_point(nodes).select("node", "weight", *_AXES)
+    points = _as_points(nodes)
     found = _find_links(_residents(points, radius_km), _visitors(points, radius_km), radius_km, tile_points)
     links = found.groupBy("node").agg((F.sum("weight_in_reach") - 1).alias("links"))
     return rows.join(_with_cluster(nodes, found).join(links, "node").drop("node", "weight"), _PLACE)
@@ -54,9 +55,8 @@ def linked_events(rows: DataFrame, start: str, end: str, radius_km: float, tile_
     An event lasts from `start` until before `end`, or for ever if that is null.
     """
     timed = rows.withColumns({"begins": F.unix_micros(start), "ends": F.coalesce(F.unix_micros(end), F.lit(_NEVER))})
-    identity = [*_PLACE, "begins", "ends"]
-    nodes = _nodes(timed, identity)
-    points = _with_point(nodes).select("node", "weight", "begins", "ends", *_AXES)
+    nodes = _nodes(timed, _TIMED_PLACE)
+    points = _as_points(nodes)
 
     # Cells are cut in time as well. Of two overlapping events one begins during the other, so an event
     # is at home in the era of its beginning and visits every era that it lasts into.
@@ -68,7 +68,7 @@ def linked_events(rows: DataFrame, start: str, end: str, radius_km: float, tile_
     residents = in_eras(_residents(points, radius_km), F.col("begins"))
     visitors = in_eras(_visitors(points, radius_km), F.least("ends", F.lit(last_beginning)))
     found = _find_links(residents, visitors, radius_km, tile_points)
-    return timed.join(_with_cluster(nodes, found), identity).select(*rows.columns, "cluster")
+    return timed.join(_with_cluster(nodes, found), _TIMED_PLACE).select(*rows.columns, "cluster")
 
 
 def with_neighbour_median(
@@ -77,37 +77,66 @@ def with_neighbour_median(
     """Add the number of `neighbours`, other rows of the same `day` within the radius, and their exact
     `neighbour_median` of `value`, which is null without any.
 
-    All rows at one place see the same values. So the few in the middle are found once per place and day,
-    and each row works out from them what the median is without its own. A median cannot be put together
-    from parts, so visitors are dealt by day: a block holds at least one day's values within reach of a cube.
+    All rows at one place see the same values. So the three in the middle are found once per place and day,
+    and each row works out from them what the median is without its own.
     """
-    microdegrees = [F.round(F.col(name) * 1_000_000).cast("long") for name in _PLACE]
-    keyed = rows.withColumns({"place": microdegrees[0] * 2**32 + microdegrees[1], "day_number": F.unix_date(day)})
-    places = _with_point(keyed.select("place", *_PLACE).distinct()).select("place", *_AXES)
-    values = _with_point(keyed).select("day_number", F.col(value).alias("value"), *_AXES)
-    middles = _in_blocks(
-        _Side(_residents(places, radius_km), "place", tile_points),
-        _Side(_visitors(values, radius_km), "day_number", _TILE_VALUES),
-        radius_km,
-        blocks.middle_values,
-        blocks.MIDDLE_VALUES_SCHEMA,
-    )
+    timed = rows.withColumn("begins", F.unix_date(day)).withColumn("ends", F.col("begins") + 1)
+    nodes = _nodes(timed, _TIMED_PLACE)
+    values = timed.select(*_TIMED_PLACE, F.col(value).alias("value"))
+    middles = _middle_values(_as_points(nodes), _as_points(values), radius_km, tile_points)
+
+    def without_own(index: Column) -> Column:
+        candidate = F.get("middle", index)
+        return F.when(candidate < F.col(value), candidate).otherwise(F.get("middle", index + 1))
+
+    upper_index = (1 - F.col("neighbours") % 2).cast("int")
+    median = F.when(F.col("neighbours") > 0, (without_own(F.lit(0)) + without_own(upper_index)) / 2)
+    seen = nodes.join(middles, "node")
+    return timed.join(seen, _TIMED_PLACE).select(*rows.columns, "neighbours", median.alias("neighbour_median"))
+
 
-    def without_own(at: str, after: str) -> Column:
-        return F.when(F.col(at) < F.col(value), F.col(at)).otherwise(F.col(after))
+def _middle_values(nodes: DataFrame, values: DataFrame, radius_km: float, tile_points: int) -> DataFrame:
+    """Per node, the number of values in reach less one, and the sorted `middle` three of them all.
 
-    median = (without_own("lower", "after_lower") + without_own("upper", "after_upper")) / 2
-    return keyed.join(middles, ["place", "day_number"]).select(
-        *rows.columns, "neighbours", F.when(F.col("neighbours") > 0, median).alias("neighbour_median")
+    Each cell's visitors are sorted by value and cut into bands of one tile. A first pass counts what a
+    node reaches in each band. That tells which bands hold its middle ranks, and a second pass fetches them.
+    """
+    residents = _residents(nodes, radius_km)
+    visitors = _visitors(values, radius_km).join(residents, ["cell", "begins"], "left_semi")
+    banded = with_position(visitors, ["cell", "begins", "value", *_AXES], "position").withColumn(
+        "band", F.floor(F.col("position") / tile_points)
+    )
+    homes = residents.join(banded.select("cell", "begins", "band").distinct(), ["cell", "begins"])
+
+    def compared(asking: DataFrame, compare: Callable, schema: str) -> DataFrame:
+        asking, answering = (side.withColumn("cell", F.concat_ws("#", "cell", "band")) for side in (asking, banded))
+        sides = _Side(asking, "node", tile_points), _Side(answering, "position", tile_points)
+        return _in_blocks(*sides, radius_km, compare, schema)
+
+    node = Window.partitionBy("node")
+    first_wanted = F.floor(F.greatest(F.col("neighbours") - 1, F.lit(0)) / 2) - F.col("below")
+    wanted = (
+        compared(homes, blocks.count_in_reach, "node long, band long, in_reach long")
+        .withColumn("below", F.sum("in_reach").over(node.orderBy("band")) - F.col("in_reach"))
+        .withColumn("neighbours", F.sum("in_reach").over(node) - 1)
+        .withColumn("rank", F.explode(F.sequence(first_wanted, first_wanted + 2)))
+        .where("rank >= 0 AND rank < in_reach")
+        .join(residents, "node")
+    )
+    return (
+        compared(checkpointed(wanted), blocks.value_at_rank, "node long, neighbours long, value double")
+        .groupBy("node", "neighbours")
+        .agg(F.sort_array(F.collect_list("value")).alias("middle"))
     )
 
 
-def _with_point(rows: DataFrame) -> DataFrame:
+def _as_points(rows: DataFrame) -> DataFrame:
+    """Coordinates replaced by kilometres from the centre of the Earth."""
     latitude, longitude = map(F.radians, _PLACE)
     ring = EARTH_RADIUS_KM * F.cos(latitude)
     return rows.withColumns(
         {"x": ring * F.cos(longitude), "y": ring * F.sin(longitude), "z": EARTH_RADIUS_KM * F.sin(latitude)}
-    )
+    ).drop(*_PLACE)
 
 
 def _residents(points: DataFrame, radius_km: float) -> DataFrame:
@@ -130,7 +159,8 @@ def _nodes(rows: DataFrame, identity: list[str]) -> DataFrame:
 
 def _find_links(residents: DataFrame, visitors: DataFrame, radius_km: float, tile_points: int) -> DataFrame:
     sides = (_Side(points, "node", tile_points) for points in (residents, visitors))
-    return checkpointed(_in_blocks(*sides, radius_km, blocks.local_clusters, blocks.LOCAL_CLUSTERS_SCHEMA))
+    schema = "node long, leader long, weight_in_reach long"
+    return checkpointed(_in_blocks(*sides, radius_km, blocks.local_clusters, schema))
 
 
 def _with_cluster(nodes: DataFrame, found: DataFrame) -> DataFrame:

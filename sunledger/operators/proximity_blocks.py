@@ -7,20 +7,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-LOCAL_CLUSTERS_SCHEMA = "node long, leader long, weight_in_reach long"
-MIDDLE_VALUES_SCHEMA = (
-    "place long, day_number int, neighbours long, lower double, after_lower double, upper double, after_upper double"
-)
-
-_MAX_MATRIX_CELLS = 4_000_000
-
 
 def local_clusters(homes: pa.Table, guests: pa.Table, chord: float) -> pa.Table:
     """Each linked node with the least node it is joined to here, and the weight that each resident reaches."""
-    near = _within(_points(homes), _points(guests), chord)
-    if "begins" in homes.column_names:
-        near &= homes["begins"].to_numpy()[:, None] < guests["ends"].to_numpy()
-        near &= homes["ends"].to_numpy()[:, None] > guests["begins"].to_numpy()
+    near = _in_reach(homes, guests, chord)
     home_nodes, guest_nodes = homes["node"].to_numpy(), guests["node"].to_numpy()
     home_leaders, guest_leaders = home_nodes.copy(), guest_nodes.copy()
     for rows, columns in _joined_sets(near):
@@ -35,35 +25,26 @@ def local_clusters(homes: pa.Table, guests: pa.Table, chord: float) -> pa.Table:
     )
 
 
-def middle_values(homes: pa.Table, guests: pa.Table, chord: float) -> pa.Table:
-    """Per place and day, the sorted values in reach at and after the two middle ranks of all but one."""
-    places, home_points = homes["place"].to_numpy(), _points(homes)
-    guests = guests.sort_by([("day_number", "ascending"), ("value", "ascending")])
-    days, values, guest_points = guests["day_number"].to_numpy(), guests["value"].to_numpy(), _points(guests)
-    found = [(places[:0], days[:0], places[:0], *[values[:0]] * 4)]
-    for day, first, count in zip(*np.unique(days, return_index=True, return_counts=True)):
-        step = max(1, _MAX_MATRIX_CELLS // count)
-        for at in range(0, len(places), step):
-            ranks = _within(home_points[at : at + step], guest_points[first : first + count], chord).cumsum(axis=1)
-            seen = ranks[:, -1] > 0
-            ranks = ranks[seen]
-            others = ranks[:, -1] - 1
-            lower, upper = (others - 1) // 2, others // 2
-            middle = [
-                values[first + (ranks > np.clip(rank, 0, others)[:, None]).argmax(axis=1)]
-                for rank in (lower, lower + 1, upper, upper + 1)
-            ]
-            found.append((places[at : at + step][seen], np.full(len(others), day), others, *middle))
-    names = [column.split()[0] for column in MIDDLE_VALUES_SCHEMA.split(",")]
-    return pa.table([np.concatenate(column) for column in zip(*found)], names=names)
+def count_in_reach(homes: pa.Table, guests: pa.Table, chord: float) -> pa.Table:
+    """How many of the visitors each resident reaches."""
+    return homes.select(["node", "band"]).append_column("in_reach", [_in_reach(homes, guests, chord).sum(axis=1)])
 
 
-def _points(table: pa.Table) -> np.ndarray:
-    return np.column_stack([table[axis].to_numpy() for axis in "xyz"])
+def value_at_rank(homes: pa.Table, guests: pa.Table, chord: float) -> pa.Table:
+    """Of the values that each resident reaches, the one at its `rank`, counted from 0 upward."""
+    guests = guests.sort_by("value")
+    reached_so_far = _in_reach(homes, guests, chord).cumsum(axis=1)
+    found = (reached_so_far > homes["rank"].to_numpy()[:, None]).argmax(axis=1)
+    return homes.select(["node", "neighbours"]).append_column("value", guests["value"].take(found))
 
 
-def _within(homes: np.ndarray, guests: np.ndarray, chord: float) -> np.ndarray:
-    return sum(np.subtract.outer(homes[:, axis], guests[:, axis]) ** 2 for axis in range(3)) <= chord**2
+def _in_reach(homes: pa.Table, guests: pa.Table, chord: float) -> np.ndarray:
+    """Whether each resident and visitor are close enough and, if they have times, overlap in them."""
+    near = sum(np.subtract.outer(homes[axis].to_numpy(), guests[axis].to_numpy()) ** 2 for axis in "xyz") <= chord**2
+    if "begins" in homes.column_names:
+        near &= np.less.outer(homes["begins"].to_numpy(), guests["ends"].to_numpy())
+        near &= np.greater.outer(homes["ends"].to_numpy(), guests["begins"].to_numpy())
+    return near
 
 
 def _joined_sets(near: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

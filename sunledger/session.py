@@ -13,11 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# What the library sets on whichever session it is given.
+REQUIRED_CONF = {
+    # The last of several equally named JSON members counts; by default the document would be rejected.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # The default timestamp encoding has no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Without this, cached results get neither their small partitions merged nor their skewed ones split.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 RECOMMENDED_CONF = {
+    **REQUIRED_CONF,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -30,6 +42,12 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def configure(spark: SparkSession) -> None:
+    """Apply `REQUIRED_CONF`."""
+    for name, value in REQUIRED_CONF.items():
+        spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
 
@@ -60,6 +78,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for a block that runs several actions on them."""
+    configure(rows.sparkSession)
     rows.persist()
     try:
         yield rows

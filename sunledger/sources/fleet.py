@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,7 +74,7 @@ class Fleet:
     @cached_property
     def readings(self) -> DataFrame:
         """The stored inverter readings."""
-        return self._selected(self._all_readings)
+        return self._selected(during(self.table("solar_readings"), last=self._settings.as_of))
 
     @cached_property
     def weather(self) -> DataFrame:
@@ -83,15 +84,13 @@ class Fleet:
     @cached_property
     def report_time(self) -> ReportTime:
         """The configured report time, or else that of the newest reading at any site."""
-        now = self._settings.as_of
-        if now is None:
-            span = time_span(self._all_readings)
-            now = span.last if span else EPOCH
-        return ReportTime(now, self._settings.zone)
+        return ReportTime(self._settings.as_of or self._newest_time(), self._settings.zone)
 
-    @cached_property
-    def _all_readings(self) -> DataFrame:
-        return during(self.table("solar_readings"), last=self._settings.as_of)
+    def _newest_time(self) -> datetime:
+        stored = Table(self._spark, f"{self._folder}/solar_readings")
+        days = stored.version().partitions
+        span = time_span(stored.read([max(days)]) if days else self.table("solar_readings"))
+        return span.last if span else EPOCH
 
     def _selected(self, rows: DataFrame) -> DataFrame:
         return rows if self._settings.sites is None else match_site(rows, self._settings.sites)

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from sunledger.functions.clock import local_day
 from sunledger.operators.periods import Span, during
+from sunledger.session import configure
 from sunledger.sources.files import Folder
 from sunledger.sources.schemas import STORED_DAY, require_columns
 
@@ -55,14 +56,20 @@ class Version:
 
     @property
     def schema(self) -> StructType:
+        """The table's columns."""
         return StructType.fromJson({"fields": self.fields})
 
+    @property
+    def partitions(self) -> list[str]:
+        """The partition value of each folder, as text."""
+        return [folder.rpartition("=")[2] for folder in self.folders]
+
     def folders_of(self, partitions: Iterable | None) -> list[str]:
         """The folders that hold these partition values; all folders for None."""
         if partitions is None:
             return self.folders
         wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in self.folders if folder.rpartition("=")[2] in wanted]
+        return [folder for folder, partition in zip(self.folders, self.partitions) if partition in wanted]
 
 
 class Table:
@@ -177,8 +184,7 @@ class Table:
             if len(before.folders) > 1:
                 self.replace(self.read(version=before), based_on=before)
             return
-        folder_counts = Counter(folder.rpartition("=")[2] for folder in before.folders)
-        if scattered := [partition for partition, folders in folder_counts.items() if folders > 1]:
+        if scattered := [partition for partition, folders in Counter(before.partitions).items() if folders > 1]:
             self.replace(self.read(scattered, before), scattered, based_on=before)
 
     def live_folders(self) -> list[str]:
@@ -204,8 +210,7 @@ class Table:
         return reader.load([f"{self.path}/data/{folder}" for folder in folders]).selectExpr(*schema.names)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
-        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        configure(rows.sparkSession)
         layout = [self._partition_by] if self._partition_by else []
         if layout:
             # Rebalancing merges small lanes into few files and splits large ones over many tasks.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.clock import DEFAULT_ZONE
-from sunledger.plans.ingest import cloud, loader, modbus, weather
+from sunledger.plans.ingest import cloud, cloud_payloads, loader, modbus, weather
 from sunledger.session import checkpointed
 from sunledger.sources.fleet import read_table
 from sunledger.sources.store import Store
@@ -76,8 +76,8 @@ class Collector:
         decisions = cadence.weather_decisions(fetches, settings.weather_interval_s).select("fetch_id", "decision")
         self._streams = {
             loader.MODBUS: (_with_marks(modbus_polls), self._judge_modbus),
-            loader.CLOUD: (_with_marks(cloud_polls, numbers), self._judge_cloud),
-            loader.WEATHER: (_with_marks(fetches, decisions), self._judge_weather),
+            loader.CLOUD: (_with_marks(cloud_payloads.decode_polls(cloud_polls), numbers), self._judge_cloud),
+            loader.WEATHER: (_with_marks(weather.decode_fetches(fetches, settings.zone), decisions), self._judge_weather),
         }
 
     def start(self) -> list[StreamingQuery]:
@@ -93,7 +93,7 @@ class Collector:
         outbox = Outbox(self._spark, settings.outbox, feed.stored_table) if settings.outbox else None
 
         def handle(rows: DataFrame, batch: Batch) -> None:
-            records = rows.where("is_record").select(*feed.landed_schema.names)
+            records = rows.where("is_record")
             forward = partial(outbox.put, batch=batch) if outbox else None
             loader.load(self.store, feed, judge(records, rows.where("NOT is_record")), records, forward)
 
@@ -107,12 +107,13 @@ class Collector:
         return modbus.judge_polls(polls, self._dongles.get(), self._registers.get())
 
     def _judge_cloud(self, polls: DataFrame, marks: DataFrame) -> DataFrame:
-        numbered = cloud.decoded_once(polls).join(marks.select("poll_id", "poll_number"), "poll_id", "left")
+        distinct = polls.drop("poll_number").dropDuplicates(["poll_id"])
+        numbered = distinct.join(marks.select("poll_id", "poll_number"), "poll_id", "left")
         return cloud.judge_polls(numbered, self._cloud_names.get())
 
     def _judge_weather(self, fetches: DataFrame, marks: DataFrame) -> DataFrame:
         accepted = marks.where(F.col("decision") == cadence.ACCEPTED)
-        throttled = weather.with_acceptance(weather.decoded_once(fetches, self._settings.zone), accepted)
+        throttled = weather.with_acceptance(fetches.dropDuplicates(["fetch_id"]), accepted)
         return weather.judge_fetches(throttled, self._located.get())
 
 
