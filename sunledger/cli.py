@@ -134,10 +134,10 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 
 def _tidy(spark: SparkSession, args: Arguments) -> None:
-    """Merge any table's small files, and print the folders that it no longer uses."""
+    """Merge any table's small files, and print the paths that it no longer uses."""
     table = open_table(spark, args.table)
     table.compact()
-    print(*table.retired_folders(), sep="\n")
+    print(*table.retired_paths(), sep="\n")
 
 
 def _rollup(spark: SparkSession, args: Arguments) -> None:

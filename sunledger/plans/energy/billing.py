@@ -45,6 +45,18 @@ def month_to_date_bill(readings: DataFrame, zone: str, tariffs: Tariffs) -> Data
     )
 
 
+def tariff_comparison(bills: DataFrame) -> DataFrame:
+    """From `month_to_date_bill`, each site's month so far under both tariffs, and which is `cheaper` by how much."""
+    flat, block = F.col("flat_cost"), F.col("block_cost")
+    closing = {"grid_kwh": "month_kwh", "flat_cost": "flat_cost", "block_cost": "month_cost"}
+    return (
+        bills.groupBy("site_name", F.trunc("local_day", "month").alias("month_start"))
+        .agg(F.count("*").alias("days"), *(F.max_by(last, "local_day").alias(name) for name, last in closing.items()))
+        .withColumn("cheaper", F.when(flat < block, "flat").when(block < flat, "block"))
+        .withColumn("difference", money(F.abs(flat - block)))
+    )
+
+
 def self_sufficiency_ranking(readings: DataFrame, zone: str) -> DataFrame:
     """Each site's place in the fleet by monthly self-sufficiency, and its move since the month before.
 

@@ -19,6 +19,11 @@ def month_to_date_bill(spark: SparkSession, folder: str, settings: Settings = DE
     return billing.month_to_date_bill(Fleet(spark, folder, settings).readings, settings.zone, settings.tariffs)
 
 
+def tariff_comparison(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which tariff was cheaper for each site in each month."""
+    return billing.tariff_comparison(month_to_date_bill(spark, folder, settings))
+
+
 def self_sufficiency_ranking(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sites ranked by monthly self-sufficiency, with their moves."""
     return billing.self_sufficiency_ranking(Fleet(spark, folder, settings).readings, settings.zone)

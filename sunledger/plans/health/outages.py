@@ -1,4 +1,4 @@
-"""Mains outages, per site and across neighbouring sites."""
+"""The mains: its quality, and its outages per site and across neighbouring sites."""
 
 from __future__ import annotations
 
@@ -7,13 +7,38 @@ from pyspark.sql import functions as F
 
 from sunledger.functions.clock import MINUTE, period_start
 from sunledger.functions.measures import OUTAGE_VOLTS
+from sunledger.functions.rounding import denoised
 from sunledger.operators.proximity import linked_events
 from sunledger.operators.sequence import runs
 from sunledger.plans.health.neighbours import NEARBY_KM
 from sunledger.plans.registry.roster import with_coordinates
+from sunledger.plans.rollups import SITE_DAY, site_series, with_local_day
 from sunledger.session import checkpointed
 from sunledger.sources.schemas import SITE
 
+# The usual tolerances for a 230 V, 50 Hz supply: 10 percent on the voltage and 1 percent on the frequency.
+VOLT_LIMITS = (207, 253)
+HERTZ_LIMITS = (49.5, 50.5)
+
+
+def supply_quality(readings: DataFrame, zone: str) -> DataFrame:
+    """Per site and local day, the minutes with mains, its range, and the minutes it spent out of tolerance."""
+    levels = {"volts": F.col("grid_voltage"), "hertz": F.nullif("grid_frequency", F.lit(0))}
+    minutes = site_series(readings.where(F.col("grid_voltage") > OUTAGE_VOLTS), added={}, pooled=levels)
+    volts, hertz = (denoised(F.col(name)) for name in levels)
+    return (
+        with_local_day(minutes, zone)
+        .groupBy(*SITE_DAY)
+        .agg(
+            F.count("*").alias("minutes"),
+            F.min(volts).alias("lowest_v"),
+            F.max(volts).alias("highest_v"),
+            F.count_if(volts < VOLT_LIMITS[0]).alias("low_voltage_minutes"),
+            F.count_if(volts > VOLT_LIMITS[1]).alias("high_voltage_minutes"),
+            F.count_if(~hertz.between(*HERTZ_LIMITS)).alias("off_frequency_minutes"),
+        )
+    )
+
 
 def grid_outages(readings: DataFrame) -> DataFrame:
     """Runs of minutes in which none of a site's inverters saw mains. Only a minute with mains ends one."""

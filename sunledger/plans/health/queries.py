@@ -24,6 +24,11 @@ def battery_cycle_depths(spark: SparkSession, folder: str, settings: Settings =
     return battery.battery_cycle_depths(Fleet(spark, folder, settings).readings)
 
 
+def supply_quality(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How often each site's mains voltage and frequency were out of tolerance, per day."""
+    return outages.supply_quality(Fleet(spark, folder, settings).readings, settings.zone)
+
+
 def grid_outages(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each site's mains outages, and how low its batteries ran."""
     return outages.grid_outages(Fleet(spark, folder, settings).readings)

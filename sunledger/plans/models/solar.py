@@ -13,7 +13,6 @@ from sunledger.operators.latest import one_per_time
 from sunledger.operators.least_squares import fit_per_key
 from sunledger.plans.energy.weather_context import is_daylight_sample, readings_with_weather
 from sunledger.plans.rollups import INVERTER_DAY, SITE_DAY, with_local_day
-from sunledger.session import checkpointed
 from sunledger.sources.schemas import INVERTER
 
 MIN_SAMPLES = 10
@@ -49,22 +48,23 @@ def curtailed_energy_estimate(readings: DataFrame, weather: DataFrame, zone: str
         that one inverter was full in sunshine; and `unmodelled_inverters`, which were full but have too
         little history for a model, so that the estimate leaves them out.
     """
-    outlets = ["battery_soc", "grid_power"]
-    points = one_per_time(readings.dropna(subset="pv1_power"), INVERTER, ["pv1_power", "pv2_power", *outlets])
-    samples = checkpointed(readings_with_weather(points, weather, also=outlets))
-    potential = sum((F.col(slope) * feature for slope, feature in _features().items()), F.col("intercept"))
+    samples = readings_with_weather(readings.dropna(subset="pv1_power"), weather, also=["battery_soc", "grid_power"])
+    used = ["pv_w", "battery_soc", "grid_power", "weather_time", "temp_c", "solar_rad"]
+    # The model is linear, so its terms can be integrated first and meet their slopes once per day.
+    terms = {"hours": F.lit(1), "wh": F.col("pv_w"), **_features()}
+    potential_wh = F.expr(" + ".join(["intercept * full_hours", *(f"{slope} * full_{slope}" for slope in _features())]))
     is_full = _is_model_sample() & (F.col("battery_soc") >= _FULL_SOC) & ~_is_exporting()
     hours, pv_w = F.col("hours"), F.col("pv_w")
     inverter_days = (
-        with_local_day(samples, zone)
-        .join(pv_weather_model(samples.where(has_outlet())), INVERTER, "left")
+        with_local_day(one_per_time(samples, INVERTER, used), zone)
         .withColumn("hours", _hours_represented())
         .groupBy(*INVERTER_DAY)
         .agg(
             (F.sum(pv_w * hours) / 1000).alias("produced_kwh"),
-            (F.sum(F.when(is_full, (potential - pv_w) * hours)) / 1000).alias("shortfall_kwh"),
-            or_zero(F.sum(F.when(is_full, hours))).alias("full_hours"),
+            *(or_zero(F.sum(F.when(is_full, value * hours))).alias(f"full_{name}") for name, value in terms.items()),
         )
+        .join(pv_weather_model(samples.where(has_outlet())), INVERTER, "left")
+        .withColumn("shortfall_kwh", (potential_wh - F.col("full_wh")) / 1000)
     )
     produced, curtailed = F.sum("produced_kwh"), F.sum(F.greatest("shortfall_kwh", F.lit(0.0)))
     return inverter_days.groupBy(*SITE_DAY).agg(

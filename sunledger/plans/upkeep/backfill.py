@@ -31,6 +31,14 @@ class Extent(NamedTuple):
     span: Span | None
 
 
+def fingerprint() -> Column:
+    """A 64-bit hash of a whole reading, so that rows of one poll can be told apart without shuffling them.
+
+    Hashing skips nulls, so each column brings a flag that says whether it is one.
+    """
+    return F.expr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in schemas.READINGS.names)})")
+
+
 def tagged(legacy: DataFrame, site_name: str, vendor: str = schemas.MODBUS_VENDOR) -> DataFrame:
     """Legacy rows in the shape of the readings table."""
     tags = {"site_name": F.lit(site_name), "source_type": F.lit(vendor)}
@@ -67,7 +75,7 @@ def backfill(source: DataFrame, target: Table, site_name: str, vendor: str) -> E
 def import_audit(readings: DataFrame, legacy: DataFrame, legacy_site: str) -> DataFrame:
     """Per site: rows and their span, exact repeats, conflicting polls, and legacy polls not yet imported."""
     stored = (
-        readings.groupBy(*schemas.READINGS.names)
+        readings.groupBy(*_POLL, fingerprint())
         .agg(F.count("*").alias("stored_rows"))
         .select(*_POLL, "stored_rows", F.lit(1).alias("variants"))
     )

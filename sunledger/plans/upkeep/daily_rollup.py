@@ -25,7 +25,7 @@ class DailyRollup:
 
     def __init__(self, spark: SparkSession, folder: str, zone: str) -> None:
         self._zone = zone
-        self._polls = Table(spark, f"{folder}/polls", "local_day", sort_by=INVERTER)
+        self._polls = Table(spark, f"{folder}/polls", "local_day")
         self.table = Table(spark, f"{folder}/inverter_days", "local_day", sort_by=INVERTER)
 
     def refresh(self, readings: DataFrame) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions import measures
 from sunledger.plans.rollups import with_local_day
-from sunledger.plans.upkeep.backfill import VerificationFailed
+from sunledger.plans.upkeep.backfill import VerificationFailed, fingerprint
 from sunledger.session import checkpointed
 from sunledger.sources import schemas
 from sunledger.sources.store import Store
@@ -47,7 +47,7 @@ def compact_readings(store: Store, days: Sequence[date] | None = None, source: D
     if days is not None:
         rows = rows.where(F.col("local_day").isin(list(days)))
     # Distinct rows almost always have distinct hashes, which makes this a tight and independent lower bound.
-    at_least = F.expr(f"count(DISTINCT xxhash64({', '.join(schemas.READINGS.names)})) AS at_least")
+    at_least = F.count_distinct(fingerprint()).alias("at_least")
     expected = checkpointed(rows.groupBy("local_day").agg(F.count("*").alias("rows_in"), at_least))
 
     def verify(written: DataFrame) -> None:

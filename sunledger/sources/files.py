@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from sunledger.session import scratch_folder
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -13,12 +18,26 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, label: str) -> Iterator[Folder]:
+        """Make a new scratch folder for the length of a block, and remove that folder afterwards."""
+        folder = cls(spark, scratch_folder(spark, label))
+        made = folder._hadoop_path(folder.path)
+        folder._fs.mkdirs(made)
+        try:
+            yield folder
+        finally:
+            folder._fs.delete(made, True)
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
         return self._fs.exists(self._at(name))
 
     def children(self, name: str) -> list[str]:
-        """The sorted names inside a subfolder."""
+        """The sorted names inside a subfolder; none if it is missing."""
+        if not self.exists(name):
+            return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
     def make(self, name: str) -> None:

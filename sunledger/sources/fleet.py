@@ -39,9 +39,9 @@ def read_table(spark: SparkSession, folder: str, name: str, strict: bool = False
 
 
 def spread(records: DataFrame) -> DataFrame:
-    """Deal JSON records that lie in only a few files out to all cores, since decoding them is CPU-bound."""
+    """Deal JSON records that would be read by only a few tasks out to all cores, since decoding them is CPU-bound."""
     cores = records.sparkSession.sparkContext.defaultParallelism
-    return records.repartition(cores) if len(records.inputFiles()) < cores else records
+    return records.repartition(cores) if records.rdd.getNumPartitions() < cores else records
 
 
 def match_site(rows: DataFrame, pattern: str) -> DataFrame:

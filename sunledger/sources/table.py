@@ -101,12 +101,12 @@ class Table:
 
     def version(self) -> Version:
         """The newest version. Numbers are consecutive, so it is found without listing them all."""
-        known, step = self._known, 1
-        while self._is_published(known.number + step):
+        known = self._known
+        start, step = known.number or self._oldest_number(), 1
+        while self._is_published(start + step):
             step *= 2
-        if step > 1:
-            later = range(known.number + 1, known.number + step)
-            newest = known.number + bisect_left(later, True, key=lambda n: not self._is_published(n))
+        newest = start + bisect_left(range(start + 1, start + step), True, key=lambda n: not self._is_published(n))
+        if newest != known.number:
             known = self._known = Version(**json.loads(self._folder.read_text(_version_file(newest))))
         return known
 
@@ -191,12 +191,13 @@ class Table:
         """The paths that make up the table now, for readers outside this library."""
         return [f"{self.path}/data/{folder}" for folder in self.version().folders]
 
-    def retired_folders(self) -> list[str]:
-        """Paths that the table does not use. They may be expired while no job reads or writes it."""
-        if not self._folder.exists("data"):
-            return []
+    def retired_paths(self) -> list[str]:
+        """Folders and version files that the table does not use. They may be expired while no job runs on it."""
+        current = self.version()
         present = {folder for write in self._folder.children("data") for folder in self._folders_in(write)}
-        return [f"{self.path}/data/{folder}" for folder in sorted(present - set(self.version().folders))]
+        unused = [f"data/{folder}" for folder in sorted(present - set(current.folders))]
+        outdated = [_version_file(number) for number in self._numbers() if number < current.number]
+        return [f"{self.path}/{name}" for name in unused + outdated]
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         if self._partition_value is None:
@@ -248,6 +249,13 @@ class Table:
     def _is_published(self, number: int) -> bool:
         return self._folder.exists(_version_file(number))
 
+    def _numbers(self) -> list[int]:
+        names = self._folder.children("_versions")
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
+    def _oldest_number(self) -> int:
+        return 1 if self._is_published(1) else min(self._numbers(), default=0)
+
 
 class DatedTable(Table):
     """A time series with one partition per local date of its `time` column."""

@@ -71,13 +71,10 @@ class Collector:
         self._dongles = copy_of(lambda: modbus.dongle_identities(table("sites")))
         self._cloud_names = copy_of(lambda: cloud.inverter_names(table("sites"), table("cloud_plants")))
         self._located = copy_of(lambda: weather.weather_sites(table("sites")))
-        modbus_polls, cloud_polls, fetches = map(self._landed, loader.FEEDS)
-        numbers = cadence.poll_numbers(cloud_polls).select("poll_id", "poll_number")
-        decisions = cadence.weather_decisions(fetches, settings.weather_interval_s).select("fetch_id", "decision")
         self._streams = {
-            loader.MODBUS: (_with_marks(modbus_polls), self._judge_modbus),
-            loader.CLOUD: (_with_marks(cloud_payloads.decode_polls(cloud_polls), numbers), self._judge_cloud),
-            loader.WEATHER: (_with_marks(weather.decode_fetches(fetches, settings.zone), decisions), self._judge_weather),
+            loader.MODBUS: (_with_marks(self._landed(loader.MODBUS)), self._judge_modbus),
+            loader.CLOUD: (self._cloud_stream(), self._judge_cloud),
+            loader.WEATHER: (self._weather_stream(), self._judge_weather),
         }
 
     def start(self) -> list[StreamingQuery]:
@@ -103,6 +100,15 @@ class Collector:
         folder = f"{self._settings.landing}/{feed.landed_table}"
         return landing_stream(self._spark, folder, feed.landed_schema, self._settings.max_batch_bytes)
 
+    def _cloud_stream(self) -> DataFrame:
+        polls = self._landed(loader.CLOUD)
+        return _with_marks(cloud_payloads.decode_polls(polls), cadence.poll_numbers(polls))
+
+    def _weather_stream(self) -> DataFrame:
+        fetches = self._landed(loader.WEATHER)
+        decisions = cadence.weather_decisions(fetches, self._settings.weather_interval_s)
+        return _with_marks(weather.decode_fetches(fetches, self._settings.zone), decisions)
+
     def _judge_modbus(self, polls: DataFrame, _marks: DataFrame) -> DataFrame:
         return modbus.judge_polls(polls, self._dongles.get(), self._registers.get())
 

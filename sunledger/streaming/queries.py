@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.plans.ingest import loader
@@ -12,95 +10,94 @@ from sunledger.session import scratch_folder
 from sunledger.settings import DEFAULTS, Settings
 from sunledger.sources.fleet import Fleet, read_table, spread
 from sunledger.sources.schemas import INVERTER, SITE
+from sunledger.sources.store import Store
 from sunledger.streaming.alerts import LowBatteryAlerts, StaleAlerts
 from sunledger.streaming.cadence import PollSampler, WeatherThrottle
 from sunledger.streaming.collector import Collector, CollectorSettings
 from sunledger.streaming.energy_totals import EnergyTotals
 from sunledger.streaming.live import InverterState, LiveFlow
-from sunledger.streaming.minute_series import MinuteSeries
+from sunledger.streaming.minute_series import ClosedMinutes, MinuteSeries
 from sunledger.streaming.registry_join import RegistryJoin
-from sunledger.streaming.replay import Replay
-from sunledger.streaming.runner import StreamJob
+from sunledger.streaming.replay import Start, replay, replay_job
 from sunledger.streaming.weather_join import WeatherJoin
 
 
 def collector_service(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the collector over the three landed feeds, and summarise what it stored."""
-    fleet = Fleet(spark, folder, settings)
-    replay = Replay({feed.landed_table: spread(fleet.table(feed.landed_table)) for feed in loader.FEEDS}, SITE)
-    store = scratch_folder(spark, "collector")
-    collector = Collector(
-        spark, CollectorSettings(replay.landing, folder, store, cycle_s=None, zone=settings.zone, max_batch_bytes=None)
-    )
-    replay.run(collector.start)
-    return loader.stored_summary(collector.store)
+    store = Store(spark, scratch_folder(spark, "collector"), settings.zone)
+
+    def attach(landing: str) -> Start:
+        backlog = CollectorSettings(landing, folder, store.root, cycle_s=None, zone=store.zone, max_batch_bytes=None)
+        return Collector(spark, backlog).start
+
+    feeds = {feed.landed_table: spread(read_table(spark, folder, feed.landed_table)) for feed in loader.FEEDS}
+    replay(feeds, attach, state_key=SITE)
+    return loader.stored_summary(store)
 
 
 def stream_registry_join(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Modbus polls tagged with site and inverter by a registry that is reloaded every five minutes."""
     job = RegistryJoin(spark, scratch_folder(spark, "registry-join"), folder, settings.zone)
-    return _replayed(job, read_table(spark, folder, "modbus_polls").select(*job.COLUMNS))
+    return replay_job(job, read_table(spark, folder, "modbus_polls").select(*job.COLUMNS))
 
 
 def stream_weather_throttle(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The decision on each weather fetch, when one per site and 15 minutes is let through."""
     job = WeatherThrottle(spark, scratch_folder(spark, "weather-throttle"), settings.zone)
-    return _replayed(job, spread(read_table(spark, folder, "weather_fetches")), state_key=SITE)
+    return replay_job(job, spread(read_table(spark, folder, "weather_fetches")), state_key=SITE)
 
 
 def stream_poll_sampler(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every fifth usable cloud poll of each inverter."""
     job = PollSampler(spark, scratch_folder(spark, "poll-sampler"), settings.zone)
-    return _replayed(job, spread(read_table(spark, folder, "cloud_polls")), state_key=DEVICE)
+    return replay_job(job, spread(read_table(spark, folder, "cloud_polls")), state_key=DEVICE)
 
 
 def stream_inverter_state(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every inverter's newest reading."""
     job = InverterState(spark, scratch_folder(spark, "inverter-state"))
-    return _replayed(job, Fleet(spark, folder, settings).readings)
+    return replay_job(job, Fleet(spark, folder, settings).readings)
 
 
 def stream_live_flow(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The last snapshot of every enabled site's live flow."""
     fleet = Fleet(spark, folder, settings)
     job = LiveFlow(spark, scratch_folder(spark, "live-flow"), lambda: fleet.table("sites"))
-    return _replayed(job, fleet.readings.select(*job.COLUMNS))
+    return replay_job(job, fleet.readings.select(*job.COLUMNS))
 
 
 def stream_minute_series(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each site's power, charge and voltage by minute."""
     job = MinuteSeries(spark, scratch_folder(spark, "minute-series"), settings.zone)
-    return _replayed(job, Fleet(spark, folder, settings).readings.select(*job.COLUMNS))
+    return replay_job(job, Fleet(spark, folder, settings).readings.select(*job.COLUMNS))
+
+
+def stream_closed_minutes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each site's minutes, emitted once each when a ten-minute watermark has passed them."""
+    job = ClosedMinutes(spark, scratch_folder(spark, "closed-minutes"), settings.zone)
+    return replay_job(job, Fleet(spark, folder, settings).readings.select(*job.COLUMNS))
 
 
 def stream_energy_totals(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each site's solar yield and grid import by month."""
     job = EnergyTotals(spark, scratch_folder(spark, "energy-totals"), settings.zone)
-    return _replayed(job, Fleet(spark, folder, settings).readings.select(*job.COLUMNS))
+    return replay_job(job, Fleet(spark, folder, settings).readings.select(*job.COLUMNS))
 
 
 def stream_stale_alerts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """An alert for every time that a site's data went stale."""
     job = StaleAlerts(spark, scratch_folder(spark, "stale-alerts"))
-    return _replayed(job, Fleet(spark, folder, settings).readings.select(*job.COLUMNS))
+    return replay_job(job, Fleet(spark, folder, settings).readings.select(*job.COLUMNS))
 
 
 def stream_low_battery_alerts(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """An alert for every time that a battery fell into the red band."""
     job = LowBatteryAlerts(spark, scratch_folder(spark, "low-battery-alerts"))
-    return _replayed(job, Fleet(spark, folder, settings).readings.select(*job.COLUMNS), state_key=INVERTER)
+    return replay_job(job, Fleet(spark, folder, settings).readings.select(*job.COLUMNS), state_key=INVERTER)
 
 
 def stream_weather_join(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each weather observation with the solar power that followed it."""
     fleet = Fleet(spark, folder, settings)
     job = WeatherJoin(spark, scratch_folder(spark, "weather-join"), settings.zone)
-    return _replayed(job, fleet.weather.select(*job.WEATHER_COLUMNS), fleet.readings.select(*job.READING_COLUMNS))
-
-
-def _replayed(job: StreamJob, *tables: DataFrame, state_key: Sequence[str] = ()) -> DataFrame:
-    named = {f"input{number}": table for number, table in enumerate(tables)}
-    replay = Replay(named, state_key)
-    streams = [replay.stream(name) for name in named]
-    replay.run(lambda: [job.start(*streams)])
-    return job.read()
+    return replay_job(job, fleet.weather.select(*job.WEATHER_COLUMNS), fleet.readings.select(*job.READING_COLUMNS))

@@ -3,85 +3,102 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sunledger.session import scratch_folder
 from sunledger.sources.files import Folder
-from sunledger.streaming.runner import landing_stream, supervise
+from sunledger.streaming.runner import StreamJob, landing_stream, supervise
 
 MIN_BATCHES = 3
 _BATCH_ROWS_PER_CORE = 2_000_000
 _BATCH_ROWS_PER_KEY = 1_000_000
 _ROWS_PER_STATE_PARTITION = 500_000
 
+Start = Callable[[], Sequence[StreamingQuery]]
 
-class Replay:
-    """Copies of some tables that appear in landing folders in time order, one stretch at a time.
 
-    Stretches hold about equally many rows, and there are as many as it takes to keep a batch within
-    what the cluster handles at once. The job is stopped and restarted between them.
+def replay_job(job: StreamJob, *inputs: DataFrame, state_key: Sequence[str] = ()) -> DataFrame:
+    """The result of a job after `inputs` have been replayed as its streams."""
+    tables = {f"input{number}": rows for number, rows in enumerate(inputs)}
+
+    def attach(landing: str) -> Start:
+        streams = [
+            landing_stream(rows.sparkSession, f"{landing}/{name}", rows.schema, max_batch_bytes=None)
+            for name, rows in tables.items()
+        ]
+        return lambda: [job.start(*streams)]
+
+    replay(tables, attach, state_key)
+    return job.read()
+
+
+def replay(tables: Mapping[str, DataFrame], attach: Callable[[str], Start], state_key: Sequence[str] = ()) -> None:
+    """Let copies of `tables` appear in a landing folder in time order, one stretch at a time.
+
+    Stretches hold about equally many rows, and there are as many as it takes to keep a batch within what
+    the cluster handles at once. Queries are started for each stretch and stop when they have worked it
+    off. The copies are removed at the end.
 
     Args:
-        state_key: The columns by which the job keeps state in Python, where one task takes all of a key's
+        attach: Takes the landing folder, which has a subfolder per table; returns what starts the queries.
+        state_key: The columns by which a job keeps state in Python, where one task takes all of a key's
             rows. There are then also enough stretches to split the busiest key into small portions.
     """
-
-    def __init__(self, tables: Mapping[str, DataFrame], state_key: Sequence[str] = ()) -> None:
-        self._tables = tables
-        self._state_key = state_key
-        self._spark = next(iter(tables.values())).sparkSession
-        self._folder = Folder(self._spark, scratch_folder(self._spark, "replay"))
-        self.landing = f"{self._folder.path}/landing"
-        for name in tables:
-            self._folder.make(f"landing/{name}")
-
-    def stream(self, name: str) -> DataFrame:
-        """The stream of one of the tables. Each stretch arrives as one micro-batch."""
-        return landing_stream(self._spark, f"{self.landing}/{name}", self._tables[name].schema, max_batch_bytes=None)
-
-    def run(self, start: Callable[[], Sequence[StreamingQuery]]) -> None:
-        """Land each stretch and wait for the queries that `start` starts to work it off."""
-        times = reduce(DataFrame.union, (rows.selectExpr("unix_micros(time) AS at") for rows in self._tables.values()))
-        size, cores = times.count(), self._spark.sparkContext.defaultParallelism
-        batches = max(MIN_BATCHES, size / (_BATCH_ROWS_PER_CORE * cores), self._busiest_key() / _BATCH_ROWS_PER_KEY)
-        cuts = _cuts(times, math.ceil(batches))
-        stretch = F.expr(" + ".join(f"if(unix_micros(time) > {cut}, 1, 0)" for cut in cuts) or "0")
-        for name, rows in self._tables.items():
-            writer = rows.withColumn("stretch", stretch).write.partitionBy("stretch")
-            writer.parquet(f"{self._folder.path}/waiting/{name}")
+    spark = next(iter(tables.values())).sparkSession
+    times = reduce(DataFrame.union, (rows.selectExpr("unix_micros(time) AS at") for rows in tables.values()))
+    size, cores = times.count(), spark.sparkContext.defaultParallelism
+    busiest = _busiest_key(tables.values(), state_key)
+    batches = math.ceil(max(MIN_BATCHES, size / (_BATCH_ROWS_PER_CORE * cores), busiest / _BATCH_ROWS_PER_KEY))
+    cuts = _cuts(times, batches)
+
+    with Folder.temporary(spark, "replay") as folder:
+        for name, rows in tables.items():
+            folder.make(f"landing/{name}")
+            stretched = rows.withColumn("stretch", F.expr(_stretch_number(cuts)))
+            stretched.write.partitionBy("stretch").parquet(f"{folder.path}/waiting/{name}")
+        start = attach(f"{folder.path}/landing")
         for number in range(len(cuts) + 1):
-            for name in self._tables:
+            for name in tables:
                 waiting = f"waiting/{name}/stretch={number}"
-                if self._folder.exists(waiting) and not self._folder.rename(waiting, f"landing/{name}/{number}"):
-                    raise OSError(f"Could not land {self._folder.path}/{waiting}")
-            with self._state_partitions(max(cores, size // _ROWS_PER_STATE_PARTITION)):
+                if folder.exists(waiting) and not folder.rename(waiting, f"landing/{name}/{number}"):
+                    raise OSError(f"Could not land {folder.path}/{waiting}")
+            with _state_partitions(spark, max(cores, size // _ROWS_PER_STATE_PARTITION)):
                 queries = start()
             supervise(queries)
 
-    def _busiest_key(self) -> int:
-        key = self._state_key
-        keyed = [rows for rows in self._tables.values() if key and set(key) <= set(rows.columns)]
-        counts = [rows.groupBy(*key).count().select(F.max("count")).first()[0] for rows in keyed]
-        return max(filter(None, counts), default=0)
 
-    @contextmanager
-    def _state_partitions(self, enough: int) -> Iterator[None]:
-        """Every state partition commits files with every batch, so a short history gets only as many as it needs."""
-        setting = "spark.sql.shuffle.partitions"
-        configured = self._spark.conf.get(setting)
-        self._spark.conf.set(setting, min(int(configured), enough))
-        try:
-            yield
-        finally:
-            self._spark.conf.set(setting, configured)
+def _busiest_key(tables: Iterable[DataFrame], key: Sequence[str]) -> int:
+    keyed = [rows for rows in tables if key and set(key) <= set(rows.columns)]
+    counts = [rows.groupBy(*key).count().select(F.max("count")).first()[0] for rows in keyed]
+    return max(filter(None, counts), default=0)
 
 
 def _cuts(times: DataFrame, batches: int) -> list[int]:
     shares = [number / batches for number in range(1, batches)]
     return sorted(set(times.select(F.percentile_approx("at", shares, 100 * batches)).first()[0] or []))
+
+
+def _stretch_number(cuts: list[int], first: int = 0) -> str:
+    """SQL for how many of the sorted `cuts` lie before a row's time, as a binary search."""
+    if not cuts:
+        return str(first)
+    middle = len(cuts) // 2
+    later, earlier = _stretch_number(cuts[middle + 1 :], first + middle + 1), _stretch_number(cuts[:middle], first)
+    return f"if(unix_micros(time) > {cuts[middle]}, {later}, {earlier})"
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, enough: int) -> Iterator[None]:
+    """Every state partition commits files with every batch, so a short history gets only as many as it needs."""
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(configured), enough))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)

@@ -21,9 +21,9 @@ _POWER = [None, 0, 14.5, 15, -15, 15.5, -15.5, 50, 50.5, 499.5, 500, 599.5, -600
 _COUNTER = [None, -1, 0, 0.01, 0.04, 0.25, 0.35, 3, 8, 100, 199.99, 200, 400, 9000, 9000.01]
 _POOLS = {
     "battery_soc": [None, 0, 24.9, 25, 25.1, 30, 40, 60, 60.1, 70, 80, 100, 6553.5],
-    "grid_voltage": [None, 0, 0, 100, 100.01, 229.99, 230, 230.01],
+    "grid_voltage": [None, 0, 0, 100, 100.01, 229.99, 230, 230.01, 253.01],
     "battery_voltage": [None, 0, 52.25, 52.3],
-    "grid_frequency": [None, 0, 49.995, 50.005],
+    "grid_frequency": [None, 0, 49.499, 49.995, 50.005],
     "total_pv_energy": [None, 0, 0.1, 10, 3276.9, 3286.9, 6553.5],
     "daily_battery_charge": [None, 1, 1, 1, 2],
     **dict.fromkeys(["battery_temp", "inverter_temp", "dc_temp"], [None, -3, 0, 5, 5.1, 99.9, 100]),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -24,7 +26,7 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so it is an inconvenient one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[4]", conf)
+    session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -43,6 +45,30 @@ def conf(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="module")
+def _started():
+    with ThreadPoolExecutor(4) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, _started):
+    """For a test that is parametrised by `name`: computes all its selected cases at once, and gives this one's.
+
+    One small Spark job leaves most cores idle, so this shortens the suite considerably.
+    """
+    pool, futures = _started
+
+    def result(compute: Callable[[str], object]):
+        if request.node not in futures:
+            cases = [item for item in request.session.items if item.function is request.function]
+            futures.update({item: pool.submit(compute, item.callspec.params["name"]) for item in cases})
+        return futures[request.node].result()
+
+    return result
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample fleets."""

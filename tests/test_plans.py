@@ -33,8 +33,9 @@ def nothing(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_form_no_cross_product_and_run_no_python_per_row(spark, fleet, plan_of, name):
-    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(QUERIES[name](spark, fleet)))
+def test_reports_form_no_cross_product_and_run_no_python_per_row(spark, fleet, plan_of, side_by_side, name):
+    report = side_by_side(lambda query: QUERIES[query](spark, fleet))
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(report))
 
 
 def test_a_chart_reads_only_its_columns_and_its_day(spark, fleet, plan_of):
@@ -60,5 +61,5 @@ def test_each_json_document_is_parsed_once(spark, fleet, plan_of, name, document
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, nothing, name):
-    assert QUERIES[name](spark, nothing).collect() == []
+def test_empty_tables_give_an_empty_result(spark, nothing, side_by_side, name):
+    assert side_by_side(lambda query: QUERIES[query](spark, nothing).collect()) == []

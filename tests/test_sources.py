@@ -1,5 +1,6 @@
 """Reading inputs, and the guarantees of stored tables."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from types import SimpleNamespace
@@ -9,7 +10,7 @@ import pytest
 from sunledger.session import shared_folder
 from sunledger.sources import jdbc, lookups, schemas
 from sunledger.sources.fleet import read_table
-from sunledger.sources.table import Batch, ConcurrentRewrite, Table
+from sunledger.sources.table import Batch, ConcurrentRewrite, Table, open_table
 from tests.support import assert_same_rows, failing_publish, frame, read_rows, values_of
 
 
@@ -34,7 +35,20 @@ def test_replacing_a_partition_leaves_the_others_and_open_readers_alone(table, r
     assert content(table) == [(None, 3), ("a", 4), ("b", 2)]
     assert values_of(earlier, "n") == [1, 2, 3]
     assert table.version().folders_of(["b", None]) == folders
-    assert [path.rpartition("/")[2] for path in table.retired_folders()] == ["part=a"]
+    assert [path.rpartition("/")[2] for path in table.retired_paths()] == ["part=a", "0000000001.json"]
+
+
+def test_a_table_works_on_without_its_retired_paths(spark, table, rows, tmp_path):
+    for n in range(3):
+        table.replace(rows(("a", n)))
+    retired = set(table.retired_paths())
+
+    def left_out(folder, names):
+        return [name for name in names if f"{folder}/{name}" in retired]
+
+    expired = open_table(spark, shutil.copytree(table.path, tmp_path / "expired", ignore=left_out))
+    expired.append(rows(("b", 3)))
+    assert (expired.version().number, content(expired)) == (4, [("a", 2), ("b", 3)])
 
 
 def test_a_stopped_write_is_never_seen(table, rows):

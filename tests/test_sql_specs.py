@@ -8,8 +8,8 @@ from tests.support import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", list(filter(has_spec, QUERIES)))
-def test_query_matches_its_sql(spark, fleet, fleet_db, name):
-    result = QUERIES[name](spark, fleet).toArrow()
+def test_query_matches_its_sql(spark, fleet, fleet_db, side_by_side, name):
+    result = side_by_side(lambda query: QUERIES[query](spark, fleet).toArrow())
     assert result.num_rows > 0
     assert_matches_sql(result, fleet_db, spec(name))
 

@@ -93,8 +93,7 @@ def test_closed_minutes_are_those_behind_the_watermark(spark, fleet, fleet_db, f
     job = ClosedMinutes(spark, f"{tmp_path}/job")
     feed(job, solar_readings=rows[:3000])
     feed(job, solar_readings=rows[3000:])
-    is_closed = "time + INTERVAL 11 MINUTE <= (SELECT max(time) FROM solar_readings)"
-    assert_matches_sql(job.read(), fleet_db, f"FROM ({spec('stream_minute_series')}) WHERE {is_closed}")
+    assert_matches_sql(job.read(), fleet_db, spec("stream_closed_minutes"))
 
 
 def test_a_stale_alert_opens_in_silence_and_closes_on_recovery(spark, feed, tmp_path):
