@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import DAY, MICROS, micros_between, period_start
-from sunledger.operators.latest import one_per_time
+from sunledger.operators.latest import one_per_time, sorted_aggregate
+from sunledger.session import checkpointed
 
 ROWS_PER_TASK = 200_000
 
@@ -33,36 +34,32 @@ def asof_join(
     all be of the same instant, is dealt into lanes that each get a copy of the observations.
     """
     in_slice = [*keys, "_slice"]
-    in_part = [*in_slice, "_part"]
-    left = rows.withColumn("_slice", period_start(slice_s))
+    left = rows.withColumns({"_slice": period_start(slice_s), "_is_row": F.lit(True)})
     right = observations.select(
         *keys, "time", period_start(slice_s).alias("_slice"), F.struct("time", *columns).alias(name)
     )
-    sizes = (
-        left.select(*in_slice, F.lit(True).alias("_is_row"))
-        .union(right.select(*in_slice, F.lit(False)))
-        .groupBy(*in_slice, "_is_row")
-        .count()
-    )
-    crowded = F.broadcast(_crowded_slices(sizes, in_slice, rows_per_task))
+    observed = sorted_aggregate(right, in_slice, F.count("*").alias("_observations"), F.max(name).alias(name))
+    slices = checkpointed(left.groupBy(*in_slice).agg(F.count("*").alias("_rows")).join(observed, in_slice, "full"))
+    crowded = F.broadcast(_crowded(slices, in_slice, rows_per_task))
     parts, lanes = (F.coalesce(count, F.lit(1)) for count in ("_parts", "_lanes"))
     part = F.floor(micros_between("_slice", "time") / (slice_s * MICROS) * parts)
 
     # The partition id spreads copies of one row, and unlike a random number it is the same on a retry.
-    dealt = left.join(crowded, in_slice, "left").withColumns(
-        {"_part": part, "_lane": F.pmod(F.hash("time", F.spark_partition_id()), lanes), "_is_row": F.lit(True)}
-    )
-    parted = right.join(crowded, in_slice, "left").withColumn("_part", part)
-    wanted = sizes.where("_is_row").join(crowded, in_slice, "left").withColumn("_part", _each(parts))
+    lane = F.pmod(F.hash("time", F.spark_partition_id()), lanes)
+    dealt = left.join(crowded, in_slice, "left").withColumns({"_part": part, "_lane": lane})
+    in_crowds = one_per_time(right.join(crowded, in_slice).withColumn("_part", part), [*in_slice, "_part"], [name])
+    wanted = slices.dropna(subset="_rows").join(crowded, in_slice, "left").select(*in_slice, _each(parts, "_part"))
     copied = (
-        one_per_time(parted, in_part, [name])
-        .unionByName(_carried_in(parted, wanted, keys, name))
+        right.join(crowded, in_slice, "left_anti")
+        .withColumn("_part", F.lit(0))
+        .unionByName(in_crowds)
+        .unionByName(_carried_in(wanted, slices, in_crowds, keys, name))
         .join(crowded, in_slice, "left")
-        .withColumn("_lane", _each(lanes))
+        .select("*", _each(lanes, "_lane"))
     )
     so_far = (
-        Window.partitionBy(*in_part, "_lane")
-        .orderBy("time", F.asc_nulls_first("_is_row"))
+        Window.partitionBy(*in_slice, "_part", "_lane")
+        .orderBy("time", F.asc_nulls_first("_is_row"), name)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
@@ -73,32 +70,30 @@ def asof_join(
     )
 
 
-def _each(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
+def _each(count: Column, name: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1)).alias(name)
 
 
-def _crowded_slices(sizes: DataFrame, in_slice: list[str], rows_per_task: int) -> DataFrame:
+def _crowded(slices: DataFrame, in_slice: list[str], rows_per_task: int) -> DataFrame:
     """The slices that are too big for one task, with the number of `_parts` and `_lanes` for each."""
-    tasks = F.ceil(F.col("count") / rows_per_task)
-    row_tasks, parts = (F.max(F.when(F.col("_is_row") == side, tasks).otherwise(1)) for side in (True, False))
-    return (
-        sizes.where(tasks > 1)
-        .orderBy(F.desc("count"), *in_slice, "_is_row")
-        .limit(_MAX_SPLIT_SLICES)
-        .groupBy(*in_slice)
-        .agg(parts.alias("_parts"), F.ceil(row_tasks / parts).alias("_lanes"))
-    )
+    size = F.greatest("_rows", "_observations")
+    row_tasks, parts = (F.ceil(F.coalesce(count, F.lit(1)) / rows_per_task) for count in ("_rows", "_observations"))
+    heaviest = slices.where(size > rows_per_task).orderBy(size.desc(), *in_slice).limit(_MAX_SPLIT_SLICES)
+    return heaviest.select(*in_slice, parts.alias("_parts"), F.ceil(row_tasks / parts).alias("_lanes"))
 
 
-def _carried_in(observations: DataFrame, wanted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """For each wanted part, the key's last observation from any earlier part."""
-    in_part = [*keys, "_slice", "_part"]
-    earlier = Window.partitionBy(*keys).orderBy("_slice", "_part", name).rowsBetween(Window.unboundedPreceding, -1)
+def _carried_in(
+    wanted: DataFrame, slices: DataFrame, in_crowds: DataFrame, keys: Sequence[str], name: str
+) -> DataFrame:
+    """For each wanted part, the key's last observation from an earlier slice or an earlier part of its own."""
+    in_part = wanted.columns
+    part_ends = in_crowds.groupBy(*in_part).agg(F.max(name).alias(name))
+    slice_ends = slices.dropna(subset=name).select(*keys, "_slice", name)
+    in_order = Window.partitionBy(*keys).orderBy("_slice", F.asc_nulls_last("_part"), F.asc_nulls_first(name))
     return (
-        observations.groupBy(*in_part)
-        .agg(F.max(name).alias(name))
-        .unionByName(wanted.select(*in_part), allowMissingColumns=True)
-        .withColumn("_carried", F.last(name, ignorenulls=True).over(earlier))
+        part_ends.unionByName(slice_ends, allowMissingColumns=True)
+        .unionByName(wanted, allowMissingColumns=True)
+        .withColumn("_carried", F.last(name, ignorenulls=True).over(in_order))
         .where(F.col(name).isNull() & F.col("_carried").isNotNull())
         .select(*in_part, "_carried.time", F.col("_carried").alias(name))
     )

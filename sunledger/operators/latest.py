@@ -16,28 +16,32 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     """Per key, the row that is greatest in `columns`, compared in order with nulls least."""
     if len(columns) == 1:
         return rows.groupBy(*keys).agg(F.max(columns[0]).alias(columns[0]))
-    best = F.expr(f"max(struct({', '.join(columns)})) AS _best")
-    return sorted_aggregate(rows, keys, best).select(*keys, "_best.*")
-
-
-def sorted_aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """`groupBy(keys).agg(...)` for aggregates of structs, which Spark computes by sorting on the keys.
-
-    With a hash as the first key, nearly every comparison is one of two longs instead of two names.
-    """
-    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+    return rows.groupBy(*keys).agg(_greatest(columns)).select(*keys, "_best.*")
 
 
 def newest_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, `time` and `columns` of the newest row, nulls included. Ties go to the greatest row."""
-    return greatest_row(rows, keys, ["time", *columns])
+    return sorted_aggregate(rows, keys, _greatest(["time", *columns])).select(*keys, "_best.*")
 
 
 def one_per_time(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """A series of points: repeated and conflicting rows of one key and time become the greatest."""
-    return greatest_row(rows, ["time", *keys], columns)
+    return greatest_row(rows, [*keys, "time"], columns)
 
 
 def newest_value(value: Column) -> Column:
     """Aggregate to the newest non-null `value`, the largest on a tie."""
     return F.max(F.when(value.isNotNull(), F.struct("time", value.alias("value"))))["value"]
+
+
+def sorted_aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy(keys).agg(...)` for aggregates of structs, which Spark computes by sorting on the keys.
+
+    With a hash as the first key, most comparisons are of two longs instead of two names. The hash is
+    shuffled too, so this pays only where groups have many rows.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
+def _greatest(columns: Sequence[str]) -> Column:
+    return F.expr(f"max(struct({', '.join(columns)})) AS _best")

@@ -64,6 +64,7 @@ def runs(
     state: Sequence[str],
     totals: Mapping[str, tuple[Combine, Column]] | None = None,
     max_gap_s: int | None = None,
+    keep: Column | None = None,
     slice_s: int = DAY,
 ) -> DataFrame:
     """One row per longest run of a key's consecutive points that are equal in the `state` columns.
@@ -73,6 +74,7 @@ def runs(
         totals: Further output columns, each an aggregate and the value it takes. The aggregate must
             be able to combine its own results, as `min`, `max` and `sum` can.
         max_gap_s: A longer pause between two points also ends a run.
+        keep: Which runs to return. Most of the others are then dropped before they are shuffled again.
 
     Returns:
         The keys, state and totals; `started_at` and `ended_at`, the times of the first and last point;
@@ -91,8 +93,10 @@ def runs(
     )
     pieces = _join_pieces(single_points, [*keys, "_slice"], state, combine, max_gap_s)
     on_border = (F.col("_run") == 1) | F.col("followed_at").isNull()
-    stitched = _join_pieces(pieces.where(on_border), keys, state, combine, max_gap_s)
-    return pieces.where(~on_border).drop("_slice").unionByName(stitched).drop("_run")
+    keep = F.lit(True) if keep is None else keep
+    # A key's border pieces leave their slices to meet each other. The rest are whole and pass through.
+    regrouped = pieces.where(on_border | keep).withColumn("_slice", F.when(~on_border, F.col("_slice")))
+    return _join_pieces(regrouped, [*keys, "_slice"], state, combine, max_gap_s).where(keep).drop("_slice", "_run")
 
 
 def _join_pieces(

@@ -40,7 +40,8 @@ def fleet_energy_rollup(readings: DataFrame, sites: DataFrame, zone: str) -> Dat
 def fleet_peak_demand(readings: DataFrame, zone: str, top: int = 10) -> DataFrame:
     """Each day's hour of greatest grid draw over the fleet, with the `top` sites that drew most in it."""
     draws = site_series(readings, {"site_w": measures.grid_draw()}, period_s=HOUR)
-    site_hours = draws.withColumn("site_w", whole(F.col("site_w")))
+    # The join below adds this null filter to one of the two uses. With it on both, they share a shuffle.
+    site_hours = draws.where(F.col("time").isNotNull()).withColumn("site_w", whole(F.col("site_w")))
     peaks = (
         with_local_day(site_hours.groupBy("time").agg(F.sum("site_w").alias("fleet_w")), zone)
         .groupBy("local_day")

@@ -31,9 +31,10 @@ def battery_sessions(readings: DataFrame) -> DataFrame:
             "peak_w": (F.max, F.abs("battery_power")),
         },
         max_gap_s=MAX_BRIDGED_GAP_S,
+        keep=F.col("state") != "idle",
     )
     shown = ["started_at", "ended_at", "state", "points", "soc_start", "soc_end", "peak_w"]
-    return sessions.where(F.col("state") != "idle").select(*INVERTER, *shown)
+    return sessions.select(*INVERTER, *shown)
 
 
 def battery_capacity_estimate(readings: DataFrame, zone: str) -> DataFrame:

@@ -47,11 +47,8 @@ def grid_outages(readings: DataFrame) -> DataFrame:
         .groupBy("site_name", period_start(MINUTE).alias("time"))
         .agg((F.max("grid_voltage") <= OUTAGE_VOLTS).alias("is_down"), F.min("battery_soc").alias("soc"))
     )
-    return (
-        runs(minutes, SITE, ["is_down"], {"lowest_soc": (F.min, F.col("soc"))})
-        .where("is_down")
-        .selectExpr("site_name", "started_at", "followed_at AS restored_at", "points AS down_minutes", "lowest_soc")
-    )
+    down = runs(minutes, SITE, ["is_down"], {"lowest_soc": (F.min, F.col("soc"))}, keep=F.col("is_down"))
+    return down.selectExpr(*SITE, "started_at", "followed_at AS restored_at", "points AS down_minutes", "lowest_soc")
 
 
 def regional_outages(outages: DataFrame, sites: DataFrame, radius_km: float = NEARBY_KM) -> DataFrame:

@@ -18,11 +18,8 @@ _RESTLESS = ["battery_voltage", "grid_voltage", "load_power"]
 def frozen_readings(readings: DataFrame, min_points: int = 4) -> DataFrame:
     """Periods in which a logger kept answering with the very same voltages and load."""
     alive = readings.dropna(subset=_RESTLESS).where(" OR ".join(f"{name} != 0" for name in _RESTLESS))
-    return (
-        runs(one_per_time(alive, INVERTER, _RESTLESS), INVERTER, _RESTLESS)
-        .where(F.col("points") >= min_points)
-        .select(*INVERTER, "started_at", "ended_at", "points", *_RESTLESS)
-    )
+    frozen = runs(one_per_time(alive, INVERTER, _RESTLESS), INVERTER, _RESTLESS, keep=F.col("points") >= min_points)
+    return frozen.select(*INVERTER, "started_at", "ended_at", "points", *_RESTLESS)
 
 
 def string_imbalance(readings: DataFrame, zone: str, usual_days: int = 14) -> DataFrame:
