@@ -31,22 +31,25 @@ TRAITS = {
     "power_imbalance": 0.05,
     "inverter_heat": 1.0,
     "battery_heat": 1.0,
-    "battery_volts": 0.2,
-    "battery_charge": 2.0,
+    "battery_volts_change": 0.004,
+    "battery_charge_change": 2.0,
     "mains_volts": 2.0,
 }
 
-_INPUTS = [
-    "pv2_power",
-    "battery_voltage",
-    "battery_power",
-    "battery_soc",
-    "battery_temp",
-    "grid_voltage",
-    "grid_power",
-    "load_power",
-    "inverter_temp",
-]
+# The measures used, each with limits beyond which a value is a register glitch. One such sample says
+# nothing about the hardware, but would outweigh every real fault.
+_BELIEVABLE = {
+    "pv1_power": (-1, 30_000),
+    "pv2_power": (-1, 30_000),
+    "battery_voltage": (0, 650),
+    "battery_power": (-30_000, 30_000),
+    "battery_soc": (0, 101),
+    "battery_temp": (0, measures.MAX_ELECTRONICS_TEMP_C),
+    "grid_voltage": (measures.OUTAGE_VOLTS, 500),
+    "grid_power": (-30_000, 30_000),
+    "load_power": (0, measures.SATURATED_WORD),
+    "inverter_temp": (0, measures.MAX_ELECTRONICS_TEMP_C),
+}
 
 # Yield is judged only in at least this much sunshine, in W/m².
 _BRIGHT_RADIATION = 100
@@ -66,8 +69,9 @@ def inverter_day_traits(readings: DataFrame, weather: DataFrame, zone: str) -> D
     in_full_sun = is_daylight_sample() & (F.col("solar_rad") >= _BRIGHT_RADIATION) & has_outlet()
     on_two_strings = is_active(pv) & F.col("pv2_power").isNotNull()
     supply = pv + or_zero("battery_power") + F.col("grid_power")
-    is_metered = supply.isNotNull() & (load < measures.SATURATED_WORD)
-    has_battery = (volts > 0) & (soc > 0)
+    # Without a grid meter an inverter reports exactly 0, and its powers cannot balance.
+    is_metered = (supply - load).isNotNull() & (F.col("grid_power") != 0)
+    has_battery = volts.isNotNull() & soc.isNotNull()
     ambient = F.when(has_fresh_weather(), F.col("temp_c"))
 
     def ratio(where: Column, numerator: Column, denominator: Column) -> Column:
@@ -76,24 +80,27 @@ def inverter_day_traits(readings: DataFrame, weather: DataFrame, zone: str) -> D
     def usual(name: str) -> Column:
         return F.median(name).over(Window.partitionBy(*INVERTER))
 
+    believed = readings.withColumns({name: _within(F.col(name), *limits) for name, limits in _BELIEVABLE.items()})
     return (
-        with_local_day(readings_with_weather(readings, weather, also=_INPUTS), zone)
+        with_local_day(readings_with_weather(believed, weather, also=list(_BELIEVABLE)), zone)
         .groupBy(*INVERTER_DAY)
         .agg(
             F.count("*").alias("readings"),
             ratio(in_full_sun, pv, F.col("solar_rad")).alias("yield"),
             ratio(on_two_strings, F.col("pv2_power"), pv).alias("string_share"),
             ratio(is_metered, supply - load, F.greatest(supply, load)).alias("power_imbalance"),
-            mean(measures.electronics_temp("inverter_temp") - ambient).alias("inverter_heat"),
-            mean(measures.battery_temp() - ambient).alias("battery_heat"),
+            mean(F.col("inverter_temp") - ambient).alias("inverter_heat"),
+            mean(F.col("battery_temp") - ambient).alias("battery_heat"),
             mean(F.when(has_battery, volts)).alias("battery_volts"),
             mean(F.when(has_battery, soc)).alias("battery_charge"),
-            mean(F.when(F.col("grid_voltage") > measures.OUTAGE_VOLTS, F.col("grid_voltage"))).alias("mains_volts"),
+            mean(F.col("grid_voltage")).alias("mains_volts"),
         )
         .withColumns(
             {
                 "yield_change": F.try_divide("yield", usual("yield")) - 1,
                 "string_share_change": F.col("string_share") - usual("string_share"),
+                "battery_volts_change": F.col("battery_volts") / usual("battery_volts") - 1,
+                "battery_charge_change": F.col("battery_charge") - usual("battery_charge"),
             }
         )
         .select(*INVERTER_DAY, "readings", *(denoised(F.col(name)).alias(name) for name in TRAITS))
@@ -122,8 +129,12 @@ def inverter_anomaly_scores(readings: DataFrame, weather: DataFrame, zone: str)
     return with_position(scored.withColumn("calm", -F.col("score")), ["calm", *INVERTER_DAY], "rank").drop("calm")
 
 
+def _within(value: Column, low: int, high: int) -> Column:
+    return F.when((value > low) & (value < high), value)
+
+
 def _standardised(days: DataFrame) -> DataFrame:
-    """Traits as distances from the fleet's median, in spreads.
+    """Traits as distances from the fleet's median, in spreads. More yield than usual is no fault and counts as 0.
 
     Quartiles are taken on a grid of a twentieth of the least spread. That keeps them repeatable, while
     Spark only has to count the values that occur on the grid.
@@ -134,6 +145,7 @@ def _standardised(days: DataFrame) -> DataFrame:
     for (name, floor), found in zip(TRAITS.items(), quartiles):
         low, median, high = found or (0.0, 0.0, 0.0)
         standard[name] = or_zero((F.col(name) - median) / max((high - low) / _NORMAL_IQR, floor))
+    standard["yield_change"] = F.least(standard["yield_change"], F.lit(0.0))
     return days.withColumns(standard)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import HOUR, hours_between
-from sunledger.functions.grading import grid_state
+from sunledger.functions.grading import is_active
 from sunledger.functions.measures import MAX_BRIDGED_GAP_S
 from sunledger.functions.rounding import or_zero
 from sunledger.operators.latest import one_per_time
@@ -23,6 +23,9 @@ _RATED_TEMP_C = 25
 # From the first state of charge a battery starts to taper its intake; from the second it is full.
 _TAPER_SOC, _FULL_SOC = 95, 99
 
+# At least this share of the panels' power gets through an inverter.
+_EFFICIENCY = 0.9
+
 
 def pv_weather_model(with_weather: DataFrame) -> DataFrame:
     """Per inverter, a least-squares fit of solar power to radiation and to radiation times excess heat."""
@@ -33,14 +36,14 @@ def pv_weather_model(with_weather: DataFrame) -> DataFrame:
 
 def has_outlet() -> Column:
     """Whether all the power that the panels can make has somewhere to go."""
-    return (F.col("battery_soc") < _TAPER_SOC) | _is_exporting()
+    return (F.col("battery_soc") < _TAPER_SOC) | is_active(-F.col("grid_power"))
 
 
 def curtailed_energy_estimate(readings: DataFrame, weather: DataFrame, zone: str) -> DataFrame:
     """Solar energy that each site gave up per local day because it had nowhere to put it.
 
     Each inverter's potential is learned from the readings in which its power had an outlet. While its
-    battery is full and it is not exporting, the shortfall against that potential is integrated over time.
+    battery is full and the grid is idle, the shortfall against that potential is integrated over time.
     Shortfalls keep their sign until the day is summed, so that noise in the weather cancels out.
 
     Returns:
@@ -48,12 +51,13 @@ def curtailed_energy_estimate(readings: DataFrame, weather: DataFrame, zone: str
         that one inverter was full in sunshine; and `unmodelled_inverters`, which were full but have too
         little history for a model, so that the estimate leaves them out.
     """
-    samples = readings_with_weather(readings.dropna(subset="pv1_power"), weather, also=["battery_soc", "grid_power"])
-    used = ["pv_w", "battery_soc", "grid_power", "weather_time", "temp_c", "solar_rad"]
+    flows = ["battery_soc", "battery_power", "grid_power", "load_power"]
+    samples = readings_with_weather(readings.dropna(subset="pv1_power"), weather, also=flows)
+    used = ["pv_w", *flows, "weather_time", "temp_c", "solar_rad"]
     # The model is linear, so its terms can be integrated first and meet their slopes once per day.
     terms = {"hours": F.lit(1), "wh": F.col("pv_w"), **_features()}
     potential_wh = F.expr(" + ".join(["intercept * full_hours", *(f"{slope} * full_{slope}" for slope in _features())]))
-    is_full = _is_model_sample() & (F.col("battery_soc") >= _FULL_SOC) & ~_is_exporting()
+    is_full = _is_model_sample() & _is_throttled()
     hours, pv_w = F.col("hours"), F.col("pv_w")
     inverter_days = (
         with_local_day(one_per_time(samples, INVERTER, used), zone)
@@ -85,8 +89,14 @@ def _is_model_sample() -> Column:
     return is_daylight_sample() & F.col("temp_c").isNotNull()
 
 
-def _is_exporting() -> Column:
-    return grid_state(F.col("grid_power")) == "exporting"
+def _is_throttled() -> Column:
+    """A full battery and no export, while the panels alone carry the load.
+
+    An inverter without a grid meter gives its export away by making clearly more than its load takes.
+    """
+    grid, battery, pv = or_zero("grid_power"), or_zero("battery_power"), F.col("pv_w")
+    surplus = or_zero(pv * _EFFICIENCY + battery - F.col("load_power"))
+    return (F.col("battery_soc") >= _FULL_SOC) & ~is_active(F.greatest(F.abs(grid), battery, surplus))
 
 
 def _hours_represented() -> Column:

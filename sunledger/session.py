@@ -39,7 +39,10 @@ RECOMMENDED_CONF = {
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also runs on any other session."""
     builder = SparkSession.builder.appName("sunledger").config(map={**RECOMMENDED_CONF, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def configure(spark: SparkSession) -> None:
@@ -56,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not _is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sunledger-"))
     return spark.sparkContext.getCheckpointDir()
@@ -90,3 +93,7 @@ def shipped(function: Callable) -> Callable:
     """Send a task function's module along with it, so executors need no copy of this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

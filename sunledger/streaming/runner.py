@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Callable, Sequence
 from typing import Protocol
 
@@ -16,6 +17,8 @@ from sunledger.sources.table import Batch, no_rows
 # A backlog is worked off in batches of at most this size, which bounds what one key brings to a task.
 MAX_BATCH_BYTES = 2**30
 
+_IDLE_CHECK_S = 0.05
+
 
 class StreamJob(Protocol):
     """A streaming job that keeps one result."""
@@ -73,15 +76,20 @@ def for_each_batch(
     return writer.trigger(**trigger).foreachBatch(run).start()
 
 
-def supervise(queries: Sequence[StreamingQuery], stop: threading.Event | None = None) -> None:
+def supervise(queries: Sequence[StreamingQuery], stop: threading.Event | None = None, grace_s: float = 120) -> None:
     """Wait until all queries have ended, one has failed or `stop` is set; then stop the rest.
 
-    A failure is raised. A batch that a stop cuts short is done again on the next start.
+    A failure is raised. Queries get `grace_s` to finish the batch they are in; one that is cut short
+    after all is done again on the next start.
     """
-    waiting = list(queries)
+    running = list(queries)
     try:
-        while waiting and not (stop and stop.is_set()):
-            waiting = [query for query in waiting if not query.awaitTermination(1)]
+        while running and not (stop and stop.is_set()):
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
-        for query in waiting:
-            query.stop()
+        deadline = time.monotonic() + grace_s
+        while running := [query for query in running if query.isActive]:
+            for query in running:
+                if not query.status["isTriggerActive"] or time.monotonic() > deadline:
+                    query.stop()
+            time.sleep(_IDLE_CHECK_S)

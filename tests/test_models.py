@@ -154,7 +154,7 @@ def test_curtailment_recovers_the_energy_that_was_held_back(spark, tmp_path):
     assert totals == {"Exporter": 0, "Islander": pytest.approx(held_back)}
 
 
-def test_planted_faults_rank_first_with_their_cause(spark, tmp_path):
+def test_planted_faults_rank_first_with_their_cause_and_a_glitch_does_not(spark, tmp_path):
     random, weather, rows = Random(1), [], []
     for name in map(str, range(8)):
         for observed, potential in sunny_days(name, 10):
@@ -171,6 +171,7 @@ def test_planted_faults_rank_first_with_their_cause(spark, tmp_path):
             }
             weather.append(observed)
             rows.append(reading(observed["time"], name, **values))
+    rows[-1] |= {"battery_voltage": 6553.5, "load_power": 65535}
     folder = write_tables(tmp_path, solar_readings=rows, weather_readings=weather)
     result = queries.inverter_anomaly_scores(spark, folder)
     ranked = values_of(result, "rank", "site_name", "local_day", "main_cause")

@@ -1,6 +1,7 @@
 """Streaming jobs under disorder, redelivery, failures and restarts. Landed records are made up for the tests."""
 
 import threading
+import time
 from datetime import timedelta
 from random import Random
 
@@ -18,7 +19,7 @@ from sunledger.streaming.energy_totals import EnergyTotals
 from sunledger.streaming.live import InverterState, LiveFlow
 from sunledger.streaming.minute_series import ClosedMinutes, MinuteSeries
 from sunledger.streaming.registry_join import RegistryJoin
-from sunledger.streaming.runner import landing_stream, supervise
+from sunledger.streaming.runner import for_each_batch, landing_stream, supervise
 from sunledger.streaming.weather_join import WeatherJoin
 from tests import brute_force
 from tests.support import (
@@ -229,3 +230,18 @@ def test_a_running_collector_reloads_its_registry_and_stops_on_request(spark, tm
     assert not spark.streams.active
     stored = values_of(collector.store.readings.read(), "poll_id", "site_name")
     assert stored == [(0, "First"), (299, "First"), (300, "Third")]
+
+
+def test_a_stop_lets_the_running_batch_finish(spark, tmp_path):
+    stop, finished = threading.Event(), []
+
+    def handle(rows, batch):
+        stop.set()
+        time.sleep(2)
+        finished.append(rows.count())
+
+    land(tmp_path, "solar_readings", [reading(START)])
+    stream = landing_stream(spark, f"{tmp_path}/solar_readings", schemas.READINGS)
+    query = for_each_batch(stream, handle, f"{tmp_path}/job", every_s=60)
+    supervise([query], stop)
+    assert (finished, query.lastProgress["batchId"], query.isActive) == ([1], 0, False)
