@@ -1 +1 @@
-"""Column expressions. Each one is built from Spark's own functions and never shuffles."""
+"""Row-by-row expressions. Each one is built from Spark's own functions and never shuffles."""

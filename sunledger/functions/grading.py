@@ -22,6 +22,9 @@ DAWN_HOUR = 6
 # Data older than this many whole seconds is stale.
 STALE_AFTER_S = 300
 
+# An inverter counts as reporting for this many seconds after its newest reading.
+LOOKBACK_S = 600
+
 # The badge and the message for each period and severity.
 _ADVICE = {
     ("night", "green"): ("Ample reserve", "The battery should last until morning."),

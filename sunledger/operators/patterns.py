@@ -14,9 +14,7 @@ _GRAM = 3
 _TEXTS_PER_LANE = 10_000
 
 
-def pattern_totals(
-    patterns: DataFrame, texts: DataFrame, totals: Mapping[str, tuple[Combine, Column]]
-) -> DataFrame:
+def pattern_totals(patterns: DataFrame, texts: DataFrame, totals: Mapping[str, tuple[Combine, Column]]) -> DataFrame:
     """For each distinct `pattern` that matches any `text`, totals over the rows of `texts` it matches.
 
     In a pattern `%` stands for any run of characters, `_` for one, and a backslash makes the next
@@ -40,26 +38,30 @@ def pattern_totals(
     index = distinct.withColumn("clue", F.explode(_all_grams(F.col("text")))).unionByName(
         by_length.drop("length").withColumn("clue", F.lit(""))
     )
-    sizes = index.groupBy("clue").count()
+    like = _matches(parsed.where("has_wildcard"), index)
+    return equal.select("pattern", *totals).union(like.select("pattern", *totals)).groupBy("pattern").agg(*combine)
+
+
+def _matches(patterns: DataFrame, index: DataFrame) -> DataFrame:
+    """Each pattern with the rows of `index` that it matches, among those filed under its rarest clue."""
+    pattern = ["pattern", "regex", "min_length"]
     rarest = (
-        parsed.where("has_wildcard")
-        .select("pattern", "regex", F.explode(_longest_grams(F.col("literals"))).alias("clue"))
-        .join(sizes, "clue", "left")
-        .groupBy("pattern", "regex")
+        patterns.select(*pattern, F.explode(_longest_grams(F.col("literals"))).alias("clue"))
+        .join(index.groupBy("clue").count(), "clue", "left")
+        .groupBy(*pattern)
         .agg(F.min(F.struct("count", "clue")).alias("rarest"))
-        .select("pattern", "regex", "rarest.clue", F.ceil(F.col("rarest.count") / _TEXTS_PER_LANE).alias("lanes"))
+        .select(*pattern, "rarest.clue", F.ceil(F.col("rarest.count") / _TEXTS_PER_LANE).alias("lanes"))
     )
     # The texts of a common clue are dealt into lanes, so that no task has to test them all.
-    dealt = index.join(rarest.select("clue", "lanes").distinct(), "clue").withColumn(
-        "lane", F.pmod(F.xxhash64("text"), "lanes")
-    )
+    lane = F.pmod(F.xxhash64("text"), "lanes")
+    dealt = index.join(rarest.select("clue", "lanes").distinct(), "clue").withColumn("lane", lane)
     probes = rarest.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-    like = dealt.join(probes, ["clue", "lane"]).where(F.rlike("text", "regex"))
-    return equal.select("pattern", *totals).union(like.select("pattern", *totals)).groupBy("pattern").agg(*combine)
+    # A pattern far longer than any text could overflow the stack of the regex compiler.
+    return dealt.join(probes, ["clue", "lane"]).where("if(length(text) < min_length, false, text RLIKE regex)")
 
 
 def _parsed(patterns: DataFrame) -> DataFrame:
-    """Valid patterns with their `literals` between wildcards, and an equivalent `regex`."""
+    """Valid patterns with their `literals` between wildcards, the `min_length` of a match, and a `regex`."""
     token = r"(?s)%++|_|(?:[^%_\\]++|\\.)++|\\"
     tokens = F.col("tokens")
 
@@ -80,6 +82,7 @@ def _parsed(patterns: DataFrame) -> DataFrame:
         .where(~F.array_contains(tokens, "\\"))
         .select(
             "pattern",
+            F.regexp_count("pattern", F.lit(r"(?s)\\.|[^%]")).alias("min_length"),
             F.exists(tokens, is_wildcard).alias("has_wildcard"),
             F.transform(F.filter(tokens, lambda part: ~is_wildcard(part)), unescaped).alias("literals"),
             F.format_string(r"(?s)\A(?>%s\z)", F.array_join(F.transform(tokens, as_regex), "")).alias("regex"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions import measures
 from sunledger.functions.clock import whole_seconds_between
-from sunledger.functions.grading import is_stale
+from sunledger.functions.grading import LOOKBACK_S, is_stale
 from sunledger.functions.rounding import exact_mean, or_zero
 from sunledger.functions.tariffs import FlatTariff, saving
 from sunledger.operators.latest import newest_row
@@ -18,9 +18,6 @@ from sunledger.plans.registry.roster import for_enabled_sites
 from sunledger.plans.rollups import shown_kwh, site_day_usage, site_series
 from sunledger.sources.schemas import INVERTER
 
-# An inverter counts towards its site's live figures for this long after its newest reading.
-LOOKBACK = timedelta(minutes=10)
-
 # In table order, which is the order that breaks ties on time.
 FLOW_COLUMNS = [
     "pv1_power",
@@ -42,10 +39,10 @@ _PLACEHOLDER_LOAD_KWH = 1
 def live_flow(readings: DataFrame, sites: DataFrame, at: ReportTime) -> DataFrame:
     """Current power, battery and grid condition and data age of every enabled site.
 
-    Each inverter contributes its newest reading within `LOOKBACK`, even a failed poll. A site without
+    Each inverter contributes its newest reading within `LOOKBACK_S`, even a failed poll. A site without
     any shows zeros, with `has_data` false.
     """
-    newest = newest_row(at.trailing(readings, LOOKBACK), INVERTER, FLOW_COLUMNS)
+    newest = newest_row(at.trailing(readings, timedelta(seconds=LOOKBACK_S)), INVERTER, FLOW_COLUMNS)
     flows = newest.groupBy("site_name").agg(
         F.sum(measures.pv_power()).alias("solar_w"),
         F.sum("battery_power").alias("batt_w"),

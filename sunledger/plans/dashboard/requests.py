@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from sunledger.functions import measures
 from sunledger.functions.clock import period_start, plus_seconds, whole_seconds_between
-from sunledger.functions.grading import is_stale
+from sunledger.functions.grading import LOOKBACK_S, is_stale
 from sunledger.functions.rounding import from_hundredths, hundredths, or_zero
 from sunledger.operators.latest import one_per_time
 from sunledger.operators.patterns import pattern_totals
-from sunledger.plans.dashboard.live import LOOKBACK, shown_level, shown_watts
+from sunledger.plans.dashboard.live import shown_level, shown_watts
 from sunledger.plans.registry.roster import enabled_sites
 from sunledger.sources.schemas import INVERTER
 
 FLOW_ROUTE = "/api/flow"
 
-_LOOKBACK_S = int(LOOKBACK.total_seconds())
 _SLOT = ["site_key", "slot"]
 _SHARES = ["inverters", "solar_w", "load_w", "soc_sum", "soc_n"]
 
@@ -68,7 +67,7 @@ def request_replay(requests: DataFrame, readings: DataFrame) -> DataFrame:
     read off the running totals. This is done per slot of one lookback, and only for slots with requests.
     """
     asked = requests.where((F.col("route") == FLOW_ROUTE) & (F.col("site_param") != "")).select(
-        "request_id", "time", F.lower("site_param").alias("site_key"), period_start(_LOOKBACK_S).alias("slot")
+        "request_id", "time", F.lower("site_param").alias("site_key"), period_start(LOOKBACK_S).alias("slot")
     )
     moments = (
         _total_changes(readings, asked.select(*_SLOT).distinct())
@@ -97,10 +96,10 @@ def request_replay(requests: DataFrame, readings: DataFrame) -> DataFrame:
 
 def _total_changes(readings: DataFrame, slots: DataFrame) -> DataFrame:
     """For each reading that can be seen from one of `slots`, the rows that add it and remove it there."""
-    own_slot = period_start(_LOOKBACK_S)
+    own_slot = period_start(LOOKBACK_S)
     visible = (
         readings.withColumn("site_key", F.lower("site_name"))
-        .withColumn("slot", F.explode(F.array(own_slot, plus_seconds(own_slot, _LOOKBACK_S))))
+        .withColumn("slot", F.explode(F.array(own_slot, plus_seconds(own_slot, LOOKBACK_S))))
         .join(slots, _SLOT, "left_semi")
     )
     points = one_per_time(visible, [*_SLOT, *INVERTER], ["pv1_power", "pv2_power", "battery_soc", "load_power"])
@@ -111,10 +110,10 @@ def _total_changes(readings: DataFrame, slots: DataFrame) -> DataFrame:
     pv, load, charge = (hundredths(value) for value in (measures.pv_power(), F.col("load_power"), soc))
     shares = [F.lit(1), pv, load, charge, soc.isNotNull().cast("int")]
     return (
-        points.withColumn("until", F.least(replaced_at, plus_seconds("time", _LOOKBACK_S)))
+        points.withColumn("until", F.least(replaced_at, plus_seconds("time", LOOKBACK_S)))
         .where(until > slot)
         .select("*", F.inline(F.array(entry, departure)))
-        .where(F.col("at") < plus_seconds(slot, _LOOKBACK_S))
+        .where(F.col("at") < plus_seconds(slot, LOOKBACK_S))
         .select(
             *_SLOT,
             F.col("time").alias("polled_at"),

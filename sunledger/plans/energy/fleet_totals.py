@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from sunledger.functions import measures
 from sunledger.functions.clock import HOUR
 from sunledger.functions.rounding import or_zero, whole
-from sunledger.plans.rollups import site_day_totals, site_series, with_local_day
-
-ALL = "ALL"
+from sunledger.plans.rollups import ALL, site_day_totals, site_series, with_local_day
 
 
 def fleet_energy_rollup(readings: DataFrame, sites: DataFrame, zone: str) -> DataFrame:

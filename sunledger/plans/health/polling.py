@@ -9,9 +9,8 @@ from sunledger.functions.clock import EPOCH, MICROS, local_day, local_instant, p
 from sunledger.functions.grading import STALE_AFTER_S
 from sunledger.functions.rounding import or_zero
 from sunledger.operators.periods import Span, time_span
-from sunledger.plans.energy.fleet_totals import ALL
 from sunledger.plans.registry.roster import enabled_sites
-from sunledger.plans.rollups import INVERTER_DAY, SITE_DAY, with_local_day
+from sunledger.plans.rollups import ALL, INVERTER_DAY, SITE_DAY, with_local_day
 
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 5_000

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from sunledger.functions.loose_json import EXACT_JSON
-from sunledger.operators.periods import Span, daily_spans
+from sunledger.operators.periods import STORED_DAY, Span, daily_spans
 from sunledger.plans.ingest import cloud, modbus, weather
 from sunledger.session import cached
 from sunledger.sources import schemas
@@ -118,7 +118,7 @@ def stored_summary(store: Store) -> DataFrame:
     observations = store.weather.read().withColumns({"feed": F.lit(WEATHER.name), "temp": F.col("temp_c")})
     return (
         readings.unionByName(observations, allowMissingColumns=True)
-        .groupBy("feed", "site_name", F.col(schemas.STORED_DAY).alias("local_day"))
+        .groupBy("feed", "site_name", F.col(STORED_DAY).alias("local_day"))
         .agg(
             F.count("*").alias("stored"),
             F.min("time").alias("first_time"),

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import plus_seconds
+from sunledger.functions.grading import LOOKBACK_S
 from sunledger.functions.rounding import or_zero
 from sunledger.operators.latest import one_per_time
 from sunledger.operators.periods import ReportTime
 from sunledger.operators.sequence import numbered, runs, with_previous
-from sunledger.plans.dashboard.live import LOOKBACK
 from sunledger.plans.registry.roster import is_placeholder
 from sunledger.session import checkpointed
 from sunledger.sources.schemas import INVERTER
@@ -32,7 +32,7 @@ def registry_reconciliation(sites: DataFrame, readings: DataFrame, at: ReportTim
         .when(~F.col("enabled"), "disabled")
         .when(is_placeholder(F.col("inverter_sn")), "unconfirmed")
         .when(F.col("last_time").isNull(), "never_seen")
-        .when(plus_seconds("last_time", LOOKBACK.seconds) <= F.lit(at.now), "silent")
+        .when(plus_seconds("last_time", LOOKBACK_S) <= F.lit(at.now), "silent")
         .otherwise("reporting")
     )
     return (

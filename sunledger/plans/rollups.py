@@ -22,6 +22,9 @@ from sunledger.sources.schemas import INVERTER
 SITE_DAY = ["site_name", "local_day"]
 INVERTER_DAY = [*INVERTER, "local_day"]
 
+# What a subtotal row shows in a column that it is totalled over.
+ALL = "ALL"
+
 
 def with_local_day(rows: DataFrame, zone: str) -> DataFrame:
     """Add `local_day`, the date of `time` in `zone`."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions import measures
+from sunledger.operators.periods import STORED_DAY
 from sunledger.plans.rollups import with_local_day
 from sunledger.plans.upkeep.backfill import VerificationFailed, fingerprint
 from sunledger.session import checkpointed
@@ -51,17 +52,17 @@ def compact_readings(store: Store, days: Sequence[date] | None = None, source: D
     expected = checkpointed(rows.groupBy("local_day").agg(F.count("*").alias("rows_in"), at_least))
 
     def verify(written: DataFrame) -> None:
-        found = written.groupBy(F.col(schemas.STORED_DAY).alias("local_day")).count()
+        found = written.groupBy(F.col(STORED_DAY).alias("local_day")).count()
         wrong = expected.join(found, "local_day", "full").fillna(0).where("count NOT BETWEEN at_least AND rows_in")
         if fault := wrong.first():
             raise VerificationFailed(f"Compaction would lose or add readings on {fault.local_day}")
 
-    store.readings.replace(rows.drop("local_day", schemas.STORED_DAY).distinct(), days, based_on=before, check=verify)
+    store.readings.replace(rows.drop("local_day", STORED_DAY).distinct(), days, based_on=before, check=verify)
     return expected.drop("at_least").join(_day_summary(store.readings.read(days)), "local_day")
 
 
 def _day_summary(stored: DataFrame) -> DataFrame:
-    return stored.groupBy(F.col(schemas.STORED_DAY).alias("local_day")).agg(
+    return stored.groupBy(F.col(STORED_DAY).alias("local_day")).agg(
         F.count("*").alias("rows_out"),
         F.count_distinct("site_name").alias("sites"),
         F.min("time").alias("first_time"),

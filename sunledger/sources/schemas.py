@@ -24,9 +24,6 @@ VENDORS = (MODBUS_VENDOR, CLOUD_VENDOR)
 SITE = ["site_name"]
 INVERTER = ["site_name", "inverter_name"]
 
-# The partition column of stored time series: the local date of `time`.
-STORED_DAY = "stored_day"
-
 _BOOL, _INT, _LONG, _TEXT, _TIME = BooleanType(), IntegerType(), LongType(), StringType(), TimestampType()
 
 

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.functions.clock import local_day
-from sunledger.operators.periods import Span, during
+from sunledger.operators.periods import STORED_DAY, Span, during
 from sunledger.session import configure
 from sunledger.sources.files import Folder
-from sunledger.sources.schemas import STORED_DAY, require_columns
+from sunledger.sources.schemas import require_columns
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PUBLISH_ATTEMPTS = 10

@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 
 from sunledger.functions.clock import DEFAULT_ZONE
+from sunledger.operators.periods import STORED_DAY
 from sunledger.plans.registry import upkeep
 from sunledger.plans.upkeep.backfill import VerificationFailed, backfill
 from sunledger.plans.upkeep.daily_rollup import DailyRollup
@@ -44,7 +45,7 @@ def test_setup_keeps_existing_sites_and_a_rerun_changes_nothing(spark, store):
     assert [table.version() for table in tables] == versions
     registered = values_of(store.sites.read(), "id", "site_name", "display_name")
     assert registered == [(7, "Home", "Home"), (8, "Barn", "Added")]
-    assert store.weather.read().drop(schemas.STORED_DAY).columns == schemas.WEATHER.names
+    assert store.weather.read().drop(STORED_DAY).columns == schemas.WEATHER.names
 
 
 def test_a_merge_applies_no_change_twice_even_across_a_stop(spark, store):

@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from sunledger.operators.periods import STORED_DAY
 from sunledger.plans.ingest import loader
 from sunledger.sources import schemas
 from sunledger.sources.fleet import read_table
@@ -187,7 +188,7 @@ def test_the_collector_stores_what_brute_force_does(spark, fleet, outcome, tmp_p
 
     for each in loader.FEEDS:
         assert_same_rows(each.stored_rows(collector.store).select(*each.stored_schema.names), outcome.stored[each.name])
-    assert_same_rows(collector.store.quarantine.read().drop("raw", schemas.STORED_DAY), outcome.refused)
+    assert_same_rows(collector.store.quarantine.read().drop("raw", STORED_DAY), outcome.refused)
     forwarded = spark.read.option("recursiveFileLookup", True).parquet(f"{outbox}/solar_readings")
     assert_same_rows(forwarded, outcome.stored["modbus"] + outcome.stored["cloud"])
 
