@@ -23,6 +23,7 @@ from sunledger.operators.periods import during
 from sunledger.plans.dashboard.queries import EXPORTABLE, FRONT_PAGE, publish_reports
 from sunledger.plans.ingest import loader, weather
 from sunledger.plans.registry import upkeep
+from sunledger.plans.upkeep import adoption
 from sunledger.plans.upkeep.backfill import backfill
 from sunledger.plans.upkeep.daily_rollup import DailyRollup
 from sunledger.plans.upkeep.rewrite import compact_readings
@@ -99,10 +100,7 @@ def _setup(spark: SparkSession, args: Arguments) -> None:
 
 def _adopt(spark: SparkSession, args: Arguments) -> None:
     """Fill an empty table of the store from Parquet or from a database."""
-    table = _store(spark, args).table(args.table)
-    if table.version().folders:
-        raise SystemExit(f"{table.path} already holds rows")
-    table.append(_source(spark, args, args.table))
+    adoption.adopt(_store(spark, args), args.table, _source(spark, args, args.table))
 
 
 def _merge_registry(spark: SparkSession, args: Arguments) -> None:

@@ -21,6 +21,8 @@ REQUIRED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Without this, cached results get neither their small partitions merged nor their skewed ones split.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM only interprets larger methods, which makes decoding rows of 28 measures several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 RECOMMENDED_CONF = {
@@ -75,7 +77,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    # Naming the columns anew lets the result be joined with the DataFrame it came from.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 @contextmanager

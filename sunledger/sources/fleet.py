@@ -33,9 +33,10 @@ def read_table(spark: SparkSession, folder: str, name: str, strict: bool = False
     elif (stored := Table(spark, path)).exists():
         schemas.require_columns(stored.version().schema, declared, path)
         return stored.read()
+    reader = spark.read.option("recursiveFileLookup", name in schemas.LANDED)
     if strict:
-        schemas.require_columns(spark.read.parquet(path).schema, declared, path)
-    return spark.read.schema(declared).parquet(path)
+        schemas.require_columns(reader.parquet(path).schema, declared, path)
+    return reader.schema(declared).parquet(path)
 
 
 def spread(records: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ class Database:
 
 def from_database(rows: DataFrame, schema: StructType) -> DataFrame:
     """Database rows in a declared schema. Lists arrive as JSON text, and undeclared columns are left behind."""
-    found = {column.name.lower(): column.dataType for column in rows.schema}
+    rows = rows.toDF(*map(str.lower, rows.columns))
+    found = {column.name: column.dataType for column in rows.schema}
 
     def declared(column: StructField) -> Column:
         if column.name not in found:

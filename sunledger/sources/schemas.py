@@ -202,6 +202,9 @@ BY_NAME = {
     "quarantine": QUARANTINE,
 }
 
+# The feeds whose files may land at any depth of their folder.
+LANDED = ("modbus_polls", "cloud_polls", "weather_fetches")
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""

@@ -15,7 +15,7 @@ from sunledger.sources.files import Folder
 from sunledger.streaming.runner import StreamJob, landing_stream, supervise
 
 MIN_BATCHES = 3
-_BATCH_ROWS_PER_CORE = 2_000_000
+_BATCH_ROWS_PER_CORE = 500_000
 _BATCH_ROWS_PER_KEY = 1_000_000
 _ROWS_PER_STATE_PARTITION = 500_000
 

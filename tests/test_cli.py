@@ -34,7 +34,7 @@ def test_from_an_empty_folder_to_a_dashboard(spark, tmp_path, capsys):
     old = reading("2025-03-01 10:00", load_power=100)
     write_tables(tmp_path / "old", sites=[site()], site_changes=[moved], legacy_readings=[old])
     landing = tmp_path / "landing"
-    land(landing, "modbus_polls", [poll(1, 200)])
+    land(landing / "modbus_polls" / "nested", "modbus_polls", [poll(1, 200)])
     land(landing, "cloud_polls", [])
     land(landing, "weather_fetches", [{"fetch_id": 1, "time": START, "site_name": "Home", "status": 200, "body": "{}"}])
 
@@ -61,5 +61,5 @@ def test_from_an_empty_folder_to_a_dashboard(spark, tmp_path, capsys):
     assert values_of(InverterState(spark, f"{tmp_path}/state").read(), "load_power") == [300]
     assert values_of(Table(spark, f"{tmp_path}/rollup/inverter_days").read(), "polls") == [2]
     assert values_of(spark.read.parquet(f"{tmp_path}/weather"), "description") == ["Unknown"]
-    with pytest.raises(SystemExit, match="already holds rows"):
+    with pytest.raises(FileExistsError, match="already holds rows"):
         run("adopt sites --source @old --store @store")

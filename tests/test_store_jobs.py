@@ -9,6 +9,7 @@ import pytest
 from sunledger.functions.clock import DEFAULT_ZONE
 from sunledger.operators.periods import STORED_DAY
 from sunledger.plans.registry import upkeep
+from sunledger.plans.upkeep.adoption import adopt
 from sunledger.plans.upkeep.backfill import VerificationFailed, backfill
 from sunledger.plans.upkeep.daily_rollup import DailyRollup
 from sunledger.plans.upkeep.rewrite import compact_readings
@@ -48,6 +49,20 @@ def test_setup_keeps_existing_sites_and_a_rerun_changes_nothing(spark, store):
     assert store.weather.read().drop(STORED_DAY).columns == schemas.WEATHER.names
 
 
+@pytest.mark.parametrize(
+    ("second", "fault"),
+    [
+        (site("Home", id=2), "a repeated site_name"),
+        (site("Barn", id=2, source_type="Deye"), "an unknown vendor"),
+        (site("Barn", id=2, enabled=None), "a missing required value"),
+    ],
+)
+def test_a_registry_that_breaks_a_constraint_is_not_adopted(spark, store, second, fault):
+    with pytest.raises(VerificationFailed, match=fault):
+        adopt(store, "sites", frame(spark, [site("Home"), second], schemas.SITES))
+    assert not store.sites.exists()
+
+
 def test_a_merge_applies_no_change_twice_even_across_a_stop(spark, store):
     upkeep.set_up(store)
     changes = [("enable", "Barn", {"enabled": False}), ("add", "Barn", ADD)]
