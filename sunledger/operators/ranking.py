@@ -25,5 +25,5 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     ranges = sorted(ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in ranges), initial=1)
     shifts = {index: start - first_serial for (index, first_serial, _), start in zip(ranges, starts)}
-    shift = F.lit([shifts.get(index, 0) for index in range(max(shifts, default=0) + 1)])
-    return ranged.withColumn(name, F.col("_serial") + shift[F.col("_range")]).drop("_range", "_serial")
+    by_range = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
+    return ranged.withColumn(name, F.expr(f"_serial + array({by_range})[_range]")).drop("_range", "_serial")

@@ -17,9 +17,7 @@ from sunledger.functions.clock import DAY, MICROS, micros_between, period_start
 Combine = Callable[[str], Column]
 
 
-def with_previous(
-    points: DataFrame, keys: Sequence[str], columns: Sequence[str], slice_s: int = DAY
-) -> DataFrame:
+def with_previous(points: DataFrame, keys: Sequence[str], columns: Sequence[str], slice_s: int = DAY) -> DataFrame:
     """Add `previous`, a struct of `time` and `columns` of the key's point before; null for its first.
 
     `points` has at most one row per key and `time`.
@@ -42,7 +40,7 @@ def with_previous(
 def numbered(
     rows: DataFrame, keys: Sequence[str], name: str, then_by: Sequence[str] = (), slice_s: int = DAY
 ) -> DataFrame:
-    """Add `name`, which numbers each key's rows from 1 by `time` and `then_by`. Neither may be null."""
+    """Add `name`, which numbers each key's rows from 1 by `time` and `then_by`. Keys and times are not null."""
     sliced = rows.withColumn("_slice", period_start(slice_s))
     up_to_slice = Window.partitionBy(*keys).orderBy("_slice")
     offsets = (

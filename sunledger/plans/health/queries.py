@@ -15,7 +15,7 @@ def battery_sessions(spark: SparkSession, folder: str, settings: Settings = DEFA
 
 
 def battery_capacity_estimate(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each battery's usable capacity, judged by its discharges."""
+    """Each battery's usable capacity, estimated from its discharges."""
     return battery.battery_capacity_estimate(Fleet(spark, folder, settings).readings, settings.zone)
 
 

@@ -30,9 +30,15 @@ def dongle_periods(sites: DataFrame, changes: DataFrame, reload_s: int) -> DataF
 
 
 def tag_polls(polls: DataFrame, periods: DataFrame, reload_s: int) -> DataFrame:
-    """One row per poll and inverter that the last reload before the poll had behind its dongle."""
+    """One row per poll and inverter that the last reload before the poll had behind its dongle.
+
+    Periods are looked up once per dongle and reload, so a busy dongle's polls never meet its whole history.
+    """
+    lookup = ["dongle_serial", "loaded_at"]
     is_in_force = "(valid_from IS NULL OR valid_from <= loaded_at) AND (valid_to IS NULL OR loaded_at < valid_to)"
-    return polls.withColumn("loaded_at", period_start(reload_s)).join(periods, "dongle_serial").where(is_in_force)
+    loaded = polls.withColumn("loaded_at", period_start(reload_s))
+    in_force = loaded.select(*lookup).distinct().join(periods, "dongle_serial").where(is_in_force)
+    return loaded.join(in_force, lookup)
 
 
 class RegistryJoin:
