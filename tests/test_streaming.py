@@ -3,6 +3,7 @@
 import threading
 import time
 from datetime import timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -12,7 +13,7 @@ from sunledger.plans.ingest import loader
 from sunledger.sources import schemas
 from sunledger.sources.fleet import read_table
 from sunledger.sql_specs import spec
-from sunledger.streaming import queries
+from sunledger.streaming import queries, replay
 from sunledger.streaming.alerts import LowBatteryAlerts, StaleAlerts
 from sunledger.streaming.cadence import PollSampler, WeatherThrottle
 from sunledger.streaming.collector import Collector, CollectorSettings
@@ -246,3 +247,24 @@ def test_a_stop_lets_the_running_batch_finish(spark, tmp_path):
     query = for_each_batch(stream, handle, f"{tmp_path}/job", every_s=60)
     supervise([query], stop)
     assert (finished, query.lastProgress["batchId"], query.isActive) == ([1], 0, False)
+
+
+def test_a_replay_splits_a_busy_key_in_time_order_and_leaves_no_copies(spark, monkeypatch):
+    monkeypatch.setattr(replay, "_BATCH_ROWS_PER_KEY", 100)
+    rows = spark.range(700).selectExpr("timestamp_seconds(id * 3 % 700) AS time", "'Busy' AS site_name")
+    folders, landed = [], []
+
+    def attach(landing):
+        folders.append(Path(landing))
+
+        def start():
+            so_far = spark.read.option("recursiveFileLookup", True).parquet(f"{landing}/rows")
+            landed.append(values_of(so_far.selectExpr("unix_seconds(time) AS second"), "second"))
+            return []
+
+        return start
+
+    replay.replay({"rows": rows}, attach, state_key=["site_name"])
+    assert [len(seconds) for seconds in landed] == pytest.approx(list(range(100, 701, 100)), abs=2)
+    assert all(seconds == list(range(len(seconds))) for seconds in landed) and len(landed[-1]) == 700
+    assert not folders[0].parent.exists() and folders[0].parents[1].exists()
