@@ -44,6 +44,7 @@ from sunledger.streaming.runner import landing_stream, supervise
 from sunledger.streaming.weather_join import WeatherJoin
 
 Arguments = argparse.Namespace
+AddCommand = Callable[..., argparse.ArgumentParser]
 
 # The streaming jobs over readings: how to set each one up, and its usual seconds between batches.
 _FOLLOWERS = {
@@ -182,6 +183,12 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--zone", default=DEFAULT_ZONE, help="time zone of local days")
         return sub
 
+    for add_commands in (_add_reports, _add_store_jobs, _add_services):
+        add_commands(command)
+    return parser
+
+
+def _add_reports(command: AddCommand) -> None:
     query = command("query", _query, "data")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--out", help=_FOLDER_HELP["out"])
@@ -193,6 +200,8 @@ def _parser() -> argparse.ArgumentParser:
         report.add_argument("--flat-rate", type=Decimal, default=DEFAULT_TARIFFS.flat.rate, help="price per kWh")
         report.add_argument("--legacy-site", default=DEFAULTS.legacy_site, help="the site of the legacy readings")
 
+
+def _add_store_jobs(command: AddCommand) -> None:
     command("setup", _setup, "store").add_argument("--data", help="folder with the table site_changes")
     command("merge-registry", _merge_registry, "store", "data")
     command("migrate", _migrate, "store", "data")
@@ -214,6 +223,8 @@ def _parser() -> argparse.ArgumentParser:
     command("tidy", _tidy, "table")
     command("rollup", _rollup, "data", "out").add_argument("--since", type=_instant, help="skip earlier readings")
 
+
+def _add_services(command: AddCommand) -> None:
     collect = command("collect", _collect, "landing", "data", "store")
     collect.add_argument("--outbox", help="folder that also gets all accepted rows, for `follow`")
     collect.add_argument("--cycle", type=int, default=CollectorSettings.cycle_s, help="seconds between batches")
@@ -224,7 +235,6 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--cycle", type=int, help="seconds between batches")
     for service in (collect, follow):
         service.add_argument("--once", action="store_true", help="work off the backlog and stop")
-    return parser
 
 
 def _instant(text: str) -> datetime:

@@ -47,6 +47,8 @@ def asof_join(
     # The partition id spreads copies of one row, and unlike a random number it is the same on a retry.
     lane = F.pmod(F.hash("time", F.spark_partition_id()), lanes)
     dealt = left.join(crowded, in_slice, "left").withColumns({"_part": part, "_lane": lane})
+
+    # Repeated observations need a shuffle of their own only in crowded slices. Elsewhere the sort settles ties.
     in_crowds = one_per_time(right.join(crowded, in_slice).withColumn("_part", part), [*in_slice, "_part"], [name])
     wanted = slices.dropna(subset="_rows").join(crowded, in_slice, "left").select(*in_slice, _each(parts, "_part"))
     copied = (

@@ -40,7 +40,12 @@ def value_at_rank(homes: pa.Table, guests: pa.Table, chord: float) -> pa.Table:
 
 def _in_reach(homes: pa.Table, guests: pa.Table, chord: float) -> np.ndarray:
     """Whether each resident and visitor are close enough and, if they have times, overlap in them."""
-    near = sum(np.subtract.outer(homes[axis].to_numpy(), guests[axis].to_numpy()) ** 2 for axis in "xyz") <= chord**2
+    axes = [(homes[axis].to_numpy(), guests[axis].to_numpy()) for axis in "xyz"]
+    # In a dense town, the box around all points is often small enough to settle every distance at once.
+    if sum(np.ptp(np.concatenate(pair)) ** 2 for pair in axes) <= chord**2:
+        near = np.ones((len(homes), len(guests)), bool)
+    else:
+        near = sum(np.subtract.outer(*pair) ** 2 for pair in axes) <= chord**2
     if "begins" in homes.column_names:
         near &= np.less.outer(homes["begins"].to_numpy(), guests["ends"].to_numpy())
         near &= np.greater.outer(homes["ends"].to_numpy(), guests["begins"].to_numpy())
