@@ -17,6 +17,8 @@ from sunledger.llm.dedup.simhash import simhash_components
 from sunledger.llm.licenses import COMMON_NOTICES, scan_licenses
 from sunledger.llm.mixing import plan_mix
 from sunledger.llm.packing.curve import pack_documents
+from sunledger.llm.pii.patterns import PATTERN_KINDS
+from sunledger.llm.pii.tagger import find_personal_data
 from sunledger.llm.search.neighbours import build_index, nearest_neighbours
 from sunledger.llm.toxicity.classifier import ToxicityModel, train_toxicity
 from sunledger.llm.warc.pages import archive_pages, read_pages, sha1_base32
@@ -26,6 +28,7 @@ TOXICITY_THRESHOLD = 0.7
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 # Dealt round and round to the sources, in the order of their names.
 SOURCE_WEIGHTS = (1, 2, 3)
+MAX_COPIES = 3
 TOKENIZER, END_ID, SEQUENCE_LENGTH = "word_bpe_49k.json", 1, 2048
 
 
@@ -94,6 +97,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of personal data in each document. The base ones, which patterns find, are counted and digested."""
+
+    def spelled(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return find_personal_data(corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(spelled(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity score, and whether it belongs to the third whose labels the model never sees."""
     docs = corpus_table(spark, folder, "documents")
@@ -103,7 +123,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document."""
-    planned = plan_mix(corpus_table(spark, folder, "documents"), SOURCE_WEIGHTS, budget=1.0, max_copies=3)
+    planned = plan_mix(corpus_table(spark, folder, "documents"), SOURCE_WEIGHTS, max_copies=MAX_COPIES)
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "copies")
 
 
