@@ -11,6 +11,8 @@ from sunledger.session import checkpointed, scratch_folder
 
 # The largest lookup table that is sent to every executor, as measured on its rows.
 BROADCAST_BYTES = 8 << 20
+# Lanes are much smaller than a partition, so it does little harm when several hash to the same one.
+_LANES_PER_SHARE = 16
 
 
 def content_key(*columns: Column | str) -> Column:
@@ -32,13 +34,12 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, spread: Column) -> Dat
     if (size or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup.drop("uses")), key, "left")
 
-    lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col("uses") > uses / lanes
-    hot_keys = F.broadcast(lookup.where(is_hot).select(key, F.lit(lanes).alias("_lanes")))
-    salted = rows.join(hot_keys, key, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(spread), F.coalesce("_lanes", F.lit(1))).cast("int")
-    )
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, lanes - 1).otherwise(0))))
+    fair_shares = F.col("uses") / uses * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = F.when(fair_shares > 1, F.ceil(_LANES_PER_SHARE * fair_shares)).otherwise(1)
+    hot_keys = F.broadcast(lookup.select(key, lanes.alias("_lanes")).where("_lanes > 1"))
+    salt = F.pmod(F.xxhash64(spread), F.coalesce("_lanes", F.lit(1)))
+    salted = rows.join(hot_keys, key, "left").withColumn("_salt", salt)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return salted.join(repeated.drop("uses"), [key, "_salt"], "left").drop("_lanes", "_salt")
 
 
