@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm.common.frames import look_up
-from sunledger.llm.warc.source import register_warc
+from sunledger.llm.warc.source import read_warc, register_warc
 from sunledger.session import checkpointed
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -64,10 +64,7 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     A response also has its `payload`, and a revisit the id of its response as `refers_to`.
     """
-    register_warc(spark)
-    partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    records = spark.read.format("warc").option("partitionBytes", partition_bytes).load(folder)
-    return records.where(F.col("record_type").isin("response", "revisit")).select(
+    return read_warc(spark, folder, where=F.col("record_type").isin("response", "revisit")).select(
         F.col("headers")[_PAGE_ID.lower()].cast("long").alias("page_id"),
         F.col("target_uri").alias("url"),
         "record_type",

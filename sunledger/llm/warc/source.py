@@ -1,7 +1,7 @@
 """The `warc` data source.
 
-    register_warc(spark)
-    spark.read.format("warc").load(folder).where("record_type = 'response' AND target_uri LIKE 'https://%'")
+    read_warc(spark, folder, where="record_type = 'response' AND target_uri LIKE 'https://%'")
+    records.write.format("warc").mode("append").save(folder)
 
 Reading. The path is a file or a folder, on any file system that PyArrow reaches. Its `.warc` and `.warc.gz` files
 are planned into partitions of about `partitionBytes` (default 128 MB); a file is never split. Predicates on the
@@ -21,7 +21,7 @@ import base64
 import hashlib
 import operator
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
@@ -30,8 +30,9 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -77,6 +78,22 @@ def register_warc(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", columns: Iterable[str] = COLUMNS, **options
+) -> DataFrame:
+    """Some `columns` of the records that satisfy `where`, which is pushed down as far as it is about headers.
+
+    Prefer this to `spark.read.format("warc")`. Spark 4.1 remembers the filters last pushed into a loaded Python
+    source, and applies them to other queries on the same DataFrame too. This result is safe to use in any way.
+    """
+    register_warc(spark)
+    schema = from_arrow_schema(pa.schema({name: COLUMNS[name] for name in columns}))
+    options.setdefault("partitionBytes", spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes())
+    records = spark.read.format("warc").schema(schema).options(**options).load(path)
+    # Spark moves no later filter past this one, since it counts as nondeterministic.
+    return records.where(where).where(F.spark_partition_id() >= 0)
+
+
 class WarcSource(ds.DataSource):
     """Web archives as a table of records."""
 
