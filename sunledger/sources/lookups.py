@@ -10,71 +10,71 @@ from sunledger.sources import schemas
 
 # The holding registers of the Modbus inverters, in the order of the readings table:
 # measure, address, factor, and how the word is encoded.
-_REGISTERS = """
-    pv1_voltage              109  0.1   unsigned
-    pv1_current              110  0.1   unsigned
-    pv1_power                186  1     signed
-    pv2_voltage              111  0.1   unsigned
-    pv2_current              112  0.1   unsigned
-    pv2_power                187  1     signed
-    battery_voltage          183  0.01  unsigned
-    battery_current          191  0.01  signed
-    battery_power            190  1     signed
-    battery_soc              184  1     unsigned
-    battery_temp             182  0.1   temperature
-    grid_voltage             150  0.1   unsigned
-    grid_frequency            79  0.01  unsigned
-    grid_power               169  1     signed
-    grid_current             160  0.01  signed
-    load_power               178  1     unsigned
-    load_voltage             154  0.1   unsigned
-    inverter_temp             90  0.1   temperature
-    dc_temp                   91  0.1   temperature
-    daily_pv_energy          108  0.1   unsigned
-    total_pv_energy           68  0.1   unsigned
-    daily_battery_charge      70  0.1   unsigned
-    daily_battery_discharge   71  0.1   unsigned
-    daily_grid_import         76  0.1   unsigned
-    daily_grid_export         77  0.1   unsigned
-    daily_load_energy         84  0.1   unsigned
-    ct_power                 172  1     signed
-    ct_load_power            167  1     signed
-"""
+_REGISTERS = [
+    ("pv1_voltage", 109, "0.1", "unsigned"),
+    ("pv1_current", 110, "0.1", "unsigned"),
+    ("pv1_power", 186, "1", "signed"),
+    ("pv2_voltage", 111, "0.1", "unsigned"),
+    ("pv2_current", 112, "0.1", "unsigned"),
+    ("pv2_power", 187, "1", "signed"),
+    ("battery_voltage", 183, "0.01", "unsigned"),
+    ("battery_current", 191, "0.01", "signed"),
+    ("battery_power", 190, "1", "signed"),
+    ("battery_soc", 184, "1", "unsigned"),
+    ("battery_temp", 182, "0.1", "temperature"),
+    ("grid_voltage", 150, "0.1", "unsigned"),
+    ("grid_frequency", 79, "0.01", "unsigned"),
+    ("grid_power", 169, "1", "signed"),
+    ("grid_current", 160, "0.01", "signed"),
+    ("load_power", 178, "1", "unsigned"),
+    ("load_voltage", 154, "0.1", "unsigned"),
+    ("inverter_temp", 90, "0.1", "temperature"),
+    ("dc_temp", 91, "0.1", "temperature"),
+    ("daily_pv_energy", 108, "0.1", "unsigned"),
+    ("total_pv_energy", 68, "0.1", "unsigned"),
+    ("daily_battery_charge", 70, "0.1", "unsigned"),
+    ("daily_battery_discharge", 71, "0.1", "unsigned"),
+    ("daily_grid_import", 76, "0.1", "unsigned"),
+    ("daily_grid_export", 77, "0.1", "unsigned"),
+    ("daily_load_energy", 84, "0.1", "unsigned"),
+    ("ct_power", 172, "1", "signed"),
+    ("ct_load_power", 167, "1", "signed"),
+]
 
-# The WMO weather interpretation codes, each with an icon and a description.
-_WEATHER_CODES = """
-     0  ☀️  Clear sky
-     1  🌤️  Mainly clear
-     2  ⛅  Partly cloudy
-     3  ☁️  Overcast
-    45  🌫️  Foggy
-    48  🌫️  Icy fog
-    51  🌦️  Light drizzle
-    53  🌦️  Moderate drizzle
-    55  🌧️  Dense drizzle
-    61  🌧️  Slight rain
-    63  🌧️  Moderate rain
-    65  🌧️  Heavy rain
-    71  🌨️  Slight snow
-    73  🌨️  Moderate snow
-    75  ❄️  Heavy snow
-    80  🌦️  Slight showers
-    81  🌧️  Moderate showers
-    82  ⛈️  Violent showers
-    95  ⛈️  Thunderstorm
-    96  ⛈️  Thunderstorm w/ hail
-    99  ⛈️  Thunderstorm w/ heavy hail
-"""
+# The WMO weather interpretation codes, each with an icon for its kind of weather and a description.
+_WEATHER_CODES = [
+    (0, "🌞", "Cloudless"),
+    (1, "🌞", "A few clouds"),
+    (2, "🌥️", "Sun and cloud"),
+    (3, "🌥️", "Solid cloud"),
+    (45, "🌁", "Fog"),
+    (48, "🌁", "Fog with rime"),
+    (51, "💧", "Fine drizzle"),
+    (53, "💧", "Steady drizzle"),
+    (55, "💧", "Thick drizzle"),
+    (61, "☔", "A little rain"),
+    (63, "☔", "Steady rain"),
+    (65, "☔", "Pouring rain"),
+    (71, "⛄", "A little snow"),
+    (73, "⛄", "Steady snow"),
+    (75, "⛄", "Thick snow"),
+    (80, "💦", "Passing showers"),
+    (81, "💦", "Sharp showers"),
+    (82, "💦", "Cloudbursts"),
+    (95, "⚡", "Thunder"),
+    (96, "🧊", "Thunder and some hail"),
+    (99, "🧊", "Thunder and severe hail"),
+]
 
 # The two longest descriptions as worded for a narrow panel.
-_SHORT_DESCRIPTIONS = {96: "T-storm w/ hail", 99: "T-storm heavy hail"}
+_SHORT_DESCRIPTIONS = {96: "Some hail", 99: "Severe hail"}
 
 
 def register_map(spark: SparkSession) -> DataFrame:
     """How each measure is read over Modbus."""
     rows = [
-        (measure, int(address), Decimal(factor), encoding == "signed", encoding == "temperature")
-        for measure, address, factor, encoding in map(str.split, _REGISTERS.strip().splitlines())
+        (measure, address, Decimal(factor), encoding == "signed", encoding == "temperature")
+        for measure, address, factor, encoding in _REGISTERS
     ]
     return spark.createDataFrame(rows, schemas.REGISTER_MAP)
 
@@ -82,8 +82,7 @@ def register_map(spark: SparkSession) -> DataFrame:
 def weather_codes(spark: SparkSession, short: bool = False) -> DataFrame:
     """The icon and description of each weather code, in full or in the short wording."""
     wording = _SHORT_DESCRIPTIONS if short else {}
-    lines = (line.split(maxsplit=2) for line in _WEATHER_CODES.strip().splitlines())
-    rows = [(int(code), icon, wording.get(int(code), description)) for code, icon, description in lines]
+    rows = [(code, icon, wording.get(code, description)) for code, icon, description in _WEATHER_CODES]
     return spark.createDataFrame(rows, schemas.WEATHER_CODES)
 
 
