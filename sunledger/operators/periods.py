@@ -40,17 +40,26 @@ def daily_spans(rows: DataFrame) -> list[Span]:
     return sorted(Span(instant(first), instant(last)) for _, first, last in days.collect())
 
 
+def possible_days(first: datetime | None, last: datetime | None) -> tuple[date, date]:
+    """The earliest and latest date under which a time from `first` to `last` can be stored, in any zone."""
+    return (
+        date.min if first is None else first.astimezone(_WESTERNMOST).date(),
+        date.max if last is None else last.astimezone(_EASTERNMOST).date(),
+    )
+
+
 def during(rows: DataFrame, first: datetime | None = None, last: datetime | None = None) -> DataFrame:
     """Rows whose `time` is from `first` to `last`, both inclusive and both optional."""
     is_dated = STORED_DAY in rows.columns
+    first_day, last_day = possible_days(first, last)
     if first is not None:
         rows = rows.where(F.col("time") >= F.lit(first))
         if is_dated:
-            rows = rows.where(F.col(STORED_DAY) >= first.astimezone(_WESTERNMOST).date())
+            rows = rows.where(F.col(STORED_DAY) >= first_day)
     if last is not None:
         rows = rows.where(F.col("time") <= F.lit(last))
         if is_dated:
-            rows = rows.where(F.col(STORED_DAY) <= last.astimezone(_EASTERNMOST).date())
+            rows = rows.where(F.col(STORED_DAY) <= last_day)
     return rows
 
 
@@ -70,9 +79,18 @@ class ReportTime:
         """The instant at which a local hour begins."""
         return datetime.combine(day, time(hour), ZoneInfo(self.zone)).astimezone(timezone.utc)
 
+    @property
+    def month_start(self) -> datetime:
+        """The instant at which the local month began."""
+        return self.local(self.today.replace(day=1))
+
+    def just_after(self, length: timedelta) -> datetime:
+        """The first instant that is less than `length` before now."""
+        return self.now.astimezone(timezone.utc) - length + timedelta.resolution
+
     def trailing(self, rows: DataFrame, length: timedelta) -> DataFrame:
         """Rows strictly later than `length` before now, up to now."""
-        return during(rows, self.now.astimezone(timezone.utc) - length + timedelta.resolution, self.now)
+        return during(rows, self.just_after(length), self.now)
 
     def day_so_far(self, rows: DataFrame, from_hour: int = 0) -> DataFrame:
         """Rows from a local hour of today up to now."""
@@ -80,4 +98,4 @@ class ReportTime:
 
     def month_so_far(self, rows: DataFrame) -> DataFrame:
         """Rows from the start of the local month up to now."""
-        return during(rows, self.local(self.today.replace(day=1)), self.now)
+        return during(rows, self.month_start, self.now)

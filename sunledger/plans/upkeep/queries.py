@@ -12,10 +12,14 @@ from sunledger.plans.upkeep.daily_rollup import DailyRollup
 from sunledger.session import scratch_folder
 from sunledger.settings import DEFAULTS, Settings
 from sunledger.sources import schemas
-from sunledger.sources.fleet import Fleet
+from sunledger.sources.fleet import Fleet, site_readings
 from sunledger.sources.store import Store
 from sunledger.sources.table import Table
 
+# The site of the sample fleets that these dry runs are about, unless the settings name another. The jobs
+# themselves have no such default.
+SAMPLE_SITE = "Quillfield Works"
+
 
 def legacy_backfill(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Import the legacy store into a copy of the readings, and read back the rows that it added."""
@@ -23,14 +27,14 @@ def legacy_backfill(spark: SparkSession, folder: str, settings: Settings = DEFAU
     readings = Store(spark, scratch_folder(spark, "backfill"), settings.zone).readings
     readings.replace(fleet.readings)
     before = readings.version()
-    backfill.backfill(fleet.table("legacy_readings"), readings, settings.legacy_site, schemas.MODBUS_VENDOR)
+    backfill.backfill(fleet.table("legacy_readings"), readings, _legacy_site(settings), schemas.MODBUS_VENDOR)
     return readings.written_since(before).selectExpr(*schemas.READINGS.names)
 
 
 def import_audit(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each site's row count, span, repeats, conflicts and legacy readings still to import."""
     fleet = Fleet(spark, folder, settings)
-    return backfill.import_audit(fleet.readings, fleet.table("legacy_readings"), settings.legacy_site)
+    return backfill.import_audit(fleet.readings, fleet.table("legacy_readings"), _legacy_site(settings))
 
 
 def clean_readings(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -54,5 +58,18 @@ def daily_rollup_refresh(spark: SparkSession, folder: str, settings: Settings =
     rollup = DailyRollup(spark, scratch_folder(spark, "daily-rollup"), settings.zone)
     rollup.refresh(during(fleet.readings, last=cutoff - timedelta.resolution))
     rollup.refresh(during(fleet.readings, first=cutoff))
-    rollup.refresh(backfill.tagged(fleet.table("legacy_readings"), settings.legacy_site))
+    rollup.refresh(backfill.tagged(fleet.table("legacy_readings"), _legacy_site(settings)))
     return rollup.read()
+
+
+def site_readings_lookup(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store all readings, then look up one site's last 14 days in that store."""
+    fleet = Fleet(spark, folder, settings, strict=True)
+    store = Store(spark, scratch_folder(spark, "lookup"), settings.zone)
+    store.readings.replace(fleet.table("solar_readings"))
+    now = fleet.report_time.now
+    return site_readings(spark, store.root, settings.sites or SAMPLE_SITE.lower(), now - timedelta(days=14), now)
+
+
+def _legacy_site(settings: Settings) -> str:
+    return settings.legacy_site or SAMPLE_SITE

@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from sunledger.functions.clock import DEFAULT_ZONE
-from sunledger.functions.tariffs import DEFAULT_TARIFFS, Tariffs
+from sunledger.functions.tariffs import DEFAULT_TARIFFS, BlockTariff, FlatTariff, Tariffs
+
+TARIFF_NAMES = ("flat", "block")
 
 
 @dataclass(frozen=True)
@@ -19,18 +21,29 @@ class Settings:
         zone: The time zone whose calendar days and hours the reports follow.
         sites: A case-insensitive LIKE pattern that limits reports to some sites. By default all count.
         tariffs: The flat and the block tariff that energy is priced with.
+        tariff: Which of the two prices the savings on display: `flat` or `block`.
         legacy_site: The site whose history the single-site legacy store holds.
+        now: The time of the newest reading, if it was found once for several reports. It hides no later rows.
     """
 
     as_of: datetime | None = None
     zone: str = DEFAULT_ZONE
     sites: str | None = None
     tariffs: Tariffs = DEFAULT_TARIFFS
-    legacy_site: str = "Quillfield Works"
+    tariff: str | None = None
+    legacy_site: str | None = None
+    now: datetime | None = None
 
     def __post_init__(self) -> None:
         if self.as_of is not None and self.as_of.tzinfo is None:
             raise ValueError("as_of needs a time zone or offset")
+        if self.tariff not in (None, *TARIFF_NAMES):
+            raise ValueError(f"tariff must be one of {TARIFF_NAMES}")
+
+    @property
+    def chosen_tariff(self) -> FlatTariff | BlockTariff:
+        """The tariff that `tariff` names; the flat one by default."""
+        return self.tariffs.block if self.tariff == "block" else self.tariffs.flat
 
 
 DEFAULTS = Settings()

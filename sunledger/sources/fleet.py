@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sunledger.functions.clock import EPOCH
+from sunledger.functions.grading import LOOKBACK_S
 from sunledger.operators.periods import ReportTime, during, time_span
 from sunledger.settings import DEFAULTS, Settings
 from sunledger.sources import lookups, schemas
 from sunledger.sources.files import Folder
-from sunledger.sources.table import Table
+from sunledger.sources.site_filter import match_site
+from sunledger.sources.table import Table, Version
 
 
 def read_table(spark: SparkSession, folder: str, name: str, strict: bool = False) -> DataFrame:
@@ -45,14 +46,11 @@ def spread(records: DataFrame) -> DataFrame:
     return records.repartition(cores) if records.rdd.getNumPartitions() < cores else records
 
 
-def match_site(rows: DataFrame, pattern: str) -> DataFrame:
-    """The rows whose site name is like `pattern` in any case. `%` and `_` are wildcards."""
-    return rows.where(F.col("site_name").ilike(pattern))
-
-
 class Fleet:
     """The tables in one folder, with sites, readings and weather narrowed as `settings` say.
 
+    Stored readings are read at the version first seen, so all reports made from one `Fleet` agree with each other.
+
     Args:
         strict: Check each table's columns before reading it, as jobs that publish tables do.
     """
@@ -74,8 +72,29 @@ class Fleet:
 
     @cached_property
     def readings(self) -> DataFrame:
-        """The stored inverter readings."""
-        return self._selected(during(self.table("solar_readings"), last=self._settings.as_of))
+        """All stored inverter readings."""
+        return self.readings_since(None)
+
+    @cached_property
+    def todays_readings(self) -> DataFrame:
+        """The readings that today's reports need. Just after midnight, the live ones start the day before."""
+        return self.readings_since(self.report_time.local(self.report_time.today) - timedelta(seconds=LOOKBACK_S))
+
+    @cached_property
+    def months_readings(self) -> DataFrame:
+        """`todays_readings` and all others of this month."""
+        return self.readings_since(self.report_time.month_start - timedelta(seconds=LOOKBACK_S))
+
+    def readings_since(self, first: datetime | None) -> DataFrame:
+        """The readings from `first` on. In a store, the folders of other dates are not even listed."""
+        last = self._settings.as_of
+        stored, version = self._stored_readings
+        if version.number:
+            schemas.require_columns(version.schema, schemas.READINGS, stored.path)
+            rows = stored.read(version.days_during(first, last), version)
+        else:
+            rows = self.table("solar_readings")
+        return self._selected(during(rows, first, last))
 
     @cached_property
     def weather(self) -> DataFrame:
@@ -85,13 +104,24 @@ class Fleet:
     @cached_property
     def report_time(self) -> ReportTime:
         """The configured report time, or else that of the newest reading at any site."""
-        return ReportTime(self._settings.as_of or self._newest_time(), self._settings.zone)
+        return ReportTime(self._settings.as_of or self._settings.now or self._newest_time(), self._settings.zone)
 
-    def _newest_time(self) -> datetime:
+    @cached_property
+    def _stored_readings(self) -> tuple[Table, Version]:
         stored = Table(self._spark, f"{self._folder}/solar_readings")
-        days = stored.version().partitions
-        span = time_span(stored.read([max(days)]) if days else self.table("solar_readings"))
+        return stored, stored.version()
+
+    def _newest_time(self) -> datetime:
+        stored, version = self._stored_readings
+        days = version.partitions
+        span = time_span(stored.read([max(days)], version) if days else self.table("solar_readings"))
         return span.last if span else EPOCH
 
     def _selected(self, rows: DataFrame) -> DataFrame:
         return rows if self._settings.sites is None else match_site(rows, self._settings.sites)
+
+
+def site_readings(spark: SparkSession, store: str, pattern: str, after: datetime, until: datetime) -> DataFrame:
+    """The stored readings of the sites like `pattern`, registered or not, later than `after` and up to `until`."""
+    fleet = Fleet(spark, store, Settings(as_of=until, sites=pattern))
+    return fleet.readings_since(after + timedelta.resolution).select(*schemas.READINGS.names)

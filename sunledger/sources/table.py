@@ -11,10 +11,11 @@ import json
 import threading
 import uuid
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta
 from typing import NamedTuple
 from zoneinfo import ZoneInfo
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sunledger.functions.clock import local_day
-from sunledger.operators.periods import STORED_DAY, Span, during
+from sunledger.operators.periods import STORED_DAY, Span, during, possible_days
 from sunledger.session import configure
 from sunledger.sources.files import Folder
 from sunledger.sources.schemas import require_columns
@@ -31,6 +32,8 @@ from sunledger.sources.schemas import require_columns
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PUBLISH_ATTEMPTS = 10
 _WRITE_LANES = 8
+# The letter that starts a write's name tells how often its rows have been merged: `w` for never, up to `z`.
+_GENERATIONS = "wxyz"
 _publishing = threading.Lock()
 
 
@@ -53,6 +56,7 @@ class Version:
     fields: list[dict] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    sort_by: list[str] = field(default_factory=list)
 
     @property
     def schema(self) -> StructType:
@@ -64,6 +68,13 @@ class Version:
         """The partition value of each folder, as text."""
         return [folder.rpartition("=")[2] for folder in self.folders]
 
+    def days_during(self, first: datetime | None, last: datetime | None) -> list[str] | None:
+        """The partitions of a dated table that can hold times from `first` to `last`; None stands for all."""
+        if first is None and last is None:
+            return None
+        earliest, latest = map(str, possible_days(first, last))
+        return [day for day in set(self.partitions) if earliest <= day <= latest]
+
     def folders_of(self, partitions: Iterable | None) -> list[str]:
         """The folders that hold these partition values; all folders for None."""
         if partitions is None:
@@ -73,7 +84,7 @@ class Version:
 
 
 class Table:
-    """A folder of Parquet or JSON files with atomic appends and replacements.
+    """A folder of Parquet files with atomic appends and replacements.
 
     Args:
         partition_by: A column with few values, such as a date, that splits the table into folders.
@@ -88,7 +99,6 @@ class Table:
         partition_by: str | None = None,
         partition_value: Column | None = None,
         sort_by: Sequence[str] = (),
-        file_format: str = "parquet",
     ) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
@@ -96,7 +106,6 @@ class Table:
         self._partition_by = partition_by
         self._partition_value = partition_value
         self._sort_by = sort_by
-        self._format = file_format
         self._known = Version()
 
     def version(self) -> Version:
@@ -187,6 +196,24 @@ class Table:
         if scattered := [partition for partition, folders in Counter(before.partitions).items() if folders > 1]:
             self.replace(self.read(scattered, before), scattered, based_on=before)
 
+    def merge_small(self, fan_in: int = 16, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge a partition's folders of one generation once there are `fan_in` of them, through `reduce` if given.
+
+        A job that appends all day calls this after each batch. Its partitions then keep a few dozen folders at
+        most, while a row is rewritten only once per generation. Folders that another job took first are left.
+        """
+        for generation in range(len(_GENERATIONS)):
+            before, peers = self.version(), defaultdict(list)
+            for folder in before.folders:
+                if folder.startswith(f"write={_GENERATIONS[generation]}"):
+                    peers[folder.partition("/")[2]].append(folder)
+            if crowded := [folder for folders in peers.values() if len(folders) >= fan_in for folder in folders]:
+                rows = self._scan(crowded, before.schema)
+                rows = self._with_partition(reduce(rows)) if reduce else rows
+                written = self._write(rows, min(generation + 1, len(_GENERATIONS) - 1))
+                with suppress(ConcurrentRewrite):
+                    self._publish(before.schema, written, crowded, None)
+
     def live_folders(self) -> list[str]:
         """The paths that make up the table now, for readers outside this library."""
         return [f"{self.path}/data/{folder}" for folder in self.version().folders]
@@ -207,19 +234,18 @@ class Table:
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.format(self._format).schema(schema).option("basePath", f"{self.path}/data")
-        return reader.load([f"{self.path}/data/{folder}" for folder in folders]).selectExpr(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).selectExpr(*schema.names)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, generation: int = 0) -> list[str]:
         configure(rows.sparkSession)
         layout = [self._partition_by] if self._partition_by else []
         if layout:
             # Rebalancing merges small lanes into few files and splits large ones over many tasks.
             lanes = rows.withColumn("_lane", F.spark_partition_id() % _WRITE_LANES)
             rows = lanes.hint("rebalance", *layout, "_lane").drop("_lane").sortWithinPartitions(*layout, *self._sort_by)
-        write = f"write=w{uuid.uuid4().hex}"
-        writer = rows.write.format(self._format).option("ignoreNullFields", False).partitionBy(layout)
-        writer.save(f"{self.path}/data/{write}")
+        write = f"write={_GENERATIONS[generation]}{uuid.uuid4().hex}"
+        rows.write.partitionBy(layout).parquet(f"{self.path}/data/{write}")
         return self._folders_in(write)
 
     def _folders_in(self, write: str) -> list[str]:
@@ -238,6 +264,7 @@ class Table:
                     fields=_widened(current.schema, schema, self.path).jsonValue()["fields"],
                     folders=sorted(set(current.folders).difference(retired).union(added)),
                     batches=current.batches | dict([batch] if batch else []),
+                    sort_by=list(self._sort_by or current.sort_by),
                 )
                 draft = f"_versions/draft-{uuid.uuid4().hex}"
                 self._folder.write_text(draft, json.dumps(asdict(following)))
@@ -264,6 +291,15 @@ class DatedTable(Table):
         super().__init__(spark, path, STORED_DAY, local_day(zone), sort_by)
         self._zone = ZoneInfo(zone)
 
+    def within(self, rows: DataFrame, days: Sequence) -> DataFrame:
+        """Those of `rows` that would be written to these dates."""
+        return rows.where(self._partition_value.isin(days))
+
+    def since(self, first: datetime) -> DataFrame:
+        """The rows from `first` on. Earlier dates are not even listed."""
+        version = self.version()
+        return during(self.read(version.days_during(first, None), version), first)
+
     def around(self, spans: Sequence[Span], margin: timedelta = timedelta()) -> DataFrame:
         """At least the rows within `margin` of any span. Dates in between are not even listed."""
         if not spans:
@@ -276,10 +312,10 @@ class DatedTable(Table):
 
 
 def open_table(spark: SparkSession, path: str) -> Table:
-    """Any existing Parquet table, partitioned as its folders are."""
-    folders = Table(spark, path).version().folders
-    partition = folders[0].partition("/")[2] if folders else ""
-    return Table(spark, path, partition_by=partition.partition("=")[0] or None)
+    """Any existing Parquet table, partitioned and sorted as it was written."""
+    version = Table(spark, path).version()
+    partition = version.folders[0].partition("/")[2] if version.folders else ""
+    return Table(spark, path, partition_by=partition.partition("=")[0] or None, sort_by=version.sort_by)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -9,7 +9,7 @@ import json
 from datetime import datetime, timedelta
 from random import Random
 
-from sunledger.settings import DEFAULTS
+from sunledger.plans.upkeep.queries import SAMPLE_SITE
 from sunledger.sources import schemas
 
 NAMES = ["Alder", "ALDER", "alder ", "Bé_ta", "Be%ta", "a\\b", "", "Cedar\nTwo", "Dune.*", "Elm", "Fir", "Gum 🌞"]
@@ -46,7 +46,7 @@ def awkward_tables(now: datetime, register_map: list[dict], seed: int = 1) -> di
     addresses = [register["address"] for register in register_map]
     readings = [draw.reading() for _ in range(2500)] + draw.stuck_logger()
     legacy = [{name: row[name] for name in schemas.LEGACY_READINGS.names} for row in readings[::12]]
-    readings += [{**row, "site_name": DEFAULTS.legacy_site, "source_type": "deye"} for row in legacy[::3]]
+    readings += [{**row, "site_name": SAMPLE_SITE, "source_type": "deye"} for row in legacy[::3]]
     return {
         "sites": [draw.site(number, name) for number, name in enumerate(NAMES)],
         "site_changes": draw.with_repeats([draw.change(number) for number in range(250)]),

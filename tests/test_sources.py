@@ -10,6 +10,7 @@ import pytest
 from sunledger.session import shared_folder
 from sunledger.sources import jdbc, lookups, schemas
 from sunledger.sources.fleet import read_table
+from sunledger.sources.site_filter import match_site
 from sunledger.sources.table import Batch, ConcurrentRewrite, Table, open_table
 from tests.support import assert_same_rows, failing_publish, frame, read_rows, values_of
 
@@ -142,3 +143,36 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_small_folders_are_merged_by_generation(table, rows):
+    for n in range(7):
+        table.append(rows(("a", n)))
+        table.merge_small(fan_in=2)
+    assert [folder[len("write=")] for folder in table.version().folders] == ["w", "x", "y"]
+    assert values_of(table.read(), "n") == list(range(7))
+
+
+def test_a_reopened_table_is_compacted_in_its_own_order(spark, rows, tmp_path):
+    table = Table(spark, tmp_path / "sorted", partition_by="part", sort_by=["n"])
+    for numbers in ((5, 1), (4, 2), (3, 0)):
+        table.append(rows(*(("a", n) for n in numbers)))
+    open_table(spark, table.path).compact()
+    assert [row.n for row in table.read().collect()] == list(range(6))
+
+
+@pytest.mark.parametrize(
+    ("pattern", "expected"),
+    [
+        ("KILN", ["Kiln", "kiln", "\N{KELVIN SIGN}iln"]),
+        ("%É", ["Café"]),
+        ("a_b", ["a b", "a_b"]),
+        ("\\a\\_b", ["a_b"]),
+        ("kiln\\", []),
+        ("", []),
+    ],
+)
+def test_site_patterns(spark, pattern, expected):
+    names = ["Kiln", "kiln", "\N{KELVIN SIGN}iln", "Kiln ", "Café", "a_b", "a b", None]
+    sites = spark.createDataFrame([(name,) for name in names], "site_name string")
+    assert values_of(match_site(sites, pattern), "site_name") == expected
