@@ -13,8 +13,8 @@ from sunledger.session import checkpointed
 
 ROWS_PER_TASK = 200_000
 
-# Bounds the broadcast list of crowded slices. Any beyond the heaviest are simply not split.
-_MAX_SPLIT_SLICES = 100_000
+# A list of up to this many crowded slices is broadcast. A longer one is joined by a shuffle.
+_MAX_BROADCAST_SLICES = 100_000
 
 
 def asof_join(
@@ -40,7 +40,7 @@ def asof_join(
     )
     observed = sorted_aggregate(right, in_slice, F.count("*").alias("_observations"), F.max(name).alias(name))
     slices = checkpointed(left.groupBy(*in_slice).agg(F.count("*").alias("_rows")).join(observed, in_slice, "full"))
-    crowded = F.broadcast(_crowded(slices, in_slice, rows_per_task))
+    crowded = _crowded(slices, in_slice, rows_per_task)
     parts, lanes = (F.coalesce(count, F.lit(1)) for count in ("_parts", "_lanes"))
     part = F.floor(micros_between("_slice", "time") / (slice_s * MICROS) * parts)
 
@@ -80,8 +80,13 @@ def _crowded(slices: DataFrame, in_slice: list[str], rows_per_task: int) -> Data
     """The slices that are too big for one task, with the number of `_parts` and `_lanes` for each."""
     size = F.greatest("_rows", "_observations")
     row_tasks, parts = (F.ceil(F.coalesce(count, F.lit(1)) / rows_per_task) for count in ("_rows", "_observations"))
-    heaviest = slices.where(size > rows_per_task).orderBy(size.desc(), *in_slice).limit(_MAX_SPLIT_SLICES)
-    return heaviest.select(*in_slice, parts.alias("_parts"), F.ceil(row_tasks / parts).alias("_lanes"))
+    crowded = slices.where(size > rows_per_task).select(
+        *in_slice, parts.alias("_parts"), F.ceil(row_tasks / parts).alias("_lanes")
+    )
+    if not (count := crowded.count()):
+        # Knowing the list to be empty, the optimizer drops all joins with it.
+        return crowded.limit(0)
+    return F.broadcast(crowded) if count <= _MAX_BROADCAST_SLICES else crowded
 
 
 def _carried_in(

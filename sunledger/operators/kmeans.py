@@ -6,13 +6,9 @@ grouping, and with nothing random in it, reruns agree. A pass is one aggregation
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 Centres = dict[int, list[float]]
 
 # Centres are rounded to hide the order of floating-point sums; closer than this counts as equal.
@@ -20,21 +16,21 @@ _PLACES = 12
 _SAME_POINT = 1e-18
 
 
-def refine_clusters(
-    rows: DataFrame, vector: str, start: Column, k: int, unsettled_share: float = 0.002, max_passes: int = 200
-) -> DataFrame:
+def refine_clusters(rows: DataFrame, vector: str, start: Column, k: int, unsettled_share: float = 0.002) -> DataFrame:
     """Add `cluster`, from 0 to k - 1, and the `distance` from `vector` to the mean of that cluster.
 
     Args:
         rows: Read once per pass, so best checkpointed.
         start: The first grouping.
-        unsettled_share: Stop when no more than this share of rows has another centre nearer.
+        unsettled_share: Go on until no more than this share of rows has another centre nearer.
     """
     assignment = start
     centres, _ = _means(rows, vector, assignment, assignment)
     if not centres:
         return rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
-    for _ in range(max_passes):
+    visited = []
+    while centres not in visited:
+        visited.append(centres)
         seeded = _with_empty_clusters_seeded(rows, vector, centres, k)
         nearest = _nearest(vector, seeded)["cluster"]
         following, moved_share = _means(rows, vector, nearest, assignment)
@@ -42,7 +38,7 @@ def refine_clusters(
             break
         assignment, centres = nearest, following
     else:
-        log.warning("k-means stopped before its clusters settled")
+        raise ArithmeticError("k-means goes round in a circle; rounding keeps its clusters from settling")
     own = [F.when(F.col("cluster") == number, _squared_distance(vector, centre)) for number, centre in centres.items()]
     return rows.withColumn("cluster", assignment.cast("int")).withColumn("distance", F.sqrt(F.coalesce(*own)))
 

@@ -7,6 +7,8 @@ battery voltage can stand out for not fitting its state of charge, though neithe
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -36,18 +38,26 @@ TRAITS = {
     "mains_volts": 2.0,
 }
 
-# The measures used, each with limits beyond which a value is a register glitch. One such sample says
-# nothing about the hardware, but would outweigh every real fault.
-_BELIEVABLE = {
-    "pv1_power": (-1, 30_000),
-    "pv2_power": (-1, 30_000),
-    "battery_voltage": (0, 650),
-    "battery_power": (-30_000, 30_000),
+# One glitch says nothing about the hardware, but would outweigh every real fault. These values are glitches on an
+# inverter of any size: saturated 16-bit words under the registers' factors, and the fillers made of nines.
+_SENTINELS = ("65535", "6553.5", "655.35", "32767", "-32768", "9999.9", "999.9")
+# Other values are glitches if they are so many times the inverter's own usual peak of their kind.
+_GLITCH_FACTORS = {
+    ("pv1_power", "pv2_power", "battery_power", "grid_power", "load_power"): 8,
+    ("battery_voltage",): 2,
+    ("grid_voltage",): 2,
+}
+# The open ranges in which a sensor is measuring at all. None of them depends on the size of the installation.
+_MEASURING = {
+    "pv1_power": (-1, math.inf),
+    "pv2_power": (-1, math.inf),
+    "battery_voltage": (0, math.inf),
+    "battery_power": (-math.inf, math.inf),
     "battery_soc": (0, 101),
     "battery_temp": (0, measures.MAX_ELECTRONICS_TEMP_C),
-    "grid_voltage": (measures.OUTAGE_VOLTS, 500),
-    "grid_power": (-30_000, 30_000),
-    "load_power": (0, measures.SATURATED_WORD),
+    "grid_voltage": (measures.OUTAGE_VOLTS, math.inf),
+    "grid_power": (-math.inf, math.inf),
+    "load_power": (0, math.inf),
     "inverter_temp": (0, measures.MAX_ELECTRONICS_TEMP_C),
 }
 
@@ -80,9 +90,8 @@ def inverter_day_traits(readings: DataFrame, weather: DataFrame, zone: str) -> D
     def usual(name: str) -> Column:
         return F.median(name).over(Window.partitionBy(*INVERTER))
 
-    believed = readings.withColumns({name: _within(F.col(name), *limits) for name, limits in _BELIEVABLE.items()})
     return (
-        with_local_day(readings_with_weather(believed, weather, also=list(_BELIEVABLE)), zone)
+        with_local_day(readings_with_weather(_without_glitches(readings), weather, also=list(_MEASURING)), zone)
         .groupBy(*INVERTER_DAY)
         .agg(
             F.count("*").alias("readings"),
@@ -129,8 +138,25 @@ def inverter_anomaly_scores(readings: DataFrame, weather: DataFrame, zone: str)
     return with_position(scored.withColumn("calm", -F.col("score")), ["calm", *INVERTER_DAY], "rank").drop("calm")
 
 
-def _within(value: Column, low: int, high: int) -> Column:
-    return F.when((value > low) & (value < high), value)
+def _without_glitches(readings: DataFrame) -> DataFrame:
+    """Mask sentinels, sensors that are not measuring, and values far beyond their own inverter's range."""
+
+    def measured(value: Column, low: float, high: float) -> Column:
+        return F.when((value > low) & (value < high) & ~value.isin(*map(Decimal, _SENTINELS)), value)
+
+    def usual_peak(names: tuple[str, ...]) -> Column:
+        # On a grid of quarter octaves there are few distinct sizes, so an exact percentile is cheap.
+        size = F.array_max(F.array(*(F.abs(name).cast("double") for name in names)))
+        return F.pow(2, F.percentile(F.when(size > 0, F.ceil(4 * F.log2(size))), 0.9) / 4)
+
+    masked = readings.withColumns({name: measured(F.col(name), *limits) for name, limits in _MEASURING.items()})
+    limits = [(factor * usual_peak(names)).alias(f"{names[0]}_limit") for names, factor in _GLITCH_FACTORS.items()]
+    believed = {
+        name: F.when(F.abs(name) <= or_zero(f"{names[0]}_limit"), F.col(name))
+        for names in _GLITCH_FACTORS
+        for name in names
+    }
+    return masked.join(checkpointed(masked.groupBy(*INVERTER).agg(*limits)), INVERTER, "left").withColumns(believed)
 
 
 def _standardised(days: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ from sunledger.session import checkpointed
 _EVENING_HOUR = 16
 _UNINFORMED_RISK = 0.5
 
-# A site's record covers this many nights before the case. A night counts as similar if its evening
-# charge was within about this many points. Either outcome starts with this share of a night to its name.
-_RECORD_NIGHTS = 60
+# A site's record counts all its earlier nights, by their evening charge in steps of so many points. A night is
+# similar if that charge was within about this many points. Either outcome starts with this share of a night.
+_SOC_STEP = 5
 _SIMILAR_SOC = 8
 _PRIOR_NIGHTS = 0.25
 
@@ -56,11 +56,18 @@ def overnight_reserve_risk(readings: DataFrame, at: ReportTime, nights: int = 4)
 
 def _with_features(cases: DataFrame, is_training: Column) -> DataFrame:
     """Add `features`: tonight's charge, and what the site's earlier training nights say about it."""
-    earlier = Window.partitionBy("site_name").orderBy(F.unix_date("night_of")).rangeBetween(-_RECORD_NIGHTS, -1)
+    earlier = Window.partitionBy("site_name").orderBy("night_of").rowsBetween(Window.unboundedPreceding, -1)
     tonight = F.col("evening_soc")
+    step = F.round(F.least(F.greatest(tonight, F.lit(0)), F.lit(100)) / _SOC_STEP)
+
+    def running_counts(outcome: Column) -> Column:
+        steps = range(100 // _SOC_STEP + 1)
+        return F.array(*(F.count_if(is_training & outcome & (step == each)).over(earlier) for each in steps))
+
     with_record = cases.withColumns(
         {
-            "record": F.collect_list(F.when(is_training, F.struct("evening_soc", "ran_low"))).over(earlier),
+            "low_nights": running_counts(F.col("ran_low")),
+            "safe_nights": running_counts(~F.col("ran_low")),
             "usual_evening": F.avg(F.when(is_training, tonight)).over(earlier),
             "usual_lowest": F.avg(F.when(is_training, F.col("lowest_soc"))).over(earlier),
         }
@@ -73,16 +80,15 @@ def _with_features(cases: DataFrame, is_training: Column) -> DataFrame:
 
 
 def _log_odds(width: float) -> Column:
-    """Of running low in a case's `record`, with each night weighed by how like this one its evening was."""
+    """Of running low on the site's earlier nights, each weighed by how like this one its evening was."""
 
-    def add_likeness(total: Column, night: Column) -> Column:
-        return total + F.exp(-F.pow((night["evening_soc"] - F.col("evening_soc")) / width, 2))
+    def alike(nights: Column, step: Column) -> Column:
+        return nights * F.exp(-F.pow((step * _SOC_STEP - F.col("evening_soc")) / width, 2))
 
-    def weight(ran_low: bool) -> Column:
-        nights = F.filter("record", lambda night: night["ran_low"] == ran_low)
-        return F.aggregate(nights, F.lit(_PRIOR_NIGHTS), add_likeness)
+    def weight(counts: str) -> Column:
+        return F.aggregate(F.transform(counts, alike), F.lit(_PRIOR_NIGHTS), lambda total, part: total + part)
 
-    return F.log(weight(True) / weight(False))
+    return F.log(weight("low_nights") / weight("safe_nights"))
 
 
 def _fit(training: DataFrame) -> Column:

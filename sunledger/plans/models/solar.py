@@ -13,6 +13,7 @@ from sunledger.operators.latest import one_per_time
 from sunledger.operators.least_squares import fit_per_key
 from sunledger.plans.energy.weather_context import is_daylight_sample, readings_with_weather
 from sunledger.plans.rollups import INVERTER_DAY, SITE_DAY, with_local_day
+from sunledger.session import checkpointed
 from sunledger.sources.schemas import INVERTER
 
 MIN_SAMPLES = 10
@@ -52,8 +53,9 @@ def curtailed_energy_estimate(readings: DataFrame, weather: DataFrame, zone: str
         little history for a model, so that the estimate leaves them out.
     """
     flows = ["battery_soc", "battery_power", "grid_power", "load_power"]
-    samples = readings_with_weather(readings.dropna(subset="pv1_power"), weather, also=flows)
     used = ["pv_w", *flows, "weather_time", "temp_c", "solar_rad"]
+    with_weather = readings_with_weather(readings.dropna(subset="pv1_power"), weather, also=flows)
+    samples = checkpointed(with_weather.select(*INVERTER, "time", *used))
     # The model is linear, so its terms can be integrated first and meet their slopes once per day.
     terms = {"hours": F.lit(1), "wh": F.col("pv_w"), **_features()}
     potential_wh = F.expr(" + ".join(["intercept * full_hours", *(f"{slope} * full_{slope}" for slope in _features())]))

@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from datetime import date, timedelta
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -154,17 +155,19 @@ def test_curtailment_recovers_the_energy_that_was_held_back(spark, tmp_path):
     assert totals == {"Exporter": 0, "Islander": pytest.approx(held_back)}
 
 
-def test_planted_faults_rank_first_with_their_cause_and_a_glitch_does_not(spark, tmp_path):
+@pytest.mark.parametrize("size", [1, 50])
+def test_planted_faults_rank_first_with_their_cause_and_a_glitch_does_not(spark, tmp_path, size):
     random, weather, rows = Random(1), [], []
     for name in map(str, range(8)):
+        scale = size if name == "1" else 1
         for observed, potential in sunny_days(name, 10):
             day = name, (observed["time"] - MIDNIGHT).days
             soc, pv = 40 + 5 * day[1], potential * random.uniform(0.97, 1.03) * (0.4 if day == ("1", 3) else 1)
             values = {
-                "pv1_power": round(pv),
-                "load_power": 800,
+                "pv1_power": round(pv) * scale,
+                "load_power": 800 * scale,
                 "grid_power": 0,
-                "battery_power": 800 - round(pv),
+                "battery_power": (800 - round(pv)) * scale,
                 "battery_soc": soc,
                 "battery_voltage": 50 + (125 - soc if day == ("3", 0) else soc) / 25,
                 "inverter_temp": observed["temp_c"] + random.randrange(10, 14) + (25 if day == ("2", 5) else 0),
@@ -172,6 +175,7 @@ def test_planted_faults_rank_first_with_their_cause_and_a_glitch_does_not(spark,
             weather.append(observed)
             rows.append(reading(observed["time"], name, **values))
     rows[-1] |= {"battery_voltage": 6553.5, "load_power": 65535}
+    rows[-20] |= {"battery_voltage": 480, "pv1_power": 54_321}
     folder = write_tables(tmp_path, solar_readings=rows, weather_readings=weather)
     result = queries.inverter_anomaly_scores(spark, folder)
     ranked = values_of(result, "rank", "site_name", "local_day", "main_cause")
@@ -200,3 +204,13 @@ def test_load_profiles_match_their_sql(spark, fleet, fleet_db):
     hours = F.posexplode("profile").alias("hour", "relative_load")
     profiles = queries.load_profile_clusters(spark, fleet).select("site_name", hours)
     assert_matches_sql(profiles, fleet_db, spec("load_profiles"))
+
+
+def test_nights_of_any_age_count_towards_the_reserve_risk(spark, tmp_path):
+    rows = []
+    for name, night in product(range(12), [*range(6), 200]):
+        dusk = MIDNIGHT + timedelta(days=night, hours=18)
+        rows.append(reading(dusk - timedelta(hours=1), str(name), battery_soc=70))
+        rows.append(reading(dusk + timedelta(hours=9), str(name), battery_soc=10 if name % 2 else 50))
+    risks = rows_of(queries.overnight_reserve_risk(spark, write_tables(tmp_path, solar_readings=rows)))
+    assert len(risks) == 12 and all(abs(row["risk"] - row["ran_low"]) < 0.2 for row in risks)

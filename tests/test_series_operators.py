@@ -80,7 +80,8 @@ def test_spacing(spark, slice_s, gap_s):
 
 
 @pytest.mark.parametrize(("slice_s", "rows_per_task"), [(7, 10**6), (100, 4), (10**6, 50)])
-def test_asof_join(spark, slice_s, rows_per_task):
+def test_asof_join(spark, monkeypatch, slice_s, rows_per_task):
+    monkeypatch.setattr("sunledger.operators.asof._MAX_BROADCAST_SLICES", 2)
     rows, observed = draw_series(4), draw_series(5)
     del observed[""]
     observed["hot"] += [{**point, "value": 1} for point in observed["hot"][::5]]
