@@ -2,21 +2,22 @@
 
 Places become points in space, so poles and the date line are nothing special, and space is cut into
 cubes. A point is at home in one cube and visits the eight that its radius can reach. A crowded cube's
-residents and visitors are dealt into tiles, and each block of one tile of each is its own group. A block
-compares its points in NumPy and returns a row or so per point. Equal coordinates count as one point, so
-a placeholder location that any number of sites share costs no comparisons among them.
+residents are cut into tiles by position, its visitors are dealt into tiles too, and each block of one tile
+of each is its own group. A block settles at once the visitors that are near all of its residents or far
+from all, measures only the rest, and returns a row or so per point. Equal coordinates count as one point,
+so a placeholder location that any number of sites share costs no comparisons among them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from typing import NamedTuple
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.clock import DAY, MICROS
+from sunledger.functions.clock import MICROS, MINUTE
 from sunledger.operators import proximity_blocks as blocks
 from sunledger.operators.components import component_roots
 from sunledger.operators.ranking import with_position
@@ -25,21 +26,13 @@ from sunledger.session import checkpointed, shipped
 EARTH_RADIUS_KM = 6371
 TILE_POINTS = 1_000
 
-_ERA_MICROS = 30 * DAY * MICROS
+_POSITION_BITS = 7
 _NEVER = 2**63 - 1
 _AXES = ("x", "y", "z")
 _PLACE = ["latitude", "longitude"]
 _TIMED_PLACE = [*_PLACE, "begins", "ends"]
 
 
-class _Side(NamedTuple):
-    """Rows with a `cell`, the column that deals them into tiles, and the size that a tile aims for."""
-
-    rows: DataFrame
-    dealt_by: str
-    tile_size: int
-
-
 def linked_places(rows: DataFrame, radius_km: float, tile_points: int = TILE_POINTS) -> DataFrame:
     """Add `links`, the number of other rows within the radius, and `cluster`, equal along chains of links."""
     nodes = _nodes(rows, _PLACE)
@@ -59,14 +52,17 @@ def linked_events(rows: DataFrame, start: str, end: str, radius_km: float, tile_
     points = _as_points(nodes)
 
     # Cells are cut in time as well. Of two overlapping events one begins during the other, so an event
-    # is at home in the era of its beginning and visits every era that it lasts into.
+    # is at home in the era of its beginning and visits every era that it lasts into. An era is as long as
+    # the mean event, so that there are about two visits per event and few others to compare it with.
+    relevant_end = F.least("ends", F.lit(nodes.select(F.max("begins")).first()[0]))
+    era = max(nodes.select(F.avg(relevant_end - F.col("begins"))).first()[0] or 0, MINUTE * MICROS)
+
     def in_eras(placed: DataFrame, until: Column) -> DataFrame:
-        eras = F.sequence(F.floor(F.col("begins") / _ERA_MICROS), F.floor(until / _ERA_MICROS))
+        eras = F.sequence(F.floor(F.col("begins") / era), F.floor(until / era))
         return placed.withColumn("era", F.explode(eras)).withColumn("cell", F.concat_ws("@", "cell", "era")).drop("era")
 
-    last_beginning = nodes.select(F.max("begins")).first()[0]
     residents = in_eras(_residents(points, radius_km), F.col("begins"))
-    visitors = in_eras(_visitors(points, radius_km), F.least("ends", F.lit(last_beginning)))
+    visitors = in_eras(_visitors(points, radius_km), relevant_end)
     found = _find_links(residents, visitors, radius_km, tile_points)
     return timed.join(_with_cluster(nodes, found), _TIMED_PLACE).select(*rows.columns, "cluster")
 
@@ -110,8 +106,7 @@ def _middle_values(nodes: DataFrame, values: DataFrame, radius_km: float, tile_p
 
     def compared(asking: DataFrame, compare: Callable, schema: str) -> DataFrame:
         asking, answering = (side.withColumn("cell", F.concat_ws("#", "cell", "band")) for side in (asking, banded))
-        sides = _Side(asking, "node", tile_points), _Side(answering, "position", tile_points)
-        return _in_blocks(*sides, radius_km, compare, schema)
+        return _in_blocks(asking, answering, radius_km, tile_points, compare, schema)
 
     node = Window.partitionBy("node")
     first_wanted = F.floor(F.greatest(F.col("neighbours") - 1, F.lit(0)) / 2) - F.col("below")
@@ -158,9 +153,8 @@ def _nodes(rows: DataFrame, identity: list[str]) -> DataFrame:
 
 
 def _find_links(residents: DataFrame, visitors: DataFrame, radius_km: float, tile_points: int) -> DataFrame:
-    sides = (_Side(points, "node", tile_points) for points in (residents, visitors))
     schema = "node long, leader long, weight_in_reach long"
-    return checkpointed(_in_blocks(*sides, radius_km, blocks.local_clusters, schema))
+    return checkpointed(_in_blocks(residents, visitors, radius_km, tile_points, blocks.local_clusters, schema))
 
 
 def _with_cluster(nodes: DataFrame, found: DataFrame) -> DataFrame:
@@ -168,26 +162,34 @@ def _with_cluster(nodes: DataFrame, found: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("cluster", F.coalesce("root", "node")).drop("root")
 
 
-def _in_blocks(residents: _Side, visitors: _Side, radius_km: float, compare: Callable, schema: str) -> DataFrame:
+def _z_order(radius_km: float) -> Column:
+    """A point's place on a Z-order curve through its cell, on which points that are close follow each other."""
+    steps = [f"floor({axis} / {2 * radius_km / 2**_POSITION_BITS}D)" for axis in _AXES]
+    bits = product(range(_POSITION_BITS), enumerate(steps))
+    return F.expr(" | ".join(f"shiftleft({step} & {1 << bit}, {2 * bit + axis})" for bit, (axis, step) in bits))
+
+
+def _in_blocks(
+    residents: DataFrame, visitors: DataFrame, radius_km: float, tile_points: int, compare: Callable, schema: str
+) -> DataFrame:
     """Run `compare` on every tile of residents with every tile of visitors of the same cell."""
 
-    def tile_count(side: _Side, name: str) -> DataFrame:
-        return side.rows.groupBy("cell").agg(F.ceil(F.count("*") / side.tile_size).alias(f"{name}s"))
+    def tile_count(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_points).alias(name))
 
-    tiles = tile_count(residents, "home_tile").join(tile_count(visitors, "guest_tile"), "cell")
+    tiles = tile_count(residents, "home_tiles").join(tile_count(visitors, "guest_tiles"), "cell")
+    place = F.row_number().over(Window.partitionBy("cell").orderBy(_z_order(radius_km), *residents.columns)) - 1
+    homes = residents.join(tiles, "cell").withColumn("home_tile", F.floor(place / tile_points))
+    guests = visitors.join(tiles, "cell").withColumn("guest_tile", F.pmod(F.xxhash64(*visitors.columns), "guest_tiles"))
 
-    def dealt(side: _Side, own: str, other: str) -> GroupedData:
+    def dealt(rows: DataFrame, other: str) -> GroupedData:
         block = F.concat_ws("/", "cell", "home_tile", "guest_tile").alias("block")
-        return (
-            side.rows.join(tiles, "cell")
-            .withColumn(own, F.pmod(F.xxhash64(side.dealt_by), f"{own}s"))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .select(block, *(F.col(name).alias(name) for name in side.rows.columns if name != "cell"))
-            .groupBy("block")
-        )
+        own = [F.col(name).alias(name) for name in rows.drop(*tiles.columns, "home_tile", "guest_tile").columns]
+        copied = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        return copied.select(block, *own).groupBy("block")
 
     # The straight line through the globe that spans the radius on its surface.
     chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
     compare = shipped(compare)
-    paired = dealt(residents, "home_tile", "guest_tile").cogroup(dealt(visitors, "guest_tile", "home_tile"))
-    return paired.applyInArrow(lambda homes, guests: compare(homes, guests, chord), schema)
+    paired = dealt(homes, "guest_tile").cogroup(dealt(guests, "home_tile"))
+    return paired.applyInArrow(lambda one, other: compare(one, other, chord), schema)

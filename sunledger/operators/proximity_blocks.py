@@ -3,53 +3,83 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 
+class _Reach(NamedTuple):
+    """Which visitors each resident reaches: `near[resident, column[visitor]]`.
+
+    All visitors beyond every resident share the first column, and all within reach of every resident the second.
+    Only those in between, on the rim, have columns of their own.
+    """
+
+    near: np.ndarray
+    column: np.ndarray
+
+    def totals(self, weights: np.ndarray | None = None) -> np.ndarray:
+        """The number or weight of the visitors that each resident reaches."""
+        return self.near @ np.bincount(self.column, weights, self.near.shape[1]).astype(np.int64)
+
+
 def local_clusters(homes: pa.Table, guests: pa.Table, chord: float) -> pa.Table:
     """Each linked node with the least node it is joined to here, and the weight that each resident reaches."""
-    near = _in_reach(homes, guests, chord)
+    reach = _reach(homes, guests, chord)
     home_nodes, guest_nodes = homes["node"].to_numpy(), guests["node"].to_numpy()
     home_leaders, guest_leaders = home_nodes.copy(), guest_nodes.copy()
-    for rows, columns in _joined_sets(near):
-        home_leaders[rows] = guest_leaders[columns] = min(home_nodes[rows].min(), guest_nodes[columns].min())
+    for rows, columns in _joined_sets(reach.near):
+        joined = columns[reach.column]
+        home_leaders[rows] = guest_leaders[joined] = min(home_nodes[rows].min(), guest_nodes[joined].min())
     led = guest_leaders != guest_nodes
     return pa.table(
         {
             "node": np.concatenate([home_nodes, guest_nodes[led]]),
             "leader": np.concatenate([home_leaders, guest_leaders[led]]),
-            "weight_in_reach": np.pad(near @ guests["weight"].to_numpy(), (0, led.sum())),
+            "weight_in_reach": np.pad(reach.totals(guests["weight"].to_numpy()), (0, led.sum())),
         }
     )
 
 
 def count_in_reach(homes: pa.Table, guests: pa.Table, chord: float) -> pa.Table:
     """How many of the visitors each resident reaches."""
-    return homes.select(["node", "band"]).append_column("in_reach", [_in_reach(homes, guests, chord).sum(axis=1)])
+    return homes.select(["node", "band"]).append_column("in_reach", [_reach(homes, guests, chord).totals()])
 
 
 def value_at_rank(homes: pa.Table, guests: pa.Table, chord: float) -> pa.Table:
     """Of the values that each resident reaches, the one at its `rank`, counted from 0 upward."""
-    guests = guests.sort_by("value")
-    reached_so_far = _in_reach(homes, guests, chord).cumsum(axis=1)
-    found = (reached_so_far > homes["rank"].to_numpy()[:, None]).argmax(axis=1)
+    guests, ranks = guests.sort_by("value"), homes["rank"].to_numpy()[:, None]
+    reach = _reach(homes, guests, chord)
+    common, rim, near = np.flatnonzero(reach.column == 1), np.flatnonzero(reach.column > 1), reach.near[:, 2:]
+    rim_ranks = common.searchsorted(rim) + near.cumsum(axis=1) - 1
+    found = np.append(common, 0)[ranks[:, 0] - (near & (rim_ranks < ranks)).sum(axis=1)]
+    home, on_rim = np.nonzero(near & (rim_ranks == ranks))
+    found[home] = rim[on_rim]
     return homes.select(["node", "neighbours"]).append_column("value", guests["value"].take(found))
 
 
-def _in_reach(homes: pa.Table, guests: pa.Table, chord: float) -> np.ndarray:
-    """Whether each resident and visitor are close enough and, if they have times, overlap in them."""
+def _reach(homes: pa.Table, guests: pa.Table, chord: float) -> _Reach:
+    """A resident reaches a visitor if they are close enough and, if they have times, overlap in them."""
     axes = [(homes[axis].to_numpy(), guests[axis].to_numpy()) for axis in "xyz"]
-    # In a dense town, the box around all points is often small enough to settle every distance at once.
-    if sum(np.ptp(np.concatenate(pair)) ** 2 for pair in axes) <= chord**2:
-        near = np.ones((len(homes), len(guests)), bool)
-    else:
-        near = sum(np.subtract.outer(*pair) ** 2 for pair in axes) <= chord**2
-    if "begins" in homes.column_names:
-        near &= np.less.outer(homes["begins"].to_numpy(), guests["ends"].to_numpy())
-        near &= np.greater.outer(homes["ends"].to_numpy(), guests["begins"].to_numpy())
-    return near
+    of_some = sum((guest - guest.clip(home.min(), home.max())) ** 2 for home, guest in axes) <= chord**2
+    of_all = sum(np.maximum(guest - home.min(), home.max() - guest) ** 2 for home, guest in axes) <= chord**2
+    (home_begins, home_ends), (guest_begins, guest_ends) = _times(homes), _times(guests)
+    of_some &= (home_begins.min() < guest_ends) & (home_ends.max() > guest_begins)
+    of_all &= (home_begins.max() < guest_ends) & (home_ends.min() > guest_begins)
+
+    rim = np.flatnonzero(of_some & ~of_all)
+    near = sum(np.subtract.outer(home, guest[rim]) ** 2 for home, guest in axes) <= chord**2
+    near &= np.less.outer(home_begins, guest_ends[rim]) & np.greater.outer(home_ends, guest_begins[rim])
+    column = of_all.astype(np.int64)
+    column[rim] = 2 + np.arange(len(rim))
+    return _Reach(np.hstack([np.tile([False, of_all.any()], (len(homes), 1)), near]), column)
+
+
+def _times(points: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    if "begins" not in points.column_names:
+        return np.zeros(len(points), np.int8), np.ones(len(points), np.int8)
+    return points["begins"].to_numpy(), points["ends"].to_numpy()
 
 
 def _joined_sets(near: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
