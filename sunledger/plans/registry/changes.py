@@ -88,16 +88,27 @@ def field_edits(starts: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def edit_map() -> Column:
-    """Aggregate one `edit` per `field` to a map. It has at most two entries more than the site has slots."""
-    return F.map_from_entries(F.collect_list(F.struct("field", "edit"))).alias("edits")
+def edit_list() -> Column:
+    """Aggregate one `edit` per `field` to a list. It has at most two entries more than the site has slots."""
+    return F.collect_list(F.struct("field", "edit")).alias("edits")
 
 
-def apply_edits(sites: DataFrame) -> DataFrame:
-    """Write each site's `edits`, an `edit_map` or null, into its columns."""
+def all_fields() -> Column:
+    """The numbers of all of a site's fields, in order."""
+    return F.sequence(F.lit(_PLACE), F.greatest(F.size("inverters") - 1, F.lit(_SWITCH)))
+
+
+def apply_edits(sites: DataFrame, complete: bool = False) -> DataFrame:
+    """Write each site's `edits`, an `edit_list` or null, into its columns. A field's first entry counts.
+
+    Args:
+        complete: The list has an entry for each of `all_fields`, in order, and so need not be searched.
+    """
+    sites = sites.withColumn("edited_fields", F.col("edits.field"))
 
     def edited(field: Column | int, name: str, otherwise: Column) -> Column:
-        edit = F.try_element_at("edits", F.lit(field))
+        index = F.lit(field) - _PLACE if complete else F.array_position("edited_fields", field).cast("int") - 1
+        edit = F.get("edits", index)["edit"]
         return F.when(edit.isNotNull(), edit[name]).otherwise(otherwise)
 
     def with_serial(entry: Column, slot: Column) -> Column:
@@ -108,15 +119,15 @@ def apply_edits(sites: DataFrame) -> DataFrame:
             **{name: edited(_PLACE, name, F.col(name)) for name in ("location", "latitude", "longitude")},
             "enabled": edited(_SWITCH, "enabled", F.col("enabled")),
             "inverters": F.transform("inverters", with_serial),
-            "updated_at": F.greatest("updated_at", F.array_max(F.map_values("edits")["changed_at"])),
+            "updated_at": F.greatest("updated_at", F.array_max("edits.edit.changed_at")),
         }
-    ).drop("edits")
+    ).drop("edits", "edited_fields")
 
 
 def edited_sites(starts: DataFrame, changes: DataFrame) -> DataFrame:
     """`starts` after all the edits in `changes`."""
     last_edits = greatest_row(field_edits(starts, changes), ["site_name", "field"], ["edit"])
-    return apply_edits(starts.join(last_edits.groupBy("site_name").agg(edit_map()), "site_name", "left"))
+    return apply_edits(starts.join(last_edits.groupBy("site_name").agg(edit_list()), "site_name", "left"))
 
 
 def merged_registry(sites: DataFrame, changes: DataFrame) -> DataFrame:

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.operators.asof import asof_join
+from sunledger.operators.latest import greatest_row
 from sunledger.operators.sequence import numbered, runs
-from sunledger.plans.registry.changes import apply_edits, edit_map, field_edits, starting_points
+from sunledger.plans.registry.changes import all_fields, apply_edits, edit_list, field_edits, starting_points
 from sunledger.session import checkpointed
 from sunledger.sources.schemas import SITE
 
 # Stands in for "since before the log" while states are put in order: noon of 1 January in the year 1.
 _BEGINNING_S = -62_135_553_600
+_SLICE_MOMENTS = 32
 
 
 def site_periods(
@@ -30,10 +31,11 @@ def site_periods(
     """
     beginning = F.timestamp_seconds(F.lit(_BEGINNING_S))
     starts = checkpointed(starting_points(sites, changes))
-    edits = checkpointed(field_edits(starts, changes).distinct().withColumn("time", takes_effect("edit.changed_at")))
+    edits = field_edits(starts, changes).withColumn("time", takes_effect("edit.changed_at"))
+    edits = greatest_row(edits, ["site_name", "time", "field"], ["edit"]).groupBy("site_name", "time").agg(edit_list())
     births = starts.select("site_name", F.coalesce(takes_effect("added_by.changed_at"), beginning).alias("time"))
-    moments = births.join(checkpointed(_edits_in_force(edits)), ["site_name", "time"], "full")
-    states = apply_edits(moments.join(starts, "site_name")).select("site_name", "time", *state)
+    states = _states(starts, checkpointed(births.join(edits, ["site_name", "time"], "full")))
+    states = states.select("site_name", "time", *state)
     names = states.columns[2:]
     return runs(states, SITE, names).select(
         "site_name",
@@ -51,18 +53,33 @@ def registry_history(sites: DataFrame, changes: DataFrame) -> DataFrame:
     return numbered(dated, SITE, "version").select("site_name", F.col("version").cast("int"), *periods.columns[1:])
 
 
-def _edits_in_force(edits: DataFrame) -> DataFrame:
-    """For each moment at which a site is edited, the map of the last edit to each of its fields by then."""
-    fields = edits.groupBy("site_name").agg(F.collect_set("field").alias("fields"))
-    questions = (
-        edits.select("site_name", "time")
-        .distinct()
-        .join(fields, "site_name")
-        .select("site_name", "time", F.explode("fields").alias("field"))
-    )
+def _states(starts: DataFrame, moments: DataFrame) -> DataFrame:
+    """Each site as it stands at each of its `moments`, which list the `edits` made just then.
+
+    Moments are cut into slices of a fixed length. A slice opens with the site as all earlier slices left it, and a
+    moment adds only the edits of its own slice. So the work follows the size of the result.
+    """
+    in_slice = ["site_name", "slice"]
+    sliced = numbered(moments, SITE, "number").withColumn("slice", F.expr(f"(number - 1) div {_SLICE_MOMENTS}"))
+    sliced = checkpointed(sliced.drop("number"))
+    so_far = Window.partitionBy(*in_slice).orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    newest_first = sliced.withColumn("edits", F.reverse(F.flatten(F.collect_list("edits").over(so_far))))
+    slices = starts.join(sliced.select(*in_slice).distinct(), "site_name")
+    openings = apply_edits(slices.join(_carried_in(slices, sliced), in_slice, "left"), complete=True)
+    return apply_edits(newest_first.join(openings, in_slice))
+
+
+def _carried_in(slices: DataFrame, moments: DataFrame) -> DataFrame:
+    """For each slice but a site's first, the complete list of the last edits before it."""
+    cell = ["site_name", "slice", "field"]
+    handed_on = moments.select("site_name", (F.col("slice") + 1).alias("slice"), F.inline("edits"))
+    over_slices = Window.partitionBy("site_name", "field").orderBy("slice")
     return (
-        asof_join(questions, edits, ["site_name", "field"], ["edit"], "last")
-        .select("site_name", "time", "field", "last.edit")
-        .groupBy("site_name", "time")
-        .agg(edit_map())
+        slices.where("slice > 0")
+        .select("site_name", "slice", F.explode(all_fields()).alias("field"))
+        .join(greatest_row(handed_on, cell, ["edit"]), cell, "left")
+        .withColumn("edit", F.last("edit", ignorenulls=True).over(over_slices))
+        .groupBy("site_name", "slice")
+        .agg(edit_list())
+        .withColumn("edits", F.sort_array("edits"))
     )

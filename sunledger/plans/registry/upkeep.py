@@ -31,7 +31,10 @@ def merge_changes(store: Store, changes: DataFrame) -> None:
     now find the site. So the ids of each merge are recorded first, under a number that only counts once
     the registry has been published with it.
     """
-    before = store.sites.version()
+    if not store.sites.exists():
+        raise FileNotFoundError(f"There is no registry at {store.sites.path}")
+    # A registry from before weather support has no columns for the coordinates that changes may bring.
+    before = store.sites.ensure(schemas.SITES).version()
     done = before.batches.get(_MERGE, 0)
     ledger = Table(store.spark, f"{store.root}/merged_changes", partition_by="merge_number")
     if done:
@@ -45,11 +48,14 @@ def merge_changes(store: Store, changes: DataFrame) -> None:
 
 
 def migrate_to_weather(store: Store, changes: DataFrame) -> None:
-    """Upgrade a store from before weather support, placing its sites by the `locate` changes."""
+    """Upgrade a store from before weather support, placing its sites by the `locate` changes.
+
+    A change for a site that is not registered yet takes no effect here, and so is left for a later merge.
+    """
     if not store.sites.exists():
         raise FileNotFoundError(f"There is no registry to migrate at {store.sites.path}")
     store.sites.ensure(schemas.SITES)
-    merge_changes(store, relocations(changes))
+    merge_changes(store, relocations(changes).join(store.sites.read(), "site_name", "left_semi"))
     store.weather.ensure(schemas.WEATHER)
     schemas.require_columns(store.sites.read().schema, schemas.SITES, store.sites.path)
     schemas.require_columns(store.weather.read().schema, schemas.WEATHER, store.weather.path)

@@ -12,6 +12,7 @@ from sunledger.session import cached
 from sunledger.sources.schemas import INVERTER
 from sunledger.sources.table import Table
 
+_POLL = [*INVERTER_DAY, "time"]
 _VALUES = ["pv_kwh", "grid_kwh", "max_load_w"]
 
 
@@ -19,8 +20,8 @@ class DailyRollup:
     """Polls, time span, energy and peak load of every inverter and local day.
 
     Loads may overlap, and a count of distinct polls cannot be merged from counts. So a narrow table of
-    the polls seen is kept beside the rollup, and the inverter days that a load touches are worked out
-    again from it. Seeing a poll twice changes nothing, which makes it safe to repeat or resume a load.
+    the polls seen is kept beside the rollup, and the inverter days for which a load has news are worked
+    out again from it. A repeated load has no news and writes nothing, and a stopped one can be resumed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, zone: str) -> None:
@@ -37,21 +38,37 @@ class DailyRollup:
             measures.import_counter().alias("grid_kwh"),
             F.col("load_power").alias("max_load_w"),
         )
-        self._polls.append(polls)
-        with cached(polls.select(*INVERTER_DAY).distinct()) as touched:
-            days = self._polls.partitions_of(touched)
-            with cached(_roll_up(self._polls.read(days).join(touched, INVERTER_DAY, "left_semi"))) as current:
-                self.table.upsert(current, INVERTER_DAY, days)
+        with cached(_per_poll(polls)) as offered:
+            seen = self._polls.ensure(offered.schema).read(self._polls.partitions_of(offered))
+            with cached(_news(offered, seen)) as news:
+                if not (days := self._polls.partitions_of(news)):
+                    self.table.ensure(_roll_up(news).schema)
+                    return
+                touched = self._polls.read(days).join(news.select(*INVERTER_DAY).distinct(), INVERTER_DAY, "left_semi")
+                with cached(_roll_up(touched.unionByName(news))) as current:
+                    self.table.upsert(current, INVERTER_DAY, days)
+                # Polls count as seen only once the rollup has them, so a stopped load finds its news again.
+                self._polls.append(news)
 
     def read(self) -> DataFrame:
         """The rollup as stored."""
         return self.table.read()
 
 
+def _per_poll(polls: DataFrame) -> DataFrame:
+    return polls.groupBy(*_POLL).agg(*(F.max(name).alias(name) for name in _VALUES))
+
+
+def _news(offered: DataFrame, seen: DataFrame) -> DataFrame:
+    """The offered polls that were not seen before, or that raise one of their values."""
+    known = _per_poll(seen).select(*_POLL, F.struct(*_VALUES).alias("known"))
+    raises = " OR ".join(f"NOT greatest({name}, known.{name}) <=> known.{name}" for name in _VALUES)
+    return offered.join(known, _POLL, "left").where(f"known IS NULL OR {raises}").drop("known")
+
+
 def _roll_up(polls: DataFrame) -> DataFrame:
     return (
-        polls.groupBy(*INVERTER_DAY, "time")
-        .agg(*(F.max(name).alias(name) for name in _VALUES))
+        _per_poll(polls)
         .groupBy(*INVERTER_DAY)
         .agg(
             F.count("*").alias("polls"),

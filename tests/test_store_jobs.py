@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from decimal import Decimal
+from random import Random
 from unittest import mock
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from sunledger.functions.clock import DEFAULT_ZONE
 from sunledger.operators.periods import STORED_DAY
 from sunledger.plans.registry import upkeep
+from sunledger.plans.registry.history import registry_history
 from sunledger.plans.upkeep.adoption import adopt
 from sunledger.plans.upkeep.backfill import VerificationFailed, backfill
 from sunledger.plans.upkeep.daily_rollup import DailyRollup
@@ -136,9 +138,33 @@ def test_the_rollup_rewrites_only_touched_days_and_survives_repeats(spark, tmp_p
     with failing_publish("inverter_days"):
         load(late, noon)
     load(late, noon)
+    files = sorted(tmp_path.rglob("*"))
+    load(late, noon)
+    assert sorted(tmp_path.rglob("*")) == files
     assert rollup.table.version().folders_of([date(2025, 3, 1)]) == untouched
     assert values_of(rollup.read(), "local_day", "inverter_name", "polls", "pv_kwh") == [
         (date(2025, 3, 1), "A", 1, None),
         (date(2025, 3, 2), "A", 2, 5),
         (date(2025, 3, 2), "B", 1, None),
     ]
+
+
+@pytest.mark.parametrize("step", [1, -1], ids=["merge first", "migration first"])
+def test_merge_and_migration_place_all_sites_in_either_order(spark, store, step):
+    store.sites.append(frame(spark, [site()], schemas.SITES).drop("latitude", "longitude"))
+    log = change_log(spark, ("locate", "Home", {"latitude": 1}), ("add", "Barn", ADD), ("locate", "Barn", {"latitude": 2}))
+    for job in [upkeep.merge_changes, upkeep.migrate_to_weather][::step]:
+        job(store, log)
+    assert values_of(store.sites.read(), "site_name", "latitude") == [("Barn", 2), ("Home", 1)]
+
+
+def test_a_long_history_carries_its_edits_from_slice_to_slice(spark):
+    random, serials, edits = Random(0), ["first"] * 40, []
+    expected = [(1, list(serials))]
+    for number in range(150):
+        slot = random.randrange(40)
+        serials[slot] = f"S{number}"
+        edits.append(("serial", "Home", {"inverter_index": slot, "inverter_sn": serials[slot]}))
+        expected.append((number + 2, list(serials)))
+    sites = frame(spark, [site(inverters=[{"inverter_sn": "first"}] * 40)], schemas.SITES)
+    assert values_of(registry_history(sites, change_log(spark, *edits)), "version", "serials") == expected
