@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -10,22 +11,37 @@ from pyspark.sql.types import DateType, DecimalType, StructField, TimestampType
 
 from sunledger.functions import loose_json
 from sunledger.functions.labels import utc_text
-from sunledger.sources.table import Table
+from sunledger.sources.files import Folder
+
+# The file by which an export is known. Readers of JSON folders skip names that start with an underscore.
+_MARK = "_EXPORT"
 
 
 def export_json(reports: Mapping[str, DataFrame], target: str) -> dict[str, str]:
-    """Publish each report under `<target>/<name>` as JSON lines; return the folder with each one's files.
+    """Publish each report as JSON lines in the folder `<target>/<name>`, and return those folders.
 
     Every column is a member of every object, nulls included. Decimals and timestamps are written as
-    strings, since a JSON reader would take a number for a float. A new export takes the place of the
-    earlier one only once it is complete.
+    strings, since a JSON reader would take a number for a float.
+
+    The new exports take their places only when all are complete. Nothing is deleted: an earlier export is
+    kept under `<target>/_earlier`, and a folder that is not an export is refused.
     """
-    folders = {}
+    if not reports:
+        return {}
+    folder, run = Folder(next(iter(reports.values())).sparkSession, target), uuid.uuid4().hex
+    for name in reports:
+        if folder.exists(name) and not folder.exists(f"{name}/{_MARK}"):
+            raise FileExistsError(f"{folder.path}/{name} is not an earlier export")
     for name, report in reports.items():
-        table = Table(report.sparkSession, f"{target}/{name}", file_format="json")
-        table.replace(report.select(*(_json_safe(column).alias(column.name) for column in report.schema)))
-        (folders[name],) = table.live_folders()
-    return folders
+        safe = report.select(*(_json_safe(column).alias(column.name) for column in report.schema))
+        safe.write.json(f"{folder.path}/_pending/{name}-{run}", ignoreNullFields=False)
+        folder.write_text(f"_pending/{name}-{run}/{_MARK}", run)
+    folder.make("_earlier")
+    for name in reports:
+        is_free = not folder.exists(name) or folder.rename(name, f"_earlier/{name}-{run}")
+        if not (is_free and folder.rename(f"_pending/{name}-{run}", name)):
+            raise OSError(f"Could not publish {folder.path}/{name}")
+    return {name: f"{folder.path}/{name}" for name in reports}
 
 
 def exported_members(lines: DataFrame, report: str) -> DataFrame:

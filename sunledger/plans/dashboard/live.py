@@ -44,10 +44,7 @@ def live_flow(readings: DataFrame, sites: DataFrame, at: ReportTime) -> DataFram
     """
     newest = newest_row(at.trailing(readings, timedelta(seconds=LOOKBACK_S)), INVERTER, FLOW_COLUMNS)
     flows = newest.groupBy("site_name").agg(
-        F.sum(measures.pv_power()).alias("solar_w"),
-        F.sum("battery_power").alias("batt_w"),
-        F.sum("grid_power").alias("grid_w"),
-        F.sum("load_power").alias("load_w"),
+        *(F.sum(power).alias(name) for name, power in flow_powers().items()),
         exact_mean("battery_soc").alias("soc"),
         exact_mean("battery_temp").alias("batt_temp"),
         exact_mean("battery_voltage").alias("batt_v"),
@@ -59,7 +56,7 @@ def live_flow(readings: DataFrame, sites: DataFrame, at: ReportTime) -> DataFram
     places = {"soc": 1, "batt_temp": 1, "batt_v": 2, "grid_v": 1, "grid_hz": 2}
     return for_enabled_sites(sites, flows).select(
         "site_name",
-        *(shown_watts(name).alias(name) for name in ("solar_w", "batt_w", "grid_w", "load_w")),
+        *(shown_watts(name).alias(name) for name in flow_powers()),
         *(shown_level(name, scale).alias(name) for name, scale in places.items()),
         "last_poll",
         age_s.alias("age_s"),
@@ -71,14 +68,10 @@ def live_flow(readings: DataFrame, sites: DataFrame, at: ReportTime) -> DataFram
 def today_energy(readings: DataFrame, sites: DataFrame, at: ReportTime, tariff: FlatTariff) -> DataFrame:
     """Load, import and solar energy so far today, with self-sufficiency and savings, per enabled site."""
     usage = site_day_usage(at.day_so_far(readings, measures.SETTLED_HOUR), at.zone)
-    load, grid = F.coalesce("load_kwh", F.lit(_PLACEHOLDER_LOAD_KWH)), or_zero("grid_kwh")
     return for_enabled_sites(sites, usage).select(
         "site_name",
-        shown_kwh(load).alias("load_kwh"),
-        shown_kwh(grid).alias("grid_kwh"),
-        shown_kwh(or_zero("pv_kwh")).alias("pv_kwh"),
-        measures.self_sufficiency(load, grid).alias("self_suff"),
-        F.bround(saving(tariff, load, grid), 2).cast("decimal(15,2)").alias("savings"),
+        *shown_usage(),
+        F.bround(saving(tariff, *_load_and_grid()), 2).cast("decimal(15,2)").alias("savings"),
         F.col("local_day").isNotNull().alias("has_data"),
     )
 
@@ -95,6 +88,23 @@ def today_peaks(readings: DataFrame, sites: DataFrame, at: ReportTime) -> DataFr
     return for_enabled_sites(sites, peaks).fillna(0.0)
 
 
+def flow_powers() -> dict[str, Column]:
+    """The four powers of a reading, which add up over a site's inverters."""
+    stored = {"batt_w": "battery_power", "grid_w": "grid_power", "load_w": "load_power"}
+    return {"solar_w": measures.pv_power(), **{name: F.col(column) for name, column in stored.items()}}
+
+
+def shown_usage() -> list[Column]:
+    """A site's `site_day_usage`, or its lack, as it is shown, with the self-sufficiency that follows."""
+    load, grid = _load_and_grid()
+    return [
+        shown_kwh(load).alias("load_kwh"),
+        shown_kwh(grid).alias("grid_kwh"),
+        shown_kwh(or_zero("pv_kwh")).alias("pv_kwh"),
+        measures.self_sufficiency(load, grid).alias("self_suff"),
+    ]
+
+
 def shown_watts(total: Column | str) -> Column:
     """A decimal sum of powers in whole watts; 0 for null."""
     return F.round(or_zero(total)).cast("long")
@@ -103,3 +113,7 @@ def shown_watts(total: Column | str) -> Column:
 def shown_level(level: Column | str, places: int) -> Column:
     """A decimal mean rounded half away from zero; 0 for null."""
     return or_zero(level).cast(f"decimal(9,{places})")
+
+
+def _load_and_grid() -> tuple[Column, Column]:
+    return F.coalesce("load_kwh", F.lit(_PLACEHOLDER_LOAD_KWH)), or_zero("grid_kwh")

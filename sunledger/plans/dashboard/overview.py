@@ -2,22 +2,43 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions import grading, labels
-from sunledger.functions.tariffs import BlockTariff, FlatTariff, saving
+from sunledger.functions import grading, labels, measures
+from sunledger.functions.clock import MINUTE, period_start, whole_seconds_between
+from sunledger.functions.rounding import exact_mean, mean, or_zero
+from sunledger.functions.tariffs import BlockTariff, FlatTariff, money, saving
+from sunledger.operators.latest import newest_value, sorted_aggregate
+from sunledger.operators.periods import ReportTime, during
+from sunledger.plans import rollups
+from sunledger.plans.dashboard import live
+from sunledger.plans.registry.roster import for_enabled_sites
+from sunledger.sources.schemas import INVERTER
 
+_MONTH_TOTALS = ("month_pv_kwh", "month_grid_kwh")
 
-def site_overview(
-    flow: DataFrame, today: DataFrame, month: DataFrame, peaks: DataFrame, weather: DataFrame
-) -> DataFrame:
-    """The headline figures of each site in `flow`, with bands for charge, self-sufficiency and cloud."""
+
+def site_overview(readings: DataFrame, sites: DataFrame, weather: DataFrame, at: ReportTime) -> DataFrame:
+    """The headline figures of each enabled site, with bands for charge, self-sufficiency and cloud.
+
+    They are those of the separate reports, but taken in two passes: today's powers, and the month's counters.
+    """
+    figures = _power_figures(readings, at).join(_energy_figures(readings, at), "site_name", "full")
     return (
-        flow.select("site_name", "solar_w", "batt_w", "grid_w", "load_w", "soc", "stale", "has_data")
-        .join(today.select("site_name", "load_kwh", "grid_kwh", "pv_kwh", "self_suff"), "site_name", "left")
-        .join(month.select("site_name", "month_pv_kwh", "month_grid_kwh"), "site_name", "left")
-        .join(peaks.select("site_name", "peak_load"), "site_name", "left")
+        for_enabled_sites(sites, figures)
+        .select(
+            "site_name",
+            *(live.shown_watts(name).alias(name) for name in live.flow_powers()),
+            live.shown_level("soc", 1).alias("soc"),
+            grading.is_stale(whole_seconds_between("last_poll", F.lit(at.now))).alias("stale"),
+            F.col("last_poll").isNotNull().alias("has_data"),
+            *live.shown_usage(),
+            *(rollups.shown_kwh(or_zero(name)).alias(name) for name in _MONTH_TOTALS),
+            or_zero("peak_load").alias("peak_load"),
+        )
         .join(weather.select("site_name", "temp_c", "cloud_cover", "description"), "site_name", "left")
         .withColumns(
             {
@@ -49,3 +70,70 @@ def report_labels(
             labels.clock_label(F.col("sunset"), zone).alias("sunset"),
         )
     )
+
+
+def headline_figures(
+    flow: DataFrame,
+    today: DataFrame,
+    month: DataFrame,
+    weather: DataFrame,
+    status: DataFrame,
+    tariff: FlatTariff | BlockTariff,
+) -> DataFrame:
+    """What the dashboard shows for each site in `flow` at its time `as_of`, with savings under one tariff."""
+    used = ["load_kwh", "grid_kwh"]
+    priced = today.select("site_name", *used, money(saving(tariff, *map(F.col, used))).alias("savings"))
+    return (
+        flow.select("site_name", "as_of", *live.flow_powers(), "soc", "age_s", "has_data")
+        .join(priced, "site_name", "left")
+        .join(month.select("site_name", *_MONTH_TOTALS), "site_name", "left")
+        .join(weather.select("site_name", "last_updated", "temp_c"), "site_name", "left")
+        .join(status.select("site_name", "severity", "hours_left", "minutes_left"), "site_name", "left")
+    )
+
+
+def _power_figures(readings: DataFrame, at: ReportTime) -> DataFrame:
+    """Each site's live flow and today's peak load. A live reading also counts under a minute of null."""
+    live_from = at.just_after(timedelta(seconds=grading.LOOKBACK_S))
+    peaks_from = at.local(at.today, measures.SETTLED_HOUR)
+    time, minute = F.col("time"), period_start(MINUTE)
+    minutes = F.when(time >= live_from, F.array(minute, F.lit(None))).otherwise(F.array(minute))
+    is_live = F.col("minute").isNull()
+    inverters = sorted_aggregate(
+        during(readings, min(live_from, peaks_from), at.now).withColumn("minute", F.explode(minutes)),
+        [*INVERTER, "minute"],
+        F.max(F.when(is_live, F.struct("time", *live.FLOW_COLUMNS))).alias("newest"),
+        mean(F.when(~is_live & (time >= peaks_from), F.col("load_power"))).alias("mean_load"),
+    )
+    figures = {
+        **{name: F.sum(power) for name, power in live.flow_powers().items()},
+        "soc": exact_mean("battery_soc"),
+        "last_poll": F.max("time"),
+        "peak_load": F.sum("mean_load"),
+    }
+    return (
+        inverters.select("site_name", "minute", "mean_load", "newest.*")
+        .groupBy("site_name", "minute")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .groupBy("site_name")
+        .agg(*(F.max(name).alias(name) for name in figures))
+    )
+
+
+def _energy_figures(readings: DataFrame, at: ReportTime) -> DataFrame:
+    """Each site's usage today and its totals for the month, from one aggregate per inverter and day."""
+    tells_usage = (F.col("local_day") == at.today) & rollups.tells_usage(at.zone)
+    inverter_days = sorted_aggregate(
+        rollups.with_local_day(at.month_so_far(readings), at.zone),
+        rollups.INVERTER_DAY,
+        F.max(F.when(tells_usage, F.struct("time", *rollups.USAGE_COUNTERS))).alias("usage"),
+        newest_value(measures.pv_counter()).alias("day_pv"),
+        F.max(measures.import_counter()).alias("day_grid"),
+    )
+    return (
+        inverter_days.select(*rollups.SITE_DAY, "day_pv", "day_grid", "usage.*")
+        .groupBy(*rollups.SITE_DAY)
+        .agg(*rollups.usage_figures(), F.sum("day_pv").alias("month_pv_kwh"), F.max("day_grid").alias("month_grid_kwh"))
+        .groupBy("site_name")
+        .agg(*(F.sum(name).alias(name) for name in ("load_kwh", "grid_kwh", "pv_kwh", *_MONTH_TOTALS)))
+    )

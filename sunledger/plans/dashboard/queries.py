@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,44 +19,44 @@ from sunledger.sources.fleet import Fleet
 def live_flow(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every enabled site's current power flow, battery and grid condition, and data age."""
     fleet = Fleet(spark, folder, settings)
-    return live.live_flow(fleet.readings, fleet.sites, fleet.report_time)
+    return live.live_flow(fleet.todays_readings, fleet.sites, fleet.report_time)
 
 
 def live_status(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Current advice, flow pattern and sunrise countdown for every enabled site with live data."""
     fleet = Fleet(spark, folder, settings)
-    flow = live.live_flow(fleet.readings, fleet.sites, fleet.report_time)
+    flow = live.live_flow(fleet.todays_readings, fleet.sites, fleet.report_time)
     return advice.live_status(flow, weather.newest_observations(fleet.weather), fleet.report_time)
 
 
 def today_energy(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every enabled site's energy so far today, with self-sufficiency and savings."""
     fleet = Fleet(spark, folder, settings)
-    return live.today_energy(fleet.readings, fleet.sites, fleet.report_time, settings.tariffs.flat)
+    return live.today_energy(fleet.todays_readings, fleet.sites, fleet.report_time, settings.tariffs.flat)
 
 
 def today_peaks(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every enabled site's highest solar power, load and grid draw so far today."""
     fleet = Fleet(spark, folder, settings)
-    return live.today_peaks(fleet.readings, fleet.sites, fleet.report_time)
+    return live.today_peaks(fleet.todays_readings, fleet.sites, fleet.report_time)
 
 
 def monthly_report(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every enabled site's yield and import this month, priced under both tariffs."""
     fleet = Fleet(spark, folder, settings)
-    return energy.monthly_report(fleet.readings, fleet.sites, fleet.report_time, settings.tariffs)
+    return energy.monthly_report(fleet.months_readings, fleet.sites, fleet.report_time, settings.tariffs)
 
 
 def daily_energy(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each site's daily yield, load, import and battery throughput over the last 14 days."""
     fleet = Fleet(spark, folder, settings)
-    return energy.daily_energy(fleet.readings, fleet.report_time)
+    return _daily_energy(fleet)
 
 
 def recent_days(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each site's last seven reported days, with today marked as unfinished."""
     fleet = Fleet(spark, folder, settings)
-    return energy.recent_days(energy.daily_energy(fleet.readings, fleet.report_time), fleet.report_time)
+    return energy.recent_days(_daily_energy(fleet), fleet.report_time)
 
 
 def latest_weather(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -71,63 +73,57 @@ def sunrise_countdown(spark: SparkSession, folder: str, settings: Settings = DEF
 def site_overview(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fleet's front page: flow, today, month, peak and weather of every enabled site."""
     fleet = Fleet(spark, folder, settings)
-    readings, sites, at = fleet.readings, fleet.sites, fleet.report_time
-    return overview.site_overview(
-        flow=live.live_flow(readings, sites, at),
-        today=live.today_energy(readings, sites, at, settings.tariffs.flat),
-        month=energy.monthly_report(readings, sites, at, settings.tariffs),
-        peaks=live.today_peaks(readings, sites, at),
-        weather=weather.latest_weather(fleet.weather, fleet.table("weather_codes")),
-    )
+    observed = weather.latest_weather(fleet.weather, fleet.table("weather_codes"))
+    return overview.site_overview(fleet.months_readings, fleet.sites, observed, fleet.report_time)
 
 
 def report_labels(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every enabled site's live figures as text for wall screens and notifications."""
     fleet = Fleet(spark, folder, settings)
-    readings, sites, at = fleet.readings, fleet.sites, fleet.report_time
+    readings, sites, at = fleet.todays_readings, fleet.sites, fleet.report_time
     return overview.report_labels(
         flow=live.live_flow(readings, sites, at),
         today=live.today_energy(readings, sites, at, settings.tariffs.flat),
         weather=weather.newest_observations(fleet.weather),
         zone=settings.zone,
-        tariff=settings.tariffs.flat,
+        tariff=settings.chosen_tariff,
     )
 
 
 def pv_chart(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Today's solar power by minute, per inverter and combined."""
     fleet = Fleet(spark, folder, settings)
-    return charts.pv_chart(fleet.readings, fleet.report_time)
+    return charts.pv_chart(fleet.todays_readings, fleet.report_time)
 
 
 def load_chart(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Today's consumption by minute, per inverter and combined."""
     fleet = Fleet(spark, folder, settings)
-    return charts.load_chart(fleet.readings, fleet.report_time)
+    return charts.load_chart(fleet.todays_readings, fleet.report_time)
 
 
 def battery_chart(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Today's battery power and state of charge by site and minute."""
     fleet = Fleet(spark, folder, settings)
-    return charts.battery_chart(fleet.readings, fleet.report_time)
+    return charts.battery_chart(fleet.todays_readings, fleet.report_time)
 
 
 def grid_chart(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Today's grid power and mains voltage by site and minute."""
     fleet = Fleet(spark, folder, settings)
-    return charts.grid_chart(fleet.readings, fleet.report_time)
+    return charts.grid_chart(fleet.todays_readings, fleet.report_time)
 
 
 def temperature_chart(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Today's inverter, DC and battery temperatures by inverter and minute."""
     fleet = Fleet(spark, folder, settings)
-    return charts.temperature_chart(fleet.readings, fleet.report_time)
+    return charts.temperature_chart(fleet.todays_readings, fleet.report_time)
 
 
 def operating_envelope(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Shared axes for each site's charts of today."""
     fleet = Fleet(spark, folder, settings)
-    return charts.operating_envelope(fleet.readings, fleet.report_time)
+    return charts.operating_envelope(fleet.todays_readings, fleet.report_time)
 
 
 def inverter_day_series(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -201,7 +197,13 @@ EXPORTABLE = {
 def publish_reports(
     spark: SparkSession, folder: str, names: Sequence[str], target: str, settings: Settings = DEFAULTS
 ) -> dict[str, str]:
-    """Export the named reports under `target`. An unknown name is refused before anything is written."""
+    """Export the named reports under `target`, all for one moment. An unknown name is refused before any write."""
     if unknown := sorted(set(names) - set(EXPORTABLE)):
         raise ValueError(f"Unknown reports {unknown}; choose from {sorted(EXPORTABLE)}")
+    settings = replace(settings, now=Fleet(spark, folder, settings).report_time.now)
     return export.export_json({name: EXPORTABLE[name](spark, folder, settings) for name in names}, target)
+
+
+def _daily_energy(fleet: Fleet, days: int = 14) -> DataFrame:
+    at = fleet.report_time
+    return energy.daily_energy(fleet.readings_since(at.just_after(timedelta(days=days))), at, days)

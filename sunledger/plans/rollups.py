@@ -21,6 +21,7 @@ from sunledger.sources.schemas import INVERTER
 
 SITE_DAY = ["site_name", "local_day"]
 INVERTER_DAY = [*INVERTER, "local_day"]
+USAGE_COUNTERS = ["daily_load_energy", "daily_grid_import", "daily_pv_energy"]
 
 # What a subtotal row shows in a column that it is totalled over.
 ALL = "ALL"
@@ -109,18 +110,23 @@ def site_day_usage(readings: DataFrame, zone: str) -> DataFrame:
     restarted. The load is that of an inverter that imports if there is one, so that load and import
     are measured at the same place.
     """
-    settled = readings.where(measures.has_load_counter() & (local_hour(zone) >= measures.SETTLED_HOUR))
-    counters = ["daily_load_energy", "daily_grid_import", "daily_pv_energy"]
+    newest = newest_row(with_local_day(readings.where(tells_usage(zone)), zone), INVERTER_DAY, USAGE_COUNTERS)
+    return newest.groupBy(*SITE_DAY).agg(*usage_figures())
+
+
+def tells_usage(zone: str) -> Column:
+    """Whether a reading has a plausible load counter, at an hour by which counters have restarted."""
+    return measures.has_load_counter() & (local_hour(zone) >= measures.SETTLED_HOUR)
+
+
+def usage_figures() -> list[Column]:
+    """The aggregates of `site_day_usage` over the `USAGE_COUNTERS` of a site's inverters."""
     load_at_meter = F.when(F.col("daily_grid_import") > 0, F.col("daily_load_energy"))
-    return (
-        newest_row(with_local_day(settled, zone), INVERTER_DAY, counters)
-        .groupBy(*SITE_DAY)
-        .agg(
-            F.coalesce(F.max(load_at_meter), F.max("daily_load_energy")).alias("load_kwh"),
-            or_zero(F.max("daily_grid_import")).alias("grid_kwh"),
-            or_zero(F.sum("daily_pv_energy")).alias("pv_kwh"),
-        )
-    )
+    return [
+        F.coalesce(F.max(load_at_meter), F.max("daily_load_energy")).alias("load_kwh"),
+        or_zero(F.max("daily_grid_import")).alias("grid_kwh"),
+        or_zero(F.sum("daily_pv_energy")).alias("pv_kwh"),
+    ]
 
 
 def shown_kwh(kwh: Column | str) -> Column:

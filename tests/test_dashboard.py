@@ -3,12 +3,13 @@
 import json
 from datetime import datetime
 from decimal import Decimal
-from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from sunledger.plans.dashboard import queries
 from sunledger.settings import Settings
+from sunledger.sources.fleet import Fleet
 from tests.support import reading, site, utc, values_of, write_tables
 
 NOON = Settings(as_of=utc("2024-01-15 10:00"))
@@ -95,13 +96,39 @@ def test_a_report_time_needs_a_zone():
 
 def test_a_new_export_takes_the_place_of_the_old_one(spark, morning, tmp_path):
     def exported(settings):
-        folders = queries.publish_reports(spark, morning, ["latest_weather"], str(tmp_path), settings)
-        files = Path(folders["latest_weather"]).glob("*.json")
+        queries.publish_reports(spark, morning, ["latest_weather"], str(tmp_path), settings)
+        files = (tmp_path / "latest_weather").rglob("*.json")
         return [json.loads(line) for file in files for line in file.read_text(encoding="utf-8").splitlines()]
 
     assert [row["description"] for row in exported(NOON)] == ["Code 56"]
     (row,) = exported(Settings())
-    assert (row["emoji"], row["last_updated"], row["temp_c"]) == ("⛅", "2024-01-15 11:00:00+00:00", None)
+    assert (row["emoji"], row["last_updated"], row["temp_c"]) == ("🌥️", "2024-01-15 11:00:00+00:00", None)
+
+
+def test_an_export_does_not_displace_a_folder_of_something_else(spark, morning, tmp_path):
+    (tmp_path / "live_flow").mkdir()
+    with pytest.raises(FileExistsError, match="not an earlier export"):
+        queries.publish_reports(spark, morning, ["site_list", "live_flow"], str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["live_flow"]
+
+
+def test_exported_reports_share_one_report_time(spark, morning, tmp_path):
+    with mock.patch.object(Fleet, "_newest_time", return_value=NOON.as_of) as found:
+        queries.publish_reports(spark, morning, ["live_flow", "daily_energy"], str(tmp_path))
+    assert found.call_count == 1
+
+
+def test_the_savings_on_display_follow_the_chosen_tariff(spark, morning):
+    labels = [queries.report_labels(spark, morning, Settings(NOON.as_of, tariff=name)) for name in ("flat", "block")]
+    assert [values_of(each.where("site_name = 'Home'"), "savings") for each in labels] == [["R22.50"], ["R17.13"]]
+
+
+def test_just_after_a_month_begins_the_overview_still_has_the_live_readings(spark, tmp_path):
+    before = {"load_power": 300, "daily_pv_energy": 20, "daily_load_energy": 9}
+    rows = [reading("2024-01-31 21:58", inverter=name, **before) for name in "AB"]
+    rows.append(reading("2024-01-31 22:03", load_power=50))
+    overview = queries.site_overview(spark, write_tables(tmp_path, sites=[site()], solar_readings=rows, weather_readings=[]))
+    assert values_of(overview, "load_w", "month_pv_kwh", "load_kwh", "peak_load") == [(350, 0, 1, 0)]
 
 
 def test_an_unknown_report_is_refused_before_anything_is_written(spark, morning, tmp_path):
