@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import DAY, period_start
@@ -41,8 +41,9 @@ def half_cycles(points: DataFrame, keys: Sequence[str], level: Column, slice_s:
     )"""
     residue = F.when(F.col("depth").isNull(), F.struct("slice", "residue"))
     return (
-        points.groupBy(*keys, period_start(slice_s).alias("slice"))
-        .agg(F.sort_array(F.collect_list(F.struct("time", level.cast("long").alias("level")))).alias("points"))
+        _turning_points(points, keys, level, slice_s)
+        .groupBy(*keys, "slice")
+        .agg(F.sort_array(F.collect_list(F.struct("time", "level"))).alias("points"))
         .withColumn("found", count("points.level"))
         .select(*keys, "slice", F.inline(F.expr(slice_rows)))
         .groupBy(*keys, "depth")
@@ -55,6 +56,14 @@ def half_cycles(points: DataFrame, keys: Sequence[str], level: Column, slice_s:
     )
 
 
+def _turning_points(points: DataFrame, keys: Sequence[str], level: Column, slice_s: int) -> DataFrame:
+    """Each slice without the points that repeat the level before, or lie on the way from it to the next."""
+    in_order, here = Window.partitionBy(*keys, "slice").orderBy("time"), F.col("level")
+    came, goes = F.signum(here - F.lag(here).over(in_order)), F.signum(F.lead(here).over(in_order) - here)
+    sliced = points.select(*keys, "time", period_start(slice_s).alias("slice"), level.cast("long").alias("level"))
+    return sliced.withColumn("passes", (came == 0) | (came == goes)).where("passes IS NOT TRUE")
+
+
 def close_cycles(levels: np.ndarray) -> tuple[list[int], list[int]]:
     """The depths of the cycles that close within `levels`, and the turning points that remain."""
     closed, turns = [], []

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,23 +131,32 @@ def _follow_battery(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupStat
     with the alert as it stood before it, and the next batch takes it in again.
     """
     no_alert = (None, None, 0)
-    newest_at, newest_soc, *alert = state.get if state.exists else (None, None, *no_alert)
-    levels = {} if newest_at is None else {newest_at: newest_soc}
-    for chunk in chunks:
-        for at, soc in zip(chunk["at"].tolist(), chunk["soc"].tolist()):
-            if newest_at is None or at >= newest_at:
-                levels[at] = max(soc, levels.get(at, soc))
-    rows = []
-    for at, soc in sorted(levels.items()):
-        opened, lowest, points = before = alert
-        if points and soc > GREEN_SOC:
-            rows.append((*key, opened, at, lowest, points))
-            alert = no_alert
-        elif points:
-            alert = (opened, min(lowest, soc), points + 1)
-        elif soc <= RED_SOC:
-            alert = (at, soc, 1)
+    newest_at, newest_soc, *carried = state.get if state.exists else (None, None, *no_alert)
+    parts = [chunk.groupby("at")["soc"].max() for chunk in chunks]
+    if state.exists:
+        parts.append(pd.Series({newest_at: newest_soc}))
+    levels = pd.concat(parts).groupby(level=0).max().loc[newest_at:]
+
+    # The alert carried in goes first, as one point that stands for all of its points so far.
+    opened, lowest, points = carried if carried[2] else (0, np.inf, 0)
+    at, soc = np.append(opened, levels.index), np.append(lowest, levels)
+    counted = np.concatenate([[0], points + np.arange(len(at))])
+    # Between the two bands, a point is as the last one outside them.
+    decisive = np.maximum.accumulate(np.where((soc <= RED_SOC) | (soc > GREEN_SOC), np.arange(len(at)), 0))
+    turns = np.flatnonzero(np.diff(soc[decisive] <= RED_SOC, prepend=False))
+    starts, ends = turns[::2], np.append(turns, len(at))[1::2]
+    alerts = {
+        "opened": at[starts].tolist(),
+        "closed": np.append(at.astype(object), None)[ends].tolist(),
+        "lowest": np.minimum.reduceat(soc, turns)[::2].tolist(),
+        "points": (counted[ends] - counted[starts]).tolist(),
+    }
+
     # A point that closed an alert would still close it with a higher value, so that alert is done with.
-    state.update((at, soc, *(before if alert[2] else no_alert)))
-    rows.append((*key, alert[0], None, *alert[1:]))
-    yield pd.DataFrame(rows, columns=[*INVERTER, "opened", "closed", "lowest", "points"], dtype=object)
+    is_open, before_newest = len(turns) % 2 == 1, no_alert
+    if is_open and starts[-1] < len(at) - 1:
+        before_newest = alerts["opened"][-1], float(soc[starts[-1] : -1].min()), alerts["points"][-1] - 1
+    state.update((int(at[-1]), float(soc[-1]), *before_newest))
+    if not is_open:
+        alerts = {name: [*values, 0 if name == "points" else None] for name, values in alerts.items()}
+    yield pd.DataFrame(dict(zip(INVERTER, key)) | alerts, dtype=object)
