@@ -41,7 +41,7 @@ class MinuteSeries:
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> None:
         self._folder = folder
-        self._samples = DatedTable(spark, f"{folder}/samples", zone)
+        self._samples = DatedTable(spark, f"{folder}/samples", zone, ["time"])
         self.series = RevisedSeries(spark, f"{folder}/site_minutes", self.SCHEMA, zone)
 
     def start(self, readings: DataFrame, every_s: int | None = None) -> StreamingQuery:
@@ -54,6 +54,7 @@ class MinuteSeries:
 
     def _update(self, readings: DataFrame, batch: Batch) -> None:
         self._samples.append(readings, batch)
+        self._samples.merge_small()
         minutes = readings.select("site_name", period_start(MINUTE).alias("minute"))
         touched = (
             self._samples.around(daily_spans(readings), margin=timedelta(minutes=1))

@@ -85,3 +85,4 @@ class RegistryJoin:
         known = self._tagged.around(daily_spans(polls))
         fresh = polls.distinct().join(known, "poll_id", "left_anti")
         self._tagged.append(tag_polls(fresh, self._periods.get(), self._reload_s).select(*self._schema.names), batch)
+        self._tagged.merge_small()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 
@@ -19,7 +20,8 @@ class RevisedSeries:
     """A correction is appended with a higher revision, and readers take each row's highest.
 
     Rewriting a day's files for every batch, and for every straggler, would cost the size of the day
-    each time. Appending costs only what changed; `settle` folds a day once it has gone quiet.
+    each time. Appending costs only what changed. Superseded rows go as small folders are merged, and a day
+    is folded into one folder as soon as a batch has moved on to later days only.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, zone: str) -> None:
@@ -29,14 +31,19 @@ class RevisedSeries:
 
     def revise(self, rows: DataFrame, batch: Batch) -> None:
         """Store new rows and corrections."""
-        revision = F.lit(self._table.version().number).cast("long")
-        self._table.append(rows.select(*self._names, revision.alias("revision")), batch)
+        before = self._table.version()
+        self._table.append(rows.select(*self._names, F.lit(before.number).cast("long").alias("revision")), batch)
+        folders = Counter(self._table.version().partitions)
+        busy = folders - Counter(before.partitions)
+        if quiet := [day for day, count in folders.items() if count > 1 and day < min(busy, default="")]:
+            self.settle(quiet)
+        self._table.merge_small(reduce=self._current)
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The current rows of all or some local days."""
         return self._current(self._table.read(days)).select(*self._names)
 
-    def settle(self, days: Sequence[date] | None = None) -> None:
+    def settle(self, days: Sequence[date | str] | None = None) -> None:
         """Rewrite days with their current rows only."""
         before = self._table.version()
         self._table.replace(self._current(self._table.read(days, before)), days, based_on=before)

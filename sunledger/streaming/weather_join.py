@@ -36,7 +36,7 @@ class WeatherJoin:
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> None:
         self._folder = folder
-        self._events = DatedTable(spark, f"{folder}/events", zone)
+        self._events = DatedTable(spark, f"{folder}/events", zone, ["time"])
         self.series = RevisedSeries(spark, f"{folder}/observations", self.SCHEMA, zone)
 
     def start(self, weather: DataFrame, readings: DataFrame, every_s: int | None = None) -> StreamingQuery:
@@ -53,6 +53,7 @@ class WeatherJoin:
 
     def _update(self, events: DataFrame, batch: Batch) -> None:
         self._events.append(events, batch)
+        self._events.merge_small()
         # An event bears on the observations of its slot and the one before, and those reach one slot ahead.
         touched = events.select("site_name", period_start(FOLLOW_S).alias("slot")).distinct()
         stored = self._events.around(daily_spans(events), margin=timedelta(seconds=2 * FOLLOW_S))
