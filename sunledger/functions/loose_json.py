@@ -5,6 +5,7 @@ A variant keeps what a typed `from_json` loses: 0 differs from "0", and `{}` fro
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,8 @@ FIRST_ERROR_STATUS = 400
 # Options under which a row survives `to_json` and `from_json` unchanged, microseconds included.
 EXACT_JSON = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-_END_MARK = "end of body"
+# Drawn anew by every process, so that no body can bring the mark along itself.
+_END_MARK = secrets.token_hex(8)
 _DECIMAL_TEXT = r"\A\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
 _FALSY_JSON = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 

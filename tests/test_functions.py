@@ -92,3 +92,8 @@ def test_advice_depends_on_the_hour_and_the_sun(evaluate):
 def test_a_flow_at_the_idle_limit_has_a_speed_but_no_direction(evaluate):
     assert evaluate(grading.grid_state, [-16, -15, 15, 16]) == ["exporting", "idle", "idle", "importing"]
     assert evaluate(grading.flow_speed, [14, -15, 600, -2500]) == ["idle", "slow", "medium", "fast"]
+
+
+def test_a_body_cannot_close_the_list_that_it_is_parsed_in(spark):
+    bodies = spark.createDataFrame([('{"data":{}},"end of body"] junk',)], "body string")
+    assert loose_json.with_objects(bodies, {"document": F.col("body")}).first().document is None
