@@ -21,21 +21,23 @@ from sunledger.functions.clock import DEFAULT_ZONE
 from sunledger.functions.tariffs import DEFAULT_TARIFFS, FlatTariff
 from sunledger.operators.periods import during
 from sunledger.plans.dashboard.queries import EXPORTABLE, FRONT_PAGE, publish_reports
-from sunledger.plans.ingest import loader, weather
+from sunledger.plans.ingest import loader, recovery, weather
+from sunledger.plans.ingest.temperature_history import TemperatureHistory
 from sunledger.plans.registry import upkeep
 from sunledger.plans.upkeep import adoption
 from sunledger.plans.upkeep.backfill import backfill
 from sunledger.plans.upkeep.daily_rollup import DailyRollup
 from sunledger.plans.upkeep.rewrite import compact_readings
 from sunledger.session import build_session
-from sunledger.settings import DEFAULTS, Settings
+from sunledger.settings import TARIFF_NAMES, Settings
 from sunledger.sources import schemas
-from sunledger.sources.fleet import Fleet, read_table
+from sunledger.sources.fleet import Fleet, read_table, site_readings
 from sunledger.sources.jdbc import Database
 from sunledger.sources.store import Store
 from sunledger.sources.table import open_table
 from sunledger.streaming.alerts import LowBatteryAlerts, StaleAlerts
 from sunledger.streaming.collector import Collector, CollectorSettings
+from sunledger.streaming.dashboard_cycle import DashboardCycles
 from sunledger.streaming.energy_totals import EnergyTotals
 from sunledger.streaming.live import InverterState, LiveFlow
 from sunledger.streaming.minute_series import ClosedMinutes, MinuteSeries
@@ -82,11 +84,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a query and show its first rows, or write them all to a new Parquet folder."""
-    result = QUERIES[args.name](spark, args.data, _settings(args))
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show(truncate=False)
+    _put_out(QUERIES[args.name](spark, args.data, _settings(args)), args)
+
+
+def _lookup(spark: SparkSession, args: Arguments) -> None:
+    """Look up some sites' stored readings for a period."""
+    _put_out(site_readings(spark, args.store, args.sites, args.after, args.until), args)
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -119,7 +122,20 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     store, registry = _store(spark, args), Fleet(spark, args.data)
     for feed in loader.FEEDS:
         if feed.name in args.feeds:
-            loader.ingest(store, feed, read_table(spark, args.landing, feed.landed_table), registry)
+            files = read_table(spark, args.landing, feed.landed_table).inputFiles()
+            loader.ingest(store, feed, loader.readable_records(store, feed, files), loader.Rules.of(feed, registry))
+
+
+def _retry(spark: SparkSession, args: Arguments) -> None:
+    """Store the quarantined records that the registry has come to admit."""
+    store, registry = _store(spark, args), Fleet(spark, args.data)
+    for feed in loader.FEEDS:
+        recovery.retry_unregistered(store, feed, loader.Rules.of(feed, registry))
+
+
+def _temperatures(spark: SparkSession, args: Arguments) -> None:
+    """Merge the day histories of landed cloud polls into a stored temperature series."""
+    TemperatureHistory(spark, args.out, args.zone).merge(read_table(spark, args.landing, "cloud_polls"))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -160,6 +176,12 @@ def _collect(spark: SparkSession, args: Arguments) -> None:
         Collector(spark, settings).run(stop)
 
 
+def _cycle(spark: SparkSession, args: Arguments) -> None:
+    """Collect what has landed, then publish every site's dashboard figures."""
+    collector = CollectorSettings(args.landing, args.data, args.store, zone=args.zone)
+    DashboardCycles(spark, collector, args.out, _settings(args)).run(args.number)
+
+
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Keep a live table or alerts current from a feed of readings, until interrupted."""
     build, usual_cycle = _FOLLOWERS[args.job]
@@ -194,11 +216,20 @@ def _add_reports(command: AddCommand) -> None:
     query.add_argument("--out", help=_FOLDER_HELP["out"])
     export = command("export", _export, "data", "out")
     export.add_argument("--reports", nargs="+", choices=EXPORTABLE, default=FRONT_PAGE)
-    for report in (query, export):
+    cycle = command("cycle", _cycle, "landing", "data", "store", "out")
+    cycle.add_argument("--number", type=int, help="the cycle to run; by default the next")
+    for report in (query, export, cycle):
         report.add_argument("--as-of", type=_instant, help="report time; by default that of the newest reading")
         report.add_argument("--sites", help="only sites whose name is like this pattern, in any case")
         report.add_argument("--flat-rate", type=Decimal, default=DEFAULT_TARIFFS.flat.rate, help="price per kWh")
-        report.add_argument("--legacy-site", default=DEFAULTS.legacy_site, help="the site of the legacy readings")
+        report.add_argument("--tariff", choices=TARIFF_NAMES, help="the tariff that prices the savings on display")
+        report.add_argument("--legacy-site", help="the site of the legacy readings")
+
+    lookup = command("lookup", _lookup, "store")
+    lookup.add_argument("--sites", required=True, help="the sites whose name is like this pattern, in any case")
+    lookup.add_argument("--after", required=True, type=_instant, help="start of the period, not included")
+    lookup.add_argument("--until", required=True, type=_instant, help="end of the period, included")
+    lookup.add_argument("--out", help=_FOLDER_HELP["out"])
 
 
 def _add_store_jobs(command: AddCommand) -> None:
@@ -219,6 +250,8 @@ def _add_store_jobs(command: AddCommand) -> None:
     feeds = [feed.name for feed in loader.FEEDS]
     ingest = command("ingest", _ingest, "landing", "data", "store")
     ingest.add_argument("--feeds", nargs="+", choices=feeds, default=feeds)
+    command("retry", _retry, "data", "store")
+    command("temperatures", _temperatures, "landing", "out")
     command("compact", _compact, "store").add_argument("--days", nargs="+", type=date.fromisoformat)
     command("tidy", _tidy, "table")
     command("rollup", _rollup, "data", "out").add_argument("--since", type=_instant, help="skip earlier readings")
@@ -246,7 +279,15 @@ def _instant(text: str) -> datetime:
 
 def _settings(args: Arguments) -> Settings:
     tariffs = replace(DEFAULT_TARIFFS, flat=FlatTariff(args.flat_rate))
-    return Settings(as_of=args.as_of, zone=args.zone, sites=args.sites, tariffs=tariffs, legacy_site=args.legacy_site)
+    chosen = {name: getattr(args, name) for name in ("as_of", "zone", "sites", "tariff", "legacy_site")}
+    return Settings(tariffs=tariffs, **chosen)
+
+
+def _put_out(result: DataFrame, args: Arguments) -> None:
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(truncate=False)
 
 
 def _store(spark: SparkSession, args: Arguments) -> Store:

@@ -7,12 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunledger.functions.clock import HOUR
-from sunledger.operators.sequence import numbered
 from sunledger.plans.ingest import verdicts
 from sunledger.plans.ingest.cloud_payloads import OK, decode_polls
 from sunledger.plans.registry.roster import enabled_sites
-from sunledger.session import checkpointed
 from sunledger.sources import schemas
 
 DEVICE = ["site_name", "inverter_sn"]
@@ -96,16 +93,8 @@ def inverter_names(sites: DataFrame, plants: DataFrame) -> DataFrame:
     return discover_inverters(sites, plants).groupBy(*DEVICE).agg(first_name)
 
 
-def number_polls(polls: DataFrame) -> DataFrame:
-    """Each distinct poll, decoded. The usable ones of a device have a `poll_number` from 1."""
-    decoded = checkpointed(decoded_once(polls))
-    counts = is_usable() & F.col("time").isNotNull() & F.concat(*DEVICE).isNotNull()
-    in_order = numbered(decoded.where(counts), DEVICE, "poll_number", then_by=["poll_id"], slice_s=HOUR)
-    return in_order.unionByName(decoded.where(~counts), allowMissingColumns=True)
-
-
 def judge_polls(numbered_polls: DataFrame, names: DataFrame) -> DataFrame:
-    """A judged reading per numbered poll. Only sampled polls keep their temperatures."""
+    """A judged reading per decoded poll with its `poll_number`. Only sampled polls keep their temperatures."""
     sampled = is_sampled(F.col("poll_number"))
     named = numbered_polls.join(names, DEVICE, "left").withColumns(
         {"source_type": F.lit(schemas.CLOUD_VENDOR), **{name: F.when(sampled, F.col(name)) for name in _TEMPERATURES}}

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions import loose_json
+from sunledger.functions.clock import parse_local_time
 from sunledger.functions.loose_json import elements, is_truthy, member, number_at, text_at, to_number
 
 REALTIME = ("flow", "input", "battery", "grid", "load")
@@ -13,6 +14,7 @@ HISTORY = ("dc_temp", "temp", "ac_temp")
 
 OK = "ok"
 _NOT_FOUND = 404
+_HISTORY_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 # Measures that have a single source: the endpoint, and the path inside its payload.
 _SOURCES = {
@@ -70,18 +72,37 @@ def decode_polls(polls: DataFrame) -> DataFrame:
     )
 
 
-def payload_field_drift(polls: DataFrame) -> DataFrame:
-    """Every payload member that the cloud sends, per endpoint and JSON type, with where and when it shows."""
-    responses = (
-        polls.dropDuplicates(["poll_id"])
-        .select("time", "inverter_sn", F.explode("responses").alias("response"))
-        .where(F.col("response.endpoint").isNotNull())
+def history_points(polls: DataFrame, zone: str) -> DataFrame:
+    """Each temperature above 0 with a valid local time in a poll's histories, with its `endpoint` and `position`."""
+    bodies = F.create_map(*(part for name in HISTORY for part in (F.lit(name), _body(_first_response(name)))))
+    source = ["poll_id", "polled_at", "site_name", "inverter_sn", "endpoint"]
+    responses = polls.withColumnRenamed("time", "polled_at").select("*", F.explode(bodies).alias("endpoint", "body"))
+    records = F.posexplode_outer(elements("document", "data.infos[0].records")).alias("position", "record")
+    written = F.regexp_extract(text_at("record", "time"), _HISTORY_TIME, 0)
+    time = parse_local_time(F.translate(written, " ", "T"), zone)
+    return (
+        loose_json.with_objects(responses.dropna(subset="body"), {"document": F.col("body")})
+        .select(*source, records)
+        .select(*source, "position", time.alias("time"), number_at("record", "value").alias("value"))
+        .where("time IS NOT NULL AND value > 0")
     )
-    fields = F.explode(loose_json.members(member("document", "data"))).alias("field", "value")
+
+
+def payload_field_drift(polls: DataFrame) -> DataFrame:
+    """Every payload member that the cloud sends, per endpoint and JSON type, with where and when it shows.
+
+    Each response is reduced to its members' names and types before copies go, so no JSON text is shuffled.
+    """
+    poll = ["poll_id", "time", "inverter_sn"]
+    responses = polls.select(*poll, F.posexplode("responses").alias("position", "response"))
+    types = F.transform_values(loose_json.members(member("document", "data")), lambda _, one: loose_json.json_type(one))
     return (
         loose_json.with_objects(responses, {"document": _body(F.col("response"))})
-        .select("time", "inverter_sn", "response.endpoint", fields)
-        .groupBy("endpoint", "field", loose_json.json_type(F.col("value")).alias("json_type"))
+        .where("response.endpoint IS NOT NULL")
+        .select(*poll, "position", "response.endpoint", types.alias("types"))
+        .dropDuplicates(["poll_id", "position"])
+        .select("time", "inverter_sn", "endpoint", F.explode("types").alias("field", "json_type"))
+        .groupBy("endpoint", "field", "json_type")
         .agg(
             F.count("*").alias("responses"),
             F.count_distinct("inverter_sn").alias("inverters"),

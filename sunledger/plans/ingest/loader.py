@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +15,18 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from sunledger.functions.loose_json import EXACT_JSON
 from sunledger.operators.periods import STORED_DAY, Span, daily_spans
-from sunledger.plans.ingest import cloud, modbus, weather
-from sunledger.session import cached
+from sunledger.plans.ingest import cloud, modbus, verdicts, weather
+from sunledger.plans.ingest.poll_counter import PollCounter
+from sunledger.session import cached, checkpointed
 from sunledger.sources import schemas
 from sunledger.sources.fleet import Fleet, spread
+from sunledger.sources.landed import read_landed
 from sunledger.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+Forward = Callable[[DataFrame], None]
+
 # Up to this many refusals, about 100 bytes each, are broadcast to fetch their raw records in place.
 _MAX_BROADCAST_REFUSALS = 500_000
 
@@ -57,50 +64,91 @@ WEATHER = Feed("weather", "weather_fetches", "weather_readings", "fetch_id", Non
 FEEDS = (MODBUS, CLOUD, WEATHER)
 
 
-def judge(feed: Feed, landed: DataFrame, registry: Fleet, zone: str) -> DataFrame:
-    """Decode and judge a feed's whole backlog against the registry."""
-    if feed == MODBUS:
-        registers = modbus.load_registers(registry.table("register_map"))
-        return modbus.judge_polls(landed, modbus.dongle_identities(registry.sites), registers)
-    if feed == CLOUD:
-        names = cloud.inverter_names(registry.sites, registry.table("cloud_plants"))
-        return cloud.judge_polls(cloud.number_polls(spread(landed)), names)
-    throttled = weather.throttle_fetches(spread(landed), zone)
-    return weather.judge_fetches(throttled, weather.weather_sites(registry.sites))
+@dataclass(frozen=True)
+class Rules:
+    """What a feed's records are judged by: the dongles, inverters or sites that the registry admits, and more."""
+
+    admitted: DataFrame
+    registers: Sequence[modbus.Register] = ()
+    weather_interval_s: int = weather.INTERVAL_S
+
+    @classmethod
+    def of(cls, feed: Feed, registry: Fleet, sites: DataFrame | None = None) -> Rules:
+        """The rules for a feed under the registry as it stands, or with other `sites` in place of its own."""
+        sites = registry.sites if sites is None else sites
+        if feed == MODBUS:
+            return cls(modbus.dongle_identities(sites), modbus.load_registers(registry.table("register_map")))
+        if feed == CLOUD:
+            return cls(cloud.inverter_names(sites, registry.table("cloud_plants")))
+        return cls(weather.weather_sites(sites))
+
+
+def ensure_tables(store: Store, feed: Feed) -> None:
+    """Create the feed's table and the quarantine, or add the columns that they lack."""
+    store.table(feed.stored_table).ensure(feed.stored_schema)
+    store.quarantine.ensure(schemas.QUARANTINE)
 
 
-def ingest(store: Store, feed: Feed, landed: DataFrame, registry: Fleet) -> None:
-    """Ingest a feed's backlog. It can be run again, also after more has landed, and adds only what is new."""
-    load(store, feed, judge(feed, landed, registry, store.zone), landed)
+def readable_records(store: Store, feed: Feed, uris: Sequence[str]) -> DataFrame:
+    """The records of landed files, given as Spark lists them. An unreadable file is noted in the quarantine, once."""
+    ensure_tables(store, feed)
+    landed, unreadable = read_landed(store.spark, list(map(unquote, uris)), feed.landed_schema)
+    if unreadable:
+        log.warning("%s: cannot read %s", feed.name, ", ".join(unreadable))
+        notes = [(feed.name, None, None, verdicts.UNREADABLE, [], json.dumps({"path": path})) for path in unreadable]
+        news = store.spark.createDataFrame(notes, schemas.QUARANTINE)
+        news = news.join(store.quarantine.read([None]), ["feed", "raw"], "left_anti")
+        if not news.isEmpty():
+            store.quarantine.append(news)
+    return landed
 
 
-def load(
-    store: Store, feed: Feed, judged: DataFrame, landed: DataFrame, forward: Callable[[DataFrame], None] | None = None
-) -> None:
-    """Append accepted rows to the feed's table, and refused records to the quarantine.
+def ingest(store: Store, feed: Feed, landed: DataFrame, rules: Rules, forward: Forward | None = None) -> None:
+    """Append a feed's accepted rows to its table, and its refused records to the quarantine.
 
-    A record that either table has already is skipped. So redelivery, a rerun and a stop between the
-    two appends all leave the same store.
+    A record that either table has already is dropped before it is decoded. So redelivery, a rerun and a stop
+    between the two appends all leave the same store, and decisions once made stand.
 
     Args:
         forward: Gets the accepted rows just before they are stored, and again if a stop comes between.
     """
-    table = store.table(feed.stored_table).ensure(feed.stored_schema)
-    store.quarantine.ensure(schemas.QUARANTINE)
-    with cached(judged.join(_settled_ids(store, feed, landed), _is_record(feed), "left_anti")) as fresh:
-        counts = dict(fresh.groupBy("reason").count().collect())
+    ensure_tables(store, feed)
+    table = store.table(feed.stored_table)
+    # Copies of a record share its time, so only the times of these records are read from the store.
+    spans = daily_spans(landed) if table.version().folders or store.quarantine.version().folders else []
+    fresh = landed.join(_settled_ids(store, feed, spans), _is_record(feed), "left_anti")
+    with cached(judge(store, feed, fresh, rules, spans)) as judged:
+        counts = dict(judged.groupBy("reason").count().collect())
         accepted = counts.pop(None, 0)
         if accepted:
-            rows = fresh.where(F.col("reason").isNull()).selectExpr(*feed.stored_schema.names)
             if forward:
-                forward(rows)
-            table.append(rows)
+                forward(accepted_rows(feed, judged))
+            table.append(accepted_rows(feed, judged))
         if counts:
             is_small = sum(counts.values()) <= _MAX_BROADCAST_REFUSALS
-            store.quarantine.append(quarantine_rows(feed, fresh, landed, is_small))
+            store.quarantine.append(quarantine_rows(feed, judged, landed, is_small))
     log.info("%s: stored %d rows, set aside %s", feed.name, accepted, counts or "none")
 
 
+def judge(store: Store, feed: Feed, fresh: DataFrame, rules: Rules, spans: Sequence[Span]) -> DataFrame:
+    """Decode and judge new records within `spans`, carrying on from the store's poll counts and weather clocks."""
+    if feed == MODBUS:
+        return modbus.judge_polls(fresh, rules.admitted, rules.registers)
+    if feed == CLOUD:
+        decoded = checkpointed(cloud.decoded_once(spread(fresh)))
+        counted = decoded.where(cloud.is_usable()).join(rules.admitted, cloud.DEVICE, "left_semi")
+        numbers = PollCounter(store.spark, f"{store.root}/poll_counts").number(counted)
+        return cloud.judge_polls(decoded.join(numbers, "poll_id", "left"), rules.admitted)
+    decoded = checkpointed(weather.decoded_once(spread(fresh), store.zone))
+    accepted = weather.accepted_fetches(decoded, _accepted_weather(store, spans, rules), rules.weather_interval_s)
+    return weather.judge_fetches(weather.with_acceptance(decoded, accepted), rules.admitted)
+
+
+def accepted_rows(feed: Feed, judged: DataFrame) -> DataFrame:
+    """The judged rows that go into the feed's table."""
+    return judged.where(F.col("reason").isNull()).selectExpr(*feed.stored_schema.names)
+
+
 def quarantine_rows(feed: Feed, judged: DataFrame, landed: DataFrame, broadcast: bool = False) -> DataFrame:
     """The refused records with their reason and, as JSON, their raw content."""
     refusals = judged.dropna(subset="reason").selectExpr(f"{feed.id_column} AS record_id", "reason", "bad_columns")
@@ -130,12 +178,22 @@ def stored_summary(store: Store) -> DataFrame:
     )
 
 
-def _settled_ids(store: Store, feed: Feed, records: DataFrame) -> DataFrame:
-    """Ids that were stored or set aside before. Copies share their time, so only those times are read."""
-    spans = daily_spans(records)
-    refused = store.quarantine.around(spans).union(store.quarantine.read([None])).where(F.col("feed") == feed.name)
+def _settled_ids(store: Store, feed: Feed, spans: Sequence[Span]) -> DataFrame:
+    """Ids within `spans`, or without a time, that were stored or set aside before."""
+    refused = store.quarantine.around(spans).union(store.quarantine.read([None]))
+    refused = refused.where((F.col("feed") == feed.name) & (F.col("reason") != verdicts.UNREADABLE))
     return refused.select("record_id").union(feed.stored_rows(store, spans).select(feed.id_column).dropna())
 
 
+def _accepted_weather(store: Store, spans: Sequence[Span], rules: Rules) -> DataFrame:
+    """Site and time of the fetches near `spans` that were accepted before, whether they were stored or overflowed."""
+    margin = timedelta(seconds=rules.weather_interval_s)
+    stored = store.weather.around(spans, margin).dropna(subset=WEATHER.id_column).select("site_name", "time")
+    overflowed = store.quarantine.around(spans, margin).where(
+        (F.col("feed") == WEATHER.name) & (F.col("reason") == verdicts.OVERFLOW)
+    )
+    return stored.union(overflowed.select(F.get_json_object("raw", "$.site_name"), "time"))
+
+
 def _is_record(feed: Feed) -> Column:
     return F.col(feed.id_column).eqNullSafe(F.col("record_id"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunledger.plans.ingest import cloud, cloud_payloads, loader, modbus, weather
-from sunledger.session import scratch_folder
+from sunledger.plans.ingest import cloud, cloud_payloads, loader, modbus, recovery, weather
+from sunledger.plans.ingest.temperature_history import TemperatureHistory
+from sunledger.plans.registry.changes import merged_registry
+from sunledger.session import checkpointed, scratch_folder
 from sunledger.settings import DEFAULTS, Settings
 from sunledger.sources.fleet import Fleet, read_table, spread
 from sunledger.sources.store import Store
@@ -30,14 +32,26 @@ def weather_ingest(spark: SparkSession, folder: str, settings: Settings = DEFAUL
 
 def ingest_quarantine(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Set aside every landed record that cannot be stored, and read back the reasons."""
+    store = _store_after_ingest(spark, folder, settings, loader.FEEDS)
+    return store.quarantine.read().select("feed", "record_id", "time", "reason", "bad_columns")
+
+
+def quarantine_replay(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Ingest all feeds, apply the registry's changes, and tell what a retry makes of the unregistered records."""
     fleet = Fleet(spark, folder, settings)
-    store = Store(spark, scratch_folder(spark, "quarantine"), settings.zone)
-    refused = []
+    store = _store_after_ingest(spark, folder, settings, loader.FEEDS)
+    retried = recovery.unregistered(store.quarantine.read())
+    merged = checkpointed(merged_registry(fleet.sites, fleet.table("site_changes")))
     for feed in loader.FEEDS:
-        landed = fleet.table(feed.landed_table)
-        refused.append(loader.quarantine_rows(feed, loader.judge(feed, landed, fleet, settings.zone), landed))
-    store.quarantine.append(reduce(DataFrame.unionByName, refused))
-    return store.quarantine.read().select("feed", "record_id", "time", "reason", "bad_columns")
+        recovery.retry_unregistered(store, feed, loader.Rules.of(feed, fleet, merged))
+    return recovery.record_account(store).join(retried, recovery.RECORD, "left_semi")
+
+
+def cloud_history_backfill(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store each cloud inverter's temperature series from its polls' day histories, and read it back."""
+    history = TemperatureHistory(spark, scratch_folder(spark, "temperature-history"), settings.zone)
+    history.merge(spread(read_table(spark, folder, "cloud_polls")))
+    return history.read()
 
 
 def cloud_poll_triage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -79,7 +93,12 @@ def payload_field_drift(spark: SparkSession, folder: str, settings: Settings = D
 
 
 def _ingested(spark: SparkSession, folder: str, settings: Settings, feed: loader.Feed) -> DataFrame:
+    return feed.stored_rows(_store_after_ingest(spark, folder, settings, [feed])).select(*feed.stored_schema.names)
+
+
+def _store_after_ingest(spark: SparkSession, folder: str, settings: Settings, feeds: Sequence[loader.Feed]) -> Store:
     fleet = Fleet(spark, folder, settings)
-    store = Store(spark, scratch_folder(spark, feed.name), settings.zone)
-    loader.ingest(store, feed, fleet.table(feed.landed_table), fleet)
-    return feed.stored_rows(store).select(*feed.stored_schema.names)
+    store = Store(spark, scratch_folder(spark, "ingest"), settings.zone)
+    for feed in feeds:
+        loader.ingest(store, feed, fleet.table(feed.landed_table), loader.Rules.of(feed, fleet))
+    return store

@@ -13,6 +13,8 @@ UNDECODABLE = "undecodable"
 TOO_SOON = "too_soon"
 OVERFLOW = "overflow"
 INCOMPLETE = "incomplete"
+# This one is given to a whole file, whose records are unknown.
+UNREADABLE = "unreadable"
 
 
 def judged(rows: DataFrame, schema: StructType, id_column: str, refusal: Column) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from sunledger.functions import loose_json
-from sunledger.functions.clock import parse_local_time
+from sunledger.functions.clock import MICROS, micros_between, parse_local_time, period_start, plus_seconds
 from sunledger.operators.spacing import spaced_times
 from sunledger.plans.ingest import verdicts
 from sunledger.plans.registry.roster import located_sites
-from sunledger.session import checkpointed
 from sunledger.sources import schemas
 
 INTERVAL_S = 900
@@ -73,20 +72,27 @@ def weather_values(fetches: DataFrame, zone: str) -> DataFrame:
     return decoded.withColumns({name: F.col(name).try_cast("long") for name in integers})
 
 
-def throttle_fetches(fetches: DataFrame, zone: str, interval_s: int = INTERVAL_S) -> DataFrame:
-    """Each distinct fetch, decoded, and whether it `is_accepted`.
+def accepted_fetches(decoded: DataFrame, accepted_before: DataFrame, interval_s: int = INTERVAL_S) -> DataFrame:
+    """The `site_name`, `time` and `fetch_id` of the fetches to accept.
 
-    A fetch that decodes is accepted if it comes at least `interval_s` after its site's last accepted one.
+    In order of time and id, a fetch that decodes is accepted if it lies at least `interval_s` from all accepted ones
+    of its site. Those `accepted_before` count too, be they earlier or later, so a late fetch can still fill a gap.
     """
-    decoded = checkpointed(decoded_once(fetches, zone))
     moment = ["site_name", "time"]
-    candidates = decoded.where("decodes").dropna(subset=moment)
-    accepted = (
+    slot = period_start(interval_s)
+    nearby_slots = F.explode(F.array(*(plus_seconds(slot, step * interval_s) for step in (-1, 0, 1))))
+    taken = accepted_before.select(F.struct(*moment).alias("taken"), nearby_slots.alias("slot"))
+    is_blocked = (
+        (F.col("site_name") == F.col("taken.site_name"))
+        & (slot == F.col("slot"))
+        & (F.abs(micros_between("taken.time", "time")) < interval_s * MICROS)
+    )
+    candidates = decoded.where("decodes").dropna(subset=moment).join(taken, is_blocked, "left_anti")
+    return (
         candidates.join(spaced_times(candidates, schemas.SITE, interval_s), moment)
         .groupBy(*moment)
         .agg(F.min("fetch_id").alias("fetch_id"))
     )
-    return with_acceptance(decoded, accepted)
 
 
 def with_acceptance(decoded: DataFrame, accepted: DataFrame) -> DataFrame:

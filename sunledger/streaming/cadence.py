@@ -1,62 +1,35 @@
-"""The collector's two rhythms as stream state: a weather clock per site, and a poll count per inverter.
+"""The collector's two rhythms as logs of their own: a weather clock per site, and a poll count per inverter.
 
-Both go through a key's records by time and id, and remember how far they got. A record from before that
-point, whether late or redelivered, passes through without touching the state.
+Both keep what they know in tables rather than in stream state. So a busy key is spread over tasks like any other
+batch, and a record that comes late is judged like a punctual one, wherever the batches are cut.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from datetime import timedelta
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from sunledger.functions.clock import DEFAULT_ZONE, MICROS, plus_seconds
-from sunledger.operators.periods import daily_spans
-from sunledger.operators.spacing import chain
-from sunledger.plans.ingest import cloud, cloud_payloads, weather
-from sunledger.session import shipped
+from sunledger.functions.clock import DEFAULT_ZONE, plus_seconds
+from sunledger.operators.asof import asof_join
+from sunledger.operators.periods import daily_spans, time_span
+from sunledger.plans.ingest import cloud, weather
+from sunledger.plans.ingest.poll_counter import PollCounter
+from sunledger.session import cached, checkpointed
 from sunledger.sources.schemas import SITE
-from sunledger.sources.table import Batch, DatedTable
+from sunledger.sources.table import Batch, DatedTable, Table
 from sunledger.streaming.runner import for_each_batch
 
-ACCEPTED, TOO_SOON, FAILED, LATE = "accepted", "too_soon", "failed", "late"
+ACCEPTED, TOO_SOON, FAILED = "accepted", "too_soon", "failed"
 
-# Takes a key's new times, whether each counts, and the carried value; gives each a mark and a new value.
-Step = Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, int]]
-
-_NONE = -(2**62)
-
-
-def weather_decisions(fetches: DataFrame, interval_s: int = weather.INTERVAL_S) -> DataFrame:
-    """From a stream of landed fetches, each one's `decision` and its site's `last_accepted` time before it."""
-    shipped(chain)
-    step = partial(_clock_step, gap=interval_s * MICROS)
-    marked = _scan(weather.decode_fetches(fetches, "UTC"), SITE, "fetch_id", F.col("decodes"), step, _NONE)
-    last_accepted = F.timestamp_micros("mark")
-    decision = (
-        F.when(F.col("is_late"), LATE)
-        .when(F.col("time") < plus_seconds(last_accepted, interval_s), TOO_SOON)
-        .when(F.col("counts"), ACCEPTED)
-        .otherwise(FAILED)
-    )
-    return marked.select("fetch_id", "time", *SITE, decision.alias("decision"), last_accepted.alias("last_accepted"))
-
-
-def poll_numbers(polls: DataFrame) -> DataFrame:
-    """From a stream of landed cloud polls, each one's `poll_number`. It is null for unusable and late polls."""
-    marked = _scan(cloud_payloads.decode_polls(polls), cloud.DEVICE, "poll_id", cloud.is_usable(), _count_step, 0)
-    return marked.select("poll_id", "time", *cloud.DEVICE, F.col("mark").alias("poll_number"))
+_MOMENT = ["site_name", "time"]
 
 
 class WeatherThrottle:
-    """Logs the decision on every weather fetch."""
+    """Logs the decision on every weather fetch. A late one must keep its distance from later accepted ones too."""
 
     SCHEMA = "fetch_id long, time timestamp, site_name string, decision string, last_accepted timestamp"
 
@@ -66,23 +39,33 @@ class WeatherThrottle:
         self._folder, self._interval_s = folder, interval_s
         self._schema = StructType.fromDDL(self.SCHEMA)
         self._decisions = DatedTable(spark, f"{folder}/decisions", zone).ensure(self._schema)
+        self._clocks = Table(spark, f"{folder}/clocks").ensure(StructType([self._schema[name] for name in _MOMENT]))
 
     def start(self, fetches: DataFrame, every_s: int | None = None) -> StreamingQuery:
         """Follow a stream of landed fetches."""
-        return for_each_batch(weather_decisions(fetches, self._interval_s), self._log, self._folder, every_s)
+        complete = fetches.dropna(subset=["fetch_id", "time"])
+        return for_each_batch(complete, self._decide, self._folder, every_s, cache=False)
 
     def read(self) -> DataFrame:
-        """One row per fetch."""
+        """One row per fetch. `last_accepted` is as known when the fetch was decided."""
         return self._decisions.read().select(*self._schema.names)
 
-    def _log(self, decided: DataFrame, batch: Batch) -> None:
-        if late := daily_spans(decided.where(F.col("decision") == LATE)):
-            decided = decided.join(self._decisions.around(late), "fetch_id", "left_anti")
-        self._decisions.append(decided, batch)
+    def _decide(self, fetches: DataFrame, batch: Batch) -> None:
+        first = time_span(fetches).first - timedelta(seconds=self._interval_s)
+        recent = self._decisions.since(first)
+        fresh = weather.decoded_once(fetches.join(recent, "fetch_id", "left_anti"), "UTC")
+        fresh = checkpointed(fresh.select("fetch_id", *_MOMENT, "decodes"))
+        # The recent decisions and the clocks also tell each site's last accepted fetch before those decisions.
+        known = _accepted(recent).union(recent.select("site_name", "last_accepted")).union(self._clocks.read())
+        self._decisions.append(_decisions(fresh, known.dropna().distinct(), self._interval_s), batch)
+
+        clocks = _accepted(self._decisions.since(first)).union(self._clocks.read())
+        self._clocks.replace(clocks.groupBy("site_name").agg(F.max("time").alias("time")))
+        self._decisions.merge_small()
 
 
 class PollSampler:
-    """Logs the cloud polls on which temperatures are due."""
+    """Logs the cloud polls on which temperatures are due. A late poll continues its inverter's count."""
 
     SCHEMA = "poll_id long, time timestamp, site_name string, inverter_sn string, poll_number long"
 
@@ -91,57 +74,49 @@ class PollSampler:
     ) -> None:
         self._folder, self._every = folder, every
         self._schema = StructType.fromDDL(self.SCHEMA)
-        self._picks = DatedTable(spark, f"{folder}/picks", zone).ensure(self._schema)
+        self._counter = PollCounter(spark, f"{folder}/poll_counts")
+        self._counted = DatedTable(spark, f"{folder}/counted_polls", zone).ensure(self._schema)
 
     def start(self, polls: DataFrame, every_s: int | None = None) -> StreamingQuery:
         """Follow a stream of landed cloud polls."""
-        picked = poll_numbers(polls).where(cloud.is_sampled(F.col("poll_number"), self._every))
-        return for_each_batch(picked, self._picks.append, self._folder, every_s)
+        return for_each_batch(polls, self._count, self._folder, every_s, cache=False)
 
     def read(self) -> DataFrame:
         """One row per picked poll."""
-        return self._picks.read().select(*self._schema.names)
-
-
-def _scan(records: DataFrame, keys: Sequence[str], id_name: str, counts: Column, step: Step, initial: int) -> DataFrame:
-    """The keys, id, `time`, `counts`, `mark` and `is_late` of each record that is distinct within its batch.
-
-    Only ids and times go through the state, never payloads, and copies are dropped chunk by chunk.
-    """
-
-    @shipped
-    def visit(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        distinct = [np.unique(np.column_stack([each["at"], each["id"], each["counts"]]), axis=0) for each in chunks]
-        at, ids, flags = np.unique(np.concatenate(distinct), axis=0).T
-        last_at, last_id, carried = state.get if state.exists else (_NONE, _NONE, initial)
-        is_new = (at > last_at) | ((at == last_at) & (ids > last_id))
-        marks, counted = np.full(len(at), _NONE), flags.astype(bool)
-        if is_new.any():
-            marks[is_new], carried = step(at[is_new], counted[is_new], carried)
-            state.update((int(at[-1]), int(ids[-1]), int(carried)))
-        columns = {"at": at, "id": ids, "counts": counted, "mark": marks, "is_late": ~is_new}
-        yield pd.DataFrame(dict(zip(keys, key)) | columns)
-
-    events = records.dropna(subset=["time", id_name]).select(
-        *keys, F.unix_micros("time").alias("at"), F.col(id_name).alias("id"), counts.alias("counts")
-    )
-    marked = events.groupBy(*keys).applyInPandasWithState(
-        visit,
-        outputStructType=f"{events.schema.toNullable().toDDL()}, mark long, is_late boolean",
-        stateStructType="last_at long, last_id long, carried long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    unpacked = {id_name: F.col("id"), "time": F.timestamp_micros("at"), "mark": F.nullif("mark", F.lit(_NONE))}
-    return marked.withColumns(unpacked)
+        counted = self._counted.read().select(*self._schema.names)
+        return counted.where(cloud.is_sampled(F.col("poll_number"), self._every))
+
+    def _count(self, polls: DataFrame, batch: Batch) -> None:
+        fresh = polls.join(self._counted.around(daily_spans(polls)), "poll_id", "left_anti")
+        decoded = cloud.decoded_once(fresh, ["poll_id", "time", *cloud.DEVICE, "outcome"])
+        with cached(decoded.where(cloud.is_usable())) as usable:
+            self._counted.append(usable.join(self._counter.number(usable), "poll_id").drop("outcome"), batch)
+        self._counted.merge_small()
 
 
-def _count_step(at: np.ndarray, counts: np.ndarray, counted: int) -> tuple[np.ndarray, int]:
-    numbers = counted + np.cumsum(counts)
-    return np.where(counts, numbers, _NONE), numbers[-1]
+def _accepted(decisions: DataFrame) -> DataFrame:
+    return decisions.where(F.col("decision") == ACCEPTED).select(*_MOMENT)
 
 
-def _clock_step(at: np.ndarray, decodes: np.ndarray, clock: int, gap: int) -> tuple[np.ndarray, int]:
-    accepted = np.flatnonzero(decodes)[chain(at[decodes], clock + gap, gap)]
-    clocks = np.concatenate([[clock], at[accepted]])
-    return clocks[accepted.searchsorted(np.arange(len(at)))], clocks[-1]
+def _decisions(fetches: DataFrame, accepted_before: DataFrame, interval_s: int) -> DataFrame:
+    """Each decoded fetch's `decision`, and its site's `last_accepted` time before it in the order of time and id."""
+    winners = checkpointed(weather.accepted_fetches(fetches, accepted_before, interval_s))
+    accepted = winners.withColumnRenamed("fetch_id", "winner").unionByName(
+        accepted_before.withColumn("is_settled", F.lit(True)), allowMissingColumns=True
+    )
+    just_before = fetches.join(accepted, _MOMENT, "left").withColumns(
+        {"own_time": F.col("time"), "time": F.expr("time - INTERVAL 1 MICROSECOND")}
+    )
+    last_accepted = F.expr("if(is_settled OR winner < fetch_id, own_time, earlier.time)")
+    decision = (
+        F.when(F.col("winner") == F.col("fetch_id"), ACCEPTED)
+        .when(F.col("decodes") | (F.col("own_time") < plus_seconds(last_accepted, interval_s)), TOO_SOON)
+        .otherwise(FAILED)
+    )
+    return asof_join(just_before, accepted, SITE, [], "earlier").select(
+        "fetch_id",
+        F.col("own_time").alias("time"),
+        "site_name",
+        decision.alias("decision"),
+        last_accepted.alias("last_accepted"),
+    )

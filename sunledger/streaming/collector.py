@@ -5,23 +5,21 @@ from __future__ import annotations
 import threading
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions.clock import DEFAULT_ZONE
-from sunledger.plans.ingest import cloud, cloud_payloads, loader, modbus, weather
+from sunledger.plans.ingest import loader, weather
 from sunledger.session import checkpointed
-from sunledger.sources.fleet import read_table
+from sunledger.sources.fleet import Fleet
 from sunledger.sources.store import Store
 from sunledger.sources.table import Batch
-from sunledger.streaming import cadence
 from sunledger.streaming.outbox import Outbox
 from sunledger.streaming.reloading import RELOAD_S, Reloading
-from sunledger.streaming.runner import MAX_BATCH_BYTES, for_each_batch, landing_stream, supervise
+from sunledger.streaming.runner import MAX_BATCH_BYTES, for_each_batch, landed_files, supervise
 
 
 @dataclass(frozen=True)
@@ -36,6 +34,8 @@ class CollectorSettings:
         cycle_s: The time between batches. With None the collector works off its backlog and stops.
         reload_s: How often the registry is read again.
         weather_interval_s: The least time between two stored weather rows of a site.
+        max_batch_bytes: A backlog is worked off in batches of about this size.
+        merge_fan_in: How many of a date's small folders are merged at a time.
     """
 
     landing: str
@@ -47,10 +47,16 @@ class CollectorSettings:
     weather_interval_s: int = weather.INTERVAL_S
     zone: str = DEFAULT_ZONE
     max_batch_bytes: int | None = MAX_BATCH_BYTES
+    merge_fan_in: int = 16
 
 
 class Collector:
-    """One streaming query per feed, so that a slow feed does not hold up the others."""
+    """One streaming query per feed, so that a slow feed does not hold up the others.
+
+    A query follows the names of landed files, and hands each batch of them to the batch loader. So a file that
+    cannot be read is set aside instead of failing the stream, and poll counts and weather clocks live in the store,
+    where a late record is judged against them like any other.
+    """
 
     def __init__(
         self, spark: SparkSession, settings: CollectorSettings, clock: Callable[[], float] = time.time
@@ -58,78 +64,36 @@ class Collector:
         self._spark = spark
         self._settings = settings
         self.store = Store(spark, settings.store, settings.zone)
+        self._rules = {}
         for feed in loader.FEEDS:
-            self.store.table(feed.stored_table).ensure(feed.stored_schema)
-
-        def table(name: str) -> DataFrame:
-            return read_table(spark, settings.registry, name)
-
-        def copy_of(build: Callable[[], DataFrame]) -> Reloading[DataFrame]:
-            return Reloading(lambda: checkpointed(build()), settings.reload_s, clock)
-
-        self._registers = Reloading(lambda: modbus.load_registers(table("register_map")), settings.reload_s, clock)
-        self._dongles = copy_of(lambda: modbus.dongle_identities(table("sites")))
-        self._cloud_names = copy_of(lambda: cloud.inverter_names(table("sites"), table("cloud_plants")))
-        self._located = copy_of(lambda: weather.weather_sites(table("sites")))
-        self._streams = {
-            loader.MODBUS: (_with_marks(self._landed(loader.MODBUS)), self._judge_modbus),
-            loader.CLOUD: (self._cloud_stream(), self._judge_cloud),
-            loader.WEATHER: (self._weather_stream(), self._judge_weather),
-        }
+            loader.ensure_tables(self.store, feed)
+            self._rules[feed] = Reloading(partial(self._load_rules, feed), settings.reload_s, clock)
 
     def start(self) -> list[StreamingQuery]:
         """Start the three queries, or resume them where they stopped."""
-        return [self._start(feed, stream, judge) for feed, (stream, judge) in self._streams.items()]
+        return [self._start(feed) for feed in loader.FEEDS]
 
     def run(self, stop: threading.Event | None = None) -> None:
         """Collect until `stop` is set or a feed fails."""
         supervise(self.start(), stop)
 
-    def _start(self, feed: loader.Feed, stream: DataFrame, judge: Callable[..., DataFrame]) -> StreamingQuery:
-        settings = self._settings
+    def _start(self, feed: loader.Feed) -> StreamingQuery:
+        settings, store = self._settings, self.store
         outbox = Outbox(self._spark, settings.outbox, feed.stored_table) if settings.outbox else None
 
-        def handle(rows: DataFrame, batch: Batch) -> None:
-            records = rows.where("is_record")
+        def handle(files: DataFrame, batch: Batch) -> None:
             forward = partial(outbox.put, batch=batch) if outbox else None
-            loader.load(self.store, feed, judge(records, rows.where("NOT is_record")), records, forward)
-
-        return for_each_batch(stream, handle, f"{self.store.root}/collector/{feed.name}", settings.cycle_s)
-
-    def _landed(self, feed: loader.Feed) -> DataFrame:
-        folder = f"{self._settings.landing}/{feed.landed_table}"
-        return landing_stream(self._spark, folder, feed.landed_schema, self._settings.max_batch_bytes)
-
-    def _cloud_stream(self) -> DataFrame:
-        polls = self._landed(loader.CLOUD)
-        return _with_marks(cloud_payloads.decode_polls(polls), cadence.poll_numbers(polls))
-
-    def _weather_stream(self) -> DataFrame:
-        fetches = self._landed(loader.WEATHER)
-        decisions = cadence.weather_decisions(fetches, self._settings.weather_interval_s)
-        return _with_marks(weather.decode_fetches(fetches, self._settings.zone), decisions)
-
-    def _judge_modbus(self, polls: DataFrame, _marks: DataFrame) -> DataFrame:
-        return modbus.judge_polls(polls, self._dongles.get(), self._registers.get())
-
-    def _judge_cloud(self, polls: DataFrame, marks: DataFrame) -> DataFrame:
-        distinct = polls.drop("poll_number").dropDuplicates(["poll_id"])
-        numbered = distinct.join(marks.select("poll_id", "poll_number"), "poll_id", "left")
-        return cloud.judge_polls(numbered, self._cloud_names.get())
-
-    def _judge_weather(self, fetches: DataFrame, marks: DataFrame) -> DataFrame:
-        accepted = marks.where(F.col("decision") == cadence.ACCEPTED)
-        throttled = weather.with_acceptance(fetches.dropDuplicates(["fetch_id"]), accepted)
-        return weather.judge_fetches(throttled, self._located.get())
-
-
-def _with_marks(records: DataFrame, marks: DataFrame | None = None) -> DataFrame:
-    """A feed's records and what the stream state says about them, as one stream with a flag.
-
-    They are matched up by id within each batch. That way the payloads of a busy key stay spread out,
-    instead of following its ids through the one task that holds its state.
-    """
-    flagged = records.withColumn("is_record", F.lit(True))
-    if marks is None:
-        return flagged
-    return flagged.unionByName(marks.withColumn("is_record", F.lit(False)), allowMissingColumns=True)
+            landed = loader.readable_records(store, feed, [file.path for file in files.collect()])
+            if not landed.isEmpty():
+                loader.ingest(store, feed, landed, self._rules[feed].get(), forward)
+            for table in (store.table(feed.stored_table), store.quarantine):
+                table.merge_small(settings.merge_fan_in)
+
+        files = landed_files(self._spark, f"{settings.landing}/{feed.landed_table}", settings.max_batch_bytes)
+        folder = f"{store.root}/collector/{feed.landed_table}"
+        return for_each_batch(files, handle, folder, settings.cycle_s, cache=False)
+
+    def _load_rules(self, feed: loader.Feed) -> loader.Rules:
+        rules = loader.Rules.of(feed, Fleet(self._spark, self._settings.registry))
+        interval_s = self._settings.weather_interval_s
+        return replace(rules, admitted=checkpointed(rules.admitted), weather_interval_s=interval_s)

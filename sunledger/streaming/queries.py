@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sunledger.operators.periods import during
 from sunledger.plans.ingest import loader
-from sunledger.plans.ingest.cloud import DEVICE
 from sunledger.session import scratch_folder
 from sunledger.settings import DEFAULTS, Settings
+from sunledger.sources.files import Folder
 from sunledger.sources.fleet import Fleet, read_table, spread
-from sunledger.sources.schemas import INVERTER, SITE
+from sunledger.sources.schemas import INVERTER
 from sunledger.sources.store import Store
 from sunledger.streaming.alerts import LowBatteryAlerts, StaleAlerts
 from sunledger.streaming.cadence import PollSampler, WeatherThrottle
 from sunledger.streaming.collector import Collector, CollectorSettings
+from sunledger.streaming.dashboard_cycle import DashboardCycles
 from sunledger.streaming.energy_totals import EnergyTotals
 from sunledger.streaming.live import InverterState, LiveFlow
 from sunledger.streaming.minute_series import ClosedMinutes, MinuteSeries
@@ -26,15 +31,36 @@ def collector_service(spark: SparkSession, folder: str, settings: Settings = DEF
     """Run the collector over the three landed feeds, and summarise what it stored."""
     store = Store(spark, scratch_folder(spark, "collector"), settings.zone)
 
-    def attach(landing: str) -> Start:
-        backlog = CollectorSettings(landing, folder, store.root, cycle_s=None, zone=store.zone, max_batch_bytes=None)
-        return Collector(spark, backlog).start
+    def attach(landing: str, _size: int) -> Start:
+        return Collector(spark, _in_whole_deliveries(landing, folder, store)).start
 
     feeds = {feed.landed_table: spread(read_table(spark, folder, feed.landed_table)) for feed in loader.FEEDS}
-    replay(feeds, attach, state_key=SITE)
+    replay(feeds, attach)
     return loader.stored_summary(store)
 
 
+def feeds_to_dashboard(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the landed feeds to the stored history in two cycles, and publish the dashboard after each.
+
+    The first cycle takes what landed up to six hours after the history ends. Savings default to the block tariff.
+    """
+    fleet = Fleet(spark, folder)
+    store = Store(spark, scratch_folder(spark, "cycles"), settings.zone)
+    store.readings.replace(fleet.readings)
+    store.weather.replace(fleet.weather)
+    cut = fleet.report_time.now + timedelta(hours=6)
+    settings = replace(settings, tariff=settings.tariff or "block")
+    with Folder.temporary(spark, "landing") as landing:
+        collector = _in_whole_deliveries(landing.path, folder, store)
+        cycles = DashboardCycles(spark, collector, f"{store.root}/dashboard", settings)
+        for cycle, period in enumerate([(None, cut), (cut + timedelta.resolution, None)], 1):
+            for feed in loader.FEEDS:
+                delivery = during(fleet.table(feed.landed_table), *period)
+                delivery.write.parquet(f"{landing.path}/{feed.landed_table}/{cycle}")
+            cycles.run(cycle)
+    return cycles.read()
+
+
 def stream_registry_join(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Modbus polls tagged with site and inverter by a registry that is reloaded every five minutes."""
     job = RegistryJoin(spark, scratch_folder(spark, "registry-join"), folder, settings.zone)
@@ -44,13 +70,13 @@ def stream_registry_join(spark: SparkSession, folder: str, settings: Settings =
 def stream_weather_throttle(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The decision on each weather fetch, when one per site and 15 minutes is let through."""
     job = WeatherThrottle(spark, scratch_folder(spark, "weather-throttle"), settings.zone)
-    return replay_job(job, spread(read_table(spark, folder, "weather_fetches")), state_key=SITE)
+    return replay_job(job, spread(read_table(spark, folder, "weather_fetches")))
 
 
 def stream_poll_sampler(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every fifth usable cloud poll of each inverter."""
     job = PollSampler(spark, scratch_folder(spark, "poll-sampler"), settings.zone)
-    return replay_job(job, spread(read_table(spark, folder, "cloud_polls")), state_key=DEVICE)
+    return replay_job(job, spread(read_table(spark, folder, "cloud_polls")))
 
 
 def stream_inverter_state(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -101,3 +127,8 @@ def stream_weather_join(spark: SparkSession, folder: str, settings: Settings = D
     fleet = Fleet(spark, folder, settings)
     job = WeatherJoin(spark, scratch_folder(spark, "weather-join"), settings.zone)
     return replay_job(job, fleet.weather.select(*job.WEATHER_COLUMNS), fleet.readings.select(*job.READING_COLUMNS))
+
+
+def _in_whole_deliveries(landing: str, registry: str, store: Store) -> CollectorSettings:
+    """A collector that takes each delivery as one batch, since the files within it are in no order of time."""
+    return CollectorSettings(landing, registry, store.root, cycle_s=None, zone=store.zone, max_batch_bytes=None)

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,15 +19,17 @@ _BATCH_ROWS_PER_KEY = 1_000_000
 _ROWS_PER_STATE_PARTITION = 500_000
 
 Start = Callable[[], Sequence[StreamingQuery]]
+Attach = Callable[[str, int], Start]
 
 
 def replay_job(job: StreamJob, *inputs: DataFrame, state_key: Sequence[str] = ()) -> DataFrame:
     """The result of a job after `inputs` have been replayed as its streams."""
     tables = {f"input{number}": rows for number, rows in enumerate(inputs)}
 
-    def attach(landing: str) -> Start:
+    def attach(landing: str, size: int) -> Start:
+        session = _sized_session(inputs[0].sparkSession, size)
         streams = [
-            landing_stream(rows.sparkSession, f"{landing}/{name}", rows.schema, max_batch_bytes=None)
+            landing_stream(session, f"{landing}/{name}", rows.schema, max_batch_bytes=None)
             for name, rows in tables.items()
         ]
         return lambda: [job.start(*streams)]
@@ -37,7 +38,7 @@ def replay_job(job: StreamJob, *inputs: DataFrame, state_key: Sequence[str] = ()
     return job.read()
 
 
-def replay(tables: Mapping[str, DataFrame], attach: Callable[[str], Start], state_key: Sequence[str] = ()) -> None:
+def replay(tables: Mapping[str, DataFrame], attach: Attach, state_key: Sequence[str] = ()) -> None:
     """Let copies of `tables` appear in a landing folder in time order, one stretch at a time.
 
     Stretches hold about equally many rows, and there are as many as it takes to keep a batch within what
@@ -45,31 +46,31 @@ def replay(tables: Mapping[str, DataFrame], attach: Callable[[str], Start], stat
     off. The copies are removed at the end.
 
     Args:
-        attach: Takes the landing folder, which has a subfolder per table; returns what starts the queries.
+        attach: Takes the landing folder, which has a subfolder per table, and the number of all rows. It
+            returns what starts the queries.
         state_key: The columns by which a job keeps state in Python, where one task takes all of a key's
             rows. There are then also enough stretches to split the busiest key into small portions.
     """
     spark = next(iter(tables.values())).sparkSession
     times = reduce(DataFrame.union, (rows.selectExpr("unix_micros(time) AS at") for rows in tables.values()))
-    size, cores = times.count(), spark.sparkContext.defaultParallelism
-    busiest = _busiest_key(tables.values(), state_key)
-    batches = math.ceil(max(MIN_BATCHES, size / (_BATCH_ROWS_PER_CORE * cores), busiest / _BATCH_ROWS_PER_KEY))
-    cuts = _cuts(times, batches)
+    size, cuts = _size_and_cuts(times, MIN_BATCHES)
+    batch_rows = _BATCH_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    batches = math.ceil(max(size / batch_rows, _busiest_key(tables.values(), state_key) / _BATCH_ROWS_PER_KEY))
+    if batches > MIN_BATCHES:
+        _, cuts = _size_and_cuts(times, batches)
 
     with Folder.temporary(spark, "replay") as folder:
         for name, rows in tables.items():
             folder.make(f"landing/{name}")
             stretched = rows.withColumn("stretch", F.expr(_stretch_number(cuts)))
             stretched.write.partitionBy("stretch").parquet(f"{folder.path}/waiting/{name}")
-        start = attach(f"{folder.path}/landing")
+        start = attach(f"{folder.path}/landing", size)
         for number in range(len(cuts) + 1):
             for name in tables:
                 waiting = f"waiting/{name}/stretch={number}"
                 if folder.exists(waiting) and not folder.rename(waiting, f"landing/{name}/{number}"):
                     raise OSError(f"Could not land {folder.path}/{waiting}")
-            with _state_partitions(spark, max(cores, size // _ROWS_PER_STATE_PARTITION)):
-                queries = start()
-            supervise(queries)
+            supervise(start())
 
 
 def _busiest_key(tables: Iterable[DataFrame], key: Sequence[str]) -> int:
@@ -78,9 +79,10 @@ def _busiest_key(tables: Iterable[DataFrame], key: Sequence[str]) -> int:
     return max(filter(None, counts), default=0)
 
 
-def _cuts(times: DataFrame, batches: int) -> list[int]:
+def _size_and_cuts(times: DataFrame, batches: int) -> tuple[int, list[int]]:
     shares = [number / batches for number in range(1, batches)]
-    return sorted(set(times.select(F.percentile_approx("at", shares, 100 * batches)).first()[0] or []))
+    size, cuts = times.select(F.count("*"), F.percentile_approx("at", shares, 100 * batches)).first()
+    return size, sorted(set(cuts or []))
 
 
 def _stretch_number(cuts: list[int], first: int = 0) -> str:
@@ -92,13 +94,17 @@ def _stretch_number(cuts: list[int], first: int = 0) -> str:
     return f"if(unix_micros(time) > {cuts[middle]}, {later}, {earlier})"
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, enough: int) -> Iterator[None]:
-    """Every state partition commits files with every batch, so a short history gets only as many as it needs."""
+def _sized_session(spark: SparkSession, size: int) -> SparkSession:
+    """A session for streaming so many rows: `spark` itself, or a copy with fewer partitions.
+
+    Every state partition commits files with every batch, so a short history gets only as many as it needs.
+    """
     setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(configured), enough))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+    enough = max(spark.sparkContext.defaultParallelism, size // _ROWS_PER_STATE_PARTITION)
+    if int(spark.conf.get(setting)) <= enough:
+        return spark
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, setting: enough}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from sunledger.session import cached
@@ -18,6 +18,7 @@ from sunledger.sources.table import Batch, no_rows
 MAX_BATCH_BYTES = 2**30
 
 _IDLE_CHECK_S = 0.05
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 class StreamJob(Protocol):
@@ -34,8 +35,12 @@ def landing_stream(
     spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int | None = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The Parquet files that appear anywhere under `folder`, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(folder)
+    return _reader(spark, schema, max_batch_bytes).parquet(folder)
+
+
+def landed_files(spark: SparkSession, folder: str, max_batch_bytes: int | None = MAX_BATCH_BYTES) -> DataFrame:
+    """Like `landing_stream`, but only the `path` of each file, as a URI. No file is opened."""
+    return _reader(spark, _FILE_SCHEMA, max_batch_bytes).format("binaryFile").load(folder).select("path")
 
 
 def for_each_batch(
@@ -93,3 +98,8 @@ def supervise(queries: Sequence[StreamingQuery], stop: threading.Event | None =
                 if not query.status["isTriggerActive"] or time.monotonic() > deadline:
                     query.stop()
             time.sleep(_IDLE_CHECK_S)
+
+
+def _reader(spark: SparkSession, schema: StructType | str, max_batch_bytes: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader

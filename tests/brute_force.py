@@ -167,15 +167,32 @@ def rainflow_halves(levels: list) -> Counter:
 
 
 class Outcome:
-    """What becomes of all landed records: `stored` rows per feed, and the `refused` records."""
+    """What becomes of all landed records: `stored` rows per feed, and the `refused` records.
 
-    def __init__(self, tables: dict[str, list[dict]], discovered: list[dict]) -> None:
+    Records for which `is_late` holds arrive after all others.
+    """
+
+    def __init__(self, tables: dict[str, list[dict]], discovered: list[dict], is_late=lambda record: False) -> None:
         self.stored = {"modbus": [], "cloud": [], "weather": []}
         self.refused = []
         enabled = [site for site in tables["sites"] if site["enabled"]]
         self._modbus(tables["modbus_polls"], enabled, tables["register_map"])
-        self._cloud(tables["cloud_polls"], discovered)
-        self._weather(tables["weather_fetches"], enabled)
+        self._cloud(sorted(in_order(tables["cloud_polls"], "poll_id"), key=is_late), discovered)
+        self._weather(sorted(in_order(tables["weather_fetches"], "fetch_id"), key=is_late), enabled)
+
+    def account(self) -> list[dict]:
+        """Per record, the sites that it is stored for, its rows with a temperature, and why it was refused."""
+        records = {}
+        for feed, rows in self.stored.items():
+            for row in sorted(rows, key=lambda row: row["site_name"]):
+                key = {"feed": feed, "record_id": row.get("poll_id", row.get("fetch_id")), "time": row["time"]}
+                blank = key | {"stored_for": [], "with_temp": 0, "reason": None}
+                entry = records.setdefault(tuple(key.values()), blank)
+                entry["stored_for"].append(row["site_name"])
+                entry["with_temp"] += row.get("inverter_temp", row.get("temp_c")) is not None
+        shown = ("feed", "record_id", "time", "reason")
+        refused = [{name: row[name] for name in shown} | {"stored_for": [], "with_temp": 0} for row in self.refused]
+        return [*records.values(), *refused]
 
     def _modbus(self, polls: list[dict], sites: list[dict], register_map: list[dict]) -> None:
         listed = {
@@ -200,7 +217,7 @@ class Outcome:
         last_first = sorted(discovered, key=lambda row: -row["position"])
         names = {(row["site_name"], row["inverter_sn"]): row["inverter_name"] for row in last_first}
         counts = Counter()
-        for poll in in_order(polls, "poll_id"):
+        for poll in polls:
             device = poll["site_name"], poll["inverter_sn"]
             if device not in names or not is_usable(poll):
                 self._refuse("cloud", poll["poll_id"], poll, "undecodable" if device in names else "not_registered")
@@ -213,13 +230,15 @@ class Outcome:
 
     def _weather(self, fetches: list[dict], sites: list[dict]) -> None:
         located = {site["site_name"] for site in sites if None not in (site["latitude"], site["longitude"])}
-        for fetch, decided in zip(in_order(fetches, "fetch_id"), throttle_decisions(fetches)):
+        accepted = {name: [] for name in located}
+        for fetch in fetches:
             row = weather_values(fetch)
             if fetch["site_name"] not in located:
                 self._refuse("weather", fetch["fetch_id"], fetch, "not_registered")
-            elif decided["decision"] != "accepted":
+            elif not row or any(abs(fetch["time"] - at).total_seconds() < 900 for at in accepted[fetch["site_name"]]):
                 self._refuse("weather", fetch["fetch_id"], fetch, "too_soon" if row else "undecodable")
             else:
+                accepted[fetch["site_name"]].append(fetch["time"])
                 self._store("weather", "fetch_id", row, schemas.WEATHER)
 
     def _store(self, feed: str, id_name: str, row: dict, schema: StructType) -> None:

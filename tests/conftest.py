@@ -10,10 +10,9 @@ from pathlib import Path
 import pytest
 
 from sunledger.session import build_session
-from sunledger.sql_specs import spec
 from tests.awkward_fleet import awkward_tables
 from tests.brute_force import Outcome
-from tests.support import duckdb_over, read_rows, rows_of, write_tables
+from tests.support import duckdb_over, expected_outcome, read_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -72,6 +71,8 @@ def side_by_side(request, _started):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample fleets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -98,8 +99,6 @@ def fleet_db(fleet):
 
 
 @pytest.fixture(scope="session")
-def outcome(fleet, fleet_db) -> Outcome:
+def outcome(fleet) -> Outcome:
     """What should become of the fleet's landed records."""
-    names = ["sites", "register_map", "modbus_polls", "cloud_polls", "weather_fetches"]
-    discovered = rows_of(fleet_db.sql(spec("cloud_inverter_discovery")).to_arrow_table())
-    return Outcome({name: read_rows(fleet, name) for name in names}, discovered)
+    return expected_outcome(fleet)

@@ -21,6 +21,8 @@ from pyspark.sql.types import DecimalType, StructType
 
 from sunledger.sources import schemas
 from sunledger.sources.table import Table
+from sunledger.sql_specs import spec
+from tests.brute_force import Outcome
 
 
 def utc(text: str) -> datetime:
@@ -103,6 +105,13 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return db
 
 
+def expected_outcome(folder: str, **options) -> Outcome:
+    """What should become of the landed records in `folder`."""
+    discovered = rows_of(duckdb_over(folder).sql(spec("cloud_inverter_discovery")).to_arrow_table())
+    tables = {name: read_rows(folder, name) for name in ("sites", "register_map", *schemas.LANDED)}
+    return Outcome(tables, discovered, **options)
+
+
 def assert_same_rows(actual, expected) -> None:
     """Equal as bags of rows. Doubles may differ in their last digits; everything else is exact."""
     found, wanted = rows_of(actual), rows_of(expected)

@@ -127,7 +127,8 @@ def test_just_after_a_month_begins_the_overview_still_has_the_live_readings(spar
     before = {"load_power": 300, "daily_pv_energy": 20, "daily_load_energy": 9}
     rows = [reading("2024-01-31 21:58", inverter=name, **before) for name in "AB"]
     rows.append(reading("2024-01-31 22:03", load_power=50))
-    overview = queries.site_overview(spark, write_tables(tmp_path, sites=[site()], solar_readings=rows, weather_readings=[]))
+    folder = write_tables(tmp_path, sites=[site()], solar_readings=rows, weather_readings=[])
+    overview = queries.site_overview(spark, folder)
     assert values_of(overview, "load_w", "month_pv_kwh", "load_kwh", "peak_load") == [(350, 0, 1, 0)]
 
 

@@ -114,14 +114,14 @@ def test_a_stopped_or_repeated_ingest_settles_each_record_once(spark, tmp_path):
     rows = [{"poll_id": n, "time": START + timedelta(hours=8 * n), "dongle_serial": 1 + n % 2} for n in range(4)]
     rows += [{"poll_id": 9, "time": None, "dongle_serial": 1}, {"poll_id": None, "time": START, "dongle_serial": 1}]
     landed = frame(spark, rows + rows[:2], schemas.MODBUS_POLLS)
-    registry = Fleet(spark, write_tables(tmp_path / "registry", sites=[site()]))
+    rules = loader.Rules.of(loader.MODBUS, Fleet(spark, write_tables(tmp_path / "registry", sites=[site()])))
     store = Store(spark, tmp_path / "store")
 
     with failing_publish("quarantine"):
-        loader.ingest(store, loader.MODBUS, landed, registry)
-    loader.ingest(store, loader.MODBUS, landed, registry)
+        loader.ingest(store, loader.MODBUS, landed, rules)
+    loader.ingest(store, loader.MODBUS, landed, rules)
     versions = store.readings.version(), store.quarantine.version()
-    loader.ingest(store, loader.MODBUS, landed, registry)
+    loader.ingest(store, loader.MODBUS, landed, rules)
 
     assert (store.readings.version(), store.quarantine.version()) == versions
     assert values_of(store.readings.read(), "poll_id") == [0, 2]

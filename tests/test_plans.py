@@ -6,7 +6,10 @@ from datetime import timedelta
 import pytest
 
 from sunledger.catalog import QUERIES
+from sunledger.plans.ingest.cloud_payloads import payload_field_drift
+from sunledger.settings import Settings
 from sunledger.sources import schemas
+from sunledger.sources.fleet import read_table
 from sunledger.sources.store import Store
 from tests.support import frame, reading, site, utc, write_tables
 
@@ -45,12 +48,29 @@ def test_a_chart_reads_only_its_columns_and_its_day(spark, fleet, plan_of):
     assert re.findall(r"(\w+):", columns) == ["time", "site_name", "inverter_name", "battery_power", "battery_soc"]
 
 
-def test_a_report_on_a_store_prunes_dates(spark, tmp_path, plan_of):
+def test_a_report_on_a_store_lists_only_its_dates(spark, tmp_path, plan_of):
     store = Store(spark, tmp_path)
     store.sites.append(frame(spark, [site()], schemas.SITES))
     store.readings.append(frame(spark, [reading(utc("2025-03-01") + timedelta(n)) for n in range(9)], schemas.READINGS))
-    plan = plan_of(QUERIES["live_flow"](spark, store.root))
+    report = QUERIES["live_flow"](spark, store.root)
+    plan = plan_of(report)
     assert re.search(r"PartitionFilters: .*stored_day#\d+ >= 2025-03-08", plan)
+    assert {re.search("=(2025.*)/", path)[1] for path in report.inputFiles()} == {"2025-03-08", "2025-03-09"}
+
+
+def test_a_site_pattern_reaches_parquet_as_names(spark, sample, plan_of):
+    plan = plan_of(QUERIES["battery_chart"](spark, sample, Settings(sites="qUILL%works")))
+    assert re.search(r"PushedFilters: .*(EqualTo|In)\(site_name, ?\[?Quillfield Works", plan)
+
+
+def test_the_overview_scans_the_readings_twice_and_the_registry_once(spark, fleet, plan_of):
+    plan = plan_of(QUERIES["site_overview"](spark, fleet))
+    assert (plan.count("/solar_readings.parquet]"), plan.count("/sites.parquet]")) == (2, 1)
+
+
+def test_field_drift_shuffles_no_raw_responses(spark, fleet, plan_of):
+    plan = plan_of(payload_field_drift(read_table(spark, fleet, "cloud_polls")))
+    assert not re.search(r"Exchange\nInput .*(responses?|body)#", plan)
 
 
 @pytest.mark.parametrize(

@@ -152,9 +152,9 @@ def test_the_rollup_rewrites_only_touched_days_and_survives_repeats(spark, tmp_p
 @pytest.mark.parametrize("step", [1, -1], ids=["merge first", "migration first"])
 def test_merge_and_migration_place_all_sites_in_either_order(spark, store, step):
     store.sites.append(frame(spark, [site()], schemas.SITES).drop("latitude", "longitude"))
-    log = change_log(spark, ("locate", "Home", {"latitude": 1}), ("add", "Barn", ADD), ("locate", "Barn", {"latitude": 2}))
+    changes = [("locate", "Home", {"latitude": 1}), ("add", "Barn", ADD), ("locate", "Barn", {"latitude": 2})]
     for job in [upkeep.merge_changes, upkeep.migrate_to_weather][::step]:
-        job(store, log)
+        job(store, change_log(spark, *changes))
     assert values_of(store.sites.read(), "site_name", "latitude") == [("Barn", 2), ("Home", 1)]
 
 

@@ -12,6 +12,7 @@ from sunledger.operators.periods import STORED_DAY
 from sunledger.plans.ingest import loader
 from sunledger.sources import schemas
 from sunledger.sources.fleet import read_table
+from sunledger.sources.table import Table
 from sunledger.sql_specs import spec
 from sunledger.streaming import queries, replay
 from sunledger.streaming.alerts import LowBatteryAlerts, StaleAlerts
@@ -28,6 +29,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     failing_publish,
+    frame,
     land,
     read_rows,
     reading,
@@ -99,6 +101,31 @@ def test_closed_minutes_are_those_behind_the_watermark(spark, fleet, fleet_db, f
     assert_matches_sql(job.read(), fleet_db, spec("stream_closed_minutes"))
 
 
+def test_a_late_row_counts_only_while_its_minute_is_open(spark, feed, tmp_path):
+    job = ClosedMinutes(spark, f"{tmp_path}/job")
+    for batch in ([(0, 100), (3300, 100), (3600, 100)], [(10, 900), (3310, 300)], [(7200, 100)]):
+        feed(job, solar_readings=[reading(after(seconds), load_power=load) for seconds, load in batch])
+    assert values_of(job.read(), "time", "load_w") == [(START, 100), (after(3300), 200), (after(3600), 100)]
+
+
+def test_a_day_that_has_gone_quiet_sheds_its_revisions(spark, feed, tmp_path):
+    job = MinuteSeries(spark, f"{tmp_path}/job")
+    for seconds, load in ((0, 100), (10, 300), (86_400, 50)):
+        feed(job, solar_readings=[reading(after(seconds), load_power=load)])
+    stored = Table(spark, f"{tmp_path}/job/site_minutes").read()
+    assert values_of(stored, "time", "load_w") == [(START, 200), (after(86_400), 50)]
+
+
+def test_a_replay_leaves_the_settings_of_its_session_alone(spark, conf, tmp_path):
+    conf("spark.sql.shuffle.partitions", "200")
+    job, seen = LowBatteryAlerts(spark, f"{tmp_path}/job"), []
+    start = job.start
+    job.start = lambda stream: seen.append(spark.conf.get("spark.sql.shuffle.partitions")) or start(stream)
+    rows = frame(spark, [reading(START, battery_soc=5)], schemas.READINGS)
+    assert (values_of(replay.replay_job(job, rows), "points"), set(seen)) == ([1], {"200"})
+    assert len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+
+
 def test_a_stale_alert_opens_in_silence_and_closes_on_recovery(spark, feed, tmp_path):
     job = StaleAlerts(spark, f"{tmp_path}/job")
 
@@ -125,21 +152,20 @@ def test_a_low_battery_alert_allows_for_one_time_split_over_batches(spark, feed,
     assert alerts_after((180, 99), (60, 1)) == closed
 
 
-def test_the_weather_clock_survives_restarts_and_redelivery(spark, feed, tmp_path):
+def test_the_weather_clock_survives_restarts_redelivery_and_late_fetches(spark, feed, tmp_path):
     def fetches(*seconds):
         ok = {"site_name": "Home", "body": "{}"}
         return [{**ok, "fetch_id": at, "time": after(at), "status": 500 if at == 900 else 200} for at in seconds]
 
-    for batch in (fetches(0, 600, 900), fetches(0, 960, 1800, 960, 30), fetches(1860)):
+    for batch in (fetches(0, 600, 900), fetches(0, 960, 1800, 960, 30), fetches(1860, -899, -900)):
         job = WeatherThrottle(spark, f"{tmp_path}/job")
         feed(job, weather_fetches=batch)
     assert dict(values_of(job.read(), "fetch_id", "decision")) == {
-        **dict.fromkeys([0, 960, 1860], "accepted"),
-        **dict.fromkeys([600, 1800], "too_soon"),
+        **dict.fromkeys([-900, 0, 960, 1860], "accepted"),
+        **dict.fromkeys([-899, 30, 600, 1800], "too_soon"),
         900: "failed",
-        30: "late",
     }
-    assert job.read().count() == 7
+    assert job.read().count() == 9
 
 
 def test_the_replayed_throttle_matches_brute_force(spark, fleet):
@@ -147,12 +173,12 @@ def test_the_replayed_throttle_matches_brute_force(spark, fleet):
     assert_same_rows(queries.stream_weather_throttle(spark, fleet), expected)
 
 
-def test_redelivered_polls_are_not_counted_again(spark, feed, tmp_path):
+def test_late_polls_are_counted_and_redelivered_ones_are_not(spark, feed, tmp_path):
     job = PollSampler(spark, f"{tmp_path}/job")
-    for numbers in (range(1, 8), range(5, 13)):
+    for numbers in (range(1, 8), range(5, 13), range(-4, 2)):
         device = {"site_name": "Home", "inverter_sn": "S1"}
         feed(job, cloud_polls=[{**device, "poll_id": n, "time": after(60 * n)} for n in numbers])
-    assert values_of(job.read(), "poll_id", "poll_number") == [(1, 1), (6, 6), (11, 11)]
+    assert values_of(job.read(), "poll_id", "poll_number") == [(-1, 16), (1, 1), (6, 6), (11, 11)]
 
 
 def test_the_registry_join_picks_up_changes_and_outlives_a_broken_registry(spark, feed, tmp_path):
@@ -254,7 +280,7 @@ def test_a_replay_splits_a_busy_key_in_time_order_and_leaves_no_copies(spark, mo
     rows = spark.range(700).selectExpr("timestamp_seconds(id * 3 % 700) AS time", "'Busy' AS site_name")
     folders, landed = [], []
 
-    def attach(landing):
+    def attach(landing, _size):
         folders.append(Path(landing))
 
         def start():
