@@ -3,7 +3,7 @@
 The tree is fitted on a bounded sample and broadcast, and every row is filed under a leaf. A bounded sample of the
 queries is answered exactly, and the number of leaves to visit is widened until it would find enough of those
 answers. Then each query is sent to the shards that hold its best leaves. Shards have a fixed size: small leaves
-share one, and a hot leaf is dealt over many.
+share one, a hot leaf is dealt over many, and a shard that many queries want is copied to several lanes.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -19,11 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.llm.common.arrays import bounds_of, ranges, run_bounds, scrambled, whole
-from sunledger.llm.common.frames import bounded_sample
+from sunledger.llm.common.frames import bounded_sample, content_key
 from sunledger.llm.common.vectors import as_matrix, has_direction, rescaled, unit_rows
 from sunledger.llm.search.kmeans_tree import KMeansTree
 from sunledger.session import checkpointed
 
+_LANE_QUERIES_PER_ROW = 4
 _QUERIES_AT_ONCE = 256
 _PAIRS_AT_ONCE = 4096
 # Far more than a matrix product can differ from the exact cosine by rounding.
@@ -33,11 +35,26 @@ _FOUND = "query long, query_id long, vec_id long, leaf int, score double"
 
 @dataclass(frozen=True)
 class TreeIndex:
-    """A tree, all indexed `rows` with their `leaf`, and the number of rows in each node that is a leaf."""
+    """A tree, and all indexed `rows` with their `leaf`."""
 
     tree: KMeansTree
     rows: DataFrame
-    leaf_sizes: np.ndarray
+
+    @cached_property
+    def leaf_sizes(self) -> np.ndarray:
+        """The number of rows filed under each node."""
+        sizes = np.zeros(len(self.tree.centres), np.int64)
+        for node, size in self.rows.groupBy("leaf").count().collect():
+            sizes[node] = size
+        return sizes
+
+    def contenders(self, k: int) -> TreeIndex:
+        """Without the copies that cannot be among anyone's `k` nearest, as `k + 1` smaller ids have their vector.
+
+        Spark applies such a limit before the shuffle too, so a hot vector reaches no task in full.
+        """
+        copy = F.dense_rank().over(Window.partitionBy(content_key("embedding")).orderBy("vec_id"))
+        return TreeIndex(self.tree, checkpointed(self.rows.withColumn("n", copy).where(f"n <= {k + 1}").drop("n")))
 
 
 def build_index(embeddings: DataFrame, fit_rows: int = 50_000, branching: int = 16, leaf_rows: int = 48) -> TreeIndex:
@@ -55,11 +72,7 @@ def build_index(embeddings: DataFrame, fit_rows: int = 50_000, branching: int =
         return pa.array(tree.leaves_of(unit_rows(as_matrix(vectors, width))))
 
     filed = rows.withColumns({"leaf": F.arrow_udf(leaf, "int")("embedding"), "row": F.monotonically_increasing_id()})
-    filed = checkpointed(filed)
-    sizes = np.zeros(len(tree.centres), np.int64)
-    for node, size in filed.groupBy("leaf").count().collect():
-        sizes[node] = size
-    return TreeIndex(tree, filed, sizes)
+    return TreeIndex(tree, checkpointed(filed))
 
 
 def nearest_neighbours(
@@ -81,14 +94,14 @@ def nearest_neighbours(
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1")
+    index = index.contenders(k)
     asked = checkpointed(_usable(queries).withColumn("row", F.monotonically_increasing_id()))
     width = max(asked.agg(F.max(F.size("embedding"))).first()[0] or 1, index.tree.centres.shape[1])
     probes = bounded_sample(asked, calibration_queries, "vec_id", "embedding").toArrow()
     visits, measured = _calibrate(index, probes, width, k, recall)
 
-    dealt = _candidates_by_shard(index, shard_rows).unionByName(
-        _queries_by_shard(index, asked, width, visits, k, shard_rows), allowMissingColumns=True
-    )
+    routed = checkpointed(_queries_by_shard(index, asked, width, visits, k, shard_rows))
+    dealt = _in_lanes(_candidates_by_shard(index, shard_rows), routed, _LANE_QUERIES_PER_ROW * shard_rows)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A shard's candidates come first and are held; its queries, of any number, stream past them.
@@ -155,7 +168,9 @@ def _candidates_by_shard(index: TreeIndex, shard_rows: int) -> DataFrame:
     return index.rows.withColumn("shard", F.arrow_udf(shard, "long")("leaf", "row"))
 
 
-def _queries_by_shard(index: TreeIndex, asked: DataFrame, width: int, visits: int, k: int, shard_rows: int) -> DataFrame:
+def _queries_by_shard(
+    index: TreeIndex, asked: DataFrame, width: int, visits: int, k: int, shard_rows: int
+) -> DataFrame:
     """Each query once per `shard` that it must search, with the `leaves` to search there."""
     tree, sizes, starts = index.tree, index.leaf_sizes.tolist(), bounds_of(index.leaf_sizes)
 
@@ -185,6 +200,15 @@ def _queries_by_shard(index: TreeIndex, asked: DataFrame, width: int, visits: in
     return asked.mapInArrow(route, f"vec_id long, embedding {vector_type}, row long, shard long, leaves array<int>")
 
 
+def _in_lanes(candidates: DataFrame, queries: DataFrame, lane_queries: int) -> DataFrame:
+    """Both together, with each shard replaced by lanes that have all its candidates and so many of its queries."""
+    lanes = queries.groupBy("shard").agg(F.ceil(F.count("*") / lane_queries).alias("lanes"))
+    copied = candidates.join(lanes, "shard").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    dealt = queries.join(lanes, "shard").withColumn("lane", F.pmod(F.xxhash64("row"), "lanes"))
+    both = copied.unionByName(dealt, allowMissingColumns=True)
+    return both.withColumn("shard", F.shiftleft("lane", 40) + F.col("shard")).drop("lane", "lanes")
+
+
 def _best_candidates(
     queries: pa.RecordBatch | pa.Table, candidates: pa.RecordBatch, width: int, k: int
 ) -> Iterator[pa.RecordBatch]:

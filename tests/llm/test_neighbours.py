@@ -37,7 +37,8 @@ def checked_recall(found, vectors):
 
 def test_clustered_vectors_need_few_leaves(spark):
     random = np.random.default_rng(1)
-    vectors = (random.normal(size=(60, 16))[random.integers(60, size=6000)] + random.normal(size=(6000, 16)) / 3).tolist()
+    centres = random.normal(size=(60, 16))
+    vectors = (centres[random.integers(60, size=6000)] + random.normal(size=(6000, 16)) / 3).tolist()
     rows = embeddings_of(spark, vectors)
     index = build_index(cluttered(rows), fit_rows=3000, leaf_rows=24)
     found = nearest_neighbours(index, cluttered(rows.where("vec_id % 50 = 0")), calibration_queries=60, shard_rows=500)
@@ -50,11 +51,20 @@ def test_recall_holds_without_structure_and_with_a_third_of_copies(spark):
     vectors = np.random.default_rng(2).normal(size=(4500, 32))
     vectors[::3] = vectors[0]
     rows = embeddings_of(spark, vectors.tolist())
-    found = nearest_neighbours(build_index(rows), rows.where("vec_id % 50 = 0"), shard_rows=200).cache()
+    index = build_index(rows)
+    found = nearest_neighbours(index, rows.where("vec_id % 50 = 0"), shard_rows=200).cache()
+    assert index.contenders(5).leaf_sizes.sum() == 3000 + 6
     assert checked_recall(found, vectors) >= 0.9
     assert values_of(found.where("query_id = 150"), "vec_id") == [0, 3, 6, 9, 12]
 
 
+def test_shards_and_lanes_change_nothing(spark):
+    rows = embeddings_of(spark, np.random.default_rng(3).normal(size=(300, 4)).tolist())
+    index = build_index(rows)
+    whole, split = (nearest_neighbours(index, rows, shard_rows=size) for size in (4096, 7))
+    assert values_of(whole, *whole.columns) == values_of(split, *split.columns)
+
+
 def test_the_report_reaches_its_recall(spark, sample):
     vectors = [row["embedding"] for row in sorted(read_rows(sample, "embeddings"), key=lambda row: row["vec_id"])]
     assert checked_recall(queries.embedding_neighbours(spark, sample), vectors) >= 0.9
