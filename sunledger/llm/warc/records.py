@@ -29,12 +29,17 @@ class MalformedArchive(ValueError):
     """The bytes are not a sequence of whole WARC records."""
 
 
-def encode_record(headers: Mapping[str, str], block: bytes, gzip_level: int | None) -> bytes:
-    """A WARC 1.1 record; its `Content-Length` is added here. Control characters in values are percent-encoded."""
-    if wrong := [name for name in headers if not _HEADER_NAME.fullmatch(name)]:
+def encode_head(first: str, fields: Mapping[str, str]) -> bytes:
+    """A WARC or HTTP head. Control characters in values are percent-encoded, so no value can start a line."""
+    if wrong := [name for name in fields if not _HEADER_NAME.fullmatch(name)]:
         raise ValueError(f"Not a valid header name: {wrong[0]!r}")
-    lines = [f"{name}: {_CONTROL.sub(lambda found: quote(found[0]), value)}" for name, value in headers.items()]
-    record = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+    lines = [f"{name}: {_CONTROL.sub(lambda found: quote(found[0]), value)}" for name, value in fields.items()]
+    return "\r\n".join([first, *lines, "", ""]).encode()
+
+
+def encode_record(headers: Mapping[str, str], block: bytes, gzip_level: int | None) -> bytes:
+    """A WARC 1.1 record; its `Content-Length` is added here."""
+    record = encode_head("WARC/1.1", {**headers, "Content-Length": str(len(block))}) + block + b"\r\n\r\n"
     if gzip_level is None:
         return record
     body = zlib.compress(record, gzip_level, -zlib.MAX_WBITS) + struct.pack("<II", zlib.crc32(record), len(record))

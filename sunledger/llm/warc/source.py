@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from sunledger.llm.warc.records import ArchiveReader, MalformedArchive, encode_record, split_http
+from sunledger.llm.warc.records import ArchiveReader, MalformedArchive, encode_head, encode_record, split_http
 
 # The columns that hold one WARC header each.
 HEADER_COLUMNS = {
@@ -224,16 +224,19 @@ class WarcWriter(ds.DataSourceArrowWriter):
             values["payload_digest"] = "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
         if row.get("http_status") is not None:
             values["content_type"] = "application/http; msgtype=response"
-            lines = [f"{name}: {value}" for name, value in row.get("http_headers") or () if value is not None]
-            block = "\r\n".join([f"HTTP/1.1 {row['http_status']} ", *lines, "", ""]).encode() + block
+            block = encode_head(f"HTTP/1.1 {row['http_status']} ", _present(row.get("http_headers"))) + block
         values.update({column: row[column] for column in HEADER_COLUMNS if row.get(column) is not None})
         headers = {name: values[column] for column, name in HEADER_COLUMNS.items() if column in values}
         taken = {"content-length", *map(str.lower, headers)}
-        further = {name: value for name, value in row.get("headers") or () if value is not None}
+        further = _present(row.get("headers"))
         headers.update({name: value for name, value in further.items() if name.lower() not in taken})
         return encode_record(headers, block, self.gzip_level)
 
 
+def _present(fields: list[tuple[str, str | None]] | None) -> dict[str, str]:
+    return {name: value for name, value in fields or () if value is not None}
+
+
 def _written(messages: list[Files | None]) -> list[str]:
     return [name for message in messages if message is not None for name in message.paths]
 
