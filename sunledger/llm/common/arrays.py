@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 
 def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
@@ -13,7 +14,7 @@ def whole(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
-def unpacked(column: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+def unpacked(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """A string or binary column as its values of `dtype` end to end, and the bounds of each row among them."""
     column = whole(column.cast(pa.large_binary()))
     if not len(column):

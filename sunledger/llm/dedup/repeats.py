@@ -114,7 +114,8 @@ def _findings(excerpts: pa.Table, window: int) -> pa.Table:
     unsure = unsure[np.lexsort([blocks[excerpt_of[unsure]], class_of[unsure]])]
     rows = run_bounds(class_of[unsure], blocks[excerpt_of[unsure]])
     places = at[unsure[rows[:-1]]]
-    return pa.concat_tables([settled, found(unsure, rows, np.ones_like(places), cut_out(data, places, places + window))])
+    handed_on = found(unsure, rows, np.ones_like(places), cut_out(data, places, places + window))
+    return pa.concat_tables([settled, handed_on])
 
 
 def _window_classes(data: np.ndarray, window: int) -> np.ndarray:

@@ -49,9 +49,11 @@ _DETAILS = (
     "[address|### {Word} {Street}]",
     "[address|# {Word} {Street}]",
 )
+# What resembles personal data and is none.
 _LOOK_ALIKES = (
     *("{Topic}", "{Topic}'s", "{TOPIC}", "{Topic} {Word}", "{Topic}" + " {Topic}" * 6, "{Filler} {Filler} {Filler}"),
-    *("{Word} {Word} {Word}", "{Word}: {Word}", "{Word}-{Word}", "{Word}, {Word}", "{Common} {Word}", "{Word},\n{Word}"),
+    *("{Word} {Word} {Word}", "{Word}: {Word}", "{Word}-{Word}", "{Word}, {Word}", "{Common} {Word}"),
+    "{Word},\n{Word}",
     *("{Initial}", "{Initial}. {Word}", "{Initial} {Word}", "{TOPIC} {TOPIC}-{TOPIC} #.#", "| {Word} | {word}! {Word}"),
     *("##", "###", "####", "########", "#.#", "###.##.###.#", "####-##-##", "## {Month} ####", "##/##/####"),
     *("{filler} ####", "{filler} ###-####", "## {Word}", "### ###", "{word} (####) {word}", "+# (###) ###-####"),

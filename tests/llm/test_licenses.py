@@ -27,7 +27,8 @@ def test_the_report_matches_a_plain_search(spark, corpus, documents):
         count, places = exact_places(row["text"])
         starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
         ends = {"first_word": min(starts, default=None), "last_word": max(starts, default=None)}
-        expected.append({"doc_id": row["doc_id"], "n_words": count, "n_base": len(places), **ends, "base_labels": labels})
+        counts = {"n_words": count, "n_base": len(places)}
+        expected.append({"doc_id": row["doc_id"], **counts, **ends, "base_labels": labels})
     report = queries.license_scan(spark, corpus)
     assert any(row["n_base"] for row in expected)
     assert_same_rows(report.drop("labels", "score"), expected)

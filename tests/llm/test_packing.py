@@ -4,6 +4,7 @@ import os
 import zlib
 from collections import Counter
 from itertools import pairwise, product
+from operator import itemgetter
 from pathlib import Path
 from random import Random
 
@@ -21,6 +22,7 @@ from sunledger.llm.packing.token_ids import TextEncoder
 from tests.llm.corpus import cluttered, documents_of, prose
 from tests.support import rows_of, values_of
 
+TRICKY_CHARACTERS = "aAbÉéßİŉª 's.,!)\n\t\x1c\x85 ́Σ1"
 WORD_BPE, BYTE_BPE = (Path(os.environ["TOKENIZER_DIR"], name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json"))
 
 
@@ -32,7 +34,7 @@ def encoder(request):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(st.sampled_from("aAbÉéßİŉª 's.,!)\n\t\x1c\x85 ́Σ1") | st.characters(codec="utf-8")), min_size=1))
+@given(st.lists(st.text(st.sampled_from(TRICKY_CHARACTERS) | st.characters(codec="utf-8")), min_size=1))
 def test_the_encoder_gives_the_ids_of_the_tokenizer(encoder, texts):
     ids, bounds = encoder.encode(pa.array(texts))
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
@@ -41,10 +43,11 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(encoder, texts):
 
 def test_every_id_lies_in_one_piece_of_gapless_full_sequences(spark, corpus, documents):
     tokenizer = Tokenizer.from_file(str(WORD_BPE))
-    encoded = [(row["doc_id"], [*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 1]) for row in documents]
+    encodings = [tokenizer.encode(row["text"] or "", add_special_tokens=False) for row in documents]
+    encoded = [(row["doc_id"], [*encoding.ids, 1]) for row, encoding in zip(documents, encodings)]
     ids_of = {(doc_id, len(ids)): np.array(ids, "<u4") for doc_id, ids in encoded}
 
-    pieces = sorted(rows_of(queries.sequence_packing(spark, corpus)), key=lambda row: (row["sequence_id"], row["offset"]))
+    pieces = sorted(rows_of(queries.sequence_packing(spark, corpus)), key=itemgetter("sequence_id", "offset"))
     place, start, finished = 0, 0, Counter()
     for piece in pieces:
         doc = piece["doc_id"], piece["doc_tokens"]

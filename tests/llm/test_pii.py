@@ -33,6 +33,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+FRAGMENTS = [*"0.+-@ (é٣a", "255.", "256", "1.2.3.4", "4111 1111 ", "11111111", "x.example"]
 FILLER = "the weather was fine that day. " * 200
 
 
@@ -44,7 +45,8 @@ def plain_spans(text):
             return max(map(int, found.split("."))) <= 255
         return {"email": True, "card": 12 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15}[kind]
 
-    return [(kind, *m.span()) for kind, pattern in PATTERNS.items() for m in re.finditer(pattern, text) if passes(kind, m[0])]
+    matches = [(kind, match) for kind, pattern in PATTERNS.items() for match in re.finditer(pattern, text)]
+    return [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
 
 
 def tagged(*texts, tagger=None):
@@ -53,7 +55,7 @@ def tagged(*texts, tagger=None):
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([*"0.+-@ (é٣a", "255.", "256", "1.2.3.4", "4111 1111 ", "11111111", "x.example"])).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_patterns_match_their_plain_definitions(text):
     assert list(pattern_spans(text)) == plain_spans(text)
 
@@ -112,7 +114,9 @@ def test_a_token_repeated_throughout_gives_few_edges():
     assert len(graph.one) <= 3 * 20_000
 
 
-@pytest.mark.parametrize(("edges", "tolerance"), [([(0, 1), (1, 2), (1, 3)], 1e-5), ([(0, 1), (1, 2), (2, 3), (0, 3)], 0.02)])
+@pytest.mark.parametrize(
+    ("edges", "tolerance"), [([(0, 1), (1, 2), (1, 3)], 1e-5), ([(0, 1), (1, 2), (2, 3), (0, 3)], 0.02)]
+)
 def test_beliefs_match_enumeration(edges, tolerance):
     random = np.random.default_rng(0)
     field = RandomField(random.normal(size=(3, 4)), random.normal(size=(3, 3, 2)) / 2)
@@ -126,13 +130,14 @@ def test_beliefs_match_enumeration(edges, tolerance):
 
 def test_a_tagger_learns_from_annotated_texts(spark):
     rows = [(f"ask {name} about It", [("name", 4, 4 + len(name))]) for name in ("Ayo", "Bongani", "Chidi", "Dineo")]
-    annotated = spark.createDataFrame([*rows, (None, None)], "text string, spans array<struct<kind string, start int, end int>>")
+    schema = "text string, spans array<struct<kind string, start int, end int>>"
+    annotated = spark.createDataFrame([*rows, (None, None)], schema)
     assert tagged("ask Esi about It", tagger=train_tagger(annotated)) == [[("name", "Esi")]]
 
 
 def test_redaction_covers_overlaps_and_keeps_other_columns(spark):
-    texts = ["é😀 Mrs. Müller: m@x.example, 192.0.2.1.", "+4111 1111 1111 116 or 4111111111111111@x.example", None, "plain"]
-    docs = cluttered(documents_of(spark, texts))
+    texts = ["é😀 Mrs. Müller: m@x.example, 192.0.2.1.", "+4111 1111 1111 116 or 4111111111111111@x.example"]
+    docs = cluttered(documents_of(spark, [*texts, None, "plain"]))
     redacted = redact_personal_data(docs)
     expected = ["é😀 Mrs. [NAME]: [EMAIL], [IP].", "[PHONE] or [EMAIL]", "", "plain"]
     assert values_of(redacted, "doc_id", "text") == list(enumerate(expected))

@@ -19,6 +19,8 @@ from sunledger.llm.dedup.suffix_array import permuted_common_prefixes, suffix_ar
 from tests.llm.corpus import DOCUMENTS, awkward_documents, cluttered, documents_of, prose
 from tests.support import assert_same_rows, frame, values_of
 
+FRAGMENTS = [b"a", b"b", b"ab", b"aab" * 9, b"\0", b"\xff", b"\0" * 20]
+
 
 def all_windows(rows, size):
     docs = [(row["doc_id"] is None, row["doc_id"] or 0, (row["text"] or "").encode()) for row in rows]
@@ -48,7 +50,7 @@ def assert_sorted_with_common_prefixes(text):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.sampled_from([b"a", b"b", b"ab", b"aab" * 9, b"\0", b"\xff", b"\0" * 20]), max_size=40).map(b"".join))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map(b"".join))
 def test_suffix_arrays_of_repetitive_texts(text):
     assert_sorted_with_common_prefixes(text)
 
@@ -86,7 +88,9 @@ def hot_texts():
     return random.sample(texts, len(texts))
 
 
-@pytest.mark.parametrize(("size", "block_bytes", "lane_copies"), [(50, 20_000, 2), (13, 200_000, 16), (8, 1 << 22, 512)])
+@pytest.mark.parametrize(
+    ("size", "block_bytes", "lane_copies"), [(50, 20_000, 2), (13, 200_000, 16), (8, 1 << 22, 512)]
+)
 def test_blocks_and_lanes_change_nothing(spark, hot_texts, size, block_bytes, lane_copies):
     rows = [{"doc_id": number, "text": text} for number, text in enumerate(hot_texts)] + awkward_documents()
     found = remove_repeats(cluttered(frame(spark, rows, DOCUMENTS)), size, block_bytes, lane_copies)
@@ -103,7 +107,7 @@ def test_a_hot_passage_is_spread_over_routes_and_unique_text_is_not_sent(spark,
 def test_the_threshold_is_exact_and_matches_do_not_cross_documents(spark):
     text = "".join(map(chr, range(33, 127)))
     found = remove_repeats(documents_of(spark, [text[:60], text[60:], text[:49], text[5:55], text[30:90]]))
-    assert values_of(found.selectExpr("doc_id", "length(kept) AS kept"), "doc_id", "kept")[2:] == [(2, 49), (3, 0), (4, 60)]
+    assert [len(kept) for _, kept in values_of(found, "doc_id", "kept")] == [60, 34, 49, 0, 60]
 
 
 def test_no_rows_or_only_short_ones(spark, no_documents):

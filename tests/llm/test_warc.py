@@ -20,7 +20,8 @@ from tests.llm.corpus import cluttered
 from tests.support import assert_same_rows, read_rows, values_of
 
 PAGES = "page_id long, url string, html string"
-BLOCKS = [b"", b"short", b"\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n", Random(0).randbytes(100_000), b"z" * 3_000_000]
+LOOK_ALIKE = b"\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"
+BLOCKS = [b"", b"short", LOOK_ALIKE, Random(0).randbytes(100_000), b"z" * 3_000_000]
 
 
 def records(level=4):
@@ -51,8 +52,8 @@ def test_the_report_describes_every_page(spark, sample, tmp_path):
         last = max(other["page_id"] or 0 for other in pages if (other["html"] or "") == (page["html"] or ""))
         kind, original = ("response", None) if page["page_id"] == last else ("revisit", last)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        described = {"payload_bytes": len(payload), "payload_digest": digest, "record_type": kind, "refers_to": original}
-        expected.append({"page_id": page["page_id"], **described})
+        described = {"payload_bytes": len(payload), "payload_digest": digest, "record_type": kind}
+        expected.append({"page_id": page["page_id"], **described, "refers_to": original})
     assert_same_rows(queries.warc_round_trip(spark, str(tmp_path)), expected)
 
 
@@ -73,7 +74,8 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 def test_pushed_filters_select_what_spark_would(spark, tmp_path):
     register_warc(spark)
-    rows = [("response", "https://a.example/x", b"12345"), ("request", "http://b.example/y", b""), ("metadata", None, b"1")]
+    rows = [("response", "https://a.example/x", b"12345"), ("request", "http://b.example/y", b"")]
+    rows.append(("metadata", None, b"1"))
     written = spark.createDataFrame(rows, "record_type string, target_uri string, payload binary").coalesce(1)
     written.write.format("warc").mode("append").save(str(tmp_path))
     for condition in (
