@@ -14,7 +14,8 @@ from typing import NamedTuple
 import numpy as np
 
 # The most pairs of nodes that are expanded at a time, which bounds memory however dense the links are.
-_FRONTIER = 1 << 15
+_FRONTIER = 1 << 12
+_MIXED = -1
 
 
 class Level(NamedTuple):
@@ -38,19 +39,24 @@ def build_index(fingerprints: np.ndarray, groups: np.ndarray, height: int) -> li
     levels = [Level(~np.zeros_like(fingerprints), fingerprints, groups, groups)]
     for _ in range(height):
         below = levels[-1]
-        left = np.arange(0, len(below.mask), 2)
-        right = np.minimum(left + 1, len(below.mask) - 1)
+        left, right = _children(len(below.mask))
         mask = below.mask[left] & below.mask[right] & ~(below.pattern[left] ^ below.pattern[right])
         levels.append(Level(mask, below.pattern[left] & mask, below.first_group[left], below.last_group[right]))
     return levels
 
 
-def close_pairs(one: list[Level], other: list[Level], max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def close_pairs(
+    one: list[Level], other: list[Level], max_distance: int, sets: tuple[np.ndarray, np.ndarray] | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In chunks, the leaves of two equally high indexes that share a group and differ in few enough bits.
 
     An index that is joined with itself gives each pair once, and each leaf with itself.
+
+    Args:
+        sets: The set that each leaf of either index belongs to, which the caller may merge between chunks. Nodes
+            that lie wholly in the same set are then skipped, so a dense cluster does not cost all of its pairs.
     """
-    root = np.zeros(1, np.int64)
+    root, set_of = np.zeros(1, np.int64), None
     pending = [(len(one) - 1, root, root, np.zeros(1, np.uint64), np.zeros(1, np.uint8))]
     while pending:
         height, left, right, counted, differences = pending.pop()
@@ -62,10 +68,29 @@ def close_pairs(one: list[Level], other: list[Level], max_distance: int) -> Iter
         differences = differences[exist] + np.bitwise_count(newly_different)
         share_group = (a.first_group[left] <= b.last_group[right]) & (b.first_group[right] <= a.last_group[left])
         alive = np.flatnonzero(share_group & (differences <= max_distance))
+        if set_of:
+            left_sets, right_sets = set_of[0][height][left[alive]], set_of[1][height][right[alive]]
+            alive = alive[(left_sets == _MIXED) | (left_sets != right_sets)]
         if height == 0:
-            yield left[alive], right[alive]
+            if len(alive):
+                yield left[alive], right[alive]
+                set_of = sets and [_sets_by_level(leaves, len(one) - 1) for leaves in sets]
             continue
         for start in range(0, len(alive), _FRONTIER):
             part = alive[start : start + _FRONTIER]
             children = (2 * left[part, None] + [0, 0, 1, 1]).ravel(), (2 * right[part, None] + [0, 1, 0, 1]).ravel()
             pending.append((height - 1, *children, fixed[part].repeat(4), differences[part].repeat(4)))
+
+
+def _children(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The left and right child of each node above a level of `count` nodes. An only child is both."""
+    left = np.arange(0, count, 2)
+    return left, np.minimum(left + 1, count - 1)
+
+
+def _sets_by_level(leaves: np.ndarray, height: int) -> list[np.ndarray]:
+    levels = [leaves]
+    for _ in range(height):
+        left, right = (levels[-1][side] for side in _children(len(levels[-1])))
+        levels.append(np.where(left == right, left, _MIXED))
+    return levels

@@ -1,15 +1,16 @@
 """Near-duplicate texts by SimHash fingerprints, joined through a Gray-order hierarchical index.
 
-Equal fingerprints are reduced to one first. Two that differ in at most `d` bits agree on one of `d + 1` bands,
-so each is filed under every band's value, and each such group is sorted by Gray rank. The index over that order
-has its upper levels in a DataFrame, which picks the blocks that must meet, and its lower levels inside the tasks.
-No link is missed, and no table of pairs is built.
+Equal fingerprints are reduced to one first. Two that differ in at most `d` bits agree on `m` of `d + m` bands, so
+each is filed under its value on every choice of `m` bands, and each such group is sorted by Gray rank. The index
+over that order has its upper levels in a DataFrame, which picks the blocks that must meet, and its lower levels
+inside the tasks. No link is missed, and no table of pairs is built.
 """
 
 from __future__ import annotations
 
 from functools import partial
-from itertools import islice, pairwise, repeat
+from itertools import combinations, islice, pairwise, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,10 @@ from sunledger.session import checkpointed
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
+# Masks are widened until a block holds so many ordinary groups, unless that takes more than so many masks.
+# Neither number has any effect on the result.
+_GROUPS_PER_BLOCK = 4
+_MAX_MASKS = 128
 _FINGERPRINT = pa.struct({"fingerprint": pa.int64(), "gray_rank": pa.int64()})
 
 
@@ -51,7 +56,8 @@ def simhash_components(
         rows.groupBy("fingerprint", "gray_rank").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("uses"))
     )
 
-    filed = distinct.select("fingerprint", "gray_rank", F.explode(_bands(max_distance + 1)).alias("group"))
+    masks = band_masks(max_distance, groups=_GROUPS_PER_BLOCK * distinct.count() / block_rows)
+    filed = distinct.select("fingerprint", "gray_rank", F.explode(_groups(masks)).alias("group"))
     edges = join_blocks(
         with_position(filed, ["group", "gray_rank"], "position").drop("gray_rank"),
         _shared_bits(max_distance),
@@ -91,11 +97,25 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.StructArray.from_arrays([values.view(np.int64), gray_ranks(values).view(np.int64)], _FINGERPRINT.names)
 
 
-def _bands(count: int) -> Column:
-    """One group per band of the fingerprint. Groups that collide only add comparisons."""
-    cuts = [64 * band // count for band in range(count + 1)]
-    bands = [F.shiftrightunsigned(F.shiftleft("fingerprint", low), 64 - high + low) for low, high in pairwise(cuts)]
-    return F.array(*(F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)))
+def band_masks(max_distance: int, groups: float) -> list[int]:
+    """Bit masks such that close fingerprints agree on one of them, each wide enough to make so many `groups`.
+
+    Wider masks keep unrelated fingerprints apart in a larger corpus, but more of them are needed.
+    """
+    agreeing = 1
+    while 2 ** (64 * agreeing // (max_distance + agreeing)) < groups:
+        if comb(max_distance + agreeing + 1, max_distance) > _MAX_MASKS:
+            break
+        agreeing += 1
+    count = max_distance + agreeing
+    bands = [(1 << high) - (1 << low) for low, high in pairwise(64 * band // count for band in range(count + 1))]
+    return [sum(chosen) for chosen in combinations(bands, agreeing)]
+
+
+def _groups(masks: list[int]) -> Column:
+    """The fingerprint's group under each mask. Groups that collide only add comparisons."""
+    signed = np.array(masks, np.uint64).view(np.int64).tolist()
+    return F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in signed))
 
 
 def _shared_bits(max_distance: int) -> Summary:
@@ -114,7 +134,7 @@ def _link_blocks(table: pa.Table, one: slice, other: slice, max_distance: int) -
     first = build_index(bits[one], groups[one], height)
     second = first if one == other else build_index(bits[other], groups[other], height)
     forest = Forest(len(table))
-    for left, right in close_pairs(first, second, max_distance):
+    for left, right in close_pairs(first, second, max_distance, (forest.roots[one], forest.roots[other])):
         forest.link(one.start + left, other.start + right)
     roots = values[forest.roots]
     return pa.table({"node": values, "root": roots}).filter(values != roots)

@@ -3,6 +3,7 @@
 import re
 import string
 from itertools import combinations
+from math import comb
 from random import Random
 
 import numpy as np
@@ -11,7 +12,8 @@ import xxhash
 
 from sunledger.llm import queries
 from sunledger.llm.dedup.gray_index import build_index, close_pairs, gray_ranks
-from sunledger.llm.dedup.simhash import drop_near_duplicates, simhash_components
+from sunledger.llm.dedup.simhash import band_masks, drop_near_duplicates, simhash_components
+from sunledger.llm.dedup.sorted_join import Forest
 from tests.llm.corpus import DOCUMENTS, cluttered, documents_of, least_ids, prose
 from tests.support import assert_same_rows, frame, values_of
 
@@ -78,6 +80,25 @@ def test_the_index_finds_exactly_the_close_pairs(distance):
     assert found == np.argwhere(np.triu(close)).tolist()
 
 
+def test_a_dense_cluster_is_joined_without_going_through_its_pairs():
+    values = np.concatenate([np.arange(4096), np.arange(4096) << 20 | 31 << 40]).astype(np.uint64)
+    index, forest, pairs = build_index(values[gray_ranks(values).argsort()], np.zeros(8192), 13), Forest(8192), 0
+    for left, right in close_pairs(index, index, 4, (forest.roots, forest.roots)):
+        forest.link(left, right)
+        pairs += len(left)
+    assert forest.roots.tolist() == [0] * 4096 + [4096] * 4096
+    assert pairs < 8192 * sum(comb(12, bits) for bits in range(5)) / 2 / 10
+
+
+@pytest.mark.parametrize(("groups", "count"), [(0, 5), (10**6, 15), (10**8, 35)])
+def test_close_fingerprints_agree_on_a_mask_at_every_corpus_size(groups, count):
+    masks, random = band_masks(4, groups), Random(0)
+    assert len(masks) == count and all(2 ** mask.bit_count() >= groups for mask in masks)
+    for _ in range(2000):
+        differing = sum(1 << bit for bit in random.sample(range(64), 4))
+        assert any(not differing & mask for mask in masks)
+
+
 def test_gray_ranks_invert_the_gray_code():
     ranks = np.array([0, 1, 2, 3, 1000, 2**63, 2**64 - 1], np.uint64)
     assert gray_ranks(ranks ^ ranks >> 1).tolist() == ranks.tolist()
