@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sunledger.llm.common.arrays import run_bounds
 from sunledger.llm.common.frames import bounded_sample
@@ -45,9 +46,10 @@ def find_personal_data(docs: DataFrame, tagger: RandomField | None = None) -> Da
 def redact_personal_data(docs: DataFrame, tagger: RandomField | None = None) -> DataFrame:
     """Replace each span of `find_personal_data` in `text` by its kind, as in `[EMAIL]`.
 
-    Overlapping spans go together, under the first one's kind. A null text becomes empty. Other columns stay.
+    Overlapping spans go together, under the first one's kind. A null text and all other columns stay as they are.
     """
-    return docs.withColumn("text", per_text(partial(_redacted, tagger=tagger or built_in_tagger()), pa.string()))
+    redacted = per_text(partial(_redacted, tagger=tagger or built_in_tagger()), pa.string())
+    return docs.withColumn("text", F.coalesce(redacted, "text"))
 
 
 def train_tagger(annotated: DataFrame, max_examples: int = 1000) -> RandomField:
@@ -106,12 +108,15 @@ def _listed(texts: pa.Array, tagger: RandomField) -> pa.Array:
 
 
 def _redacted(texts: pa.Array, tagger: RandomField) -> pa.Array:
-    redacted = []
-    for text, spans in zip(texts.to_pylist(), find_spans(texts, tagger)):
-        parts, done = [], 0
-        for kind, start, end in spans:
-            if start >= done:
-                parts += [text[done:start], f"[{kind.upper()}]"]
-            done = max(done, end)
-        redacted.append("".join([*parts, text[done:]]))
-    return pa.array(redacted, pa.string())
+    """The redacted texts; null for those without spans, which need not travel back."""
+    found = find_spans(texts, tagger)
+    return pa.array([_redact(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)], pa.string())
+
+
+def _redact(text: str, spans: list[Span]) -> str:
+    parts, done = [], 0
+    for kind, start, end in spans:
+        if start >= done:
+            parts += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])

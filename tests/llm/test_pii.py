@@ -139,7 +139,7 @@ def test_redaction_covers_overlaps_and_keeps_other_columns(spark):
     texts = ["é😀 Mrs. Müller: m@x.example, 192.0.2.1.", "+4111 1111 1111 116 or 4111111111111111@x.example"]
     docs = cluttered(documents_of(spark, [*texts, None, "plain"]))
     redacted = redact_personal_data(docs)
-    expected = ["é😀 Mrs. [NAME]: [EMAIL], [IP].", "[PHONE] or [EMAIL]", "", "plain"]
+    expected = ["é😀 Mrs. [NAME]: [EMAIL], [IP].", "[PHONE] or [EMAIL]", None, "plain"]
     assert values_of(redacted, "doc_id", "text") == list(enumerate(expected))
     assert redacted.columns == find_personal_data(docs).columns == docs.columns
 
