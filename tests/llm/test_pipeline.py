@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import awkward_documents, prose
+from tests.llm.corpus import CLASHING, awkward_documents, prose
 from tests.support import read_rows, rows_of
 
 TOXIC, ORIGINAL, COPY, PERSONAL = range(30_000, 30_004)
@@ -22,6 +22,7 @@ def passed(spark, sample, tmp_path_factory):
     planted = [f"{prose(random, 60)} worthless idiot moron", text, f"{text} more", "write to kim@mail.example.com now"]
     rows = read_rows(sample, "documents") + awkward_documents()
     rows += [{"doc_id": TOXIC + number, "text": each, "source": "odd"} for number, each in enumerate(planted)]
+    rows = [row | dict.fromkeys(CLASHING, "extra") for row in rows]
     pq.write_table(pa.Table.from_pylist(rows), folder / "documents.parquet")
     pq.write_table(pq.read_table(f"{sample}/labels.parquet"), folder / "labels.parquet")
 
@@ -41,7 +42,8 @@ def ids_of(rows):
 
 
 def test_all_stages_but_the_last_keep_the_columns(passed):
-    assert {tuple(rows[0]) for rows in passed[:-1]} == {("doc_id", "text", "lang", "source", "n_chars")}
+    assert {tuple(rows[0]) for rows in passed[:-1]} == {("doc_id", "text", "lang", "source", "n_chars", *CLASHING)}
+    assert {row[name] for row in passed[4] for name in CLASHING} == {"extra"}
 
 
 def test_toxic_documents_go_and_clean_ones_stay(passed, sample):
