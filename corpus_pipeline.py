@@ -3,6 +3,10 @@
 Toxic documents go, one of each group of near copies stays, personal data is redacted, the sources are mixed to
 their weights, and the mix is packed. Each stage's result is written to the shared folder and read back, so a lost
 executor costs at most part of one stage. All stages but the last return the columns of `documents`.
+
+Every stage treats a null text as an empty one, takes long texts whole, accepts null ids and sources, and gives no
+rows for no rows. Repeated rows are reduced to one with the near copies, where ties go to the least id. Extra
+columns, whatever their names, are carried along until packing drops them.
 """
 
 from __future__ import annotations
