@@ -28,7 +28,7 @@ from sunledger.plans.upkeep import adoption
 from sunledger.plans.upkeep.backfill import backfill
 from sunledger.plans.upkeep.daily_rollup import DailyRollup
 from sunledger.plans.upkeep.rewrite import compact_readings
-from sunledger.session import build_session
+from sunledger.session import build_session, checkpointed
 from sunledger.settings import TARIFF_NAMES, Settings
 from sunledger.sources import schemas
 from sunledger.sources.fleet import Fleet, read_table, site_readings
@@ -298,7 +298,8 @@ def _source(spark: SparkSession, args: Arguments, name: str) -> DataFrame:
     if not args.source.startswith("jdbc:"):
         return read_table(spark, args.source, name, strict=True)
     properties = json.loads(args.db_properties.read_text()) if args.db_properties else {}
-    return Database(args.source, properties).read(spark, name, args.db_table)
+    # Imports read their source several times, and a live database would answer differently each time.
+    return checkpointed(Database(args.source, properties).read(spark, name, args.db_table))
 
 
 @contextmanager

@@ -55,7 +55,7 @@ def test_a_report_on_a_store_lists_only_its_dates(spark, tmp_path, plan_of):
     report = QUERIES["live_flow"](spark, store.root)
     plan = plan_of(report)
     assert re.search(r"PartitionFilters: .*stored_day#\d+ >= 2025-03-08", plan)
-    assert {re.search("=(2025.*)/", path)[1] for path in report.inputFiles()} == {"2025-03-08", "2025-03-09"}
+    assert set(re.findall("stored_day=(.*?)/", str(report.inputFiles()))) == {"2025-03-08", "2025-03-09"}
 
 
 def test_a_site_pattern_reaches_parquet_as_names(spark, sample, plan_of):
