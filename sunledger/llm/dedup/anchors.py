@@ -32,7 +32,7 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 class Block(NamedTuple):
     """Some documents in a fixed order, so that an offset in their bytes means the same in every pass."""
 
-    ids: pa.ChunkedArray
+    docs: pa.Table
     data: np.ndarray
     bounds: np.ndarray
 
@@ -40,7 +40,7 @@ class Block(NamedTuple):
     def of(cls, docs: pa.Table) -> Block:
         """Order the rows of `(doc_id, content)`."""
         docs = docs.sort_by([("doc_id", "ascending"), ("content", "ascending")])
-        return cls(docs["doc_id"], *unpacked(docs["content"]))
+        return cls(docs.drop_columns("content"), *unpacked(docs["content"]))
 
 
 class _Runs(NamedTuple):
@@ -120,7 +120,7 @@ class Router:
                 "split": lanes[first] > 1,
                 "block": np.full(len(first), number),
                 "start": starts,
-                "doc_id": block.ids.fill_null(np.iinfo(np.int64).max).take(runs.doc[first]),
+                "doc_id": block.docs["doc_id"].fill_null(np.iinfo(np.int64).max).take(runs.doc[first]),
                 "content": cut_out(block.data, starts, starts + sizes),
             }
         )

@@ -23,6 +23,8 @@ from sunledger.llm.dedup.suffix_array import permuted_common_prefixes, suffix_ar
 _SORT_BYTES = 1 << 20
 # What a row costs in a block besides its text.
 _ROW_BYTES = 32
+# The most equal rows that one row stands for.
+_MAX_TIMES = 100_000
 _NO_DOC = np.iinfo(np.int64).max
 
 # So many consecutive `windows` from each of the `starts` are repeats. With a `window`, they are so only if another
@@ -53,9 +55,7 @@ def remove_repeats(
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
-    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(string(text), '')) AS content")
-    count = (rows.agg(F.sum(F.length("content") + _ROW_BYTES)).first()[0] or 0) // block_bytes + 1
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "content"), F.lit(count))).groupBy("block")
+    blocks, count = _in_blocks(docs, block_bytes)
 
     def search(shard: pa.Table) -> pa.Table:
         return _search_shard(shard, min_bytes)
@@ -73,9 +73,28 @@ def remove_repeats(
         .where("window IS NULL OR doc_id > first_doc")
         .select("block", "starts", "windows")
     )
-    return blocks.cogroup(repeats.groupBy("block")).applyInArrow(
-        cut, "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
+    results = blocks.cogroup(repeats.groupBy("block")).applyInArrow(
+        cut, "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary, times long"
     )
+    return results.withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).drop("times")
+
+
+def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[GroupedData, int]:
+    """The documents, dealt by hash into blocks of about `block_bytes`, and the number of blocks.
+
+    Rows that are equal in id and text hash alike. If some would overfill their block, equal rows travel as one that
+    counts so many `times`.
+    """
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(string(text), '')) AS content", "1L AS times")
+    key, size = F.xxhash64("doc_id", "content"), F.length("content") + _ROW_BYTES
+    sizes = rows.groupBy(key).agg(F.sum(size).alias("together"), F.max(size).alias("one"))
+    total, surplus = sizes.selectExpr("coalesce(sum(together), 0)", "coalesce(max(together - one), 0)").first()
+    if surplus > block_bytes:
+        counted = rows.groupBy("doc_id", "content").count()
+        left = F.explode(F.sequence("count", F.lit(1), F.lit(-_MAX_TIMES)))
+        rows = counted.withColumn("left", left).selectExpr("doc_id", "content", f"least(left, {_MAX_TIMES}) AS times")
+    count = total // block_bytes + 1
+    return rows.withColumn("block", F.pmod(key, F.lit(count))).groupBy("block"), count
 
 
 def _search_shard(excerpts: pa.Table, window: int) -> pa.Table:
@@ -143,9 +162,10 @@ def _cut_repeats(block: Block, repeats: pa.Table, window: int) -> pa.Table:
     spans = pa.StructArray.from_arrays([starts - block.bounds[docs], ends - block.bounds[docs]], ["start", "end"])
     return pa.table(
         {
-            "doc_id": block.ids,
+            "doc_id": block.docs["doc_id"],
             "n_bytes": np.diff(block.bounds),
             "removed": pa.ListArray.from_arrays(span_bounds, spans),
             "kept": packed(kept, block.bounds - bounds_of(ends - starts)[span_bounds]),
+            "times": block.docs["times"],
         }
     )

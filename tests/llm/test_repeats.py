@@ -104,6 +104,13 @@ def test_a_hot_passage_is_spread_over_routes_and_unique_text_is_not_sent(spark,
     assert excerpts.select("doc_id").distinct().count() <= 200
 
 
+def test_a_row_that_is_repeated_beyond_a_block_is_still_answered_each_time(spark, hot_texts, monkeypatch):
+    monkeypatch.setattr("sunledger.llm.dedup.repeats._MAX_TIMES", 64)
+    rows = [{"doc_id": number, "text": text} for number, text in enumerate(hot_texts[:40])]
+    rows += [{"doc_id": None, "text": hot_texts[0]}] * 200
+    assert_same_rows(remove_repeats(frame(spark, rows, DOCUMENTS), block_bytes=5000), all_windows(rows, 50))
+
+
 def test_the_threshold_is_exact_and_matches_do_not_cross_documents(spark):
     text = "".join(map(chr, range(33, 127)))
     found = remove_repeats(documents_of(spark, [text[:60], text[60:], text[:49], text[5:55], text[30:90]]))
