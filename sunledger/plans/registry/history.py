@@ -63,7 +63,10 @@ def _states(starts: DataFrame, moments: DataFrame) -> DataFrame:
     sliced = numbered(moments, SITE, "number").withColumn("slice", F.expr(f"(number - 1) div {_SLICE_MOMENTS}"))
     sliced = checkpointed(sliced.drop("number"))
     so_far = Window.partitionBy(*in_slice).orderBy("time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    newest_first = sliced.withColumn("edits", F.reverse(F.flatten(F.collect_list("edits").over(so_far))))
+    # Edits are tiny beside the states they lead to, so adaptive execution must not gather them in a few tasks.
+    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = sliced.repartition(min(tasks, 4 * sliced.sparkSession.sparkContext.defaultParallelism), *in_slice)
+    newest_first = dealt.withColumn("edits", F.reverse(F.flatten(F.collect_list("edits").over(so_far))))
     slices = starts.join(sliced.select(*in_slice).distinct(), "site_name")
     openings = apply_edits(slices.join(_carried_in(slices, sliced), in_slice, "left"), complete=True)
     return apply_edits(newest_first.join(openings, in_slice))
