@@ -66,8 +66,8 @@ def remove_repeats(
     excerpts = Router(min_bytes, count, lane_copies).excerpts(blocks)
     shards = excerpts.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(count))).groupBy("shard")
     findings = shards.applyInArrow(search, from_arrow_schema(_FINDINGS))
-    # Settled findings have no window, and are spread by their block instead.
-    rivals = Window.partitionBy("window", F.when(F.col("window").isNull(), F.col("block")))
+    # Settled findings have no window, and are spread by their document instead.
+    rivals = Window.partitionBy("window", F.when(F.col("window").isNull(), F.hash("block", "doc_id")))
     repeats = (
         findings.withColumn("first_doc", F.min("doc_id").over(rivals))
         .where("window IS NULL OR doc_id > first_doc")
