@@ -21,7 +21,7 @@ class RevisedSeries:
 
     Rewriting a day's files for every batch, and for every straggler, would cost the size of the day
     each time. Appending costs only what changed. Superseded rows go as small folders are merged, and a day
-    is folded into one folder as soon as a batch has moved on to later days only.
+    is folded into one folder as soon as a batch passes it over for a later day.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, zone: str) -> None:
@@ -35,7 +35,7 @@ class RevisedSeries:
         self._table.append(rows.select(*self._names, F.lit(before.number).cast("long").alias("revision")), batch)
         folders = Counter(self._table.version().partitions)
         busy = folders - Counter(before.partitions)
-        if quiet := [day for day, count in folders.items() if count > 1 and day < min(busy, default="")]:
+        if quiet := [day for day in folders if folders[day] > 1 and day not in busy and day < max(busy, default="")]:
             self.settle(quiet)
         self._table.merge_small(reduce=self._current)
 
