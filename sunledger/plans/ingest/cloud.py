@@ -93,10 +93,13 @@ def inverter_names(sites: DataFrame, plants: DataFrame) -> DataFrame:
     return discover_inverters(sites, plants).groupBy(*DEVICE).agg(first_name)
 
 
-def judge_polls(numbered_polls: DataFrame, names: DataFrame) -> DataFrame:
-    """A judged reading per decoded poll with its `poll_number`. Only sampled polls keep their temperatures."""
+def judge_polls(polls: DataFrame) -> DataFrame:
+    """A judged reading per decoded poll with its `inverter_name` and `poll_number`, either of which may be null.
+
+    Only sampled polls keep their temperatures.
+    """
     sampled = is_sampled(F.col("poll_number"))
-    named = numbered_polls.join(names, DEVICE, "left").withColumns(
+    named = polls.withColumns(
         {"source_type": F.lit(schemas.CLOUD_VENDOR), **{name: F.when(sampled, F.col(name)) for name in _TEMPERATURES}}
     )
     refusal = F.when(F.col("inverter_name").isNull(), verdicts.NOT_REGISTERED).when(~is_usable(), verdicts.UNDECODABLE)

@@ -135,10 +135,10 @@ def judge(store: Store, feed: Feed, fresh: DataFrame, rules: Rules, spans: Seque
     if feed == MODBUS:
         return modbus.judge_polls(fresh, rules.admitted, rules.registers)
     if feed == CLOUD:
-        decoded = checkpointed(cloud.decoded_once(spread(fresh)))
-        counted = decoded.where(cloud.is_usable()).join(rules.admitted, cloud.DEVICE, "left_semi")
+        decoded = checkpointed(cloud.decoded_once(spread(fresh)).join(rules.admitted, cloud.DEVICE, "left"))
+        counted = decoded.where(cloud.is_usable()).dropna(subset="inverter_name")
         numbers = PollCounter(store.spark, f"{store.root}/poll_counts").number(counted)
-        return cloud.judge_polls(decoded.join(numbers, "poll_id", "left"), rules.admitted)
+        return cloud.judge_polls(decoded.join(numbers, "poll_id", "left"))
     decoded = checkpointed(weather.decoded_once(spread(fresh), store.zone))
     accepted = weather.accepted_fetches(decoded, _accepted_weather(store, spans, rules), rules.weather_interval_s)
     return weather.judge_fetches(weather.with_acceptance(decoded, accepted), rules.admitted)
