@@ -5,13 +5,16 @@ miss the source's target by a margin that grows with the source. Here two fracti
 random, keeping their sum and both expectations, until one of them is whole. The other meets the next document.
 The nodes of a tree do this side by side, and each passes its one leftover up, so no task sees much of a source.
 
+The leftover at the root has no partner, and tends to be a source's longest document. So the longer documents go
+through the tree first, and the shorter ones then share what is still missing from the target.
+
 Everything here is DataFrame functions; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,12 +47,13 @@ def plan_mix(
     `max_copies` times its source; the excess goes to the other sources by weight.
 
     Adds `size` (words between ASCII white space), `source_size`, `target` (the source's, in words) and `copies`.
-    Documents are taken whole, and a source misses its target by at most half of one document. The same `seed` gives
-    the same result under any partitioning. Other columns stay, but those named like the added ones are replaced.
+    Documents are taken whole, as often as their source's rate says, rounded down or up. A source misses its target
+    by at most half of one document, and as a rule of a short one. The same `seed` gives the same result under any
+    partitioning. Other columns stay, but those named like the added ones are replaced.
 
     A null text has no words, and null is a source like any other. A document without words gets its source's rate
-    rounded to the nearest number of copies. Rows equal in id, source and text count each, but are rounded together,
-    as one larger document. Ids may be null. No rows give no rows.
+    rounded to the nearest number of copies. Rows equal in id, source and text count each, and share their copies as
+    evenly as can be. Ids may be null. No rows give no rows.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, budget, max_copies) < 0 or fan_in < 2:
@@ -59,19 +63,25 @@ def plan_mix(
     sized = docs.select(unit, F.col("source").cast("string"), size.alias("size"))
     units = checkpointed(sized.groupBy("unit", "source", "size").agg(F.count("*").alias("uses")))
 
-    sources = units.groupBy("source").agg(F.expr("sum(size * uses) AS source_size"), F.count("*").alias("uses"))
+    sources = units.groupBy("source").agg(
+        F.expr("sum(size * uses) AS source_size"),
+        F.expr("sum(size * uses) / sum(uses) AS mean_size"),
+        F.expr("max(uses) > 1 AS has_repeats"),
+        F.count("*").alias("uses"),
+    )
     sources = _with_targets(_with_weights(sources, weights), budget, max_copies)
-    targets = sources.select(content_key("source").alias("source"), "source_size", "target", "uses")
+    targets = sources.select(content_key("source").alias("source"), "source_size", "mean_size", "target", "uses")
     rate = F.least(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.lit(float(max_copies)))
     due = look_up(units.withColumn("source", content_key("source")), targets, "source", F.col("unit"))
-    largest = sources.agg(F.max("uses")).first()[0] or 1
-    rounded = checkpointed(_round_in_tree(due.withColumn("copies", rate), largest, fan_in, seed))
+    largest, has_repeats = sources.agg(F.max("uses"), F.max("has_repeats")).first()
+    in_tree = partial(_round_in_tree, largest=largest or 1, fan_in=fan_in, seed=seed)
+    rounded = _long_then_short(due.withColumn("rate", rate), in_tree)
 
     # The whole row travels as one column, so none of its names can clash with those used here.
     keyed = docs.select(unit, F.struct("*").alias("doc"))
-    planned = look_up(keyed, rounded.select("unit", "uses", *_ADDED), "unit", F.col("doc.doc_id"))
+    planned = look_up(keyed, rounded.selectExpr("unit", "uses", "uses AS equals", *_ADDED), "unit", F.col("doc.doc_id"))
     carried = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in _ADDED]
-    return planned.select(*carried, *_ADDED)
+    return (_shared_among_equals(planned) if has_repeats else planned).select(*carried, *_ADDED)
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | Sequence[float], **options) -> DataFrame:
@@ -104,8 +114,32 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
         level = raised
 
 
+def _long_then_short(units: DataFrame, rounding: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Round the units above their source's mean size, and then the others at the rate that makes up the target."""
+    is_short = F.col("size").between(1, F.col("mean_size"))
+    long_ones = checkpointed(rounding(units.where(~is_short)))
+    taken = long_ones.groupBy("source").agg(F.expr("sum(size * copies) AS taken"))
+    short_ones = units.where(is_short)
+    offered = short_ones.groupBy("source").agg(F.expr("sum(size * uses) AS offered"), F.count("*").alias("uses"))
+    short_ones = look_up(short_ones, checkpointed(offered.join(taken, "source", "left")), "source", F.col("unit"))
+    rate = F.expr("greatest(floor(rate), least(ceil(rate), (target - coalesce(taken, 0)) / offered))")
+    return long_ones.unionByName(checkpointed(rounding(short_ones.withColumn("rate", rate).select(units.columns))))
+
+
+def _shared_among_equals(planned: DataFrame) -> DataFrame:
+    """Deal each unit's `copies` to its rows, of which it has `equals`. A range sort numbers them, over many tasks."""
+    order = {"rest": F.col("doc").dropFields("text").cast("string"), "row": F.monotonically_increasing_id()}
+    repeated = with_position(checkpointed(planned.where("equals > 1").withColumns(order)), ["unit", *order], "position")
+    shared = repeated.withColumn("copies", F.expr("(copies + position % equals) div equals"))
+    return planned.where("equals = 1").unionByName(shared.select(planned.columns))
+
+
 def _round_in_tree(units: DataFrame, largest: int, fan_in: int, seed: int) -> DataFrame:
-    """Make `copies` whole. Each level deals a source's fractional units to nodes of about `fan_in`, by hash."""
+    """Add the whole `copies` that all rows of a unit get at its `rate`.
+
+    Each level deals a source's fractional units to nodes of about `fan_in`, by hash.
+    """
+    units = units.withColumn("copies", F.col("rate") * F.col("uses"))
     is_open = (F.col("copies") != F.floor("copies")) & (F.col("size") > 0)
     settled, nodes = [], largest
     while nodes > 1:
@@ -132,7 +166,7 @@ def _pivot_in_turn(entries: Column) -> Column:
     """For a node's entries, in their order, the `share` of a further copy that each ends with: 0 or 1 but for one."""
 
     def as_player(entry: Column, place: Column) -> Column:
-        words = (entry["size"] * entry["uses"]).cast("double")
+        words = entry["size"].cast("double")
         share = entry["copies"] - F.floor(entry["copies"])
         return F.struct(place.alias("place"), share.alias("share"), words.alias("words"), entry["coin"].alias("coin"))
 

@@ -60,6 +60,23 @@ def test_a_deep_tree_keeps_the_total_and_every_size_its_chance(skewed):
         assert np.allclose(rows.groupby("size").copies.mean(), rate, atol=0.035)
 
 
+def test_a_row_that_is_repeated_very_often_is_not_rounded_as_one(spark):
+    columns = ["if(id % 3 = 0, -1, id) AS doc_id", "'a b c d' AS text", "'only' AS source", "id % 7 AS shelf"]
+    docs = spark.range(3000).selectExpr(*columns)
+    planned = values_of(plan_mix(docs, [1], budget=1.4), "doc_id", "shelf", "copies")
+    assert Counter(copies for doc_id, _, copies in planned if doc_id == -1) == {1: 600, 2: 400}
+    assert sum(copies for *_, copies in planned) == 4200
+    assert planned == values_of(plan_mix(cluttered(docs), [1], budget=1.4), "doc_id", "shelf", "copies")
+
+
+def test_short_documents_make_up_for_the_rounding_of_a_long_one(spark):
+    columns = ["id AS doc_id", "repeat('w ', if(id < 5, 4000, 10)) AS text", "string(id % 5) AS source"]
+    planned = plan_mix(spark.range(3000).selectExpr(*columns), [1], budget=0.45).toPandas()
+    for _, rows in planned.groupby("source"):
+        assert abs((rows["size"] * rows.copies).sum() - rows.target.iloc[0]) <= 5
+    assert set(planned.copies) == {0, 1}
+
+
 def test_only_the_seed_changes_the_choice(skewed):
     def chosen(docs, seed):
         return values_of(plan_mix(docs, [1, 2], seed=seed), "doc_id", "copies")
