@@ -60,16 +60,8 @@ def parse_head(head: bytes) -> tuple[str, dict[str, str]]:
     return first.rstrip("\r"), fields
 
 
-def split_http(block: bytes) -> tuple[int | None, dict[str, str], bytes]:
-    """The status (none for a request), headers and body of an HTTP message. The body stays as it was sent."""
-    head, *body = _HEAD_END.split(block, maxsplit=1)
-    first, fields = parse_head(head)
-    status = re.match(r"HTTP/\S+ +([0-9]{3})", first)
-    return int(status[1]) if status else None, fields, b"".join(body)
-
-
 class ArchiveReader:
-    """Iterates over the headers of a file's records. A record's block is decoded only if `block` is called."""
+    """Iterates over the headers of a file's records. A record's block is decoded only as far as it is asked for."""
 
     def __init__(self, file: BinaryIO, size: int) -> None:
         self._file, self._size = file, size
@@ -90,8 +82,18 @@ class ArchiveReader:
             yield headers
             self._skip(self._unread)
 
+    def block_head(self) -> bytes:
+        """The current record's block up to its first empty line, or all of it if there is none."""
+        while not (end := _HEAD_END.search(self._ahead, 0, self._unread)):
+            if len(self._ahead) >= self._unread:
+                return self.block()
+            self._ahead += self._decode_or_fail(min(max(_HEAD_STEP, len(self._ahead)), self._unread - len(self._ahead)))
+        head, self._ahead = bytes(self._ahead[: end.start()]), self._ahead[end.end() :]
+        self._unread -= end.end()
+        return head
+
     def block(self) -> bytes:
-        """The block of the current record; it can be read once."""
+        """What is still unread of the current record's block."""
         while len(self._ahead) < self._unread:
             self._ahead += self._decode_or_fail(self._unread - len(self._ahead))
         block = bytes(self._ahead[: self._unread])

@@ -1,13 +1,16 @@
 """The `warc` data source.
 
-    read_warc(spark, folder, where="record_type = 'response' AND target_uri LIKE 'https://%'")
+    read_warc(spark, folder, where="record_type = 'response' AND http_status = 200 AND media_type = 'text/html'")
     records.write.format("warc").mode("append").save(folder)
 
 Reading. The path is a file or a folder, on any file system that PyArrow reaches. Its `.warc` and `.warc.gz` files
-are planned into partitions of about `partitionBytes` (default 128 MB); a file is never split. Predicates on the
-header columns are decided from the headers alone, and the blocks of other records are skipped. A schema without
-the block columns skips all blocks. A malformed file fails the job, or with `onError=report` ends with a record of
-type `malformed`. Absent headers are null.
+are planned into partitions of about `partitionBytes` (default 128 MB); a file is never split. A record is read in
+three steps: its WARC headers, its HTTP head, and its payload. Each predicate is decided at the first step that can,
+and the rest of a record is skipped once it fails one, or has given all columns of the schema. A malformed file
+fails the job, or with `onError=report` ends with a record of type `malformed`. Absent headers are null.
+
+A `payload` is the body as it was sent. With `decodeBodies=true` its chunks are joined and gzip or deflate is undone;
+it is then null if that is not possible, or would give more than `maxBodyBytes` (default 256 MB).
 
 Writing. Rows need `record_type`, and may have the other header columns, further `headers`, and a `payload`, which
 becomes an HTTP response if `http_status` is set. Options are `fileBytes` (default 256 MB) and `gzipLevel` (default
@@ -36,7 +39,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from sunledger.llm.warc.records import ArchiveReader, MalformedArchive, encode_head, encode_record, split_http
+from sunledger.llm.warc.http import decoded_body, parse_http_head
+from sunledger.llm.warc.records import ArchiveReader, MalformedArchive, encode_head, encode_record
 
 # The columns that hold one WARC header each.
 HEADER_COLUMNS = {
@@ -49,13 +53,14 @@ HEADER_COLUMNS = {
     "content_type": "Content-Type",
 }
 _FIELDS = pa.map_(pa.string(), pa.string())
-_BLOCK_COLUMNS = {"http_status": pa.int32(), "http_headers": _FIELDS, "payload": pa.binary()}
+_HTTP_COLUMNS = {"http_status": pa.int32(), "media_type": pa.string(), "http_headers": _FIELDS}
 COLUMNS = {
     **dict.fromkeys(HEADER_COLUMNS, pa.string()),
     "content_length": pa.int64(),
     "file": pa.string(),
     "headers": _FIELDS,
-    **_BLOCK_COLUMNS,
+    **_HTTP_COLUMNS,
+    "payload": pa.binary(),
 }
 
 _BATCH_BYTES = 4 << 20
@@ -129,6 +134,8 @@ class WarcReader(ds.DataSourceReader):
         self.path = options["path"]
         self.partition_bytes = int(options.get("partitionBytes", 128 << 20))
         self.report_errors = options.get("onError", "fail") == "report"
+        self.decode_bodies = options.get("decodeBodies", "false").lower() == "true"
+        self.max_body_bytes = int(options.get("maxBodyBytes", 256 << 20))
         self.schema = pa.schema({name: COLUMNS[name] for name in columns})
         self.filters: list[ds.Filter] = []
 
@@ -152,7 +159,7 @@ class WarcReader(ds.DataSourceReader):
         rows, size = [], 0
         for row in chain.from_iterable(self._records(system, path) for path in partition.paths):
             rows.append(row)
-            size += 1024 + len(row.get("payload", b""))
+            size += 1024 + len(row.get("payload") or b"")
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, self.schema)
                 rows, size = [], 0
@@ -160,23 +167,32 @@ class WarcReader(ds.DataSourceReader):
             yield pa.RecordBatch.from_pylist(rows, self.schema)
 
     def _records(self, system: fs.FileSystem, path: str) -> Iterator[dict]:
-        tests = [_header_test(pushed) for pushed in self.filters]
-        wants_block = not _BLOCK_COLUMNS.keys().isdisjoint(self.schema.names)
+        warc_tests = [_header_test(pushed) for pushed in self.filters if _column_of(pushed) not in _HTTP_COLUMNS]
+        http_tests = [_header_test(pushed) for pushed in self.filters if _column_of(pushed) in _HTTP_COLUMNS]
+        wants_payload = "payload" in self.schema.names
+        wants_http = wants_payload or http_tests or not _HTTP_COLUMNS.keys().isdisjoint(self.schema.names)
         with system.open_input_file(path) as file:
             archive = ArchiveReader(file, file.size())
             try:
                 for headers in archive:
                     row = {column: headers.get(name.lower()) for column, name in HEADER_COLUMNS.items()}
                     row.update(content_length=int(headers["content-length"]), file=path, headers=headers)
-                    if all(test(row) for test in tests):
-                        yield row | _block_columns(row, archive.block()) if wants_block else row
+                    if not all(test(row) for test in warc_tests):
+                        continue
+                    if wants_http and (row["content_type"] or "").lower().startswith("application/http"):
+                        row.update(zip(_HTTP_COLUMNS, parse_http_head(archive.block_head())))
+                    if all(test(row) for test in http_tests):
+                        yield row | {"payload": self._payload(row, archive.block())} if wants_payload else row
             except MalformedArchive as error:
                 if not self.report_errors:
                     raise MalformedArchive(f"{path}: {error}") from error
                 row = {"record_type": "malformed", "file": path, "headers": {"error": str(error)}}
-                if all(test(row) for test in tests):
+                if all(test(row) for test in warc_tests + http_tests):
                     yield row
 
+    def _payload(self, row: dict, body: bytes) -> bytes | None:
+        return decoded_body(body, row.get("http_headers", {}), self.max_body_bytes) if self.decode_bodies else body
+
 
 class WarcWriter(ds.DataSourceArrowWriter):
     """Writes each task's rows to hidden files of its own, which the commit renames."""
@@ -261,10 +277,8 @@ def _archives(path: str) -> list[fs.FileInfo]:
     ]
 
 
-def _block_columns(row: dict, block: bytes) -> dict:
-    if (row["content_type"] or "").lower().startswith("application/http"):
-        return dict(zip(_BLOCK_COLUMNS, split_http(block)))
-    return {"payload": block}
+def _column_of(pushed: ds.Filter) -> str:
+    return _column_of(pushed.child) if isinstance(pushed, ds.Not) else pushed.attribute[0]
 
 
 def _header_test(pushed: ds.Filter) -> Callable[[dict], bool | None] | None:
@@ -273,7 +287,7 @@ def _header_test(pushed: ds.Filter) -> Callable[[dict], bool | None] | None:
         inner = _header_test(pushed.child)
         return inner and (lambda row: None if (passed := inner(row)) is None else not passed)
     column, *nested = pushed.attribute
-    if nested or column == "headers" or column in _BLOCK_COLUMNS:
+    if nested or column in ("headers", "http_headers", "payload"):
         return None
     if isinstance(pushed, ds.IsNull | ds.IsNotNull):
         return lambda row: (row.get(column) is None) == isinstance(pushed, ds.IsNull)

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import re
+import zlib
 from pathlib import Path
 from random import Random
 
@@ -14,7 +15,7 @@ from pyspark.sql import datasource as ds
 
 from sunledger.llm import queries
 from sunledger.llm.warc.pages import archive_pages, read_pages
-from sunledger.llm.warc.records import MalformedArchive, encode_record
+from sunledger.llm.warc.records import MalformedArchive, encode_head, encode_record
 from sunledger.llm.warc.source import COLUMNS, WarcReader, WarcWriter, read_warc, register_warc
 from tests.llm.corpus import cluttered
 from tests.support import assert_same_rows, read_rows, values_of
@@ -29,6 +30,11 @@ def records(level=4):
     return [encode_record({"WARC-Type": kind}, block, level) for block in BLOCKS for kind in kinds]
 
 
+def response(body, fields, status=200, level=4):
+    block = encode_head(f"HTTP/1.1 {status} ", fields) + body
+    return encode_record({"WARC-Type": "response", "Content-Type": "application/http"}, block, level)
+
+
 def read(path, *filters, columns=tuple(COLUMNS), **options):
     reader = WarcReader({"path": str(path), **options}, list(columns))
     assert reader.pushFilters(list(filters)) == []
@@ -122,6 +128,50 @@ def test_unwanted_payloads_are_never_decoded(tmp_path):
         read(tmp_path)
 
 
+def test_status_and_media_type_are_decided_before_the_payload(spark, tmp_path):
+    page, image = {"Content-Type": "Text/HTML; charset=utf-8"}, {"Content-Type": "image/png"}
+    unwanted = [response(BLOCKS[3], page, 404), response(BLOCKS[3], image)]
+    broken = [member[:50_000] + bytes(100) + member[50_100:] for member in unwanted]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join([*broken, response(b"<p>", page), *records()[:4]]))
+    found = read_warc(spark, str(tmp_path), "http_status = 200 AND NOT media_type LIKE 'image/%'")
+    assert values_of(found, "media_type", "payload") == [("text/html", b"<p>")] and not filtered_by_spark(found)
+    assert [row["http_status"] for row in read(tmp_path, columns=["http_status"])] == [404, 200, 200, *[None] * 4]
+
+
+@pytest.mark.parametrize("level", [None, 4])
+def test_http_heads_of_any_length_end_inside_their_own_record(tmp_path, level):
+    sizes = [*range(600, 800), 1400, 50_000]
+    members = [response(LOOK_ALIKE * 40, {"Note": "n" * size}, level=level) for size in sizes]
+    endless = encode_record({"Content-Type": "application/http"}, b"HTTP/1.1 204 \r\nNote: n", level)
+    (tmp_path / "a.warc").write_bytes(b"".join([endless, *members]))
+    assert [row["payload"] for row in read(tmp_path)] == [b"", *[LOOK_ALIKE * 40] * len(sizes)]
+    assert [len(dict(row["http_headers"])["note"]) for row in read(tmp_path, columns=["http_headers"])] == [1, *sizes]
+
+
+def test_bodies_are_decoded_on_request(tmp_path):
+    def chunked(body):
+        return b"3;note=x\r\n%b\r\n%X\r\n%b\r\n0\r\n\r\n" % (body[:3], len(body) - 3, body[3:])
+
+    page = b"<p>\r\n0\r\n" * 20
+    cases = [
+        (page, "identity", "", page),
+        (chunked(page), "", "Chunked", page),
+        (chunked(gzip.compress(page)), "gzip", "chunked", page),
+        (zlib.compress(page), "deflate", "", page),
+        (zlib.compress(page, wbits=-15), "deflate", "", page),
+        (b"", "gzip", "chunked", b""),
+        (chunked(page)[:-9], "", "chunked", None),
+        (gzip.compress(page)[:-9], "gzip", "", None),
+        (gzip.compress(bytes(1001)), "gzip", "", None),
+        (page, "unheard-of", "", None),
+    ]
+    members = [response(body, dict(zip(["Content-Encoding", "Transfer-Encoding"], used))) for body, *used, _ in cases]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    assert [row["payload"] for row in read(tmp_path)] == [sent for sent, *_ in cases]
+    decoded = read(tmp_path, decodeBodies="true", maxBodyBytes="1000")
+    assert [row["payload"] for row in decoded] == [plain for *_, plain in cases]
+
+
 @pytest.mark.parametrize("level", [None, 4])
 def test_a_cut_off_file_fails_or_is_reported(tmp_path, level):
     (tmp_path / "a.warc").write_bytes(b"".join(records(level)[:7])[:-5000])
