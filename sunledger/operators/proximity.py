@@ -1,11 +1,11 @@
 """Questions about places within a radius of each other, answered without a table of pairs.
 
 Places become points in space, so poles and the date line are nothing special, and space is cut into
-cubes. A point is at home in one cube and visits the eight that its radius can reach. A crowded cube's
-residents are cut into tiles by position, its visitors are dealt into tiles too, and each block of one tile
-of each is its own group. A block settles at once the visitors that are near all of its residents or far
-from all, measures only the rest, and returns a row or so per point. Equal coordinates count as one point,
-so a placeholder location that any number of sites share costs no comparisons among them.
+cubes. A point is at home in one cube and visits the eight that its radius can reach. A range sort cuts each
+cube's residents and visitors into tiles by position, so no task holds a crowded cube. Two tiles that lie wholly
+within or beyond each other's reach are settled from their bounds and counts. Only the others meet as a block,
+which returns a row or so per point. Equal coordinates count as one point, so a placeholder location that any
+number of sites share costs no comparisons among them.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from sunledger.session import checkpointed, shipped
 EARTH_RADIUS_KM = 6371
 TILE_POINTS = 1_000
 
-_POSITION_BITS = 7
+# Tiles follow a curve with so many steps per radius, which repeats only after several cells.
+_CURVE_STEPS, _CURVE_BITS = 64, 9
 _NEVER = 2**63 - 1
 _AXES = ("x", "y", "z")
 _PLACE = ["latitude", "longitude"]
@@ -97,7 +98,7 @@ def _middle_values(nodes: DataFrame, values: DataFrame, radius_km: float, tile_p
     Each cell's visitors are sorted by value and cut into bands of one tile. A first pass counts what a
     node reaches in each band. That tells which bands hold its middle ranks, and a second pass fetches them.
     """
-    residents = _residents(nodes, radius_km)
+    residents = _tiled(_residents(nodes, radius_km), ["cell", "begins"], "home_tile", radius_km, tile_points)
     visitors = _visitors(values, radius_km).join(residents, ["cell", "begins"], "left_semi")
     banded = with_position(visitors, ["cell", "begins", "value", *_AXES], "position").withColumn(
         "band", F.floor(F.col("position") / tile_points)
@@ -105,8 +106,9 @@ def _middle_values(nodes: DataFrame, values: DataFrame, radius_km: float, tile_p
     homes = residents.join(banded.select("cell", "begins", "band").distinct(), ["cell", "begins"])
 
     def compared(asking: DataFrame, compare: Callable, schema: str) -> DataFrame:
-        asking, answering = (side.withColumn("cell", F.concat_ws("#", "cell", "band")) for side in (asking, banded))
-        return _in_blocks(asking, answering, radius_km, tile_points, compare, schema)
+        block = ["cell", "home_tile", "band"]
+        answering = banded.join(asking.select(*block, "begins").distinct(), ["cell", "begins", "band"])
+        return _in_blocks(asking, answering, block, radius_km, compare, schema)
 
     node = Window.partitionBy("node")
     first_wanted = F.floor(F.greatest(F.col("neighbours") - 1, F.lit(0)) / 2) - F.col("below")
@@ -153,8 +155,46 @@ def _nodes(rows: DataFrame, identity: list[str]) -> DataFrame:
 
 
 def _find_links(residents: DataFrame, visitors: DataFrame, radius_km: float, tile_points: int) -> DataFrame:
+    """Edges from `node` to `leader` that span all links, and in parts each resident's `weight_in_reach`."""
+    sides = residents.withColumn("side", F.lit("home")).unionByName(visitors.withColumn("side", F.lit("guest")))
+    points = _tiled(sides, ["side", "cell"], "tile", radius_km, tile_points)
+    pairs = checkpointed(_tile_pairs(points, _chord(radius_km)))
+
+    def members(side: str, tiles: DataFrame) -> DataFrame:
+        own = points.where(F.col("side") == side).drop("side").withColumnRenamed("tile", side)
+        return own.join(tiles, ["cell", side])
+
+    block = ["cell", "home", "guest"]
+    on_rim, wholly_near = pairs.where("NOT wholly_near").select(block), pairs.where("wholly_near")
     schema = "node long, leader long, weight_in_reach long"
-    return checkpointed(_in_blocks(residents, visitors, radius_km, tile_points, blocks.local_clusters, schema))
+    homes, guests = members("home", on_rim), members("guest", on_rim)
+    found = _in_blocks(homes, guests, block, radius_km, blocks.local_clusters, schema)
+
+    # The points of tiles that are wholly near join their own tile's leader, and the two leaders each other.
+    found = found.union(wholly_near.select("home_leader", "guest_leader", F.lit(0)))
+    for side, weight in (("home", F.sum("guest_weight")), ("guest", F.lit(0))):
+        tiles = wholly_near.groupBy("cell", side).agg(F.min(f"{side}_leader").alias("leader"), weight.alias("reached"))
+        found = found.union(members(side, tiles).select("node", "leader", "reached"))
+    return checkpointed(found)
+
+
+def _tile_pairs(points: DataFrame, chord: float) -> DataFrame:
+    """The `home` and `guest` tiles of a cell that may hold a link, and whether all of their points are linked."""
+    times = [name for name in ("begins", "ends") if name in points.columns]
+    low, high = (F.struct(*(end(name).alias(name) for name in (*_AXES, *times))) for end in (F.min, F.max))
+    box = F.struct(low.alias("low"), high.alias("high"), F.min("node").alias("leader"), F.sum("weight").alias("weight"))
+    boxes = points.groupBy("side", "cell", "tile").agg(box)
+    homes = boxes.where("side = 'home'").drop("side").toDF("cell", "home", "a")
+    guests = boxes.where("side = 'guest'").drop("side").toDF("cell", "guest", "b")
+
+    gaps = [F.expr(f"greatest(a.low.{axis} - b.high.{axis}, b.low.{axis} - a.high.{axis}, 0)") for axis in _AXES]
+    spans = [F.expr(f"greatest(a.high.{axis} - b.low.{axis}, b.high.{axis} - a.low.{axis})") for axis in _AXES]
+    some, every = (sum(side * side for side in sides) <= chord**2 for sides in (gaps, spans))
+    if times:
+        some &= F.expr("a.low.begins < b.high.ends AND b.low.begins < a.high.ends")
+        every &= F.expr("a.high.begins < b.low.ends AND b.high.begins < a.low.ends")
+    totals = map(F.expr, ["a.leader AS home_leader", "b.leader AS guest_leader", "b.weight AS guest_weight"])
+    return homes.join(guests, "cell").where(some).select("cell", "home", "guest", *totals, every.alias("wholly_near"))
 
 
 def _with_cluster(nodes: DataFrame, found: DataFrame) -> DataFrame:
@@ -162,34 +202,29 @@ def _with_cluster(nodes: DataFrame, found: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("cluster", F.coalesce("root", "node")).drop("root")
 
 
-def _z_order(radius_km: float) -> Column:
-    """A point's place on a Z-order curve through its cell, on which points that are close follow each other."""
-    steps = [f"floor({axis} / {2 * radius_km / 2**_POSITION_BITS}D)" for axis in _AXES]
-    bits = product(range(_POSITION_BITS), enumerate(steps))
-    return F.expr(" | ".join(f"shiftleft({step} & {1 << bit}, {2 * bit + axis})" for bit, (axis, step) in bits))
+def _tiled(points: DataFrame, keys: list[str], name: str, radius_km: float, tile_points: int) -> DataFrame:
+    """Number tiles of points in the order of `keys` and then along a Z-order curve, which keeps close ones together."""
+    steps = [f"floor({axis} / {radius_km / _CURVE_STEPS}D)" for axis in _AXES]
+    bits = product(range(_CURVE_BITS), enumerate(steps))
+    curve = F.expr(" | ".join(f"shiftleft({step} & {1 << bit}, {2 * bit + axis})" for bit, (axis, step) in bits))
+    ordered = with_position(points.withColumn("curve", curve), [*keys, "curve", *_AXES, "node"], name)
+    return ordered.withColumn(name, F.expr(f"{name} div {tile_points}")).drop("curve")
+
+
+def _chord(radius_km: float) -> float:
+    """The straight line through the globe that spans the radius on its surface."""
+    return 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
 
 
 def _in_blocks(
-    residents: DataFrame, visitors: DataFrame, radius_km: float, tile_points: int, compare: Callable, schema: str
+    residents: DataFrame, visitors: DataFrame, block: list[str], radius_km: float, compare: Callable, schema: str
 ) -> DataFrame:
-    """Run `compare` on every tile of residents with every tile of visitors of the same cell."""
-
-    def tile_count(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_points).alias(name))
-
-    tiles = tile_count(residents, "home_tiles").join(tile_count(visitors, "guest_tiles"), "cell")
-    place = F.row_number().over(Window.partitionBy("cell").orderBy(_z_order(radius_km), *residents.columns)) - 1
-    homes = residents.join(tiles, "cell").withColumn("home_tile", F.floor(place / tile_points))
-    guests = visitors.join(tiles, "cell").withColumn("guest_tile", F.pmod(F.xxhash64(*visitors.columns), "guest_tiles"))
-
-    def dealt(rows: DataFrame, other: str) -> GroupedData:
-        block = F.concat_ws("/", "cell", "home_tile", "guest_tile").alias("block")
-        own = [F.col(name).alias(name) for name in rows.drop(*tiles.columns, "home_tile", "guest_tile").columns]
-        copied = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        return copied.select(block, *own).groupBy("block")
-
-    # The straight line through the globe that spans the radius on its surface.
-    chord = 2 * EARTH_RADIUS_KM * math.sin(radius_km / (2 * EARTH_RADIUS_KM))
-    compare = shipped(compare)
-    paired = dealt(homes, "guest_tile").cogroup(dealt(guests, "home_tile"))
+    """Run `compare` on the residents and visitors that agree in the columns `block`."""
+
+    def grouped(rows: DataFrame) -> GroupedData:
+        own = [F.col(name).alias(name) for name in rows.drop("cell").columns]
+        return rows.select(F.concat_ws("/", *block).alias("block"), *own).groupBy("block")
+
+    chord, compare = _chord(radius_km), shipped(compare)
+    paired = grouped(residents).cogroup(grouped(visitors))
     return paired.applyInArrow(lambda one, other: compare(one, other, chord), schema)

@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from sunledger.operators import proximity
 from sunledger.operators.components import component_roots
 from sunledger.operators.proximity import linked_events, linked_places, with_neighbour_median
 from tests.support import frame, rows_of, utc, values_of
@@ -56,6 +57,15 @@ def test_links_and_clusters_of_places(spark, places):
     assert {row["id"]: row["links"] for row in result} == expected
 
 
+def test_tiles_that_are_wholly_near_never_meet(spark, monkeypatch):
+    random, dealt, in_blocks = Random(5), [], proximity._in_blocks
+    estate = [{"id": n, "latitude": round(random.uniform(-26, -25.995), 6), "longitude": 28} for n in range(200)]
+    monkeypatch.setattr(proximity, "_in_blocks", lambda homes, *rest: dealt.append(homes) or in_blocks(homes, *rest))
+    result = rows_of(linked_places(frame(spark, estate, PLACE), 2.0, tile_points=8))
+    assert {row["links"] for row in result} == {199} and len(clusters(result)) == 1
+    assert [homes.count() for homes in dealt] == [0]
+
+
 def test_events_link_only_while_they_overlap(spark, places):
     random, never = Random(2), utc("2999-01-01")
     events = []
