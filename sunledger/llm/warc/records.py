@@ -13,8 +13,9 @@ from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 from urllib.parse import quote
 
+GZIP_MAGIC = b"\x1f\x8b\x08"
 # A gzip header that has only the `sl` extra field, and that field's two lengths: compressed, then plain.
-_MEMBER_START = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff\x0c\0sl\x08\0"
+_MEMBER_START = GZIP_MAGIC + b"\x04\0\0\0\0\0\xff\x0c\0sl\x08\0"
 _MEMBER_HEADER_BYTES = len(_MEMBER_START) + 8
 _HEADER_NAME = re.compile(r"[0-9A-Za-z!#$%&'*+.^_`|~-]+")
 _CONTROL = re.compile(r"[\x00-\x1F\x7F]")
@@ -61,12 +62,16 @@ def parse_head(head: bytes) -> tuple[str, dict[str, str]]:
 
 
 class ArchiveReader:
-    """Iterates over the headers of a file's records. A record's block is decoded only as far as it is asked for."""
+    """Iterates over the headers of the records in a byte range. A block is decoded only as far as it is asked for.
 
-    def __init__(self, file: BinaryIO, size: int) -> None:
-        self._file, self._size = file, size
-        self._raw = file.read(_READ_BYTES)
-        self._gzipped = self._raw.startswith(_MEMBER_START[:2])
+    `member_start` tells where the gzip member that is being read began.
+    """
+
+    def __init__(self, file: BinaryIO, start: int, end: int) -> None:
+        self._file, self._end, self.member_start = file, end, start
+        file.seek(start)
+        self._raw = self._read(_READ_BYTES)
+        self._gzipped = self._raw.startswith(GZIP_MAGIC)
         self._inflater = None
         # Decoded bytes not yet used, and the bytes of the current block that are neither read nor skipped.
         self._ahead, self._unread = bytearray(), 0
@@ -137,11 +142,11 @@ class ArchiveReader:
         """Up to `limit` further plain bytes; none only at the end of the file."""
         if not self._gzipped:
             decoded, self._raw = self._raw[:limit], self._raw[limit:]
-            return decoded or self._file.read(min(limit, self._size))
+            return decoded or self._read(limit)
         while True:
             if (self._inflater is None or self._inflater.eof) and not self._open_member():
                 return b""
-            fed = self._raw or self._file.read(_READ_BYTES)
+            fed = self._raw or self._read(_READ_BYTES)
             try:
                 decoded = self._inflater.decompress(fed, min(limit, 1 << 30))
             except zlib.error as error:
@@ -155,19 +160,22 @@ class ArchiveReader:
 
     def _open_member(self) -> bool:
         if len(self._raw) < _MEMBER_HEADER_BYTES:
-            self._raw += self._file.read(_READ_BYTES)
-        raw, self._member = self._raw, None
+            self._raw += self._read(_READ_BYTES)
+        raw, self._member, self.member_start = self._raw, None, self._position()
         if len(raw) >= _MEMBER_HEADER_BYTES and raw[3] & 4 and raw[12:16] == _MEMBER_START[12:]:
             compressed, plain = struct.unpack_from("<II", raw, len(_MEMBER_START))
-            self._member = (self._position() + compressed, plain) if compressed > _MEMBER_HEADER_BYTES else None
+            self._member = (self.member_start + compressed, plain) if compressed > _MEMBER_HEADER_BYTES else None
         self._inflater = zlib.decompressobj(16 + zlib.MAX_WBITS) if raw else None
         return bool(raw)
 
+    def _read(self, count: int) -> bytes:
+        return self._file.read(min(count, self._end - self._file.tell()))
+
     def _position(self) -> int:
         return self._file.tell() - len(self._raw)
 
     def _seek(self, position: int) -> None:
-        if position > self._size:
+        if position > self._end:
             raise MalformedArchive("a record is cut off")
         if self._position() <= position <= self._file.tell():
             self._raw = self._raw[position - self._position() :]

@@ -4,10 +4,13 @@
     records.write.format("warc").mode("append").save(folder)
 
 Reading. The path is a file or a folder, on any file system that PyArrow reaches. Its `.warc` and `.warc.gz` files
-are planned into partitions of about `partitionBytes` (default 128 MB); a file is never split. A record is read in
-three steps: its WARC headers, its HTTP head, and its payload. Each predicate is decided at the first step that can,
-and the rest of a record is skipped once it fails one, or has given all columns of the schema. A malformed file
-fails the job, or with `onError=report` ends with a record of type `malformed`. Absent headers are null.
+are planned into partitions of about `partitionBytes` (default 128 MB). Small files share a partition, and a large
+one is split if its records are gzipped one by one, as is usual. A record is read in three steps: its WARC headers,
+its HTTP head, and its payload. Each predicate is decided at the first step that can, and the rest of a record is
+skipped once it fails one, or has given all columns of the schema. Absent headers are null.
+
+Malformed bytes fail the job. With `onError=report` they give a record of type `malformed` instead, and reading goes
+on where the next record provably begins; in a file that cannot be split, that is nowhere.
 
 A `payload` is the body as it was sent. With `decodeBodies=true` its chunks are joined and gzip or deflate is undone;
 it is then null if that is not possible, or would give more than `maxBodyBytes` (default 256 MB).
@@ -27,8 +30,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -39,6 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from sunledger.llm.warc.borders import next_border, record_range
 from sunledger.llm.warc.http import decoded_body, parse_http_head
 from sunledger.llm.warc.records import ArchiveReader, MalformedArchive, encode_head, encode_record
 
@@ -118,9 +123,28 @@ class WarcSource(ds.DataSource):
         return WarcWriter(self.options)
 
 
+class Piece(NamedTuple):
+    """A range of a file's bytes, which stands for the records that begin in it."""
+
+    path: str
+    start: int
+    end: int
+
+    @property
+    def size(self) -> int:
+        return self.end - self.start
+
+
+@dataclass
+class Pieces(ds.InputPartition):
+    """What one task reads."""
+
+    pieces: list[Piece]
+
+
 @dataclass
-class Files(ds.InputPartition, ds.WriterCommitMessage):
-    """The files that one task reads, or has written."""
+class Files(ds.WriterCommitMessage):
+    """The files that one task has written."""
 
     paths: list[str]
 
@@ -143,21 +167,22 @@ class WarcReader(ds.DataSourceReader):
         self.filters = [pushed for pushed in filters if _header_test(pushed)]
         return [pushed for pushed in filters if not _header_test(pushed)]
 
-    def partitions(self) -> list[Files]:
-        """Fill partitions with files from the largest down, so that the longest tasks start first."""
-        planned, filled = [Files([])], 0
-        for file in sorted(_archives(self.path), key=lambda file: (-file.size, file.path)):
-            if planned[-1].paths and filled + file.size > self.partition_bytes:
-                planned.append(Files([]))
+    def partitions(self) -> list[Pieces]:
+        """Fill partitions with pieces from the largest down, so that the longest tasks start first."""
+        pieces = [piece for file in _archives(self.path) for piece in _pieces(file, self.partition_bytes)]
+        planned, filled = [Pieces([])], 0
+        for piece in sorted(pieces, key=lambda piece: (-piece.size, piece)):
+            if planned[-1].pieces and filled + piece.size > self.partition_bytes:
+                planned.append(Pieces([]))
                 filled = 0
-            planned[-1].paths.append(file.path)
-            filled += file.size
+            planned[-1].pieces.append(piece)
+            filled += piece.size
         return planned
 
-    def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: Pieces) -> Iterator[pa.RecordBatch]:
         system, _ = _locate(self.path)
         rows, size = [], 0
-        for row in chain.from_iterable(self._records(system, path) for path in partition.paths):
+        for row in chain.from_iterable(self._read_piece(system, piece) for piece in partition.pieces):
             rows.append(row)
             size += 1024 + len(row.get("payload") or b"")
             if size >= _BATCH_BYTES:
@@ -166,29 +191,36 @@ class WarcReader(ds.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self.schema)
 
-    def _records(self, system: fs.FileSystem, path: str) -> Iterator[dict]:
+    def _read_piece(self, system: fs.FileSystem, piece: Piece) -> Iterator[dict]:
+        with system.open_input_file(piece.path) as file:
+            start, end = record_range(file, piece.start, piece.end)
+            while start < end:
+                archive = ArchiveReader(file, start, end)
+                try:
+                    yield from self._records(archive, piece.path)
+                    return
+                except MalformedArchive as error:
+                    if not self.report_errors:
+                        raise MalformedArchive(f"{piece.path}: {error}") from error
+                    row = {"record_type": "malformed", "file": piece.path, "headers": {"error": str(error)}}
+                if all(_header_test(pushed)(row) for pushed in self.filters):
+                    yield row
+                start = next_border(file, archive.member_start + 1, end)
+
+    def _records(self, archive: ArchiveReader, path: str) -> Iterator[dict]:
         warc_tests = [_header_test(pushed) for pushed in self.filters if _column_of(pushed) not in _HTTP_COLUMNS]
         http_tests = [_header_test(pushed) for pushed in self.filters if _column_of(pushed) in _HTTP_COLUMNS]
         wants_payload = "payload" in self.schema.names
         wants_http = wants_payload or http_tests or not _HTTP_COLUMNS.keys().isdisjoint(self.schema.names)
-        with system.open_input_file(path) as file:
-            archive = ArchiveReader(file, file.size())
-            try:
-                for headers in archive:
-                    row = {column: headers.get(name.lower()) for column, name in HEADER_COLUMNS.items()}
-                    row.update(content_length=int(headers["content-length"]), file=path, headers=headers)
-                    if not all(test(row) for test in warc_tests):
-                        continue
-                    if wants_http and (row["content_type"] or "").lower().startswith("application/http"):
-                        row.update(zip(_HTTP_COLUMNS, parse_http_head(archive.block_head())))
-                    if all(test(row) for test in http_tests):
-                        yield row | {"payload": self._payload(row, archive.block())} if wants_payload else row
-            except MalformedArchive as error:
-                if not self.report_errors:
-                    raise MalformedArchive(f"{path}: {error}") from error
-                row = {"record_type": "malformed", "file": path, "headers": {"error": str(error)}}
-                if all(test(row) for test in warc_tests + http_tests):
-                    yield row
+        for headers in archive:
+            row = {column: headers.get(name.lower()) for column, name in HEADER_COLUMNS.items()}
+            row.update(content_length=int(headers["content-length"]), file=path, headers=headers)
+            if not all(test(row) for test in warc_tests):
+                continue
+            if wants_http and (row["content_type"] or "").lower().startswith("application/http"):
+                row.update(zip(_HTTP_COLUMNS, parse_http_head(archive.block_head())))
+            if all(test(row) for test in http_tests):
+                yield row | {"payload": self._payload(row, archive.block())} if wants_payload else row
 
     def _payload(self, row: dict, body: bytes) -> bytes | None:
         return decoded_body(body, row.get("http_headers", {}), self.max_body_bytes) if self.decode_bodies else body
@@ -277,6 +309,11 @@ def _archives(path: str) -> list[fs.FileInfo]:
     ]
 
 
+def _pieces(file: fs.FileInfo, max_bytes: int) -> list[Piece]:
+    count = -(-file.size // max_bytes) if file.size and file.path.endswith(".gz") else 1
+    return [Piece(file.path, *ends) for ends in pairwise(file.size * part // count for part in range(count + 1))]
+
+
 def _column_of(pushed: ds.Filter) -> str:
     return _column_of(pushed.child) if isinstance(pushed, ds.Not) else pushed.attribute[0]
 

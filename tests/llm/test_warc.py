@@ -30,6 +30,15 @@ def records(level=4):
     return [encode_record({"WARC-Type": kind}, block, level) for block in BLOCKS for kind in kinds]
 
 
+def noise(count):
+    random = Random(count)
+    return [random.randbytes(random.randrange(4000)) for _ in range(count)]
+
+
+def resource(block, level=4):
+    return encode_record({"WARC-Type": "resource"}, block, level)
+
+
 def response(body, fields, status=200, level=4):
     block = encode_head(f"HTTP/1.1 {status} ", fields) + body
     return encode_record({"WARC-Type": "response", "Content-Type": "application/http"}, block, level)
@@ -118,6 +127,45 @@ def test_every_layout_reads_alike_whole_or_filtered(tmp_path, layout):
     assert [row["content_length"] for row in read(tmp_path, columns=["content_length"])][::2] == list(map(len, BLOCKS))
 
 
+@pytest.mark.parametrize("partition_bytes", [7_001, 50_000, 300_000])
+@pytest.mark.parametrize("layout", ["skip lengths", "stored members", "plain", "one member"])
+def test_split_files_give_each_record_once_and_none_of_a_downloaded_archive(tmp_path, layout, partition_bytes):
+    blocks = noise(150)
+    downloaded = [resource(block) for block in noise(90)]
+    blocks[40], blocks[80], blocks[-1] = b"".join(downloaded), downloaded[0], b"".join(downloaded[:9])
+    plain = [resource(block, None) for block in blocks]
+    parts = {
+        "skip lengths": map(resource, blocks),
+        "stored members": (gzip.compress(record, 0) for record in plain),
+        "plain": plain,
+        "one member": [gzip.compress(b"".join(plain))],
+    }
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(parts[layout]))
+    assert sorted(row["payload"] for row in read(tmp_path, partitionBytes=partition_bytes)) == sorted(blocks)
+    assert len(read(tmp_path, columns=["record_type"], partitionBytes=partition_bytes)) == len(blocks)
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(resource, noise(300))))
+    (tmp_path / "empty.warc.gz").write_bytes(b"")
+    found = read_warc(spark, str(tmp_path), partitionBytes=200_000).selectExpr("spark_partition_id() AS task")
+    counts = values_of(found.groupBy("task").count(), "count")
+    assert sum(counts) == 300 and max(counts) < 100
+
+
+@pytest.mark.parametrize("partition_bytes", [20_000, 1 << 30])
+def test_reading_goes_on_after_a_reported_record(tmp_path, partition_bytes):
+    blocks = noise(200)
+    members = list(map(resource, blocks))
+    for broken in (130, 60):
+        members[broken] = members[broken][:24] + b"\xff" * 9 + members[broken][33:]
+        del blocks[broken]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    found = read(tmp_path, onError="report", partitionBytes=partition_bytes)
+    assert sorted(row["payload"] for row in found if row["record_type"] == "resource") == sorted(blocks)
+    assert sum(row["record_type"] == "malformed" for row in found) == 2
+
+
 def test_unwanted_payloads_are_never_decoded(tmp_path):
     members = records()
     members[7] = members[7][:50_000] + bytes(100) + members[7][50_100:]
@@ -197,5 +245,5 @@ def test_files_roll_over_and_only_committed_attempts_are_planned(tmp_path):
     assert read(tmp_path) == []
     writer.commit([committed])
     planned = WarcReader({"path": str(tmp_path), "partitionBytes": "5000"}, ["file"]).partitions()
-    assert [len(part.paths) for part in planned] == [2, 2] and len(read(tmp_path)) == 8
-    assert {Path(path).name for part in planned for path in part.paths} == set(committed.paths)
+    assert [len(part.pieces) for part in planned] == [2, 2] and len(read(tmp_path)) == 8
+    assert {Path(piece.path).name for part in planned for piece in part.pieces} == set(committed.paths)
