@@ -43,12 +43,17 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, spread: Column) -> Dat
     return salted.join(repeated.drop("uses"), [key, "_salt"], "left").drop("_lanes", "_salt")
 
 
+def uniform_draw(purpose: str, *identity: str) -> Column:
+    """A number from 0 up to 1 that follows from a row's `identity`. Draws for different purposes are independent."""
+    return F.pmod(F.xxhash64(F.lit(purpose), *identity), F.lit(1 << 53)) / (1 << 53)
+
+
 def bounded_sample(rows: DataFrame, limit: int, *identity: str) -> DataFrame:
     """At most `limit` rows to fit a model on: those whose `identity` hashes lowest, so reruns agree.
 
     A filter thins the table out first, so that little more than the sample reaches the task that cuts it to size.
     """
-    draw = F.pmod(F.xxhash64(F.lit("sample"), *identity), F.lit(1 << 53)) / (1 << 53)
+    draw = uniform_draw("sample", *identity)
     share = (1.1 * limit + 100) / max(rows.count(), 1)
     return rows.where(draw < share).orderBy(draw, *identity).limit(limit)
 

@@ -19,7 +19,8 @@ from sunledger.llm.mixing import plan_mix
 from sunledger.llm.packing.curve import pack_documents
 from sunledger.llm.pii.patterns import PATTERN_KINDS
 from sunledger.llm.pii.tagger import find_personal_data
-from sunledger.llm.search.neighbours import build_index, nearest_neighbours
+from sunledger.llm.search.index import build_index
+from sunledger.llm.search.neighbours import nearest_neighbours
 from sunledger.llm.toxicity.classifier import ToxicityModel, train_toxicity
 from sunledger.llm.warc.pages import archive_pages, read_pages, sha1_base32
 from sunledger.session import scratch_folder

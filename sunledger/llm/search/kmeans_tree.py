@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import heapq
+import math
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,32 +18,46 @@ _LLOYD_PASSES = 10
 
 @dataclass(frozen=True)
 class KMeansTree:
-    """Nodes in breadth-first order from the root, 0. Node `n` has the children `bounds[n]` up to `bounds[n + 1]`."""
+    """Each node's centre, and its children as a range of node numbers. The root is 0."""
 
     centres: np.ndarray
-    bounds: list[int]
+    children: list[tuple[int, int]]
 
     @classmethod
-    def fit(cls, vectors: np.ndarray, branching: int, leaf_rows: int) -> KMeansTree:
-        """Split unit vectors by spherical k-means until a node has at most `leaf_rows` of them, or only equal ones."""
+    def fit(cls, vectors: np.ndarray, branching: int, leaf_rows: int, max_nodes: float = math.inf) -> KMeansTree:
+        """Split unit vectors by spherical k-means until a node has at most `leaf_rows` of them, or only equal ones.
+
+        Nodes are split level by level, and only while the tree stays within `max_nodes`.
+        """
         random = np.random.default_rng(0)
-        centres, bounds, pending = [np.zeros(vectors.shape[1])], [1], deque([vectors])
+        centres, children, pending = [np.zeros(vectors.shape[1])], [], deque([vectors])
         while pending:
-            members = pending.popleft()
-            if len(members) > leaf_rows:
-                found, nearest = _spherical_kmeans(members, min(branching, len(members) // leaf_rows + 1), random)
+            members, first = pending.popleft(), len(centres)
+            count = min(branching, len(members) // leaf_rows + 1)
+            if len(members) > leaf_rows and first + count <= max_nodes:
+                found, nearest = _spherical_kmeans(members, count, random)
                 if len(used := np.unique(nearest)) > 1:
                     centres.extend(found[used])
                     pending.extend(members[nearest == child] for child in used)
-            bounds.append(len(centres))
-        return cls(np.array(centres), bounds)
+            children.append((first, len(centres)))
+        return cls(np.array(centres), children)
+
+    def grafted(self, subtrees: Mapping[int, KMeansTree]) -> KMeansTree:
+        """This tree with some of its leaves as the roots of further trees."""
+        centres, children = [self.centres], list(self.children)
+        for leaf, subtree in sorted(subtrees.items()):
+            shift = len(children) - 1
+            children[leaf], *below = ((first + shift, end + shift) for first, end in subtree.children)
+            children += below
+            centres.append(subtree.centres[1:])
+        return KMeansTree(np.concatenate(centres), children)
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each unit vector reaches by always taking the nearest child."""
         leaves, pending = np.zeros(len(vectors), np.int32), [(0, np.arange(len(vectors)))]
         while pending:
             node, rows = pending.pop()
-            first, end = self.bounds[node : node + 2]
+            first, end = self.children[node]
             if first == end:
                 leaves[rows] = node
             else:
@@ -55,7 +70,7 @@ class KMeansTree:
         queue = [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
-            first, end = self.bounds[node : node + 2]
+            first, end = self.children[node]
             if first == end:
                 yield node
             else:

@@ -1,17 +1,15 @@
 """Approximate nearest neighbours by cosine, through a k-means tree whose search effort is calibrated.
 
-The tree is fitted on a bounded sample and broadcast, and every row is filed under a leaf. A bounded sample of the
-queries is answered exactly, and the number of leaves to visit is widened until it would find enough of those
-answers. Then each query is sent to the shards that hold its best leaves. Shards have a fixed size: small leaves
-share one, a hot leaf is dealt over many, and a shard that many queries want is copied to several lanes.
+A bounded sample of the queries is answered exactly, and the number of leaves to visit is widened until it would
+find enough of those answers. Then each query is sent to the shards that hold its best leaves. Shards have a fixed
+size: small leaves share one, a hot leaf is dealt over many, and a shard that many queries want is copied to several
+lanes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -20,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.llm.common.arrays import bounds_of, ranges, run_bounds, scrambled, whole
-from sunledger.llm.common.frames import bounded_sample, content_key
-from sunledger.llm.common.vectors import as_matrix, has_direction, rescaled, unit_rows
+from sunledger.llm.common.frames import bounded_sample
+from sunledger.llm.common.vectors import as_matrix, rescaled, unit_rows
+from sunledger.llm.search.index import TreeIndex, usable_rows
 from sunledger.llm.search.kmeans_tree import KMeansTree
 from sunledger.session import checkpointed
 
@@ -33,48 +32,6 @@ _ROUNDING = 1e-9
 _FOUND = "query long, query_id long, vec_id long, leaf int, score double"
 
 
-@dataclass(frozen=True)
-class TreeIndex:
-    """A tree, and all indexed `rows` with their `leaf`."""
-
-    tree: KMeansTree
-    rows: DataFrame
-
-    @cached_property
-    def leaf_sizes(self) -> np.ndarray:
-        """The number of rows filed under each node."""
-        sizes = np.zeros(len(self.tree.centres), np.int64)
-        for node, size in self.rows.groupBy("leaf").count().collect():
-            sizes[node] = size
-        return sizes
-
-    def contenders(self, k: int) -> TreeIndex:
-        """Without the copies that cannot be among anyone's `k` nearest, as `k + 1` smaller ids have their vector.
-
-        Spark applies such a limit before the shuffle too, so a hot vector reaches no task in full.
-        """
-        copy = F.dense_rank().over(Window.partitionBy(content_key("embedding")).orderBy("vec_id"))
-        return TreeIndex(self.tree, checkpointed(self.rows.withColumn("n", copy).where(f"n <= {k + 1}").drop("n")))
-
-
-def build_index(embeddings: DataFrame, fit_rows: int = 50_000, branching: int = 16, leaf_rows: int = 48) -> TreeIndex:
-    """Index all rows of `(vec_id, embedding)` in a tree that is fitted on at most `fit_rows` of them.
-
-    Rows with a null id, or a vector that is null, zero or not finite, take no part. Shorter vectors count as padded
-    with zeros. A repeated row is a candidate as often as it occurs. Other columns are ignored.
-    """
-    rows = _usable(embeddings)
-    width = rows.agg(F.max(F.size("embedding"))).first()[0] or 1
-    sample = bounded_sample(rows, fit_rows, "vec_id", "embedding").toArrow()
-    tree = KMeansTree.fit(unit_rows(as_matrix(sample["embedding"], width)), branching, leaf_rows)
-
-    def leaf(vectors: pa.Array) -> pa.Array:
-        return pa.array(tree.leaves_of(unit_rows(as_matrix(vectors, width))))
-
-    filed = rows.withColumns({"leaf": F.arrow_udf(leaf, "int")("embedding"), "row": F.monotonically_increasing_id()})
-    return TreeIndex(tree, checkpointed(filed))
-
-
 def nearest_neighbours(
     index: TreeIndex,
     queries: DataFrame,
@@ -95,7 +52,7 @@ def nearest_neighbours(
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1")
     index = index.contenders(k)
-    asked = checkpointed(_usable(queries).withColumn("row", F.monotonically_increasing_id()))
+    asked = checkpointed(usable_rows(queries).withColumn("row", F.monotonically_increasing_id()))
     width = max(asked.agg(F.max(F.size("embedding"))).first()[0] or 1, index.tree.centres.shape[1])
     probes = bounded_sample(asked, calibration_queries, "vec_id", "embedding").toArrow()
     visits, measured = _calibrate(index, probes, width, k, recall)
@@ -121,11 +78,6 @@ def nearest_neighbours(
     return found.withColumns({"leaf_visits": F.lit(visits), "calibrated_recall": F.lit(measured)})
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("long"), "embedding")
-    return rows.where(F.col("vec_id").isNotNull() & has_direction(F.col("embedding")))
-
-
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
@@ -140,11 +92,8 @@ def _calibrate(index: TreeIndex, probes: pa.Table, width: int, k: int, recall: f
 
     truth = _ranked(index.rows.mapInArrow(exhaust, _FOUND), k).select("query", "leaf").toArrow()
     asked, true_leaves = truth["query"].to_numpy(), truth["leaf"].to_numpy()
-    turns_needed = []
-    for probe, vector in zip(probes["row"].to_numpy(), _tree_queries(index.tree, probes, width)):
-        turns = {leaf: turn for turn, leaf in enumerate(index.tree.best_bins(vector), 1)}
-        if (asked == probe).any():
-            turns_needed.append(np.array([turns[leaf] for leaf in true_leaves[asked == probe]]))
+    vectors = dict(zip(probes["row"].to_pylist(), _tree_queries(index.tree, probes, width)))
+    turns_needed = [_turns(index.tree, vectors[probe], true_leaves[asked == probe]) for probe in np.unique(asked)]
     visits = 1
     while True:
         recalls = np.array([np.mean(turns <= visits) for turns in turns_needed] or [1.0])
@@ -153,6 +102,17 @@ def _calibrate(index: TreeIndex, probes: pa.Table, width: int, k: int, recall: f
         visits = math.ceil(1.1 * visits)
 
 
+def _turns(tree: KMeansTree, query: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """The visit, from 1, at which a query reaches each of these leaves."""
+    turns, wanted = np.zeros(len(leaves), np.int64), set(leaves.tolist())
+    for turn, leaf in enumerate(tree.best_bins(query), 1):
+        if leaf in wanted:
+            turns[leaves == leaf] = turn
+            if turns.all():
+                break
+    return turns
+
+
 def _tree_queries(tree: KMeansTree, queries: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
     return unit_rows(as_matrix(queries["embedding"], width))[:, : tree.centres.shape[1]]
 

@@ -8,8 +8,9 @@ import pytest
 
 from sunledger.llm import queries
 from sunledger.llm.common.vectors import unit_rows
+from sunledger.llm.search.index import build_index
 from sunledger.llm.search.kmeans_tree import KMeansTree
-from sunledger.llm.search.neighbours import build_index, nearest_neighbours
+from sunledger.llm.search.neighbours import nearest_neighbours
 from tests.llm.corpus import EMBEDDINGS, cluttered
 from tests.support import frame, read_rows, values_of
 
@@ -58,6 +59,18 @@ def test_recall_holds_without_structure_and_with_a_third_of_copies(spark):
     assert values_of(found.where("query_id = 150"), "vec_id") == [0, 3, 6, 9, 12]
 
 
+def test_the_tree_grows_beyond_its_crown_but_not_beyond_its_bound(spark):
+    vectors = np.random.default_rng(4).normal(size=(9000, 4))
+    vectors[::3] = vectors[0]
+    rows = embeddings_of(spark, vectors.tolist())
+    options = {"fit_rows": 300, "leaf_rows": 12, "fit_share": 0.5}
+    crown, grown = build_index(rows, **options | {"fit_share": 0}), build_index(cluttered(rows), **options)
+    assert grown.leaf_sizes.sum() == 9000 and len(grown.tree.centres) > 8 * len(crown.tree.centres)
+    assert checked_recall(nearest_neighbours(grown, rows.where("vec_id % 50 = 0")), vectors) >= 0.9
+    assert np.array_equal(build_index(rows, **options).tree.centres, grown.tree.centres)
+    assert crown.tree.centres.nbytes < build_index(rows, **options, max_tree_bytes=9000).tree.centres.nbytes <= 9000
+
+
 def test_shards_and_lanes_change_nothing(spark):
     rows = embeddings_of(spark, np.random.default_rng(3).normal(size=(300, 4)).tolist())
     index = build_index(rows)
@@ -89,3 +102,16 @@ def test_the_queue_reaches_every_leaf_once():
     tree = KMeansTree.fit(vectors, branching=4, leaf_rows=20)
     leaves, sizes = np.unique(tree.leaves_of(vectors), return_counts=True)
     assert sorted(tree.best_bins(vectors[0])) == leaves.tolist() and sizes.max() <= 20
+
+
+def test_a_grafted_tree_files_rows_as_its_parts_do():
+    vectors = unit_rows(np.random.default_rng(0).normal(size=(900, 5)))
+    crown = KMeansTree.fit(vectors, branching=4, leaf_rows=200)
+    upper, lower, subtrees = crown.leaves_of(vectors), np.zeros(900, int), {}
+    for leaf, leaf_rows in zip(np.unique(upper), (10, 900, 30)):
+        subtrees[leaf] = KMeansTree.fit(vectors[upper == leaf], 3, leaf_rows)
+        lower[upper == leaf] = subtrees[leaf].leaves_of(vectors[upper == leaf])
+    tree = crown.grafted(subtrees)
+    leaves = tree.leaves_of(vectors)
+    assert len(set(leaves)) == len(set(zip(upper, lower))) == len(set(zip(upper, lower, leaves)))
+    assert sorted(tree.best_bins(vectors[0])) == np.unique(leaves).tolist()
