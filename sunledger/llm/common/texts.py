@@ -9,14 +9,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from sunledger.llm.common.arrays import bounds_of, packed, stretches, unpacked
 
 # The working memory of the text operators is a small multiple of this, or of the longest text.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+# Both the JVM and the worker keep several buffers of a batch's size outside the heap, so batches should be small.
+BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def whole_text() -> Column:
@@ -25,7 +27,13 @@ def whole_text() -> Column:
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], returns: pa.DataType) -> Column:
-    """The column that `function` computes from slices of `whole_text`, one value per text."""
+    """The column that `function` computes from slices of `whole_text`, one value per text.
+
+    This sets `BATCH_SETTING` on the active session, unless that has a value of its own.
+    """
+    conf = SparkSession.active().conf
+    if conf.get(BATCH_SETTING, None) is None:
+        conf.set(BATCH_SETTING, _BATCH_BYTES)
 
     def over_slices(texts: pa.Array) -> pa.Array:
         parts = stretches(pc.binary_length(texts).to_numpy(), SLICE_BYTES)

@@ -4,13 +4,14 @@ import re
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sunledger.llm.common import frames
-from sunledger.llm.common.texts import Words, byte_class
+from sunledger.llm.common.texts import BATCH_SETTING, Words, byte_class, per_text
 from tests.support import values_of
 
 
@@ -49,3 +50,14 @@ def test_totals_run_across_ranges(spark, conf):
 def test_a_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
     first, second = (values_of(frames.bounded_sample(spark.range(0, 9000, 1, n), 50, "id"), "id") for n in (1, 5))
     assert first == second and len(first) == 50 and max(first) > 4500
+
+
+def test_text_batches_are_small_unless_the_session_says_otherwise(spark, conf):
+    conf(BATCH_SETTING, "32m")
+    per_text(pc.binary_length, pa.int32())
+    assert spark.conf.get(BATCH_SETTING) == "32m"
+    spark.conf.unset(BATCH_SETTING)
+    lengths = per_text(pc.binary_length, pa.int32()).alias("length")
+    limit = int(spark.conf.get(BATCH_SETTING))
+    texts = spark.range(3, numPartitions=1).selectExpr(f"repeat('x', int(id) * {limit}) AS text")
+    assert limit <= 8 << 20 and values_of(texts.select(lengths), "length") == [0, limit, 2 * limit]
