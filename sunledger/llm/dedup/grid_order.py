@@ -27,12 +27,14 @@ from sunledger.session import checkpointed
 
 # Intervals this short are compared by one matrix product.
 _LEAF_ROWS = 256
+# The components of all vectors in a block, unless its rows are given. Larger blocks are copied to fewer tasks.
+_BLOCK_VALUES = 1 << 20
 # Added to epsilon, so that rounding can never skip a pair.
 _SLACK = 1e-7
 
 
 def embedding_duplicates(
-    embeddings: DataFrame, min_cosine: float = 0.93, grid_axes: int = 12, block_rows: int = 4096
+    embeddings: DataFrame, min_cosine: float = 0.93, grid_axes: int = 12, block_rows: int | None = None
 ) -> DataFrame:
     """Link the rows of `(vec_id, embedding, label)` that have equal labels and a cosine of at least `min_cosine`.
 
@@ -69,7 +71,7 @@ def embedding_duplicates(
             _bounding_box(axes.shape[1], epsilon),
             partial(_link_intervals, width=width, min_cosine=min_cosine, epsilon=epsilon),
             "node long, root long, links long",
-            block_rows,
+            block_rows or max(_BLOCK_VALUES // width, _LEAF_ROWS),
         )
     )
     nodes = ordered.selectExpr("position AS node", "key", "first_id", "uses")
@@ -165,8 +167,13 @@ def _link_intervals(
     groups = whole(table["group"]).dictionary_encode().indices.to_numpy()
     uses, positions = table["uses"].to_numpy(), table["position"].to_numpy()
 
+    # Single precision rules out most intervals cheaply. The bar is lowered by more than its rounding can amount to.
+    rough, rough_bar = unit_rows(vectors).astype(np.float32), min_cosine - (width + 2) * np.finfo(np.float32).eps
+
     forest, links = Forest(len(table)), np.zeros(len(table), np.int64)
     for rows, columns in close_intervals(points, groups, one, other, epsilon):
+        if (rough[rows] @ rough[columns].T).max() < rough_bar:
+            continue
         cosines = vectors[rows] @ vectors[columns].T / np.outer(lengths[rows], lengths[columns])
         linked = (cosines >= min_cosine) & (groups[rows, None] == groups[columns])
         if rows == columns:

@@ -8,7 +8,7 @@ import pytest
 from sunledger.llm import queries
 from sunledger.llm.dedup.grid_order import close_intervals, embedding_duplicates
 from tests.llm.corpus import EMBEDDINGS, cluttered, least_ids
-from tests.support import assert_same_rows, frame, read_rows
+from tests.support import assert_same_rows, frame, read_rows, values_of
 
 
 def all_pairs(rows, threshold):
@@ -53,6 +53,17 @@ def test_links_and_components_match_all_pairs(spark, vectors, threshold, block_r
     assert_same_rows(found, expected)
 
 
+def test_pairs_at_the_threshold_are_decided_in_double_precision(spark):
+    random, rows = np.random.default_rng(1), []
+    for label in range(40):
+        one, across = np.linalg.qr(random.normal(size=(64, 2))).Q.T
+        cosine = 0.93 + (1e-12 if label % 2 else -1e-12)
+        for vector in (one, cosine * one + math.sqrt(1 - cosine**2) * across):
+            rows.append({"vec_id": len(rows), "embedding": vector.tolist(), "label": label})
+    found = embedding_duplicates(frame(spark, rows, EMBEDDINGS), 0.93, block_rows=1)
+    assert values_of(found, "vec_id", "n_links") == [(row["vec_id"], row["label"] % 2) for row in rows]
+
+
 def test_distant_intervals_are_skipped_and_close_ones_are_not():
     points = np.sort(np.random.default_rng(0).uniform(-1, 1, (4000, 1)), axis=0)
     compared = np.zeros((4000, 4000), bool)
