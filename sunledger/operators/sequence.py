@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.clock import DAY, MICROS, micros_between, period_start
+from sunledger.operators.latest import one_per_time
+from sunledger.operators.sizing import tasks_for
 
 Combine = Callable[[str], Column]
 
@@ -64,15 +66,20 @@ def runs(
     max_gap_s: int | None = None,
     keep: Column | None = None,
     slice_s: int = DAY,
+    greatest_in: Sequence[str] = (),
+    size: int | None = None,
 ) -> DataFrame:
     """One row per longest run of a key's consecutive points that are equal in the `state` columns.
 
     Args:
-        points: At most one row per key and `time`.
+        points: At most one row per key and `time`, unless `greatest_in` is given.
         totals: Further output columns, each an aggregate and the value it takes. The aggregate must
             be able to combine its own results, as `min`, `max` and `sum` can.
         max_gap_s: A longer pause between two points also ends a run.
         keep: Which runs to return. Most of the others are then dropped before they are shuffled again.
+        greatest_in: Rows of one key and time are first reduced to the greatest in these columns, within the
+            same shuffle. They must include all that `state` and `totals` read.
+        size: The number of rows or an upper bound, which sets the number of tasks. By default they are counted.
 
     Returns:
         The keys, state and totals; `started_at` and `ended_at`, the times of the first and last point;
@@ -80,21 +87,26 @@ def runs(
     """
     totals = {"points": (F.sum, F.lit(1)), **(totals or {})}
     combine = [aggregate(name).alias(name) for name, (aggregate, _) in totals.items()]
-    single_points = points.select(
-        *keys,
+    scope = [*keys, "_slice"]
+    tasks = tasks_for(points.sparkSession, points.count() if size is None else size)
+    sliced = points.withColumn("_slice", period_start(slice_s)).repartition(tasks, *scope)
+    if greatest_in:
+        sliced = one_per_time(sliced, scope, greatest_in)
+    single_points = sliced.select(
+        *scope,
         *state,
-        period_start(slice_s).alias("_slice"),
         F.col("time").alias("started_at"),
         F.col("time").alias("ended_at"),
         F.lit(None).cast("timestamp").alias("followed_at"),
         *(value.alias(name) for name, (_, value) in totals.items()),
     )
-    pieces = _join_pieces(single_points, [*keys, "_slice"], state, combine, max_gap_s)
+    pieces = _join_pieces(single_points, scope, state, combine, max_gap_s)
     on_border = (F.col("_run") == 1) | F.col("followed_at").isNull()
     keep = F.lit(True) if keep is None else keep
     # A key's border pieces leave their slices to meet each other. The rest are whole and pass through.
     regrouped = pieces.where(on_border | keep).withColumn("_slice", F.when(~on_border, F.col("_slice")))
-    return _join_pieces(regrouped, [*keys, "_slice"], state, combine, max_gap_s).where(keep).drop("_slice", "_run")
+    whole = _join_pieces(regrouped.repartition(tasks, *scope), scope, state, combine, max_gap_s)
+    return whole.where(keep).drop("_slice", "_run")
 
 
 def _join_pieces(

@@ -20,9 +20,8 @@ _DEPTH_BAND = 10
 
 def battery_sessions(readings: DataFrame) -> DataFrame:
     """Unbroken spells of charging or discharging per inverter. Idling or a long silence ends one."""
-    points = one_per_time(readings.dropna(subset="battery_power"), INVERTER, ["battery_power", "battery_soc"])
     sessions = runs(
-        points.withColumn("state", battery_state(F.col("battery_power"))),
+        readings.dropna(subset="battery_power").withColumn("state", battery_state(F.col("battery_power"))),
         INVERTER,
         ["state"],
         totals={
@@ -32,6 +31,7 @@ def battery_sessions(readings: DataFrame) -> DataFrame:
         },
         max_gap_s=MAX_BRIDGED_GAP_S,
         keep=F.col("state") != "idle",
+        greatest_in=["battery_power", "battery_soc", "state"],
     )
     shown = ["started_at", "ended_at", "state", "points", "soc_start", "soc_end", "peak_w"]
     return sessions.select(*INVERTER, *shown)

@@ -47,7 +47,8 @@ def grid_outages(readings: DataFrame) -> DataFrame:
         .groupBy("site_name", period_start(MINUTE).alias("time"))
         .agg((F.max("grid_voltage") <= OUTAGE_VOLTS).alias("is_down"), F.min("battery_soc").alias("soc"))
     )
-    down = runs(minutes, SITE, ["is_down"], {"lowest_soc": (F.min, F.col("soc"))}, keep=F.col("is_down"))
+    totals = {"lowest_soc": (F.min, F.col("soc"))}
+    down = runs(minutes, SITE, ["is_down"], totals, keep=F.col("is_down"), size=readings.count())
     return down.selectExpr(*SITE, "started_at", "followed_at AS restored_at", "points AS down_minutes", "lowest_soc")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions.grading import is_active
-from sunledger.operators.latest import one_per_time
 from sunledger.operators.sequence import runs
 from sunledger.plans.rollups import INVERTER_DAY, with_local_day
 from sunledger.sources.schemas import INVERTER
@@ -18,7 +17,7 @@ _RESTLESS = ["battery_voltage", "grid_voltage", "load_power"]
 def frozen_readings(readings: DataFrame, min_points: int = 4) -> DataFrame:
     """Periods in which a logger kept answering with the very same voltages and load."""
     alive = readings.dropna(subset=_RESTLESS).where(" OR ".join(f"{name} != 0" for name in _RESTLESS))
-    frozen = runs(one_per_time(alive, INVERTER, _RESTLESS), INVERTER, _RESTLESS, keep=F.col("points") >= min_points)
+    frozen = runs(alive, INVERTER, _RESTLESS, keep=F.col("points") >= min_points, greatest_in=_RESTLESS)
     return frozen.select(*INVERTER, "started_at", "ended_at", "points", *_RESTLESS)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from sunledger.functions.clock import plus_seconds
 from sunledger.functions.grading import LOOKBACK_S
 from sunledger.functions.rounding import or_zero
-from sunledger.operators.latest import one_per_time
 from sunledger.operators.periods import ReportTime
 from sunledger.operators.sequence import numbered, runs, with_previous
 from sunledger.plans.registry.roster import is_placeholder
@@ -44,8 +43,8 @@ def registry_reconciliation(sites: DataFrame, readings: DataFrame, at: ReportTim
 
 def inverter_serial_history(readings: DataFrame) -> DataFrame:
     """The periods in which each inverter position reported under one serial. A new one is a replacement."""
-    points = one_per_time(readings, INVERTER, ["inverter_sn"])
-    periods = checkpointed(runs(points, INVERTER, ["inverter_sn"]).withColumnRenamed("started_at", "time"))
+    serials = runs(readings, INVERTER, ["inverter_sn"], greatest_in=["inverter_sn"])
+    periods = checkpointed(serials.withColumnRenamed("started_at", "time"))
     return with_previous(numbered(periods, INVERTER, "period"), INVERTER, ["inverter_sn"]).select(
         *INVERTER,
         F.col("period").cast("int"),

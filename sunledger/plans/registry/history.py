@@ -34,10 +34,10 @@ def site_periods(
     edits = field_edits(starts, changes).withColumn("time", takes_effect("edit.changed_at"))
     edits = greatest_row(edits, ["site_name", "time", "field"], ["edit"]).groupBy("site_name", "time").agg(edit_list())
     births = starts.select("site_name", F.coalesce(takes_effect("added_by.changed_at"), beginning).alias("time"))
-    states = _states(starts, checkpointed(births.join(edits, ["site_name", "time"], "full")))
-    states = states.select("site_name", "time", *state)
+    moments = checkpointed(births.join(edits, ["site_name", "time"], "full"))
+    states = _states(starts, moments).select("site_name", "time", *state)
     names = states.columns[2:]
-    return runs(states, SITE, names).select(
+    return runs(states, SITE, names, size=moments.count()).select(
         "site_name",
         F.nullif("started_at", beginning).alias("valid_from"),
         F.col("followed_at").alias("valid_to"),

@@ -6,6 +6,8 @@ from datetime import timedelta
 import pytest
 
 from sunledger.catalog import QUERIES
+from sunledger.plans.health.battery import battery_sessions
+from sunledger.plans.health.sensors import frozen_readings
 from sunledger.plans.ingest.cloud_payloads import payload_field_drift
 from sunledger.settings import Settings
 from sunledger.sources import schemas
@@ -68,6 +70,21 @@ def test_the_overview_scans_the_readings_twice_and_the_registry_once(spark, flee
     assert (plan.count("/solar_readings.parquet]"), plan.count("/sites.parquet]")) == (2, 1)
 
 
+@pytest.mark.parametrize("report", [frozen_readings, battery_sessions])
+@pytest.mark.parametrize("size", [5_000_000, 20_000_000])
+def test_finding_runs_takes_more_tasks_as_the_readings_grow(spark, plan_of, report, size):
+    measures = ["battery_voltage", "battery_power", "battery_soc", "grid_voltage", "load_power"]
+    readings = spark.range(size).selectExpr(
+        "timestamp_seconds(id) AS time",
+        "string(id % 1000) AS site_name",
+        "string(id % 3) AS inverter_name",
+        *(f"id % 50 + 1 AS {name}" for name in measures),
+    )
+    tasks = [int(count) for count in re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(report(readings)))]
+    assert size / min(tasks) <= 250_000
+    assert len(tasks) == 2
+
+
 def test_field_drift_shuffles_no_raw_responses(spark, fleet, plan_of):
     plan = plan_of(payload_field_drift(read_table(spark, fleet, "cloud_polls")))
     assert not re.search(r"Exchange\nInput .*(responses?|body)#", plan)

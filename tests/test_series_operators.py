@@ -121,3 +121,14 @@ def test_positions_run_on_across_ranges(spark, conf):
     positioned = with_position(spark.range(1000).selectExpr("id * 7 % 1000 AS value"), ["value"], "position")
     assert values_of(positioned, "value", "position") == [(value, value + 1) for value in range(1000)]
     assert positioned.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_repeated_and_conflicting_rows_are_one_point_of_a_run(spark):
+    times = [utc("2025-03-01 23:58") + timedelta(minutes=n) for n in range(5)]
+    values = [[7, 7], [3, 7], [7, None], [7, 9], [9]]
+    rows = [{"key": "a", "time": time, "value": value} for time, some in zip(times, values) for value in some]
+    found = runs(frame(spark, rows, SCHEMA), ["key"], ["value"], greatest_in=["value"], size=1_000_000)
+    assert values_of(found, "started_at", "ended_at", "value", "points") == [
+        (times[0], times[2], 7, 3),
+        (times[3], times[4], 9, 2),
+    ]
