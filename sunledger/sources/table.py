@@ -146,9 +146,9 @@ class Table:
         """The partition values that `rows` would be written to."""
         return [row[0] for row in self._with_partition(rows).select(self._partition_by).distinct().collect()]
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, shuffle: bool = True) -> None:
         """Add rows, unless their batch was taken before."""
-        self.replace(rows, partitions=[], batch=batch)
+        self.replace(rows, partitions=[], batch=batch, shuffle=shuffle)
 
     def replace(
         self,
@@ -157,6 +157,7 @@ class Table:
         batch: Batch | None = None,
         based_on: Version | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        shuffle: bool = True,
     ) -> None:
         """Add `rows` and retire the given partitions, or the whole table, in one step.
 
@@ -164,12 +165,14 @@ class Table:
             batch: If it was taken before, nothing happens.
             based_on: The version that `rows` were read from. Rows appended since then are kept.
             check: Sees the rows as written, and can stop their publication by raising.
+            shuffle: Gather each partition's rows into few files. Without it, every task sorts and writes the
+                rows it has, which suits rows that are already in even portions of few partitions each.
         """
         before = based_on or self.version()
         if batch and before.batches.get(batch.writer, -1) >= batch.number:
             return
         rows = self._with_partition(rows)
-        written = self._write(rows)
+        written = self._write(rows, shuffle=shuffle)
         if check:
             check(self._scan(written, rows.schema))
         self._publish(rows.schema, written, before.folders_of(partitions), batch)
@@ -237,13 +240,15 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).selectExpr(*schema.names)
 
-    def _write(self, rows: DataFrame, generation: int = 0) -> list[str]:
+    def _write(self, rows: DataFrame, generation: int = 0, shuffle: bool = True) -> list[str]:
         configure(rows.sparkSession)
         layout = [self._partition_by] if self._partition_by else []
-        if layout:
+        if layout and shuffle:
             # Rebalancing merges small lanes into few files and splits large ones over many tasks.
             lanes = rows.withColumn("_lane", F.spark_partition_id() % _WRITE_LANES)
-            rows = lanes.hint("rebalance", *layout, "_lane").drop("_lane").sortWithinPartitions(*layout, *self._sort_by)
+            rows = lanes.hint("rebalance", *layout, "_lane").drop("_lane")
+        if layout:
+            rows = rows.sortWithinPartitions(*layout, *self._sort_by)
         write = f"write={_GENERATIONS[generation]}{uuid.uuid4().hex}"
         rows.write.partitionBy(layout).parquet(f"{self.path}/data/{write}")
         return self._folders_in(write)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sunledger.functions.clock import DEFAULT_ZONE, period_start, plus_seconds
+from sunledger.functions.clock import DEFAULT_ZONE, HOUR, period_start, plus_seconds
 from sunledger.functions.measures import pv_power
 from sunledger.functions.rounding import hundredths, or_zero
 from sunledger.operators.periods import daily_spans
@@ -18,8 +18,10 @@ from sunledger.streaming.runner import for_each_batch
 
 FOLLOW_S = 900
 
-_SLOT = ["site_name", "slot"]
-_TOTALS = ["readings", "pv_n", "pv_sum"]
+_BLOCK_S = 2 * HOUR
+_BLOCK = ["site_name", "block"]
+# At equal times readings come last, so a span takes in those at its start and leaves out those at its end.
+_OPENS, _CLOSES, _READING = range(3)
 
 
 class WeatherJoin:
@@ -52,57 +54,60 @@ class WeatherJoin:
         return self.series.read()
 
     def _update(self, events: DataFrame, batch: Batch) -> None:
-        self._events.append(events, batch)
+        events = events.dropna(subset=["site_name", "time"])
+        # A reading bears on the observations up to `FOLLOW_S` before it, and an observation reaches as far ahead.
+        stored = self._events.ensure(events.schema).around(daily_spans(events), margin=timedelta(seconds=FOLLOW_S))
+        # Events are stored last, so a repeated batch that still has to revise does not find its own among them.
+        self.series.revise(changed_observations(events, stored.select(*events.columns)), batch)
+        self._events.append(events, batch, shuffle=False)
         self._events.merge_small()
-        # An event bears on the observations of its slot and the one before, and those reach one slot ahead.
-        touched = events.select("site_name", period_start(FOLLOW_S).alias("slot")).distinct()
-        stored = self._events.around(daily_spans(events), margin=timedelta(seconds=2 * FOLLOW_S))
-        observations = power_after_observations(_in_slots(stored, touched, steps=[-1, 0, 1]))
-        self.series.revise(_in_slots(observations, touched, steps=[-1, 0]), batch)
 
 
-def power_after_observations(events: DataFrame) -> DataFrame:
-    """Each observation with the number and mean power of its site's readings in the next `FOLLOW_S`.
+def changed_observations(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each observation that `new` events bear on, with the number and mean power of the readings that followed it.
 
-    Time is cut into slots of that length, so the span is the rest of the observation's own slot and the
-    start of the next. Both parts are read off running totals, and nothing is paired.
+    Events are shuffled once, into blocks of one site and `_BLOCK_S`. An observation's figures are the difference
+    between its block's running totals at the two ends of its span, so nothing is paired.
     """
+    new = _in_blocks(new)
+    nearby = _in_blocks(earlier).join(new.select(*_BLOCK).distinct(), _BLOCK, "left_semi")
+    events = new.withColumn("is_new", F.lit(True)).unionByName(nearby.withColumn("is_new", F.lit(False)))
+
     role = F.col("role")
-    roles = F.when(F.col("is_observation"), F.lit(["opens", "closes"])).otherwise(F.lit(["reading"]))
-    moments = (
-        events.withColumn("role", F.explode(roles))
-        .withColumn("time", F.when(role == "closes", plus_seconds("time", FOLLOW_S)).otherwise(F.col("time")))
-        .groupBy("site_name", period_start(FOLLOW_S).alias("slot"), "time", "role")
-        .agg(
-            F.max("solar_rad").alias("solar_rad"),
-            F.count_if(role == "reading").alias("readings"),
-            F.count("pv_sum").alias("pv_n"),
-            or_zero(F.sum("pv_sum")).alias("pv_sum"),
-        )
-    )
-    in_order = Window.partitionBy(*_SLOT).orderBy("time", "readings")
+    is_reading = role == _READING
+    roles = F.when(F.col("is_observation"), F.lit([_OPENS, _CLOSES])).otherwise(F.lit([_READING]))
+    in_order = Window.partitionBy(*_BLOCK).orderBy("moment", "role")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_slot = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {
+        "readings": F.count_if(is_reading),
+        "new_readings": F.count_if(is_reading & F.col("is_new")),
+        "pv_n": F.count("pv_sum"),
+        "pv_total": F.sum(or_zero("pv_sum")),
+    }
 
-    def part(name: str) -> Column:
-        before = F.sum(name).over(so_far)
-        return F.when(role == "opens", F.sum(name).over(whole_slot) - before).otherwise(before)
+    def in_span(name: str) -> Column:
+        return F.max(F.when(role == _CLOSES, F.col(name))) - F.max(F.when(role == _OPENS, F.col(name)))
 
-    observed_at = F.when(role == "closes", plus_seconds("time", -FOLLOW_S)).otherwise(F.col("time"))
     return (
-        moments.withColumns({name: part(name) for name in _TOTALS})
-        .where(role != "reading")
-        .groupBy("site_name", observed_at.alias("time"))
+        events.repartition(*_BLOCK)
+        .withColumn("role", F.explode(roles))
+        .withColumn("moment", F.when(role == _CLOSES, plus_seconds("time", FOLLOW_S)).otherwise(F.col("time")))
+        .withColumns({name: total.over(so_far) for name, total in totals.items()})
+        .where(~is_reading)
+        .groupBy(*_BLOCK, "time")
         .agg(
             F.max("solar_rad").alias("solar_rad"),
-            F.sum("readings").alias("readings"),
-            F.try_divide(F.sum("pv_sum") / 100, F.sum("pv_n")).alias("mean_pv_w"),
+            in_span("readings").alias("readings"),
+            F.try_divide(in_span("pv_total") / 100, in_span("pv_n")).alias("mean_pv_w"),
+            (F.max("is_new") | (in_span("new_readings") > 0)).alias("has_changed"),
         )
+        .where("has_changed")
+        .drop("block", "has_changed")
     )
 
 
-def _in_slots(rows: DataFrame, slots: DataFrame, steps: list[int]) -> DataFrame:
-    """The rows that lie any of so many `steps` from one of their site's `slots`."""
-    shifted = F.array(*(plus_seconds("slot", step * FOLLOW_S) for step in steps))
-    wanted = slots.select("site_name", F.explode(shifted).alias("slot"))
-    return rows.withColumn("slot", period_start(FOLLOW_S)).join(wanted, _SLOT, "left_semi").drop("slot")
+def _in_blocks(events: DataFrame) -> DataFrame:
+    """Add `block`. A reading just after a border also goes to the block before, whose observations it follows."""
+    own, reached = (F.unix_seconds(period_start(_BLOCK_S, plus_seconds("time", -back))) for back in (0, FOLLOW_S))
+    blocks = F.when(F.col("is_observation") | (own == reached), F.array(own)).otherwise(F.array(own, reached))
+    return events.withColumn("block", F.explode(blocks))

@@ -93,6 +93,38 @@ def test_either_stream_of_the_weather_join_may_run_ahead(spark, fleet, fleet_db,
     assert_matches_sql(job.read(), fleet_db, spec("stream_weather_join"))
 
 
+@pytest.mark.parametrize("stopped_at", ["observations", "events"])
+def test_the_weather_join_counts_each_reading_once_across_borders_and_stops(spark, feed, tmp_path, stopped_at):
+    def powers(*pairs):
+        return [reading(after(seconds), pv1_power=watts) for seconds, watts in pairs]
+
+    observed = [{"time": after(at), "site_name": "Home", "solar_rad": rad} for at, rad in [(-1, 5), (-1, 7), (0, None)]]
+    job = WeatherJoin(spark, f"{tmp_path}/job")
+    feed(job, weather_readings=observed, solar_readings=powers((-2, 999), (-1, -10), (898, 40)))
+    with failing_publish(stopped_at):
+        feed(job, weather_readings=observed[:1], solar_readings=powers((0, None), (899, 20), (900, 999)))
+    feed(job, weather_readings=[], solar_readings=[])
+    found = values_of(job.read(), "time", "solar_rad", "readings", "mean_pv_w")
+    assert found == [(after(-1), 7, 3, 15), (START, None, 3, 30)]
+
+
+def test_the_weather_join_shuffles_a_batch_once_and_revises_only_what_changed(spark, feed, tmp_path, capsys):
+    job = WeatherJoin(spark, f"{tmp_path}/job")
+    revise, revised = job.series.revise, []
+
+    def watched(rows, batch):
+        rows.explain("formatted")
+        revised.append(values_of(rows, "time", "readings"))
+        revise(rows, batch)
+
+    observed = [{"time": after(seconds), "site_name": "Home"} for seconds in (-800, 0, 800)]
+    feed(job, weather_readings=observed, solar_readings=[])
+    job.series.revise = watched
+    feed(job, weather_readings=[], solar_readings=[reading(after(400), pv1_power=1)])
+    assert revised == [[(START, 1)]]
+    assert capsys.readouterr().out.partition("Union")[0].count("Exchange") == 1
+
+
 def test_closed_minutes_are_those_behind_the_watermark(spark, fleet, fleet_db, feed, tmp_path):
     rows = sorted(read_rows(fleet, "solar_readings"), key=lambda row: row["time"])
     job = ClosedMinutes(spark, f"{tmp_path}/job")
