@@ -53,6 +53,15 @@ def configure(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+def session_with(spark: SparkSession, conf: Mapping[str, str | int]) -> SparkSession:
+    """A copy of the session with some other settings. Jobs that run on the original do not notice."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **conf}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
 

@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sunledger.session import session_with
 from sunledger.sources.files import Folder
+from sunledger.sources.table import no_rows
 from sunledger.streaming.runner import StreamJob, landing_stream, supervise
 
 MIN_BATCHES = 3
 _BATCH_ROWS_PER_CORE = 500_000
 _BATCH_ROWS_PER_KEY = 1_000_000
 _ROWS_PER_STATE_PARTITION = 500_000
+_ROWS_PER_FILE = 100_000
+_OPEN_FILES_PER_TASK = 64
 
 Start = Callable[[], Sequence[StreamingQuery]]
 Attach = Callable[[str, int], Start]
@@ -62,8 +66,7 @@ def replay(tables: Mapping[str, DataFrame], attach: Attach, state_key: Sequence[
     with Folder.temporary(spark, "replay") as folder:
         for name, rows in tables.items():
             folder.make(f"landing/{name}")
-            stretched = rows.withColumn("stretch", F.expr(_stretch_number(cuts)))
-            stretched.write.partitionBy("stretch").parquet(f"{folder.path}/waiting/{name}")
+            _write_stretches(rows, cuts, f"{folder.path}/waiting/{name}")
         start = attach(f"{folder.path}/landing", size)
         for number in range(len(cuts) + 1):
             for name in tables:
@@ -73,6 +76,18 @@ def replay(tables: Mapping[str, DataFrame], attach: Attach, state_key: Sequence[
             supervise(start())
 
 
+def _write_stretches(rows: DataFrame, cuts: list[int], path: str) -> None:
+    """Copy rows into a folder per stretch.
+
+    A task keeps a file open for each stretch, so it need not sort all that it reads. Files are kept small, since
+    a row group cannot be split and the task that gets it in a batch may have to hold all its rows.
+    """
+    session = session_with(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES_PER_TASK})
+    # The union moves the rows to that session.
+    stretched = no_rows(session, rows.schema).union(rows).withColumn("stretch", F.expr(_stretch_number(cuts)))
+    stretched.write.option("maxRecordsPerFile", _ROWS_PER_FILE).partitionBy("stretch").parquet(path)
+
+
 def _busiest_key(tables: Iterable[DataFrame], key: Sequence[str]) -> int:
     keyed = [rows for rows in tables if key and set(key) <= set(rows.columns)]
     counts = [rows.groupBy(*key).count().select(F.max("count")).first()[0] for rows in keyed]
@@ -101,10 +116,4 @@ def _sized_session(spark: SparkSession, size: int) -> SparkSession:
     """
     setting = "spark.sql.shuffle.partitions"
     enough = max(spark.sparkContext.defaultParallelism, size // _ROWS_PER_STATE_PARTITION)
-    if int(spark.conf.get(setting)) <= enough:
-        return spark
-    session = spark.newSession()
-    for name, value in {**spark.conf.getAll, setting: enough}.items():
-        if session.conf.isModifiable(name):
-            session.conf.set(name, value)
-    return session
+    return spark if int(spark.conf.get(setting)) <= enough else session_with(spark, {setting: enough})
