@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions import measures
 from sunledger.operators.periods import STORED_DAY
+from sunledger.operators.sizing import tasks_for
 from sunledger.plans.rollups import with_local_day
 from sunledger.plans.upkeep.backfill import VerificationFailed, fingerprint
 from sunledger.session import checkpointed
@@ -47,9 +48,12 @@ def compact_readings(store: Store, days: Sequence[date] | None = None, source: D
     rows = with_local_day(store.readings.read(days, before) if source is None else source, store.zone)
     if days is not None:
         rows = rows.where(F.col("local_day").isin(list(days)))
+    rows = rows.drop(STORED_DAY).withColumn("_hash", fingerprint())
+    tasks = tasks_for(store.spark, rows.count())
     # Distinct rows almost always have distinct hashes, which makes this a tight and independent lower bound.
-    at_least = F.count_distinct(fingerprint()).alias("at_least")
-    expected = checkpointed(rows.groupBy("local_day").agg(F.count("*").alias("rows_in"), at_least))
+    at_least = F.count_distinct("_hash").alias("at_least")
+    hashes = rows.select("local_day", "_hash").repartition(tasks, "_hash")
+    expected = checkpointed(hashes.groupBy("local_day").agg(F.count("*").alias("rows_in"), at_least))
 
     def verify(written: DataFrame) -> None:
         found = written.groupBy(F.col(STORED_DAY).alias("local_day")).count()
@@ -57,7 +61,10 @@ def compact_readings(store: Store, days: Sequence[date] | None = None, source: D
         if fault := wrong.first():
             raise VerificationFailed(f"Compaction would lose or add readings on {fault.local_day}")
 
-    store.readings.replace(rows.drop("local_day", STORED_DAY).distinct(), days, based_on=before, check=verify)
+    # One shuffle into even ranges both brings repeats together and lays out the files.
+    ranges = rows.repartitionByRange(tasks, "local_day", *schemas.INVERTER, "time", "_hash")
+    once = ranges.distinct().drop("local_day", "_hash")
+    store.readings.replace(once, days, based_on=before, check=verify, shuffle=False)
     return expected.drop("at_least").join(_day_summary(store.readings.read(days)), "local_day")
 
 

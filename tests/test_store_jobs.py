@@ -2,9 +2,12 @@
 
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import chain, pairwise
+from pathlib import Path
 from random import Random
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from sunledger.functions.clock import DEFAULT_ZONE
@@ -119,6 +122,17 @@ def test_compaction_removes_only_exact_repeats_of_the_given_days(spark, store):
     assert values_of(compact_readings(store), *shown) == [(date(2025, 3, 1), 2, 2), (date(2025, 3, 2), 2, 1)]
 
 
+def test_compaction_splits_a_crowded_day_into_even_sorted_ranges(spark, store):
+    times = spark.range(600_000).selectExpr("timestamp_millis(1740816000000 + id * 7 % 300000) AS time")
+    rest = frame(spark, [reading("2025-03-01 08:00")], schemas.READINGS).drop("time")
+    counts = compact_readings(store, source=times.crossJoin(rest.hint("broadcast")))
+    assert values_of(counts, "rows_in", "rows_out") == [(600_000, 300_000)]
+    files = [pq.ParquetFile(file).read(["time"])["time"] for file in Path(store.readings.path).rglob("*.parquet")]
+    ranges = sorted(file.cast("int64").to_pylist() for file in files)
+    assert 2 * max(map(len, ranges)) <= 300_000
+    assert all(earlier < later for earlier, later in pairwise(chain(*ranges)))
+
+
 def test_a_compaction_that_loses_rows_is_not_published(spark, store):
     store.readings.append(frame(spark, [reading("2025-03-01 08:00")], schemas.READINGS))
     with mock.patch.object(Table, "_write", return_value=[]), pytest.raises(VerificationFailed):
