@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sunledger.operators.periods import during
 from sunledger.plans.upkeep import backfill, rewrite
 from sunledger.plans.upkeep.daily_rollup import DailyRollup
-from sunledger.session import scratch_folder
+from sunledger.session import scratch_folder, with_small_splits
 from sunledger.settings import DEFAULTS, Settings
 from sunledger.sources import schemas
 from sunledger.sources.fleet import Fleet, site_readings
@@ -25,7 +25,7 @@ def legacy_backfill(spark: SparkSession, folder: str, settings: Settings = DEFAU
     """Import the legacy store into a copy of the readings, and read back the rows that it added."""
     fleet = Fleet(spark, folder, settings, strict=True)
     readings = Store(spark, scratch_folder(spark, "backfill"), settings.zone).readings
-    readings.replace(fleet.readings)
+    readings.load(Fleet(with_small_splits(spark), folder, settings, strict=True).readings)
     before = readings.version()
     backfill.backfill(fleet.table("legacy_readings"), readings, _legacy_site(settings), schemas.MODBUS_VENDOR)
     return readings.written_since(before).selectExpr(*schemas.READINGS.names)

@@ -62,6 +62,11 @@ def session_with(spark: SparkSession, conf: Mapping[str, str | int]) -> SparkSes
     return session
 
 
+def with_small_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose tasks read so little of a table each that they can sort it in memory."""
+    return session_with(spark, {"spark.sql.files.maxPartitionBytes": "16m"})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it.
 

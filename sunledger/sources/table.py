@@ -32,6 +32,9 @@ from sunledger.sources.schemas import require_columns
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PUBLISH_ATTEMPTS = 10
 _WRITE_LANES = 8
+# Rows are loaded without a shuffle only if files get so many on average, and no task has to sort more values.
+_MIN_ROWS_PER_FILE = 10_000
+_MAX_VALUES_PER_TASK = 40_000_000
 # The letter that starts a write's name tells how often its rows have been merged: `w` for never, up to `z`.
 _GENERATIONS = "wxyz"
 _publishing = threading.Lock()
@@ -296,6 +299,18 @@ class DatedTable(Table):
         super().__init__(spark, path, STORED_DAY, local_day(zone), sort_by)
         self._zone = ZoneInfo(zone)
 
+    def load(self, rows: DataFrame) -> None:
+        """Replace the whole table with rows that are read straight from files.
+
+        A look at their times tells how they lie. They are shuffled only if writing them from the tasks that
+        read them would leave many tiny files, or give one task too much to sort.
+        """
+        files = rows.groupBy(F.spark_partition_id().alias("task"), self._partition_value).count()
+        tasks = files.groupBy("task").agg(F.sum("count").alias("size"), F.count("*").alias("files"))
+        fills_files = F.sum("size") >= F.sum("files") * _MIN_ROWS_PER_FILE
+        fits_tasks = F.max("size") * len(rows.columns) <= _MAX_VALUES_PER_TASK
+        self.replace(rows, shuffle=not tasks.select(fills_files & fits_tasks).first()[0])
+
     def within(self, rows: DataFrame, days: Sequence) -> DataFrame:
         """Those of `rows` that would be written to these dates."""
         return rows.where(self._partition_value.isin(days))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunledger.operators.periods import during
 from sunledger.plans.ingest import loader
-from sunledger.session import scratch_folder
+from sunledger.session import configure, scratch_folder, with_small_splits
 from sunledger.settings import DEFAULTS, Settings
 from sunledger.sources.files import Folder
 from sunledger.sources.fleet import Fleet, read_table, spread
@@ -44,10 +44,12 @@ def feeds_to_dashboard(spark: SparkSession, folder: str, settings: Settings = DE
 
     The first cycle takes what landed up to six hours after the history ends. Savings default to the block tariff.
     """
+    configure(spark)
     fleet = Fleet(spark, folder)
     store = Store(spark, scratch_folder(spark, "cycles"), settings.zone)
-    store.readings.replace(fleet.readings)
-    store.weather.replace(fleet.weather)
+    history = Fleet(with_small_splits(spark), folder)
+    store.readings.load(history.readings)
+    store.weather.load(history.weather)
     cut = fleet.report_time.now + timedelta(hours=6)
     settings = replace(settings, tariff=settings.tariff or "block")
     with Folder.temporary(spark, "landing") as landing:

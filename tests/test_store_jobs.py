@@ -113,6 +113,21 @@ def test_a_backfill_notices_rows_that_did_not_arrive(spark, store):
         backfill(legacy, store.readings, "Home", "deye")
 
 
+@pytest.mark.parametrize(("step_s", "days", "shuffled"), [(2, 1, False), (60, 30, True)])
+def test_history_is_shuffled_into_the_store_only_to_avoid_tiny_files(spark, store, step_s, days, shuffled):
+    times = spark.range(42_000, numPartitions=3).selectExpr(
+        f"timestamp_seconds(1740780000 + id * 11 % 42000 * {step_s}) AS time", "'Home' AS site_name"
+    )
+    with mock.patch.object(type(times), "hint", autospec=True, side_effect=type(times).hint) as rebalance:
+        store.weather.load(times)
+    assert rebalance.called == shuffled
+    assert len(store.weather.version().partitions) == days
+    assert values_of(store.weather.read(), "time") == values_of(times, "time")
+    for file in Path(store.weather.path).rglob("*.parquet"):
+        stored = pq.ParquetFile(file).read(["time"])["time"].to_pylist()
+        assert stored == sorted(stored)
+
+
 def test_compaction_removes_only_exact_repeats_of_the_given_days(spark, store):
     first, second = reading("2025-03-01 21:59", load_power=1), reading("2025-03-01 22:00", load_power=1)
     for _ in range(2):
