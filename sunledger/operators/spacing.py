@@ -43,6 +43,8 @@ def spaced_times(events: DataFrame, keys: Sequence[str], gap_s: int, slice_s: in
     slices = events.groupBy(*keys, period_start(slice_s).alias("slice")).agg(
         F.sort_array(F.collect_set(F.unix_micros("time"))).alias("times")
     )
+    # The join would add this filter to only one use of the slices, and Spark would read the events twice.
+    slices = slices.where(" AND ".join(f"`{name}` IS NOT NULL" for name in (*keys, "slice")))
     dues = (
         slices.select(*keys, F.struct("slice", outcomes("times").alias("outcomes")).alias("report"))
         .groupBy(*keys)

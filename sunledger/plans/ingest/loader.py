@@ -22,6 +22,7 @@ from sunledger.sources import schemas
 from sunledger.sources.fleet import Fleet, spread
 from sunledger.sources.landed import read_landed
 from sunledger.sources.store import Store
+from sunledger.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -115,8 +116,8 @@ def ingest(store: Store, feed: Feed, landed: DataFrame, rules: Rules, forward: F
     ensure_tables(store, feed)
     table = store.table(feed.stored_table)
     # Copies of a record share its time, so only the times of these records are read from the store.
-    spans = daily_spans(landed) if table.version().folders or store.quarantine.version().folders else []
-    fresh = landed.join(_settled_ids(store, feed, spans), _is_record(feed), "left_anti")
+    spans = daily_spans(landed) if _has_dates(table) or _has_dates(store.quarantine) else []
+    fresh = for_decoding(feed, landed).join(_settled_ids(store, feed, spans), _is_record(feed), "left_anti")
     with cached(judge(store, feed, fresh, rules, spans)) as judged:
         counts = dict(judged.groupBy("reason").count().collect())
         accepted = counts.pop(None, 0)
@@ -130,16 +131,21 @@ def ingest(store: Store, feed: Feed, landed: DataFrame, rules: Rules, forward: F
     log.info("%s: stored %d rows, set aside %s", feed.name, accepted, counts or "none")
 
 
+def for_decoding(feed: Feed, records: DataFrame) -> DataFrame:
+    """Spread the records of a JSON feed. Best done before any join, which Spark would run just to count partitions."""
+    return records if feed == MODBUS else spread(records)
+
+
 def judge(store: Store, feed: Feed, fresh: DataFrame, rules: Rules, spans: Sequence[Span]) -> DataFrame:
     """Decode and judge new records within `spans`, carrying on from the store's poll counts and weather clocks."""
     if feed == MODBUS:
         return modbus.judge_polls(fresh, rules.admitted, rules.registers)
     if feed == CLOUD:
-        decoded = checkpointed(cloud.decoded_once(spread(fresh)).join(rules.admitted, cloud.DEVICE, "left"))
+        decoded = checkpointed(cloud.decoded_once(fresh).join(rules.admitted, cloud.DEVICE, "left"))
         counted = decoded.where(cloud.is_usable()).dropna(subset="inverter_name")
         numbers = PollCounter(store.spark, f"{store.root}/poll_counts").number(counted)
         return cloud.judge_polls(decoded.join(numbers, "poll_id", "left"))
-    decoded = checkpointed(weather.decoded_once(spread(fresh), store.zone))
+    decoded = checkpointed(weather.decoded_once(fresh, store.zone))
     accepted = weather.accepted_fetches(decoded, _accepted_weather(store, spans, rules), rules.weather_interval_s)
     return weather.judge_fetches(weather.with_acceptance(decoded, accepted), rules.admitted)
 
@@ -178,6 +184,12 @@ def stored_summary(store: Store) -> DataFrame:
     )
 
 
+def _has_dates(table: Table) -> bool:
+    """Whether any row has a time. Notes on unreadable files have none."""
+    version = table.version()
+    return version.folders != version.folders_of([None])
+
+
 def _settled_ids(store: Store, feed: Feed, spans: Sequence[Span]) -> DataFrame:
     """Ids within `spans`, or without a time, that were stored or set aside before."""
     refused = store.quarantine.around(spans).union(store.quarantine.read([None]))

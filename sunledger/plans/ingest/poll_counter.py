@@ -27,7 +27,9 @@ class PollCounter:
         before = self._table.version()
         if before.number:
             known = self._table.read(version=before)
-            counts = known.groupBy(*DEVICE).agg(F.max("poll_number").alias("counted"))
+            # The join would add this filter to only one use of the counts, and Spark would compute them twice.
+            devices = known.where(" AND ".join(f"{name} IS NOT NULL" for name in DEVICE))
+            counts = devices.groupBy(*DEVICE).agg(F.max("poll_number").alias("counted"))
             unseen = _in_order(polls.join(known, "poll_id", "left_anti")).join(counts, DEVICE, "left")
             numbers = (
                 unseen.selectExpr(*DEVICE, "poll_id", "poll_number + coalesce(counted, 0) AS poll_number")

@@ -114,6 +114,21 @@ def site_day_usage(readings: DataFrame, zone: str) -> DataFrame:
     return newest.groupBy(*SITE_DAY).agg(*usage_figures())
 
 
+def deciding_readings(readings: DataFrame, zone: str) -> DataFrame:
+    """The counters of up to three readings per inverter and local day, which stand for all of that day's.
+
+    `site_day_totals` and `site_day_usage` give the same for these as for `readings`.
+    """
+    counters = F.struct("time", *USAGE_COUNTERS)
+    deciding = F.array(
+        F.max(F.when(tells_usage(zone), counters)),
+        F.max_by(counters, F.when(measures.has_pv_counter(), F.struct("time", "daily_pv_energy"))),
+        F.max_by(counters, measures.import_counter()),
+    )
+    days = with_local_day(readings, zone).groupBy(*INVERTER_DAY).agg(deciding.alias("deciding"))
+    return days.select(*INVERTER, F.inline(F.array_distinct(F.array_compact("deciding"))))
+
+
 def tells_usage(zone: str) -> Column:
     """Whether a reading has a plausible load counter, at an hour by which counters have restarted."""
     return measures.has_load_counter() & (local_hour(zone) >= measures.SETTLED_HOUR)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions import measures
@@ -31,45 +31,51 @@ class DailyRollup:
 
     def refresh(self, readings: DataFrame) -> None:
         """Take in a load of readings, of any dates and in any order. Other dates are not rewritten."""
-        polls = with_local_day(readings, self._zone).select(
+        offered = with_local_day(readings, self._zone).select(
             *INVERTER_DAY,
             "time",
             measures.pv_counter().alias("pv_kwh"),
             measures.import_counter().alias("grid_kwh"),
             F.col("load_power").alias("max_load_w"),
         )
-        with cached(_per_poll(polls)) as offered:
-            seen = self._polls.ensure(offered.schema).read(self._polls.partitions_of(offered))
-            with cached(_news(offered, seen)) as news:
-                if not (days := self._polls.partitions_of(news)):
-                    self.table.ensure(_roll_up(news).schema)
-                    return
-                touched = self._polls.read(days).join(news.select(*INVERTER_DAY).distinct(), INVERTER_DAY, "left_semi")
-                with cached(_roll_up(touched.unionByName(news))) as current:
-                    self.table.upsert(current, INVERTER_DAY, days)
-                # Polls count as seen only once the rollup has them, so a stopped load finds its news again.
-                self._polls.append(news)
+        if self._polls.ensure(offered.schema).version().folders:
+            with cached(offered):
+                self._store(_merged(offered, self._polls.read(self._polls.partitions_of(offered))))
+        else:
+            self._store(_per_poll(offered).withColumn("is_news", F.lit(True)))
 
     def read(self) -> DataFrame:
         """The rollup as stored."""
         return self.table.read()
 
+    def _store(self, polls: DataFrame) -> None:
+        with cached(polls), cached(_roll_up(polls)) as current:
+            if not (days := self.table.partitions_of(current)):
+                self.table.ensure(current.schema)
+                return
+            self.table.upsert(current, INVERTER_DAY, days)
+            # Polls count as seen only once the rollup has them, so a stopped load finds its news again.
+            self._polls.append(polls.where("is_news").drop("is_news"))
 
-def _per_poll(polls: DataFrame) -> DataFrame:
-    return polls.groupBy(*_POLL).agg(*(F.max(name).alias(name) for name in _VALUES))
 
+def _per_poll(polls: DataFrame, *also: Column) -> DataFrame:
+    return polls.groupBy(*_POLL).agg(*(F.max(name).alias(name) for name in _VALUES), *also)
 
-def _news(offered: DataFrame, seen: DataFrame) -> DataFrame:
-    """The offered polls that were not seen before, or that raise one of their values."""
-    known = _per_poll(seen).select(*_POLL, F.struct(*_VALUES).alias("known"))
-    raises = " OR ".join(f"NOT greatest({name}, known.{name}) <=> known.{name}" for name in _VALUES)
-    return offered.join(known, _POLL, "left").where(f"known IS NULL OR {raises}").drop("known")
+
+def _merged(offered: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each poll once. It `is_news` if it was not seen before, or if the load raises one of its values.
+
+    A poll with a null in its key matches none of another load.
+    """
+    both = offered.unionByName(seen.dropna(subset=_POLL).withColumn("is_seen", F.lit(True)), allowMissingColumns=True)
+    raises = " OR ".join(f"NOT max({name}) <=> max(if(is_seen, {name}, NULL))" for name in _VALUES)
+    return _per_poll(both, F.expr(f"max(is_seen) IS NULL OR {raises}").alias("is_news"))
 
 
 def _roll_up(polls: DataFrame) -> DataFrame:
+    """The inverter days that have news among their distinct `polls`."""
     return (
-        _per_poll(polls)
-        .groupBy(*INVERTER_DAY)
+        polls.groupBy(*INVERTER_DAY)
         .agg(
             F.count("*").alias("polls"),
             F.min("time").alias("first_time"),
@@ -77,5 +83,8 @@ def _roll_up(polls: DataFrame) -> DataFrame:
             newest_value(F.col("pv_kwh")).alias("pv_kwh"),
             F.max("grid_kwh").alias("grid_kwh"),
             F.max("max_load_w").alias("max_load_w"),
+            F.bool_or("is_news").alias("has_news"),
         )
+        .where("has_news")
+        .drop("has_news")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -22,7 +23,7 @@ def read_landed(spark: SparkSession, paths: Sequence[str], schema: StructType) -
 
 
 def _unreadable(spark: SparkSession, paths: list[str], schema: StructType) -> list[str]:
-    """Read all files at once, and only if that fails narrow the fault down by halves."""
+    """Read all files at once, and only if that fails narrow the fault down."""
     try:
         _read(spark, paths, schema).write.format("noop").mode("append").save()
     except (Py4JJavaError, PySparkException) as error:
@@ -30,11 +31,19 @@ def _unreadable(spark: SparkSession, paths: list[str], schema: StructType) -> li
             raise
         if len(paths) == 1:
             return paths
-        middle = len(paths) // 2
-        return _unreadable(spark, paths[:middle], schema) + _unreadable(spark, paths[middle:], schema)
+        return sorted(path for part in _parts(paths, str(error)) for path in _unreadable(spark, part, schema))
     return []
 
 
+def _parts(paths: list[str], message: str) -> list[list[str]]:
+    """The file that an error message names, if any, and the others in halves, since more may be broken."""
+    message = unquote(message)
+    named = [path for path in paths if path.split(":", 1)[-1].lstrip("/") in message][:1]
+    others = [path for path in paths if path not in named]
+    middle = len(others) // 2
+    return [part for part in (named, others[:middle], others[middle:]) if part]
+
+
 def _read(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     if not paths:
         return no_rows(spark, schema)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.operators.reduction import RunningReduction
 from sunledger.plans.dashboard import advice, energy, live, overview, weather
+from sunledger.plans.rollups import deciding_readings
 from sunledger.session import checkpointed
 from sunledger.settings import DEFAULTS, Settings
 from sunledger.sources.fleet import Fleet
@@ -16,7 +19,10 @@ from sunledger.streaming.collector import Collector, CollectorSettings
 
 
 class DashboardCycles:
-    """Runs numbered cycles, and keeps each one's report in a table under `target`."""
+    """Runs numbered cycles, and keeps each one's report in a table under `target`.
+
+    The first cycle reads the month's counters and all weather. Later ones add only what was stored since.
+    """
 
     def __init__(
         self, spark: SparkSession, collector: CollectorSettings, target: str, settings: Settings = DEFAULTS
@@ -24,6 +30,8 @@ class DashboardCycles:
         self._spark, self._settings = spark, settings
         self._collector = replace(collector, cycle_s=None)
         self._reports = Table(spark, target, partition_by="cycle")
+        self._counters = RunningReduction(partial(deciding_readings, zone=settings.zone))
+        self._weather = RunningReduction(_newest_weather)
 
     def run(self, cycle: int | None = None) -> None:
         """Run a cycle, by default the one after the last published. One that is published already does nothing."""
@@ -42,12 +50,18 @@ class DashboardCycles:
         sites = Fleet(self._spark, self._collector.registry, self._settings).sites
         at, tariffs = store.report_time, self._settings.tariffs
         flow = checkpointed(live.live_flow(store.todays_readings, sites, at))
-        observed = checkpointed(weather.newest_observations(store.weather))
+        # Now is either fixed or the newest stored time, so only a new month changes which stored rows count.
+        counters = self._counters.of(at.month_so_far(store.months_readings), scope=at.month_start)
+        observed = self._weather.of(store.weather).withColumnRenamed("time", "last_updated")
         return overview.headline_figures(
             flow=flow.withColumn("as_of", F.lit(at.now)),
-            today=live.today_energy(store.todays_readings, sites, at, tariffs.flat),
-            month=energy.monthly_report(store.months_readings, sites, at, tariffs),
+            today=live.today_energy(counters, sites, at, tariffs.flat),
+            month=energy.monthly_report(counters, sites, at, tariffs),
             weather=observed,
             status=advice.live_status(flow, observed, at),
             tariff=self._settings.chosen_tariff,
         )
+
+
+def _newest_weather(rows: DataFrame) -> DataFrame:
+    return weather.newest_observations(rows).withColumnRenamed("last_updated", "time")

@@ -150,6 +150,23 @@ def failing_publish(table_name: str) -> Iterator[None]:
         yield
 
 
+def rows_scanned(result: DataFrame) -> list[int]:
+    """Run `result`, and tell how many rows each of its scans gave. A reused result counts as no scan."""
+    result.collect()
+    scanned, nodes = [], [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName().startswith("Scan"):
+            scanned.append(node.metrics().apply("numOutputRows").value())
+        else:
+            nodes.extend(node.children().apply(index) for index in range(node.children().size()))
+    return sorted(scanned)
+
+
 def _is_equal(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
