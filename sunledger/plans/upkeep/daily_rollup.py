daily_rollup_refresh: store a load with fewer shuffles

Symptom: Every load shuffled its new polls a second time to store them, and the first load cached its rollup only to list its dates.
Evidence: the profiler (sf0.1) gave 31 exchanges, 29 cache scans, 18.4 MB shuffled and 604,446 rows read.
Fix: Write the merged polls of up to seven dates from the tasks that hold them, and write a new rollup without listing its dates.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 935 -> 507 s, shuffle 2.51 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 3.24 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 638 -> 369 MB; at 6 GB of input CPU 3717 -> 1991 s, shuffle 17.75 -> 13.51 GB, spill 0.00 -> 0.00 GB, read 35.18 -> 20.40 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 1027 -> 518 s, shuffle 2.43 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 3.17 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 638 -> 369 MB.

@@ -15,6 +15,9 @@ from sunledger.sources.table import Table
 _POLL = [*INVERTER_DAY, "time"]
 _VALUES = ["pv_kwh", "grid_kwh", "max_load_w"]
 
+# Up to so many dates, a task writes few enough files that its polls need not be gathered by date first.
+_MAX_UNSHUFFLED_DAYS = 7
+
 
 class DailyRollup:
     """Polls, time span, energy and peak load of every inverter and local day.
@@ -40,7 +43,8 @@ class DailyRollup:
         )
         if self._polls.ensure(offered.schema).version().folders:
             with cached(offered):
-                self._store(_merged(offered, self._polls.read(self._polls.partitions_of(offered))))
+                days = self._polls.partitions_of(offered)
+                self._store(_merged(offered, self._polls.read(days)), shuffle=len(days) > _MAX_UNSHUFFLED_DAYS)
         else:
             self._store(_per_poll(offered).withColumn("is_news", F.lit(True)))
 
@@ -48,14 +52,24 @@ class DailyRollup:
         """The rollup as stored."""
         return self.table.read()
 
-    def _store(self, polls: DataFrame) -> None:
-        with cached(polls), cached(_roll_up(polls)) as current:
-            if not (days := self.table.partitions_of(current)):
+    def _store(self, polls: DataFrame, shuffle: bool = True) -> None:
+        with cached(polls):
+            if self._upsert(_roll_up(polls)):
+                # Polls count as seen only once the rollup has them, so a stopped load finds its news again.
+                self._polls.append(polls.where("is_news").drop("is_news"), shuffle=shuffle)
+
+    def _upsert(self, current: DataFrame) -> bool:
+        """Store inverter days, and tell whether there were any."""
+        if not self.table.exists():
+            # No date has to be replaced, so the rows are needed only once.
+            self.table.upsert(current, INVERTER_DAY, partitions=[])
+            return bool(self.table.version().folders)
+        with cached(current):
+            if days := self.table.partitions_of(current):
+                self.table.upsert(current, INVERTER_DAY, days)
+            else:
                 self.table.ensure(current.schema)
-                return
-            self.table.upsert(current, INVERTER_DAY, days)
-            # Polls count as seen only once the rollup has them, so a stopped load finds its news again.
-            self._polls.append(polls.where("is_news").drop("is_news"))
+        return bool(days)
 
 
 def _per_poll(polls: DataFrame, *also: Column) -> DataFrame:

@@ -48,3 +48,31 @@ def test_an_empty_load_adds_nothing_and_null_keys_match_no_other_load(rollup, lo
     load(reading(NOON, site=None), reading(NOON, site=None), reading(None))
     load(reading(NOON, site=None), reading(LATER, site=None), reading(None))
     assert values_of(rollup.read(), "site_name", "polls") == [(None, 1), (None, 2), ("Home", 1), ("Home", 1)]
+
+
+def test_a_new_rollup_is_written_without_a_pass_for_its_dates(rollup, load):
+    with mock.patch.object(Table, "partitions_of", autospec=True, side_effect=Table.partitions_of) as dated:
+        load(reading(NOON), reading(NOON), reading(LATER), reading(NOON, site=None), reading(None))
+    assert not dated.called
+    assert values_of(rollup.read(), "site_name", "polls") == [(None, 1), ("Home", 1), ("Home", 2)]
+
+
+@pytest.mark.parametrize("table", ["inverter_days", "polls"])
+def test_a_stopped_first_load_is_resumed_without_repeating_rows(rollup, load, table):
+    with failing_publish(table):
+        load(reading(NOON))
+    load(reading(NOON))
+    assert values_of(rollup.read(), "polls") == [1]
+    load(reading(LATER))
+    assert values_of(rollup.read(), "polls") == [2]
+
+
+@pytest.mark.parametrize(("days", "shuffled"), [(2, False), (20, True)])
+def test_merged_polls_are_shuffled_again_only_if_they_span_many_dates(rollup, load, days, shuffled):
+    load(reading(NOON))
+    rows = [reading(f"2025-03-{day:02} 11:00") for day in range(1, days + 1)] * 2
+    with mock.patch.object(Table, "append", autospec=True, side_effect=Table.append) as append:
+        load(*rows)
+        load(*rows)
+    assert [call.kwargs.get("shuffle", True) for call in append.call_args_list] == [shuffled]
+    assert sum(values_of(rollup.read(), "polls")) == days + 1
