feed_outage_recovery: compare with what is stored only once

Symptom: Fetches were joined with the accepted weather twice, and the notes on unreadable files were computed twice.
Evidence: the profiler (sf0.1) gave 68 broadcast joins, 102 Parquet scans and 67 RDD scans in the plans, and 218,284 rows read.
Fix: Filter blocked fetches only on the side that picks the times, and look up the noted files once before appending the others.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1328 -> 1194 s, shuffle 1.02 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 3.32 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 141 -> 141 MB; at 6 GB of input CPU 3301 -> 2066 s, shuffle 8.29 -> 7.80 GB, spill 0.00 -> 0.00 GB, read 21.51 -> 19.78 GB, longest task 45 -> 23 s, peak JVM execution memory of a task 413 -> 413 MB; with hot keys, at 1 GB of input CPU 1302 -> 943 s, shuffle 1.25 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.32 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 139 -> 139 MB.

@@ -96,11 +96,11 @@ def readable_records(store: Store, feed: Feed, uris: Sequence[str]) -> DataFrame
     landed, unreadable = read_landed(store.spark, list(map(unquote, uris)), feed.landed_schema)
     if unreadable:
         log.warning("%s: cannot read %s", feed.name, ", ".join(unreadable))
-        notes = [(feed.name, None, None, verdicts.UNREADABLE, [], json.dumps({"path": path})) for path in unreadable]
-        news = store.spark.createDataFrame(notes, schemas.QUARANTINE)
-        news = news.join(store.quarantine.read([None]), ["feed", "raw"], "left_anti")
-        if not news.isEmpty():
-            store.quarantine.append(news)
+        notes = [json.dumps({"path": path}) for path in unreadable]
+        earlier = store.quarantine.read([None]).where((F.col("feed") == feed.name) & F.col("raw").isin(notes))
+        noted = {row.raw for row in earlier.select("raw").collect()}
+        if news := [(feed.name, None, None, verdicts.UNREADABLE, [], raw) for raw in notes if raw not in noted]:
+            store.quarantine.append(store.spark.createDataFrame(news, schemas.QUARANTINE))
     return landed
 
 

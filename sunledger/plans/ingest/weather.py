@@ -87,9 +87,11 @@ def accepted_fetches(decoded: DataFrame, accepted_before: DataFrame, interval_s:
         & (slot == F.col("slot"))
         & (F.abs(micros_between("taken.time", "time")) < interval_s * MICROS)
     )
-    candidates = decoded.where("decodes").dropna(subset=moment).join(taken, is_blocked, "left_anti")
+    candidates = decoded.where("decodes").dropna(subset=moment)
+    unblocked = candidates.join(taken, is_blocked, "left_anti")
+    # Site and time alone decide what is blocked, so the fetches at a kept time need no second comparison.
     return (
-        candidates.join(spaced_times(candidates, schemas.SITE, interval_s), moment)
+        candidates.join(spaced_times(unblocked, schemas.SITE, interval_s), moment)
         .groupBy(*moment)
         .agg(F.min("fetch_id").alias("fetch_id"))
     )

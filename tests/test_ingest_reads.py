@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 
 from sunledger.operators.spacing import spaced_times
-from sunledger.plans.ingest import loader, recovery
+from sunledger.plans.ingest import loader, recovery, weather
 from sunledger.plans.ingest.poll_counter import PollCounter
 from sunledger.sources import landed, schemas
 from sunledger.sources.fleet import Fleet, read_table
@@ -67,6 +67,29 @@ def test_a_batch_is_dated_only_against_dated_rows_and_spread_before_its_join(spa
     assert dated.call_count == 1 and spread.call_args.args[0] is batch
 
 
+def test_an_unreadable_file_is_noted_once_per_feed_without_a_join(spark, tmp_path):
+    store = Store(spark, tmp_path / "store")
+    first, second = (broken_file(tmp_path / name) for name in ("first.parquet", "second.parquet"))
+    with mock.patch.object(Table, "append", autospec=True, side_effect=Table.append) as append:
+        for files in ([first], [first], [first, second]):
+            loader.readable_records(store, loader.WEATHER, files)
+        loader.readable_records(store, loader.CLOUD, [first])
+    assert values_of(store.quarantine.read(), "feed") == ["cloud", "weather", "weather"]
+    assert [rows_scanned(call.args[1]) for call in append.call_args_list] == [[1]] * 3
+
+
+def test_late_fetches_are_compared_with_the_accepted_ones_once(spark):
+    odd = [fetch(30, fetch_id=None), fetch(7, time=None), fetch(8, site_name=None)]
+    odd.append(fetch(30, fetch_id=1, decodes=False))
+    rows = [{"decodes": True, **row} for row in (fetch(5), fetch(30), fetch(30), fetch(40), fetch(45), *odd)]
+    decoded = frame(spark, rows, "fetch_id long, time timestamp, site_name string, decodes boolean")
+    accepted = weather.accepted_fetches(decoded, frame(spark, [fetch(0)], "site_name string, time timestamp"))
+    assert values_of(accepted, "fetch_id") == [30, 45]
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+    # `spaced_times` names its input twice, and reads it once.
+    assert plan.count("LeftAnti") == 2
+
+
 def test_spacing_reads_its_events_once(spark, tmp_path):
     fetches = [fetch(0), fetch(0), fetch(5), fetch(20), fetch(40, site_name=None)]
     events = read_table(spark, write_tables(tmp_path, weather_fetches=fetches), "weather_fetches")
