@@ -104,7 +104,19 @@ def readable_records(store: Store, feed: Feed, uris: Sequence[str]) -> DataFrame
     return landed
 
 
-def ingest(store: Store, feed: Feed, landed: DataFrame, rules: Rules, forward: Forward | None = None) -> None:
+def spans_to_compare(store: Store, feed: Feed, landed: DataFrame) -> list[Span]:
+    """The times at which the store may hold copies of these records. A store without dated rows has none."""
+    return daily_spans(landed) if _has_dates(store.table(feed.stored_table)) or _has_dates(store.quarantine) else []
+
+
+def ingest(
+    store: Store,
+    feed: Feed,
+    landed: DataFrame,
+    rules: Rules,
+    forward: Forward | None = None,
+    spans: Sequence[Span] | None = None,
+) -> None:
     """Append a feed's accepted rows to its table, and its refused records to the quarantine.
 
     A record that either table has already is dropped before it is decoded. So redelivery, a rerun and a stop
@@ -112,11 +124,12 @@ def ingest(store: Store, feed: Feed, landed: DataFrame, rules: Rules, forward: F
 
     Args:
         forward: Gets the accepted rows just before they are stored, and again if a stop comes between.
+        spans: The `spans_to_compare` of `landed`, if the caller has them already.
     """
     ensure_tables(store, feed)
     table = store.table(feed.stored_table)
     # Copies of a record share its time, so only the times of these records are read from the store.
-    spans = daily_spans(landed) if _has_dates(table) or _has_dates(store.quarantine) else []
+    spans = spans_to_compare(store, feed, landed) if spans is None else spans
     fresh = for_decoding(feed, landed).join(_settled_ids(store, feed, spans), _is_record(feed), "left_anti")
     with cached(judge(store, feed, fresh, rules, spans)) as judged:
         counts = dict(judged.groupBy("reason").count().collect())

@@ -84,9 +84,10 @@ class Collector:
         def handle(files: DataFrame, batch: Batch) -> None:
             forward = partial(outbox.put, batch=batch) if outbox else None
             landed = loader.readable_records(store, feed, [file.path for file in files.collect()])
-            # This stops at the first file with a record, where `isEmpty` would open them all.
-            if landed.select(feed.id_column).take(1):
-                loader.ingest(store, feed, landed, self._rules[feed].get(), forward)
+            spans = loader.spans_to_compare(store, feed, landed)
+            # A span proves that there are records. `take` stops at the first file with one, unlike `isEmpty`.
+            if spans or landed.select(feed.id_column).take(1):
+                loader.ingest(store, feed, landed, self._rules[feed].get(), forward, spans)
             for table in (store.table(feed.stored_table), store.quarantine):
                 table.merge_small(settings.merge_fan_in)
 

@@ -12,6 +12,7 @@ from sunledger.sources import landed, schemas
 from sunledger.sources.fleet import Fleet, read_table
 from sunledger.sources.store import Store
 from sunledger.sources.table import Table
+from sunledger.streaming.collector import Collector, CollectorSettings
 from tests.support import frame, land, reading, rows_scanned, site, utc, values_of, write_tables
 
 START = utc("2025-03-10 10:00")
@@ -120,3 +121,23 @@ def test_the_account_scans_the_readings_once_for_both_vendors(spark, tmp_path):
     account = recovery.record_account(store)
     assert values_of(account, *recovery.RECORD, "stored_for") == [("cloud", 1, ["Home"]), ("modbus", 1, ["Home"] * 2)]
     assert len(rows_scanned(account)) == 1
+
+
+def test_the_collector_probes_only_batches_without_dated_records(spark, tmp_path):
+    landing, registry = tmp_path / "landing", write_tables(tmp_path / "registry", sites=[site()])
+    land(landing, "weather_fetches", [fetch(0, fetch_id=None)] * 2)
+    land(landing, "modbus_polls", [{"poll_id": 1, "time": None, "dongle_serial": 1}])
+    land(landing, "cloud_polls", [])
+    collector = Collector(spark, CollectorSettings(str(landing), registry, f"{tmp_path}/store", cycle_s=None))
+    collector.store.readings.append(frame(spark, [reading(START)], schemas.READINGS))
+    collector.store.weather.append(history := frame(spark, [fetch(0)], schemas.WEATHER))
+    with (
+        mock.patch.object(type(history), "take", autospec=True, side_effect=type(history).take) as take,
+        mock.patch.object(loader, "ingest", wraps=loader.ingest) as ingest,
+        mock.patch.object(loader, "daily_spans", wraps=loader.daily_spans) as dated,
+    ):
+        collector.run()
+    assert values_of(collector.store.quarantine.read(), "feed", "record_id") == [("modbus", 1), ("weather", None)]
+    assert {call.args[1] for call in ingest.call_args_list} == {loader.MODBUS, loader.WEATHER}
+    assert ["fetch_id"] not in [call.args[0].columns for call in take.call_args_list]
+    assert dated.call_count == len(loader.FEEDS)
